@@ -11,15 +11,13 @@ _EPOCH = datetime(1970, 1, 1)
 def date_from_int(number: Column) -> Column:
     """Read an integer as yyyymmdd; null unless it has eight digits and names a real day.
 
-    This runs three times per order line, so it uses arithmetic and not a date parser. A day that its
-    month lacks spills into another month, which is how it is recognised without raising an error.
+    This runs three times per order line, so it avoids the date parser. It is also kept short: a filter
+    repeats it at every use, and the JVM does not compile generated code that grows too long.
     """
     year = F.call_function("div", number, F.lit(10_000))
     month = F.call_function("div", number % 10_000, F.lit(100))
-    day = number % 100
-    has_month = number.between(1000_01_01, 9999_12_31) & month.between(1, 12)
-    candidate = F.date_add(F.make_date(F.when(has_month, year), month, F.lit(1)), day - 1)
-    return F.when(F.dayofmonth(candidate) == day, candidate)
+    midnight = F.try_make_timestamp_ntz(year, month, number % 100, *[F.lit(0)] * 3)
+    return F.when(number.between(1000_01_01, 9999_12_31), midnight.cast("date"))
 
 
 def is_impossible_date(number: Column) -> Column:

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, for checking them on another engine (DuckDB).
 
 Each lies in the ``sql`` folder of the package that holds the query. A statement may read the source
-tables and any other statement by its file name.
+tables and any other statement by its file name. A line ``-- Takes <source table> FROM <statement>`` puts
+that statement in the source table's place throughout.
 """
 
 import re
@@ -9,6 +10,7 @@ from functools import cache
 from pathlib import Path
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_STAND_IN = re.compile(r"^-- Takes (\w+) FROM (\w+)$", re.MULTILINE)
 
 
 @cache
@@ -23,6 +25,9 @@ def statement(name: str) -> str:
 
     def include(part: str) -> None:
         text = statement_files()[part].read_text(encoding="utf-8")
+        for source, stand_in in _STAND_IN.findall(text):
+            include(stand_in)
+            parts[source] = f"{source} AS (FROM {stand_in})"
         for needed in _TABLE_NAME.findall(text):
             if needed in statement_files() and needed not in parts:
                 include(needed)

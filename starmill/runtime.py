@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from starmill.sources.folders import Folder
 
+_SPREAD_BYTES = 8 * 2**20
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -46,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ahead of a step that multiplies rows. Left alone, Spark would merge the small partitions."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, scanned_bytes(rows) // _SPREAD_BYTES)
+    return rows.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``. It errs on the large side after joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -75,3 +84,9 @@ def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]
+
+
+def describe_error(error: Exception) -> str:
+    """The kind of an error and the first line of its message, without Spark's stack trace."""
+    message = str(error).strip().partition("\n")[0]
+    return f"{type(error).__name__}: {message}"

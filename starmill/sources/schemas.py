@@ -90,3 +90,19 @@ EXTRACTS: Mapping[str, T.StructType] = {
     SALES_DELIVERIES: _columns(RAW[SALES], delivered_at=TIMESTAMP),
     FEED_LINES: _columns(file_name=TEXT, line_no=BIGINT, feed=TEXT, line=TEXT),
 }
+
+#: The flat sales extract, as exported to CSV.
+SALES_EXTRACT = _columns(
+    order_year=INT,
+    order_number=TEXT,
+    order_date=DATE,
+    customer_id=BIGINT,
+    first_name=TEXT,
+    last_name=TEXT,
+    country=TEXT,
+    product_number=TEXT,
+    product_name=TEXT,
+    category=TEXT,
+    sales_amount=INT,
+    quantity=INT,
+)

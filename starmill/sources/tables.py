@@ -13,6 +13,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.runtime import small_frame
@@ -41,10 +42,6 @@ class Snapshot:
         spark, paths = self.root.spark, self.paths(partitions)
         return spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(spark, [], self.schema)
 
-    def extract(self, partition: str, schema: StructType) -> Snapshot:
-        """Some columns of one staged partition, as unpartitioned content. Nothing is copied."""
-        return Snapshot(self.root, schema, {_UNPARTITIONED: self.folders.get(partition, [])})
-
 
 class Table:
     """A table at a path. Keyword ``notes`` are stored with a change and carry over to later versions."""
@@ -87,6 +84,11 @@ class Table:
         written = {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in target.names(f"{_PART}=*")}
         return Snapshot(self.root, rows.schema, written)
 
+    def stage_valid(self, rows: DataFrame, valid: Column, schema: StructType) -> tuple[Snapshot, DataFrame]:
+        """In one pass, stage the ``schema`` columns of the valid rows and set the other rows aside whole."""
+        staged = self.stage(rows, F.when(valid, "valid").otherwise("invalid"), rebalance=False)
+        return Snapshot(self.root, schema, {_UNPARTITIONED: staged.folders.get("valid", [])}), staged.read(["invalid"])
+
     def replace(self, rows: DataFrame | Snapshot, partition: Column | None = None, **notes: Any) -> Snapshot:
         """Replace the table in full with new or staged rows. If the write fails, the table stays as it was."""
         staged = rows if isinstance(rows, Snapshot) else self.stage(rows, partition)
