@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from starmill.sources.folders import Folder
 
-_SPREAD_BYTES = 8 * 2**20
+_BYTES_PER_TASK = 8 * 2**20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,11 +48,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough partitions to occupy the cluster with ``rows``, within the session's number of shuffle partitions."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, scanned_bytes(rows) // _BYTES_PER_TASK)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ahead of a step that multiplies rows. Left alone, Spark would merge the small partitions."""
-    spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, scanned_bytes(rows) // _SPREAD_BYTES)
-    return rows.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -54,6 +54,11 @@ class Table:
     def exists(self) -> bool:
         return len(self._journal) > 0
 
+    def create_if_missing(self, schema: StructType | str) -> None:
+        """Make the table readable, with no rows, before anything has been written to it."""
+        if not self.exists():
+            self._commit(self.snapshot(0), StructType.fromDDL(schema) if isinstance(schema, str) else schema, {}, {})
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest state or an earlier one; version 0 is that of a table never written."""
         version = len(self._journal) if version is None else version
