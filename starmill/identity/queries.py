@@ -8,8 +8,8 @@ from starmill.defaults import TODAY
 from starmill.identity.clusters import golden_records, identity_clusters
 from starmill.identity.matching import match_candidates
 from starmill.identity.probabilities import match_probabilities
+from starmill.plans.extracted import silver_of
 from starmill.plans.gold import integrated_customers
-from starmill.plans.queries import silver_of
 from starmill.runtime import materialize
 from starmill.sources.extracts import read_extract
 from starmill.sources.schemas import CUSTOMERS

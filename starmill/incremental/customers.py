@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.incremental.buckets import bucket_count, bucket_of
@@ -12,7 +12,7 @@ from starmill.operators.joins import lookup
 from starmill.plans.silver import customer_rules
 from starmill.runtime import materialize
 from starmill.sources.schemas import CUSTOMERS, RAW
-from starmill.sources.tables import Table, partitions_of
+from starmill.sources.tables import Snapshot, Table, gathered, partitions_of
 
 FIELDS = RAW[CUSTOMERS].names
 
@@ -33,7 +33,8 @@ def _as_changes(records: DataFrame) -> DataFrame:
 
 def _resolve(changes: DataFrame) -> DataFrame:
     """Fold stored rows, records and placeholders into one row per customer. Their order does not matter."""
-    newest = F.min(F.when(F.isnotnull("received"), recency_rank(["cst_create_date", "delivered_at"], F.col("received"))))
+    rank = recency_rank(["cst_create_date", "delivered_at"], F.col("received"))
+    newest = F.min(F.when(F.isnotnull("received"), rank))
     folded = changes.groupBy("cst_id").agg(
         newest["payload"].alias("received"),
         F.bool_or("in_first_load").alias("in_first_load"),
@@ -65,7 +66,8 @@ class CustomerTable:
         """Start the table afresh from the CRM's records."""
         buckets = bucket_count(raw)
         records = raw.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
-        self.table.replace(_resolve(_as_changes(records)), bucket_of("cst_id", buckets), buckets=buckets, sales_batch=None)
+        staged = self._stage(_as_changes(records), bucket_of("cst_id", buckets))
+        self.table.replace(staged, buckets=buckets, sales_batch=None)
 
     def merge(self, deliveries: DataFrame, **notes: Any) -> None:
         """Upsert delivered records. The latest date wins, then the latest delivery, so stale ones never do."""
@@ -94,4 +96,7 @@ class CustomerTable:
         snapshot = self.table.snapshot()
         bucket = bucket_of("cst_id", snapshot.notes["buckets"])
         touched = partitions_of(changes, bucket)
-        self.table.replace_partitions(_resolve(stack([snapshot.read(touched), changes])), bucket, touched, **notes)
+        self.table.replace_partitions(self._stage(stack([snapshot.read(touched), changes]), bucket), touched, **notes)
+
+    def _stage(self, changes: DataFrame, bucket: Column) -> Snapshot:
+        return self.table.stage(gathered(_resolve(changes), bucket), bucket)

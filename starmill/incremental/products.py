@@ -10,7 +10,7 @@ from starmill.operators.columns import require_keys
 from starmill.operators.history import keep_latest
 from starmill.plans.silver import cleanse_products
 from starmill.sources.schemas import PRODUCTS, RAW
-from starmill.sources.tables import Table
+from starmill.sources.tables import Snapshot, Table, gathered
 
 
 def _received() -> Column:
@@ -21,10 +21,6 @@ def _product_bucket(buckets: int) -> Column:
     return bucket_of(fold("received.prd_key"), buckets)
 
 
-def _closed(versions: DataFrame) -> DataFrame:
-    return cleanse_products(versions.select("received.*", "action", "received"))
-
-
 class ProductHistory:
     """The cleansed product versions with their ``action``, and as ``received`` the raw row behind each.
 
@@ -39,7 +35,7 @@ class ProductHistory:
         """Start the history afresh from the CRM's versions."""
         buckets = bucket_count(raw)
         versions = raw.select(_received(), F.lit("kept").alias("action"))
-        self.table.replace(_closed(versions), _product_bucket(buckets), buckets=buckets)
+        self.table.replace(self._stage(versions, _product_bucket(buckets)), buckets=buckets)
 
     def merge(self, deliveries: DataFrame, set_aside: Table) -> None:
         """Let each id's last delivered version replace the stored ones. ``set_aside`` gets the rows without an id."""
@@ -48,4 +44,8 @@ class ProductHistory:
         bucket = _product_bucket(snapshot.notes["buckets"])
         latest = keep_latest(require_keys(deliveries, "prd_id"), ["prd_id"], ["delivered_at"])
         versions, touched = plan_upsert(snapshot, latest.select("prd_id", _received()), [F.col("prd_id")], bucket)
-        self.table.replace_partitions(_closed(versions), bucket, touched)
+        self.table.replace_partitions(self._stage(versions, bucket), touched)
+
+    def _stage(self, versions: DataFrame, bucket: Column) -> Snapshot:
+        closed = cleanse_products(versions.select("received.*", "action", "received"))
+        return self.table.stage(gathered(closed, bucket), bucket)

@@ -20,8 +20,7 @@ from starmill.sources.schemas import (
 from starmill.sources.tables import Layer, Table
 
 
-def customer_table_of(spark: SparkSession, folder: str) -> CustomerTable:
-    """A scratch customer table, loaded from the extracts in ``folder``."""
+def _stored_customers(spark: SparkSession, folder: str) -> CustomerTable:
     customers = CustomerTable(Table(spark, scratch_folder(spark, CUSTOMERS)))
     customers.load(read_extract(spark, folder, CUSTOMERS))
     return customers
@@ -29,14 +28,14 @@ def customer_table_of(spark: SparkSession, folder: str) -> CustomerTable:
 
 def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the delivered customer records, without letting stale ones overwrite newer ones."""
-    customers = customer_table_of(spark, folder)
+    customers = _stored_customers(spark, folder)
     customers.merge(read_extract(spark, folder, CUSTOMER_DELIVERIES))
     return customers.table.read().select(*FIELDS, "action")
 
 
 def customer_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """A field-level change log between the customer table before and after the deliveries."""
-    customers = customer_table_of(spark, folder)
+    customers = _stored_customers(spark, folder)
     before = customers.table.read()
     customers.merge(read_extract(spark, folder, CUSTOMER_DELIVERIES))
     return field_changes(before, customers.table.read(), "cst_id", FIELDS[1:])
@@ -44,7 +43,7 @@ def customer_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customers_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The buyers who needed a placeholder because a sale arrived before their record, and when it was completed."""
-    customers, raw = customer_table_of(spark, folder), extracts(spark, folder)
+    customers, raw = _stored_customers(spark, folder), extracts(spark, folder)
     customers.add_placeholders(raw(SALES_DELIVERIES), raw(CUSTOMER_DELIVERIES))
     customers.merge(raw(CUSTOMER_DELIVERIES))
     inferred = customers.table.read().where("inferred_at IS NOT NULL")

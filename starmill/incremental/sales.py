@@ -11,15 +11,15 @@ from starmill.operators.columns import require_keys, stack
 from starmill.operators.history import keep_latest
 from starmill.plans.silver import cleanse_sales
 from starmill.quality.rules import any_null
-from starmill.sources.tables import Snapshot, Table
+from starmill.sources.tables import Snapshot, Table, gathered
 
 #: Together, and folded, these identify an order line.
 LINE_KEYS = ("sls_ord_num", "sls_prd_key")
 
 
 def month_label(day: str) -> Column:
-    """The partition of a date: its month as yyyy-MM, or 'undated'."""
-    return F.coalesce(F.substring(F.col(day).cast("string"), 1, 7), F.lit("undated"))
+    """The partition of a date: its month as yyyymm, or 0 for none."""
+    return F.zeroifnull(F.year(day) * 100 + F.month(day))
 
 
 def latest_lines(deliveries: DataFrame) -> DataFrame:
@@ -35,14 +35,16 @@ class SalesTable:
 
     def load(self, raw: DataFrame) -> None:
         """Start the table afresh from the CRM's order lines."""
-        self.table.replace(cleanse_sales(raw).withColumn("action", F.lit("kept")), month_label("sls_order_dt"))
+        month = month_label("sls_order_dt")
+        lines = gathered(cleanse_sales(raw), month).withColumn("action", F.lit("kept"))
+        self.table.replace(self.table.stage(lines, month))
 
     def merge(self, deliveries: DataFrame, set_aside: Table) -> None:
         """Upsert new, late and corrected lines. ``set_aside`` gets the rows that lack an identity."""
         set_aside.replace(deliveries.where(any_null(*LINE_KEYS)))
         month, identity = month_label("sls_order_dt"), [fold(key) for key in LINE_KEYS]
         lines, touched = plan_upsert(self.table.snapshot(), cleanse_sales(latest_lines(deliveries)), identity, month)
-        self.table.replace_partitions(lines, month, touched)
+        self.table.replace_partitions(self.table.stage(lines, month), touched)
 
 
 def _changed_partitions(old: Snapshot, new: Snapshot) -> set[str]:
@@ -62,7 +64,8 @@ def refresh_totals(totals: Table, sales: SalesTable) -> Snapshot:
         .groupBy(month_of("sls_order_dt").alias("order_month"), fold("sls_prd_key").alias("product_number"))
         .agg(F.count("*").alias("line_count"), total("sls_sales").alias("sales_amount"))
     )
-    return totals.replace_partitions(sums, month_label("order_month"), months, sales_version=current.version)
+    month = month_label("order_month")
+    return totals.replace_partitions(totals.stage(gathered(sums, month), month), months, sales_version=current.version)
 
 
 def changed_totals(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -72,5 +75,6 @@ def changed_totals(before: Snapshot, after: Snapshot) -> DataFrame:
         snapshot.read(months).withColumnsRenamed({"line_count": f"lines_{side}", "sales_amount": f"amount_{side}"})
         for side, snapshot in (("before", before), ("after", after))
     )
-    compared = sides.groupBy("order_month", "product_number").agg(*[total(name).alias(name) for name in sides.columns[2:]])
+    sums = [total(name).alias(name) for name in sides.columns[2:]]
+    compared = sides.groupBy("order_month", "product_number").agg(*sums)
     return compared.where("lines_before <> lines_after OR amount_before <> amount_after")

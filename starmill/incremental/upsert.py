@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from starmill.operators.columns import stack
 from starmill.operators.joins import lookup
-from starmill.runtime import materialize
-from starmill.sources.tables import Snapshot, partitions_of
+from starmill.runtime import fits_broadcast, materialize
+from starmill.sources.tables import Snapshot, gathered, partitions_of
 
 
 def plan_upsert(
     stored: Snapshot, changes: DataFrame, identity: Sequence[Column], partition: Column
 ) -> tuple[DataFrame, set[str]]:
-    """The new content of the partitions that ``changes`` touch, and their labels.
+    """The new content of the partitions that ``changes`` touch, gathered for writing, and their labels.
 
     ``changes`` has one row per identity, which replaces all stored rows of that identity wherever they
     are, and is given its ``action``. The whole table is scanned for the identity columns only; all columns
@@ -29,6 +29,10 @@ def plan_upsert(
     touched = partitions_of(labels, F.col("_partition"))
 
     loaded = replaced.where("action <> 'inserted'").select(*on, F.lit("updated").alias("action")).distinct()
-    incoming = changes.join(loaded, on, "left").fillna({"action": "inserted"})
-    staying = lookup(stored.read(touched).withColumns(keys), changes.select(*on), on, "left_anti")
-    return stack([staying, incoming]).select(*stored.schema.names), touched
+    incoming = changes.join(loaded, on, "left").fillna({"action": "inserted"}).drop(*on)
+    leaving = replaced.select(*on)
+    staying = lookup(stored.read(touched).withColumns(keys), leaving, on, "left_anti").select(*stored.schema.names)
+    if fits_broadcast(leaving):
+        # The rows that stay are then never shuffled, and go from each partition's old files straight to its new ones.
+        return stack([staying, gathered(incoming, partition)]), touched
+    return gathered(stack([staying, incoming]), partition), touched

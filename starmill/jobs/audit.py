@@ -2,15 +2,17 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
+from itertools import count
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.runtime import describe_error
+from starmill.runtime import describe_error, submitted
 from starmill.sources.folders import Journal
 from starmill.sources.tables import Layer, Snapshot, Table
 
@@ -41,6 +43,10 @@ class AuditEntry:
     error: str | None = None
 
 
+#: Writes the new rows of a table without committing them, and fills in the row counts of its audit entry.
+Stage = Callable[[Table, AuditEntry], Snapshot]
+
+
 class LoadError(RuntimeError):
     """A table could not be loaded. It and the tables after it are as they were."""
 
@@ -69,48 +75,73 @@ def read_audit(layer: Layer) -> DataFrame:
     return _journal(layer).read(AUDIT_SCHEMA)
 
 
+def load_phases(table_names: Iterable[str], side_by_side: bool) -> list[list[str]]:
+    """Independent tables as one phase, which keeps the cluster busy, or one each, which wastes no work on a failure."""
+    return [list(table_names)] if side_by_side else [[name] for name in table_names]
+
+
+def _next_run(last: dict | None, resume: bool) -> AuditEntry:
+    if last is None:
+        return AuditEntry(load_no=1, run_no=1)
+    return AuditEntry(last["load_no"], last["run_no"] + 1) if resume else AuditEntry(last["load_no"] + 1, run_no=1)
+
+
+def _stage_unless_loaded(table: Table, entry: AuditEntry, stage: Stage) -> Snapshot | None:
+    notes, began = table.snapshot().notes, time.monotonic()
+    if notes.get("load_no") == entry.load_no:
+        entry.status, entry.rows_loaded = "kept", notes["rows_loaded"]
+        return None
+    try:
+        return stage(table, entry)
+    finally:
+        entry.seconds = time.monotonic() - began
+
+
+def _load_phase(layer: Layer, entries: list[AuditEntry], stage: Stage) -> None:
+    """Write the tables of a phase side by side and commit them in order, up to the first that fails."""
+    tables = [layer.table(entry.table_name) for entry in entries]
+    tasks = [partial(_stage_unless_loaded, table, entry, stage) for table, entry in zip(tables, entries, strict=True)]
+    with submitted(layer.spark, *tasks) as writes:
+        for table, entry, write in zip(tables, entries, writes, strict=True):
+            try:
+                if staged := write.result():
+                    table.replace(staged, load_no=entry.load_no, rows_loaded=entry.rows_loaded)
+                    entry.status = "loaded"
+            except Exception as error:
+                entry.status, entry.rows_loaded, entry.error = "failed", None, describe_error(error)
+                raise LoadError(f"{entry.table_name}: {entry.error}") from error
+            finally:
+                _journal(layer).append(asdict(entry))
+                log.info("%s: %s", table.root.path, entry.status)
+
+
 def run_load(
-    layer: Layer,
-    table_names: Iterable[str],
-    stage: Callable[[Table, AuditEntry], Snapshot],
-    resume: bool = False,
-    on_error: OnError = "raise",
+    layer: Layer, phases: Sequence[Sequence[str]], stage: Stage, resume: bool = False, on_error: OnError = "raise"
 ) -> LoadRun:
-    """Replace the tables in order with what ``stage`` writes for them, and stop at the first that fails.
+    """Replace the tables named in ``phases``, in order, and stop at the first that fails.
 
-    ``stage`` also fills in the entry's row counts. Each table is committed together with the number of its
-    load, so with ``resume`` any process can tell which tables the latest load has finished, and keep them.
+    Each table is committed together with the number of its load, so with ``resume`` any process can tell
+    which tables the latest load has finished, and keep them.
     """
-    journal, run_began = _journal(layer), time.monotonic()
-    last = journal.latest()
-    if resume and last:
-        run = AuditEntry(last["load_no"], last["run_no"] + 1)
-    else:
-        run = AuditEntry(last["load_no"] + 1 if last else 1, 1)
+    journal, began, steps = _journal(layer), time.monotonic(), count(1)
+    run = _next_run(journal.latest(), resume)
     journal.append(asdict(run))
 
     failure = None
-    for step, name in enumerate(table_names, 1):
-        table, entry, began = layer.table(name), AuditEntry(run.load_no, run.run_no, step, name), time.monotonic()
-        notes = table.snapshot().notes
-        if failure is not None:
-            entry.status = "skipped"
-        elif notes.get("load_no") == run.load_no:
-            entry.status, entry.rows_loaded = "kept", notes["rows_loaded"]
-        else:
+    for names in phases:
+        entries = [AuditEntry(run.load_no, run.run_no, next(steps), name) for name in names]
+        if failure is None:
             try:
-                staged = stage(table, entry)
-                table.replace(staged, load_no=run.load_no, rows_loaded=entry.rows_loaded)
-                entry.status = "loaded"
-            except Exception as error:
-                failure, run.error = error, f"{name}: {describe_error(error)}"
-                entry.status, entry.rows_loaded, entry.error = "failed", None, describe_error(error)
-        entry.seconds = time.monotonic() - began
-        journal.append(asdict(entry))
-        log.info("%s: %s in %.1f s", table.root.path, entry.status, entry.seconds)
+                _load_phase(layer, entries, stage)
+            except LoadError as error:
+                failure, run.error = error, str(error)
+                entries = entries[[entry.status for entry in entries].index("failed") + 1 :]
+        if failure is not None:
+            for entry in entries:
+                journal.append(asdict(AuditEntry(run.load_no, run.run_no, entry.step, entry.table_name, "skipped")))
 
-    run.status, run.seconds = "failed" if run.error else "finished", time.monotonic() - run_began
+    run.status, run.seconds = "failed" if failure else "finished", time.monotonic() - began
     journal.append(asdict(run))
-    if run.error and on_error == "raise":
-        raise LoadError(run.error) from failure
+    if failure and on_error == "raise":
+        raise failure
     return LoadRun(layer, run.load_no, run.run_no, run.error)

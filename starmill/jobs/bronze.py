@@ -1,11 +1,12 @@
 """The raw (bronze) load: landed CSV files into six typed tables, values as received."""
 
 from collections.abc import Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.jobs.audit import AuditEntry, LoadRun, OnError, run_load
+from starmill.jobs.audit import AuditEntry, LoadRun, OnError, load_phases, run_load
 from starmill.runtime import in_parallel
 from starmill.sources.feeds import parse_lines
 from starmill.sources.landing import Landing
@@ -35,6 +36,7 @@ def load_bronze(
     *,
     feeds: Iterable[str] = tuple(RAW),
     max_bad_lines: int | None = MAX_BAD_LINES,
+    side_by_side: bool = True,
     resume: bool = False,
     on_error: OnError = "raise",
 ) -> LoadRun:
@@ -44,20 +46,23 @@ def load_bronze(
     of its files has more than ``max_bad_lines``; None allows any number. A feed without files loads empty.
     """
     bronze, landing = Warehouse(spark, location).bronze, Landing(spark, source)
+    quarantine, one_writer = bronze.table(REJECTED_LINES), Lock()
+
+    def set_aside(feed: str, bad: DataFrame) -> None:
+        staged = quarantine.stage(bad, F.lit(feed))
+        with one_writer:
+            quarantine.replace_partitions(staged, [feed])
 
     def stage(table: Table, entry: AuditEntry) -> Snapshot:
         feed = entry.table_name
         good, bad = stage_lines(table, feed, landing.lines(feed))
         tally = bad.groupBy("file_name").count().selectExpr("zeroifnull(sum(count))", "max(struct(count, file_name))")
         entry.rows_loaded, (entry.rows_rejected, worst), _ = in_parallel(
-            spark,
-            good.read().count,
-            tally.first,
-            lambda: bronze.table(REJECTED_LINES).replace_partitions(bad, F.col("feed"), [feed]),
+            spark, good.read().count, tally.first, lambda: set_aside(feed, bad)
         )
         entry.rows_read = entry.rows_loaded + entry.rows_rejected
-        if max_bad_lines is not None and worst and worst[0] > max_bad_lines:
-            raise TooManyBadLines(f"{worst.file_name} has {worst[0]} bad lines; {max_bad_lines} are allowed")
+        if max_bad_lines is not None and worst and worst["count"] > max_bad_lines:
+            raise TooManyBadLines(f"{worst.file_name} has {worst['count']} bad lines; {max_bad_lines} are allowed")
         return good
 
-    return run_load(bronze, feeds, stage, resume, on_error)
+    return run_load(bronze, load_phases(feeds, side_by_side), stage, resume, on_error)

@@ -10,6 +10,7 @@ from starmill.quality.rules import any_null
 from starmill.sources.extracts import Tables
 from starmill.sources.schemas import SALES
 from starmill.sources.tables import Layer, Snapshot, Table, Warehouse
+from starmill.sources.views import create_views
 
 DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES = STAR_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 
@@ -39,7 +40,7 @@ def load_gold(
         entry.rows_loaded = staged.read().count()
         return staged
 
-    run = run_load(gold, STAR_OBJECTS, stage, on_error=on_error)
+    run = run_load(gold, [[DIM_CUSTOMERS, DIM_PRODUCTS], [FACT_SALES]], stage, on_error=on_error)
     if run.error is None:
         publish(gold, database)
     return run
@@ -65,18 +66,11 @@ def read_star(gold: Layer) -> Star:
 
 def publish(gold: Layer, database: str | None = None) -> None:
     """Make the stored star readable by name: in this session, and for everyone as views in ``database``."""
-    spark = gold.spark
-    if database:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    for name, snapshot in _latest_complete_load(gold).items():
+    snapshots = _latest_complete_load(gold)
+    for name, snapshot in snapshots.items():
         snapshot.read().createOrReplaceTempView(name)
-        if database:
-            (path,) = snapshot.paths()
-            spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS SELECT * FROM parquet.{_quoted(path)}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+    if database:
+        create_views(gold, database, snapshots)
 
 
 def describe_published(spark: SparkSession) -> DataFrame:

@@ -15,8 +15,8 @@ from starmill.jobs.audit import LoadError, LoadRun, read_audit
 from starmill.jobs.extracts import copy_customer_sample, export_sales, rows_per_customer
 from starmill.jobs.refresh import refresh_warehouse
 from starmill.operators.columns import stack
+from starmill.plans.extracted import silver_of, star_of
 from starmill.plans.gold import derive_star
-from starmill.plans.queries import silver_of, star_of
 from starmill.plans.silver import cleansed
 from starmill.runtime import scratch_folder, small_frame
 from starmill.sources.exports import CsvExport
@@ -87,7 +87,7 @@ def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def load_bronze_restart(spark: SparkSession, folder: str, first_limit: int = 5) -> DataFrame:
     """Load the raw tables under a tight limit on bad lines, then resume under the usual one; returns both audits."""
     source, target = _landing_and_target(spark, folder, *RAW)
-    bronze.load_bronze(spark, source, target, max_bad_lines=first_limit, on_error="record")
+    bronze.load_bronze(spark, source, target, max_bad_lines=first_limit, side_by_side=False, on_error="record")
     return _stored_rows_by_run(bronze.load_bronze(spark, source, target, resume=True, on_error="record"))
 
 
@@ -143,7 +143,7 @@ def load_silver_restart(
 ) -> DataFrame:
     """Load the cleansed tables strictly, then resume with impossible values set to null; returns both audits."""
     target, raw = scratch_folder(spark, "load"), extracts(spark, folder)
-    silver.load_silver(spark, target, today, load_time, raw=raw, strict=True, on_error="record")
+    silver.load_silver(spark, target, today, load_time, raw=raw, strict=True, side_by_side=False, on_error="record")
     return _stored_rows_by_run(silver.load_silver(spark, target, today, load_time, raw=raw, resume=True))
 
 

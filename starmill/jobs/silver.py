@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.jobs.audit import AuditEntry, LoadRun, OnError, run_load
+from starmill.jobs.audit import AuditEntry, LoadRun, OnError, load_phases, run_load
 from starmill.operators.columns import conform, with_load_time
 from starmill.plans.silver import cleanse_customers, cleansed
 from starmill.quality.integrity import with_rejection_reasons
@@ -25,6 +25,7 @@ def load_silver(
     raw: Tables | None = None,
     tables: Iterable[str] = tuple(SILVER),
     strict: bool = False,
+    side_by_side: bool = True,
     resume: bool = False,
     on_error: OnError = "raise",
 ) -> LoadRun:
@@ -43,7 +44,7 @@ def load_silver(
         entry.rows_loaded = staged.read().count()
         return staged
 
-    return run_load(warehouse.silver, tables, stage, resume, on_error)
+    return run_load(warehouse.silver, load_phases(tables, side_by_side), stage, resume, on_error)
 
 
 def append_customers(table: Table, raw: DataFrame, load_time: datetime) -> None:

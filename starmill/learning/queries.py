@@ -14,7 +14,8 @@ from starmill.learning.demand import forecast_demand
 from starmill.learning.offers import recommend
 from starmill.learning.segments import segment_buyers
 from starmill.learning.shipping import shipping_forecast
-from starmill.plans.queries import gold_dim_products, lines_of, star_of
+from starmill.plans.extracted import lines_of, star_of
+from starmill.plans.queries import gold_dim_products
 from starmill.reports.customers import rfm_measures
 
 

@@ -1,4 +1,7 @@
-"""Exact counts of the items that occur together in baskets of any size."""
+"""Exact counts of the items that occur together in baskets of any size.
+
+Items are counted under integer ids, which are cheaper to pair up and shuffle than their names.
+"""
 
 from dataclasses import dataclass
 
@@ -15,40 +18,81 @@ _MAX_DEFERRED = 16
 
 @dataclass(frozen=True)
 class Baskets:
-    """Distinct (basket, item) rows, each item's ``count`` of baskets, their number and the size of the largest."""
+    """Distinct (basket, name) rows, the items as (item, name, count), the number of baskets and the largest's size."""
 
-    members: DataFrame
+    contents: DataFrame
     items: DataFrame
     count: int
     largest: int
 
-    def frequent_members(self, min_count: int) -> DataFrame:
-        return lookup(self.members, self.items.where(F.col("count") >= min_count).select("item"), "item", "left_semi")
+    def members(self, items: DataFrame) -> DataFrame:
+        """The rows (basket, item) for some of the ``items``."""
+        return lookup(self.contents, items.select("name", "item"), "name", "inner").drop("name")
 
 
-def to_baskets(rows: DataFrame, basket: str, item: str) -> Baskets:
-    """Prepare rows for counting. Those with a null basket or item, and repeats, are left out."""
-    members = materialize(require_keys(rows, basket, item).select(basket, item).toDF("basket", "item").distinct())
-    sizes = members.groupBy("basket").count().selectExpr("count(*)", "zeroifnull(max(count))")
-    items, extent = in_parallel(rows.sparkSession, lambda: materialize(members.groupBy("item").count()), sizes.first)
-    return Baskets(members, items, *extent)
+def to_baskets(rows: DataFrame, basket: str, name: str) -> Baskets:
+    """Prepare rows for counting. Those with a null basket or item name, and repeats, are left out."""
+    contents = materialize(require_keys(rows, basket, name).select(basket, name).toDF("basket", "name").distinct())
+    counts = contents.groupBy("name").count().select(F.monotonically_increasing_id().alias("item"), "*")
+    sizes = contents.groupBy("basket").count().selectExpr("count(*)", "zeroifnull(max(count))")
+    items, extent = in_parallel(rows.sparkSession, lambda: materialize(counts), sizes.first)
+    return Baskets(contents, items, *extent)
 
 
 def frequent_pairs(baskets: Baskets, min_count: int, small_basket: int = TILE_SIZE) -> DataFrame:
-    """Every pair of items a < b in at least ``min_count`` baskets, as (a, b, count, count_a, count_b).
+    """Every pair of item names a < b in at least ``min_count`` baskets, as (a, b, count, count_a, count_b)."""
+    pairs = _frequent_id_pairs(baskets, min_count, small_basket)
+    first, second = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
+    named = pairs.select(first["name"], second["name"], "count", first["count"], second["count"])
+    return named.toDF("a", "b", "count", "count_a", "count_b")
+
+
+def frequent_sets(baskets: Baskets, min_count: int, max_size: int, small_basket: int = TILE_SIZE) -> DataFrame:
+    """Every set of two to ``max_size`` items in at least ``min_count`` baskets, as sorted ``names`` and ``count``.
+
+    Subsets of a basket are never listed. Each occurrence of a frequent set is extended only by an item that
+    is frequent together with its last one, and the basket is probed for it. Sets grow from their rarest
+    item to their commonest, so the items found in most baskets have the fewest extensions.
+    """
+    pairs = _frequent_id_pairs(baskets, min_count, small_basket)
+    rarer_first = F.expr("if(about_a.count <= about_b.count, array(a, b), array(b, a)) AS items")
+    levels = [materialize(pairs.select(rarer_first, "count"))]
+    steps = levels[0].selectExpr("items[0] AS last", "items[1] AS item")
+    paired = lookup(baskets.items, levels[0].selectExpr("explode(items) AS item"), "item", "left_semi")
+    members = materialize(baskets.members(paired))
+
+    def extended(occurrences: DataFrame) -> DataFrame:
+        candidates = lookup(occurrences.withColumn("last", F.element_at("items", -1)), steps, "last", "inner")
+        present = lookup(candidates, members, ["basket", "item"], "left_semi")
+        return present.select("basket", F.array_append("items", F.col("item")).alias("items"))
+
+    occurrences = extended(members.select("basket", F.array("item").alias("items")))
+    for size in range(3, max_size + 1):
+        occurrences = extended(occurrences) if size == max_size else materialize(extended(occurrences))
+        levels.append(materialize(occurrences.groupBy("items").count().where(F.col("count") >= min_count)))
+        occurrences = lookup(occurrences, levels[-1].select("items"), "items", "left_semi")
+
+    listed = lookup(stack(levels).withColumn("item", F.explode("items")), baskets.items.drop("count"), "item", "inner")
+    names = F.sort_array(F.collect_list("name")).alias("names")
+    return listed.groupBy("items", "count").agg(names).select("names", "count")
+
+
+def _frequent_id_pairs(baskets: Baskets, min_count: int, small_basket: int) -> DataFrame:
+    """The frequent pairs as (a, b, count), with each item's name and count in ``about_a`` and ``about_b``.
 
     Rare items are dropped first. Only baskets of at most ``small_basket`` items are paired up directly,
     which bounds the work per row; see ``_counts_with_large_baskets`` for the others.
     """
-    members = baskets.frequent_members(min_count)
+    members = baskets.members(baskets.items.where(F.col("count") >= min_count))
     if baskets.largest <= small_basket:
         counts = _pairs_in_small_baskets(members).groupBy("a", "b").count()
     else:
         counts = _counts_with_large_baskets(members, min_count, small_basket)
     pairs = materialize(counts.where(F.col("count") >= min_count))
     for side in ("a", "b"):
-        pairs = lookup(pairs, baskets.items.toDF(side, f"count_{side}"), side, "inner")
-    return pairs.select("a", "b", "count", "count_a", "count_b")
+        about = baskets.items.select(F.col("item").alias(side), F.struct("name", "count").alias(f"about_{side}"))
+        pairs = lookup(pairs, about, side, "inner")
+    return pairs
 
 
 def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
@@ -73,8 +117,9 @@ def _counts_with_large_baskets(members: DataFrame, min_count: int, small_basket:
     deferred = materialize(in_large.withColumn("rank", rank).where(F.col("rank") <= min(min_count - 1, _MAX_DEFERRED)))
     active = materialize(in_large.join(deferred, ["basket", "item"], "left_anti").select("basket", "item"))
     own_links = active.selectExpr("basket AS group_a", "basket AS group_b").distinct()
-    seen = stack([_pairs_in_small_baskets(in_small), linked_pairs(active.toDF("group", "member"), own_links, small_basket)])
-    found = materialize(seen.groupBy("a", "b").count())
+    in_active = linked_pairs(active.toDF("group", "member"), own_links, small_basket)
+    counted = stack([_pairs_in_small_baskets(in_small), in_active]).groupBy("a", "b").count()
+    found = materialize(counted.where(F.col("count") + large.count() >= min_count))
 
     lists = materialize(deferred.groupBy("item").agg(F.collect_list("basket").alias("baskets")))
     probes = found
@@ -85,31 +130,3 @@ def _counts_with_large_baskets(members: DataFrame, min_count: int, small_basket:
     wanted = probes.selectExpr("a", "b", "basket", "if(array_contains(deferred_a, basket), b, a) AS item")
     hits = lookup(wanted, in_large, ["basket", "item"], "left_semi").selectExpr("a", "b", "1L AS count")
     return stack([found, hits]).groupBy("a", "b").agg(F.sum("count").alias("count"))
-
-
-def frequent_sets(baskets: Baskets, min_count: int, max_size: int, small_basket: int = TILE_SIZE) -> DataFrame:
-    """Every set of two to ``max_size`` items in at least ``min_count`` baskets, as sorted ``items`` and ``count``.
-
-    Subsets of a basket are never listed. Each occurrence of a frequent set is extended only by an item that
-    is frequent together with its last one, and the basket is probed for it. Sets grow from their rarest
-    item to their commonest, so the items found in most baskets have the fewest extensions.
-    """
-    pairs = frequent_pairs(baskets, min_count, small_basket)
-    steps = materialize(
-        pairs.selectExpr("if(count_a <= count_b, a, b) AS last", "if(count_a <= count_b, b, a) AS item", "count")
-    )
-    paired = steps.select(F.explode(F.array("last", "item")).alias("item"))
-    members = materialize(lookup(baskets.members, paired, "item", "left_semi"))
-
-    def extended(occurrences: DataFrame) -> DataFrame:
-        candidates = lookup(occurrences.withColumn("last", F.element_at("items", -1)), steps, "last", "inner")
-        present = lookup(candidates, members, ["basket", "item"], "left_semi")
-        return present.select("basket", F.array_append("items", F.col("item")).alias("items"))
-
-    levels = [steps.select(F.array("last", "item").alias("items"), "count")]
-    occurrences = extended(members.select("basket", F.array("item").alias("items")))
-    for _ in range(3, max_size + 1):
-        occurrences = materialize(extended(occurrences))
-        levels.append(materialize(occurrences.groupBy("items").count().where(F.col("count") >= min_count)))
-        occurrences = lookup(occurrences, levels[-1].select("items"), "items", "left_semi")
-    return stack(levels).withColumn("items", F.sort_array("items"))

@@ -16,6 +16,7 @@ _MIN_BYTES = 64 * 2**20
 _LANE_ROWS = 1_000_000
 _SAMPLED_PER_LANE = 100
 _MAX_HOT_KEYS = 10_000
+_SPANS_PER_YEAR = 366
 
 
 def lookup(
@@ -99,20 +100,22 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, start
     A version holds from ``start`` to ``end`` (null: open), both included, or until a later one starts.
     Of those starting together the smallest wins, comparing their other columns left to right.
 
-    The versions are cut into disjoint spans and joined by key and year, so a row is compared with at
-    most a year's worth of spans, however long its key's history.
+    The versions are cut into disjoint spans. Where a key has very many, they are joined by year as well,
+    so a row is never compared with more spans than a year has days.
     """
     attributes = [name for name in versions.columns if name not in (key, start, end)]
     usable = require_keys(versions, key, start).where(F.isnull(end) | (F.col(end) >= F.col(start)))
     winners = usable.groupBy(key, start).agg(F.min(F.struct(*attributes, end)).alias("_version"))
     superseded = F.date_sub(F.lead(start).over(Window.partitionBy(key).orderBy(start)), 1)
-    spans = winners.select(key, start, "_version.*").withColumn(end, F.least(end, superseded))
+    spans = materialize(winners.select(key, start, "_version.*").withColumn(end, F.least(end, superseded)))
 
     def within(value: Column, first: Column, last: Column) -> Column:
         return (value >= first) & (F.isnull(last) | (value <= last))
 
+    in_force = within(F.col(day), F.col(start), F.col(end))
+    if spans.groupBy(key).count().where(F.col("count") > _SPANS_PER_YEAR).isEmpty():
+        return lookup(rows, spans, key, "left", in_force).drop(end)
     dated = rows.withColumn("_year", F.year(day))
     years = dated.select(key, "_year").distinct()
     spans_by_year = years.join(spans, key).where(within(F.col("_year"), F.year(start), F.year(end)))
-    in_force = within(F.col(day), F.col(start), F.col(end))
     return lookup(dated, materialize(spans_by_year), [key, "_year"], "left", in_force).drop("_year", end)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from starmill.operators.columns import require_keys, stack
+from starmill.operators.columns import rename, require_keys, stack
 from starmill.operators.history import keep_latest, version_changes
+from starmill.operators.joins import lookup_as_of
+from starmill.plans.facts import HISTORICAL_LINE_NAMES
 from starmill.plans.gold import CUSTOMER_NAMES
 from starmill.plans.silver import customer_rules
 
@@ -19,3 +21,10 @@ def customer_versions(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     daily = keep_latest(records, ["cst_id", "cst_create_date"], ["delivered_at"])
     states = daily.withColumns(customer_rules()).withColumnsRenamed(CUSTOMER_NAMES)
     return version_changes(states, "customer_id", "create_date", TRACKED)
+
+
+def sales_with_customer_version(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each cleansed line, once, with the one of ``customer_versions`` in force on its order date, if any."""
+    lines = rename(sales, HISTORICAL_LINE_NAMES)
+    linked = lookup_as_of(lines, versions, "customer_id", "order_date", "valid_from", "valid_to")
+    return linked.select(*lines.columns, "version_no", *TRACKED, "valid_from")

@@ -5,9 +5,19 @@ from pyspark.sql import functions as F
 
 from starmill.functions.measures import differs, total
 from starmill.functions.text import fold
-from starmill.operators.columns import require_keys
+from starmill.operators.columns import rename, require_keys
 from starmill.operators.joins import lookup_as_of
 
+#: What a fact that is linked to history shows of a cleansed line, unchanged.
+HISTORICAL_LINE_NAMES = {
+    "sls_ord_num": "order_number",
+    "sls_prd_key": "product_number",
+    "sls_cust_id": "customer_id",
+    "sls_order_dt": "order_date",
+    "sls_sales": "sales_amount",
+    "sls_quantity": "quantity",
+}
+
 
 def order_lines(sales: DataFrame) -> DataFrame:
     """Cleansed lines under business names, with both text keys in the form in which they are compared.
@@ -32,15 +42,7 @@ def sales_as_of(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     The star links sales to today's versions. Margins need the cost and category of the day.
     """
-    lines = sales.withColumn("product", fold("sls_prd_key")).selectExpr(
-        "sls_ord_num AS order_number",
-        "sls_prd_key AS product_number",
-        "sls_cust_id AS customer_id",
-        "sls_order_dt AS order_date",
-        "sls_sales AS sales_amount",
-        "sls_quantity AS quantity",
-        "product",
-    )
+    lines = rename(sales, HISTORICAL_LINE_NAMES).withColumn("product", fold("product_number"))
     versions = products.withColumn("product", fold("prd_key")).selectExpr(
         "product",
         "prd_id AS product_id",
@@ -50,7 +52,7 @@ def sales_as_of(sales: DataFrame, products: DataFrame) -> DataFrame:
         "prd_end_dt AS version_end",
     )
     linked = lookup_as_of(lines, versions, "product", "order_date", "version_start", "version_end")
-    return linked.select(*lines.drop("product").columns, "product_id", "category_id", "product_cost", "version_start")
+    return linked.select(*HISTORICAL_LINE_NAMES.values(), "product_id", "category_id", "product_cost", "version_start")
 
 
 def orders(lines: DataFrame) -> DataFrame:

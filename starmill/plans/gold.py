@@ -1,5 +1,6 @@
 """The star (gold layer): a customer dimension, a product dimension and the sales fact."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from starmill.operators.columns import rename
 from starmill.operators.history import current_rows
 from starmill.operators.joins import lookup
 from starmill.operators.ordering import number_rows
-from starmill.runtime import in_parallel
+from starmill.runtime import in_parallel, materialize
 from starmill.sources.extracts import Tables
 from starmill.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
@@ -50,6 +51,11 @@ FACT_NAMES = {
     "sls_price": "price",
 }
 
+SURROGATE_KEYS = ("customer_key", "product_key")
+
+#: Rows of one customer differ only in what the ERP adds, so these columns order the dimension completely.
+CUSTOMER_KEY_ORDER = ("customer_id", "country", "gender", "birthdate")
+
 
 def _lookup_text(rows: DataFrame, key: str, table: DataFrame, table_key: str, *columns: str) -> DataFrame:
     """Add ``columns`` of every row of ``table`` whose key equals ours, ignoring case and trailing spaces."""
@@ -89,10 +95,6 @@ def integrated_products(silver: Tables) -> DataFrame:
     return rename(with_category(current_rows(silver(PRODUCTS), "prd_end_dt"), silver(CATEGORIES)), PRODUCT_NAMES)
 
 
-#: Rows of one customer differ only in what the ERP adds, so these columns order the dimension completely.
-CUSTOMER_KEY_ORDER = ("customer_id", "country", "gender", "birthdate")
-
-
 def dim_customers(silver: Tables) -> DataFrame:
     """Customers numbered from 1 by id. One whom the ERP lists twice has two rows."""
     return number_rows(integrated_customers(silver), CUSTOMER_KEY_ORDER, "customer_key")
@@ -138,8 +140,26 @@ class Star:
         return rows.select(*self.lines.columns, *attributes)
 
 
-def derive_star(silver: Tables) -> Star:
-    """Number both dimensions, side by side, and leave the fact as a lazy plan over them."""
+def _with_unique_key(rows: DataFrame, name: str) -> DataFrame:
+    return materialize(rows.select(F.monotonically_increasing_id().alias(name), "*"))
+
+
+def derive_star(silver: Tables, numbered: Collection[str] = SURROGATE_KEYS) -> Star:
+    """Build both dimensions, side by side, and leave the fact as a lazy plan over them.
+
+    Numbering from 1 takes a sort. A key that is only joined on or counted may be left out of ``numbered``;
+    it is then merely unique.
+    """
+
+    def customers() -> DataFrame:
+        if "customer_key" in numbered:
+            return dim_customers(silver)
+        return _with_unique_key(integrated_customers(silver), "customer_key")
+
+    def products() -> DataFrame:
+        if "product_key" in numbered:
+            return dim_products(silver)
+        return _with_unique_key(integrated_products(silver), "product_key")
+
     sales = silver(SALES)
-    customers, products = in_parallel(sales.sparkSession, lambda: dim_customers(silver), lambda: dim_products(silver))
-    return Star(customers, products, sales)
+    return Star(*in_parallel(sales.sparkSession, customers, products), sales)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.defaults import LOAD_TIME, TODAY
 from starmill.operators.columns import with_load_time
-from starmill.plans.customer_history import customer_versions
-from starmill.plans.facts import order_lines, orders, sales_as_of
-from starmill.plans.gold import Star, derive_star, dim_customers, dim_products
-from starmill.plans.silver import cleansed
-from starmill.sources.extracts import Tables, extracts
+from starmill.plans.customer_history import customer_versions, sales_with_customer_version
+from starmill.plans.date_dimension import calendar_days
+from starmill.plans.extracted import lines_of, silver_of, star_of
+from starmill.plans.facts import orders, sales_as_of
+from starmill.plans.gold import dim_customers, dim_products
+from starmill.sources.extracts import extracts
 from starmill.sources.schemas import (
     CATEGORIES,
     CUSTOMER_DELIVERIES,
@@ -22,21 +23,6 @@ from starmill.sources.schemas import (
 )
 
 
-def silver_of(spark: SparkSession, folder: str, today: date = TODAY) -> Tables:
-    """The cleansed tables over the extracts in ``folder``."""
-    return cleansed(extracts(spark, folder), today)
-
-
-def star_of(spark: SparkSession, folder: str, today: date = TODAY) -> Star:
-    """The star over the extracts in ``folder``."""
-    return derive_star(silver_of(spark, folder, today))
-
-
-def lines_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The order lines, in business terms, of the extracts in ``folder``."""
-    return order_lines(silver_of(spark, folder)(SALES))
-
-
 def silver_crm_cust_info(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Each customer's latest record, with trimmed names and spelled-out codes."""
     return with_load_time(silver_of(spark, folder)(CUSTOMERS), load_time)
@@ -99,3 +85,13 @@ def dim_customers_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every state of each customer as a numbered version with its validity interval."""
     raw = extracts(spark, folder)
     return customer_versions(raw(CUSTOMERS), raw(CUSTOMER_DELIVERIES))
+
+
+def fact_sales_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order line with the version of its buyer's record that was in force on its order date."""
+    return sales_with_customer_version(silver_of(spark, folder)(SALES), dim_customers_history(spark, folder))
+
+
+def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The date dimension: every day of the months in which anything was ordered, shipped or due."""
+    return calendar_days(silver_of(spark, folder)(SALES))

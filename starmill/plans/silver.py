@@ -6,7 +6,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import date_from_int, is_impossible_date, null_outside
+from starmill.functions.dates import date_from_int, looks_like_date, null_outside
 from starmill.functions.measures import repair_amount, repair_overflows, repair_price
 from starmill.functions.text import decode, fold, key_part, remove_text, standardize, strip_prefix
 from starmill.operators.columns import require_keys
@@ -62,6 +62,20 @@ def sales_rules() -> Rules:
     }
 
 
+def strict_sales_rules() -> Rules:
+    """``sales_rules`` that fail the job where those would give null for an impossible day or an overflow."""
+
+    def refusal(fault: str, *values: str) -> Column:
+        return F.raise_error(F.format_string(f"Order %s: {fault}", "sls_ord_num", *values))
+
+    rules = sales_rules()
+    for name in SALES_DATES:
+        impossible = F.when(looks_like_date(F.col(name)), refusal(f"{name} %d is no real day", name))
+        rules[name] = F.coalesce(rules[name], impossible)
+    overflow = F.when(repair_overflows(*map(F.col, SALES_MEASURES)), refusal("the amount or price exceeds 32 bits"))
+    return {**rules, "sls_sales": overflow.otherwise(rules["sls_sales"])}
+
+
 def demographic_rules(today: date) -> Rules:
     return {
         "cid": strip_prefix("cid", DEMOGRAPHIC_ID_PREFIX),
@@ -95,13 +109,7 @@ def cleanse_sales(raw: DataFrame, strict: bool = False) -> DataFrame:
 
     An impossible day or a repair beyond 32 bits gives null; with ``strict`` it fails the job instead.
     """
-    if strict:
-        fault = F.when(repair_overflows(*map(F.col, SALES_MEASURES)), "the amount or price exceeds 32 bits")
-        for name in SALES_DATES:
-            fault = fault.when(is_impossible_date(F.col(name)), F.format_string(f"{name} %d is no real day", name))
-        refusal = F.raise_error(F.format_string("Order %s: %s", "sls_ord_num", fault))
-        raw = raw.where(F.when(F.isnull(fault), True).otherwise(refusal))
-    return raw.withColumns(sales_rules())
+    return raw.withColumns(strict_sales_rules() if strict else sales_rules())
 
 
 def cleanse_demographics(raw: DataFrame, today: date) -> DataFrame:

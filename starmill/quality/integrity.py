@@ -9,11 +9,11 @@ from starmill.operators.columns import require_keys, stack
 from starmill.operators.history import current_rows
 from starmill.operators.joins import lookup
 from starmill.plans.facts import order_lines
-from starmill.plans.gold import integrated_customers, integrated_products
+from starmill.plans.gold import Star, integrated_customers, integrated_products
 from starmill.quality.checks import sales_checks
 from starmill.quality.rules import failed_checks
 from starmill.sources.extracts import Tables
-from starmill.sources.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from starmill.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 
 def known_customers(customers: DataFrame) -> DataFrame:
@@ -90,6 +90,45 @@ def source_agreement(silver: Tables) -> DataFrame:
     )
 
 
+def category_gaps(silver: Tables) -> DataFrame:
+    """The category ids that the lookup is 'missing' or has 'repeated', and those it lists but are 'unused'."""
+    products = current_rows(silver(PRODUCTS), "prd_end_dt").selectExpr("cat_id AS id", "true AS product")
+    mentions = require_keys(stack([products, silver(CATEGORIES).selectExpr("id", "true AS listed")]), "id")
+    listings = F.col("lookup_rows")
+    return (
+        mentions.groupBy(fold("id").alias("category_id"))
+        .agg(F.count("product").alias("product_count"), F.count("listed").alias("lookup_rows"))
+        .where("lookup_rows <> 1 OR product_count = 0")
+        .withColumn("finding", F.when(listings == 0, "missing").when(listings > 1, "repeated").otherwise("unused"))
+    )
+
+
+def star_checks(star: Star) -> DataFrame:
+    """Four checks per dimension, each with its number of offending rows and whether it passed.
+
+    In the dimension, no surrogate key may be null or repeat ('key_unique'), nor may a business key repeat
+    ('listed_once'). In the fact, every row needs a key ('key_present') that the dimension has ('key_known').
+    """
+    fact = star.sales()
+
+    def checked(name: str, dimension: DataFrame, business_key: Column) -> DataFrame:
+        key = f"{name}_key"
+        mentions = stack([dimension.selectExpr(key, "true AS listed"), fact.selectExpr(key, "true AS sold")])
+        uses = mentions.groupBy(key).agg(F.count("listed").alias("listed"), F.count("sold").alias("sold"))
+        keyless, listed, sold = F.isnull(key), F.col("listed"), F.col("sold")
+        by_key = uses.agg(
+            total(F.when(keyless, listed).when(listed > 1, listed - 1)).alias(f"{key}_unique"),
+            total(F.when(keyless, sold)).alias(f"{key}_present"),
+            total(F.when(~keyless & (listed == 0), sold)).alias(f"{key}_known"),
+        )
+        repeats = dimension.agg((F.count(business_key) - F.count_distinct(business_key)).alias(f"{name}_listed_once"))
+        return stack(counts.unpivot([], counts.columns, "check_name", "row_count") for counts in (by_key, repeats))
+
+    customers = checked("customer", star.customers, F.col("customer_id"))
+    products = checked("product", star.products, fold("product_number"))
+    return stack([customers, products]).withColumn("passed", F.col("row_count") == 0)
+
+
 def with_rejection_reasons(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``reasons``: the row checks that a cleansed line fails and the keys it has that nobody knows."""
     flagged = sales

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.defaults import TODAY
 from starmill.operators.columns import stack
-from starmill.plans.queries import lines_of, silver_of, star_of
+from starmill.plans.extracted import lines_of, silver_of, star_of
 from starmill.plans.silver import SALES_MEASURES
 from starmill.quality import checks, distributions, estimates, integrity, profiling, reconciliation
 from starmill.quality.rules import distinct_values, failing_rows
@@ -25,6 +25,11 @@ def quality_checks_silver(spark: SparkSession, folder: str, today: date = TODAY)
     return run_checks(extracts(spark, folder), silver_of(spark, folder, today), target, today).drop("error")
 
 
+def quality_checks_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that the star's keys are unique and that every fact row links to both dimensions."""
+    return integrity.star_checks(star_of(spark, folder))
+
+
 def dq_product_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Product versions with a padded name, an invalid cost or an end before their start."""
     return failing_rows(silver_of(spark, folder)(PRODUCTS), checks.product_checks())
@@ -183,6 +188,11 @@ def dq_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.source_agreement(silver_of(spark, folder))
 
 
+def dq_category_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Category ids that the lookup lacks, repeats or lists in vain, with the current products concerned."""
+    return integrity.category_gaps(silver_of(spark, folder))
+
+
 def dq_price_outliers(spark: SparkSession, folder: str, factor: int = 3) -> DataFrame:
     """Order lines priced far from their product's median, which the fixed limits miss."""
     return distributions.price_outliers(silver_of(spark, folder)(SALES), factor)
@@ -196,7 +206,8 @@ def dq_delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows and amounts per month in the raw, cleansed and gold layers."""
-    return reconciliation.reconcile_layers(read_extract(spark, folder, SALES), star_of(spark, folder).sales())
+    fact = star_of(spark, folder, numbered=[]).sales()
+    return reconciliation.reconcile_layers(read_extract(spark, folder, SALES), fact)
 
 
 def cleansing_impact(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -204,6 +215,11 @@ def cleansing_impact(spark: SparkSession, folder: str, today: date = TODAY) -> D
     return reconciliation.rule_impact(extracts(spark, folder), today)
 
 
+def code_mappings(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Which label each raw code is given, and on how many rows, to reveal new codes that end up as 'n/a'."""
+    return reconciliation.code_labels(extracts(spark, folder), today)
+
+
 def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, range and most frequent value of every raw column."""
     return profiling.profile_columns({name: read_extract(spark, folder, name) for name in RAW})

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import month_of
 from starmill.functions.measures import differs, total
 from starmill.operators.columns import stack
-from starmill.plans.silver import cleanse_products, demographic_rules, location_rules, sales_rules
+from starmill.plans.silver import (
+    cleanse_products,
+    customer_rules,
+    demographic_rules,
+    location_rules,
+    product_rules,
+    sales_rules,
+)
 from starmill.sources.extracts import Tables
 from starmill.sources.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
@@ -29,6 +36,22 @@ def reconcile_layers(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
     return both.groupBy("order_month").agg(*[total(name).alias(name) for name in both.columns[1:]])
 
 
+def code_labels(raw: Tables, today: date) -> DataFrame:
+    """Every code that the sources send, as spelled, with its number of rows and the label that it is given."""
+    coded = [
+        (CUSTOMERS, "cst_marital_status", customer_rules()),
+        (CUSTOMERS, "cst_gndr", customer_rules()),
+        (PRODUCTS, "prd_line", product_rules()),
+        (DEMOGRAPHICS, "gen", demographic_rules(today)),
+        (LOCATIONS, "cntry", location_rules()),
+    ]
+    names = ("table_name", "column_name", "code", "label", "row_count")
+    return stack(
+        raw(table).groupBy(code).count().select(F.lit(table), F.lit(code), code, rules[code], "count").toDF(*names)
+        for table, code, rules in coded
+    )
+
+
 def rule_impact(raw: Tables, today: date) -> DataFrame:
     """How many rows each cleansing rule drops or changes. Every table is scanned once."""
 

@@ -55,8 +55,9 @@ def failed_checks(checks: RowChecks) -> Column:
 
 def failing_rows(rows: DataFrame, checks: RowChecks) -> DataFrame:
     """One row, led by ``check_name``, per input row and check that it fails. All checks share one scan."""
-    offenders = rows.where(reduce(or_, checks.values()))
-    return offenders.select(F.explode(F.split(failed_checks(checks), ",")).alias("check_name"), "*")
+    # A filter would be pushed below the cleansing and repeat it in every condition. Exploding null gives no row.
+    failed = F.when(reduce(or_, checks.values()), F.split(failed_checks(checks), ","))
+    return rows.select(F.explode(failed).alias("check_name"), "*")
 
 
 def group_sizes(rows: DataFrame, keys: Sequence[str], size: str) -> DataFrame:

@@ -23,8 +23,8 @@ def bundle_candidates(
     orders = to_baskets(lines, "order_number", "product_number")
     sets = frequent_sets(orders, max(min_orders, math.ceil(min_share * orders.count)), max_size)
     return sets.select(
-        *[F.get("items", position).alias(f"product_{position + 1}") for position in range(max_size)],
-        F.size("items").alias("set_size"),
+        *[F.get("names", position).alias(f"product_{position + 1}") for position in range(max_size)],
+        F.size("names").alias("set_size"),
         F.col("count").alias("order_count"),
         F.try_divide("count", F.lit(orders.count)).alias("support"),
     )

@@ -6,7 +6,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.defaults import TODAY
-from starmill.plans.queries import fact_sales_as_of, lines_of, star_of
+from starmill.plans.extracted import lines_of, star_of
+from starmill.plans.queries import fact_sales_as_of
 from starmill.reports import baskets, customers, estimates, fulfilment, products, sales
 from starmill.runtime import scratch_folder
 from starmill.sources.tables import Table
@@ -14,12 +15,12 @@ from starmill.sources.tables import Table
 
 def report_customers(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each customer's age, orders and revenue."""
-    return customers.customer_summary(star_of(spark, folder, today), today)
+    return customers.customer_summary(star_of(spark, folder, today, numbered=["customer_key"]), today)
 
 
 def report_demographics(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Revenue per product line by the buyers' age band, gender and marital status."""
-    return customers.revenue_by_demographics(star_of(spark, folder, today))
+    return customers.revenue_by_demographics(star_of(spark, folder, today, numbered=[]))
 
 
 def report_customer_rfm(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -39,12 +40,12 @@ def report_active_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each current product's orders, buyers, revenue and realised price."""
-    return products.product_summary(star_of(spark, folder))
+    return products.product_summary(star_of(spark, folder, numbered=["product_key"]))
 
 
 def report_top_products(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The best-selling products of each country and year."""
-    return products.top_products(star_of(spark, folder), count)
+    return products.top_products(star_of(spark, folder, numbered=["product_key"]), count)
 
 
 def report_product_abc(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +60,12 @@ def report_product_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales, orders and buyers with the year to date and the previous year's figure."""
-    return sales.monthly_sales(star_of(spark, folder))
+    return sales.monthly_sales(star_of(spark, folder, numbered=[]))
 
 
 def report_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by year, category and country with every subtotal."""
-    return sales.sales_cube(star_of(spark, folder))
+    return sales.sales_cube(star_of(spark, folder, numbered=[]))
 
 
 def report_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +75,7 @@ def report_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_shipping_times(spark: SparkSession, folder: str) -> DataFrame:
     """Days from order to shipment and missed due dates per country and month."""
-    return fulfilment.shipping_times(star_of(spark, folder))
+    return fulfilment.shipping_times(star_of(spark, folder, numbered=[]))
 
 
 def report_open_backlog(spark: SparkSession, folder: str) -> DataFrame:

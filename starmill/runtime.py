@@ -1,14 +1,15 @@
 """What jobs need from the cluster: shared scratch space, durable intermediate results and sizes."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,7 +56,7 @@ def task_count(rows: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash-partition ahead of a step that multiplies rows. Left alone, Spark would merge the small partitions."""
     return rows.repartition(task_count(rows), *keys)
 
@@ -84,10 +85,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark jobs side by side and return their results in order."""
+@contextmanager
+def submitted(spark: SparkSession, *tasks: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Start independent Spark jobs side by side. The block gets their futures and ends when all have finished."""
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        yield [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+
+
+def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark jobs side by side and return their results in order."""
+    with submitted(spark, *tasks) as running:
         return [task.result() for task in running]
 
 

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.runtime import materialize
+from starmill.runtime import materialize, spread
 from starmill.sources.folders import Folder
 from starmill.sources.schemas import RAW
 
@@ -21,7 +21,9 @@ WHOLE_FILE_BYTES = 32 * 2**20
 PIECE_LINES = 200_000
 
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_RESTORED = r"/file_name=([^/]+)/first_line=(-?[0-9]+)/[^/]+$"
+
+# The folder of a restored piece names its first line and its file.
+_RESTORED = r"/piece=(-?[0-9]+)_([^/]*)/[^/]+$"
 
 
 def restore_files(archive: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
@@ -30,14 +32,14 @@ def restore_files(archive: DataFrame, folder: str, piece_lines: int = PIECE_LINE
     Any further column of ``archive`` becomes an outer level of folders.
     """
     outer = [name for name in archive.columns if name not in ("file_name", "line_no", "feed", "line")]
-    folders = [*outer, "feed", "file_name", "first_line"]
-    piece = Window.partitionBy("feed", "file_name", F.floor((F.col("line_no") - 1) / piece_lines))
+    pieces = spread(archive.withColumn("piece", F.floor((F.col("line_no") - 1) / piece_lines)), "file_name", "piece")
+    first_line = F.min("line_no").over(Window.partitionBy("feed", "file_name", "piece"))
+    folders = {"feed": F.url_encode("feed"), "piece": F.concat_ws("_", first_line, F.url_encode("file_name"))}
     (
-        archive.withColumn("first_line", F.min("line_no").over(piece))
-        .withColumns({"feed": F.url_encode("feed"), "file_name": F.url_encode("file_name")})
-        .sortWithinPartitions(*folders, "line_no")
-        .select(*folders, "line")
-        .write.partitionBy(*folders)
+        pieces.withColumns(folders)
+        .sortWithinPartitions(*outer, *folders, "line_no")
+        .select(*outer, *folders, "line")
+        .write.partitionBy(*outer, *folders)
         .text(folder, lineSep="\n")
     )
 
@@ -52,13 +54,13 @@ def _file_name(folder: Folder) -> Column:
     relative = F.regexp_replace("path", rf"^.*?{re.escape(folder.qualified())}/", "")
     plain = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
     # A restored name was percent-encoded by ``restore_files``, and that again when it became a folder name.
-    stated = F.regexp_extract(F.concat(F.lit("/"), plain), _RESTORED, 1)
-    restored = F.url_decode(F.replace(F.replace(stated, F.lit("__HIVE_DEFAULT_PARTITION__")), F.lit("%25"), F.lit("%")))
-    return F.when(stated != "", restored).otherwise(plain).alias("file_name")
+    stated = F.regexp_extract(F.concat(F.lit("/"), plain), _RESTORED, 2)
+    restored = F.url_decode(F.replace(stated, F.lit("%25"), F.lit("%")))
+    return F.when(F.col("path").rlike(_RESTORED), restored).otherwise(plain).alias("file_name")
 
 
 def _first_line() -> Column:
-    return F.coalesce(F.regexp_extract("path", _RESTORED, 2).try_cast("long"), F.lit(1))
+    return F.coalesce(F.regexp_extract("path", _RESTORED, 1).try_cast("long"), F.lit(1))
 
 
 def _line_scan(files: DataFrame) -> DataFrame:
@@ -90,14 +92,17 @@ def number_lines(scan: DataFrame, folder: str) -> DataFrame:
 
 
 class Landing:
-    """The files in a landing folder, listed once."""
+    """The files in a landing folder, as listed when the object is made."""
 
     def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self._folder = Folder(spark, folder)
+        files = spark.read.load(self._folder.path, format="binaryFile", recursiveFileLookup=True)
         small = F.col("_metadata.file_size") <= whole_file_bytes
-        self._small = spark.read.text(self._folder.path, wholetext=True, recursiveFileLookup=True).where(small)
-        self._large = spark.read.options(**_LINE_OPTIONS).text(self._folder.path).where(~small)
-        self._has_large = not self._large.isEmpty()
+        self._small, self._large = files.where(small), None
+        if not files.where(~small).isEmpty():
+            self._large = spark.read.options(**_LINE_OPTIONS).text(self._folder.path).where(~small)
+        text = F.left("text", F.length("text") - F.endswith("text", F.lit("\n")).cast("int"))
+        self._per_file = [_file_name(self._folder), _first_line().alias("first"), F.split(text, "\n").alias("lines")]
 
     def lines(self, feed: str) -> DataFrame:
         """The lines of a feed's files, headers included, as (file_name, line_no, feed, line).
@@ -105,15 +110,14 @@ class Landing:
         The conditions on path and size are settled from the listing, so no other file is opened.
         """
         wanted = _carries(F.col("_metadata.file_path"), feed)
-        text = F.left("value", F.length("value") - F.endswith("value", F.lit("\n")).cast("int"))
         lines = (
             self._small.where(wanted)
-            .selectExpr("value", "_metadata.file_path AS path")
-            .select(_file_name(self._folder), _first_line().alias("first_line"), F.split(text, "\n").alias("lines"))
-            .select("file_name", "first_line", F.posexplode("lines"))
-            .selectExpr("file_name", "first_line + pos AS line_no", f"'{feed}' AS feed", "col AS line")
+            .selectExpr("string(content) AS text", "_metadata.file_path AS path")
+            .select(*self._per_file)
+            .selectExpr("file_name", "first", "posexplode(lines)")
+            .selectExpr("file_name", "first + pos AS line_no", f"'{feed}' AS feed", "col AS line")
         )
-        if self._has_large:
+        if self._large is not None:
             lines = lines.unionByName(number_lines(_line_scan(self._large.where(wanted)), self._folder.path))
         return lines
 

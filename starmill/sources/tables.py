@@ -73,49 +73,58 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.root.path}")
         return snapshot.read(partitions)
 
-    def stage(self, rows: DataFrame, partition: Column | None = None, rebalance: bool = True) -> Snapshot:
+    def stage(self, rows: DataFrame, partition: Column | None = None) -> Snapshot:
         """Write rows without making them part of the table yet.
 
-        ``partition`` gives each row a non-null label. Rebalancing by it keeps files few while Spark still
-        splits a partition that is too large for one task.
+        ``partition`` gives each row a non-null label. Every task writes a file for each label that it
+        meets, so pass the rows through ``gathered`` first unless a task meets only a few.
         """
         folder = f"data/{uuid4().hex}"
         target = self.root / folder
         if partition is None:
             rows.write.parquet(target.path)
             return Snapshot(self.root, rows.schema, {_UNPARTITIONED: [folder]})
-        labelled = rows.withColumn(_PART, partition.cast("string"))
-        (labelled.hint("rebalance", _PART) if rebalance else labelled).write.partitionBy(_PART).parquet(target.path)
+        rows.withColumn(_PART, partition).write.partitionBy(_PART).parquet(target.path)
         written = {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in target.names(f"{_PART}=*")}
         return Snapshot(self.root, rows.schema, written)
 
     def stage_valid(self, rows: DataFrame, valid: Column, schema: StructType) -> tuple[Snapshot, DataFrame]:
         """In one pass, stage the ``schema`` columns of the valid rows and set the other rows aside whole."""
-        staged = self.stage(rows, F.when(valid, "valid").otherwise("invalid"), rebalance=False)
+        staged = self.stage(rows, F.when(valid, "valid").otherwise("invalid"))
         return Snapshot(self.root, schema, {_UNPARTITIONED: staged.folders.get("valid", [])}), staged.read(["invalid"])
 
-    def replace(self, rows: DataFrame | Snapshot, partition: Column | None = None, **notes: Any) -> Snapshot:
+    def replace(self, rows: DataFrame | Snapshot, **notes: Any) -> Snapshot:
         """Replace the table in full with new or staged rows. If the write fails, the table stays as it was."""
-        staged = rows if isinstance(rows, Snapshot) else self.stage(rows, partition)
+        staged = rows if isinstance(rows, Snapshot) else self.stage(rows)
         return self._commit(self.snapshot(), staged.schema, staged.folders, notes)
 
     def append(self, rows: DataFrame | Snapshot, **notes: Any) -> Snapshot:
-        """Add new or staged rows to an unpartitioned table without reading or rewriting the stored ones."""
+        """Add new or staged rows without reading or rewriting the stored ones."""
         base = self._base_for(rows.schema)
-        if set(base.folders) - {_UNPARTITIONED}:
-            raise ValueError(f"{self.root.path} is partitioned; use replace_partitions")
         staged = rows if isinstance(rows, Snapshot) else self.stage(rows)
-        folders = base.folders.get(_UNPARTITIONED, []) + staged.folders[_UNPARTITIONED]
-        return self._commit(base, staged.schema, {_UNPARTITIONED: folders}, notes)
-
-    def replace_partitions(self, rows: DataFrame, partition: Column, labels: Collection[str], **notes: Any) -> Snapshot:
-        """Make ``rows`` the content of the partitions ``labels``; one that gets no row disappears."""
-        base = self._base_for(rows.schema)
-        written = self.stage(rows, partition).folders
-        if strays := set(written) - set(labels):
+        labels = {*base.folders, *staged.folders}
+        if _UNPARTITIONED in labels and len(labels) > 1:
+            raise ValueError(f"{self.root.path} cannot hold both partitioned and unpartitioned rows")
+        folders = {label: base.folders.get(label, []) + staged.folders.get(label, []) for label in labels}
+        return self._commit(base, staged.schema, folders, notes)
+
+    def replace_partitions(self, staged: Snapshot, labels: Collection[str], **notes: Any) -> Snapshot:
+        """Make the staged rows the content of the partitions ``labels``; one that gets no row disappears."""
+        base = self._base_for(staged.schema)
+        if strays := set(staged.folders) - set(labels):
             raise ValueError(f"Rows fall outside the partitions being replaced: {sorted(strays)}")
         untouched = {name: folders for name, folders in base.folders.items() if name not in labels}
-        return self._commit(base, rows.schema, {**untouched, **written}, notes)
+        return self._commit(base, staged.schema, {**untouched, **staged.folders}, notes)
+
+    def compact(self) -> Snapshot:
+        """Rewrite each partition that appends have spread over several folders into one, with files of a good size."""
+        base = self.snapshot()
+        merged = {
+            label: self.stage(base.read([label]).hint("rebalance")).folders[_UNPARTITIONED]
+            for label, folders in base.folders.items()
+            if len(folders) > 1
+        }
+        return self._commit(base, base.schema, {**base.folders, **merged}, {}) if merged else base
 
     def unused_folders(self) -> list[str]:
         """Data folders that only earlier versions or failed writes used. The library never deletes them."""
@@ -133,13 +142,19 @@ class Table:
         self, base: Snapshot, schema: StructType, folders: Mapping[str, list[str]], notes: Mapping[str, Any]
     ) -> Snapshot:
         snapshot = Snapshot(self.root, schema, folders, {**base.notes, **notes}, base.version + 1)
-        self._journal.write(snapshot.version, {"schema": schema.jsonValue(), "folders": folders, "notes": snapshot.notes})
+        record = {"schema": schema.jsonValue(), "folders": folders, "notes": snapshot.notes}
+        self._journal.write(snapshot.version, record)
         return snapshot
 
 
+def gathered(rows: DataFrame, partition: Column) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files. Spark splits one too large for a task."""
+    return rows.withColumn(_PART, partition).hint("rebalance", _PART).drop(_PART)
+
+
 def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
     """The labels of the partitions that ``rows`` fall into: months or buckets, so a short list."""
-    return {label for (label,) in rows.select(partition.cast("string")).distinct().collect()}
+    return {str(label) for (label,) in rows.select(partition).distinct().collect()}
 
 
 class Layer:
@@ -155,6 +170,9 @@ class Layer:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def table_names(self) -> list[str]:
+        return [name for name in self.root.names("*") if self.table(name).exists()]
+
 
 class Warehouse:
     """The layers under one location: raw, cleansed, the star, and the findings of the quality checks."""

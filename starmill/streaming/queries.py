@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.incremental.customers import FIELDS
-from starmill.incremental.queries import customer_table_of
+from starmill.incremental.customers import FIELDS, CustomerTable
 from starmill.jobs.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
+from starmill.plans.extracted import silver_of
 from starmill.plans.gold import dim_customers, dim_products
-from starmill.plans.queries import silver_of
 from starmill.runtime import in_parallel, scratch_folder
 from starmill.sources.extracts import read_extract
-from starmill.sources.schemas import CUSTOMER_DELIVERIES, FEED_LINES, SALES, SALES_DELIVERIES
+from starmill.sources.schemas import CUSTOMER_DELIVERIES, CUSTOMERS, FEED_LINES, SALES, SALES_DELIVERIES
 from starmill.sources.tables import Layer, Table
 from starmill.streaming.ingest import ingest_files, read_ledger
 from starmill.streaming.matching import match_sales_to_changes
@@ -36,7 +35,9 @@ def stream_silver_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the customer table current from a stream of new, edited, stale and resent records."""
-    customers, deliveries = customer_table_of(spark, folder), read_extract(spark, folder, CUSTOMER_DELIVERIES)
+    customers = CustomerTable(Table(spark, scratch_folder(spark, CUSTOMERS)))
+    customers.load(read_extract(spark, folder, CUSTOMERS))
+    deliveries = read_extract(spark, folder, CUSTOMER_DELIVERIES)
     replay_deliveries(lambda records: upsert_customers(records, customers), deliveries)
     return customers.table.read().select(*FIELDS, "delivered_at")
 
