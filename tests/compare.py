@@ -1,5 +1,6 @@
 """Helpers that compare results as bags of rows."""
 
+import re
 from collections import Counter
 
 import duckdb
@@ -40,3 +41,14 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_rows(result: DataFrame, expected) -> None:
+    """The result holds exactly the expected tuples, in any order."""
+    assert bag(result) == Counter(expected)
+
+
+def assert_scalable(plan: str) -> None:
+    """The plan has no join without a key, no Python on the executors and no window over a whole table."""
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)

@@ -1,23 +1,40 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmill.operators.joins import LANE_ROWS_SETTING, MIN_BYTES_SETTING
+from starmill.runtime import small_frame
 from starmill.session import build_session, session_settings
+from tests.compare import physical_plan
 from tests.datasets import awkward_tables, write_extracts
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with daylight saving shows up any rule that leans on the session's time zone.
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/New_York"}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": "4",
+        # A zone with daylight saving shows up any rule that leans on the session's time zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Makes a DataFrame from rows and a schema."""
+    return partial(small_frame, spark)
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -49,3 +66,16 @@ def as_if_large(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the physical plan of everything that is written as Parquet, intermediate results included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

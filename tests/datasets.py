@@ -14,12 +14,44 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 CUSTOMER_IDS = [None, -5, 0, 2**62, *range(1, 60)]
 FIRST_NAMES = [None, "", "  ", "Ana", " ana ", "Bo", "Éli", "éli", "Tab\t", 'Q"uote', "Иван"]
-LAST_NAMES = [None, "", "Lund", "LUND", "Lunds", "Lind", "Lnud", "und", "a,b", "two\nlines", "c\r\nr", "\\", "x😀", "x"]
+LAST_NAMES = [None, "", "Lund", "LUND", "Lunds", "Lind", "Lnud", "und", "a,b", "two\nrows", "c\r\nr", "\\", "x😀", "x"]
 ORDER_DAYS = [20231231, 20240229, 20240301, 20241215, 20250105, 20250106, 20250301, 20250530, 20250601, 20251201]
 BAD_DAYS = [None, 0, -1, 1234, -1234567, 20230229, 20231301, 20230100, 20230199, 202301011, 18991231, 99991231]
 MEASURES = [None, 0, -7, -10, 1, 2, 3, 10, 20, 25, 50, 100_001, 1_000_001, INT_MIN, INT_MAX]
 BIRTHDATES = [None, date(1899, 12, 31), date(1900, 1, 1), date(1925, 12, 31), date(2026, 1, 1), date(9999, 1, 1)]
 
+#: A landing folder small enough to follow by hand. The third order line is damaged.
+LANDED_FILES = {
+    "crm/cust_info.csv": (
+        "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date\r\n"
+        "10,CU10,Ana,Berg,S,F,2020-01-01\r\n"
+        "10,CU10, Ana,Lund ,M,,2024-05-05\r\n"
+        "20,CU20,Bo,Okafor,S,M,2021-01-01\r\n"
+        ",CU30,No,Id,,,\r\n"
+    ),
+    "crm/prd_info.csv": (
+        "prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt\r\n"
+        "1,SH-TE-T-1,Tent,12,M ,2020-07-01,2007-12-28\r\n"
+        "2,SH-TE-T-1,Tent,14,M ,2023-07-01,\r\n"
+        "3,ZZ-ZZ-R-2,Rope,,,2022-01-01,\r\n"
+    ),
+    "crm/sales_details.csv": (
+        "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price\r\n"
+        "SO1,T-1,10,20250301,20250305,20250315,,2,30\r\n"
+        "SO2,r-2,20,0,20250305,20250315,40,2,\r\n"
+        "SO9,T-1,10\r\n"
+        "SO3,X-9,99,20250302,0,20250316,5,1,5\r\n"
+    ),
+    "erp/CUST_AZ12.csv": "CID,BDATE,GEN\r\nNASCU10,1980-02-03,Female\r\nCU20,2999-01-01,F\r\n",
+    "erp/LOC_A101.csv": "CID,CNTRY\r\nCU-10,DE\r\nCU-20, USA\r\n",
+    "erp/PX_CAT_G1V2.csv": "ID,CAT,SUBCAT,MAINTENANCE\r\nSH_TE,Shelter,Tents,No",
+}
+
+
+def nulls_first(row: tuple) -> list[tuple]:
+    """A sort key that compares rows as Spark does."""
+    return [(value is not None, value) for value in row]
+
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """All tables, drawn from few values so that nulls, ties, repeats and near misses abound."""
@@ -124,3 +156,11 @@ def write_extracts(folder: Path, tables: dict[str, list[tuple]]) -> str:
         records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write texts, byte for byte, under their relative paths."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
