@@ -22,8 +22,7 @@ def _namesakes(customers: DataFrame) -> DataFrame:
 
 
 def _similar_names(namesakes: DataFrame) -> DataFrame:
-    similar = one_edit_apart(namesakes.select("group.*").distinct())
-    return similar.selectExpr(*[f"struct(block, text_{side} AS text) AS group_{side}" for side in "ab"])
+    return one_edit_apart(namesakes.select("group").distinct().select("group", "group.*")).select("group_a", "group_b")
 
 
 def match_candidates(customers: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """How likely two accounts are one person, learned without labels (Fellegi and Sunter, 1969).
 
-Each attribute of a pair is 'same', 'close' (one edit apart), 'different' or unknown. It is evidence to the
+Each attribute of a pair is the 'same', 'close' (one edit apart), 'different' or 'unknown'. It is evidence to the
 extent that this outcome is likelier for one person than for two strangers. The strangers' side follows from
 how common the values are, so a rare name weighs more than a frequent one. The other side, and the share of
 pairs that are one person, are learned by expectation maximisation.
@@ -9,22 +9,18 @@ pairs that are one person, are learned by expectation maximisation.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.text import NOT_AVAILABLE, fold
-from starmill.operators.columns import require_keys, stack
-from starmill.operators.edits import one_edit_apart
+from starmill.identity.candidates import ATTRIBUTES, IDENTIFYING, UNKNOWN, candidate_pairs, comparable_accounts
 from starmill.operators.joins import lookup
-from starmill.operators.pairs import linked_pairs
 from starmill.runtime import in_parallel, materialize
 
-IDENTIFYING = ("first_name", "last_name", "birthdate")
-ATTRIBUTES = (*IDENTIFYING, "gender", "country")
-OUTCOMES = ("same", "close", "different")
+OUTCOMES = ("same", "close", "different", "unknown")
+_SAME, _CLOSE, _DIFFERENT, _UNKNOWN = range(len(OUTCOMES))
 
 # Where learning starts: the chances of each outcome for one person, also kept as one pair's worth of prior.
-_INITIAL_RATES = np.array([0.9, 0.07, 0.03])
+_INITIAL_RATES = np.array([0.8, 0.07, 0.03, 0.1])
 
 # About how many values as common as a given one are a typing error away from it.
 _NEAR_VALUES = 10
@@ -32,70 +28,51 @@ _NEAR_VALUES = 10
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The log odds that two random accounts are one person, and each outcome's log chance if they are."""
+    """The log odds that two random accounts are one person, and per attribute each outcome's log chance if they are."""
 
     prior_log_odds: float
     log_rates: np.ndarray
 
-
-def _accounts(customers: DataFrame) -> DataFrame:
-    texts = {name: fold(F.col(name).cast("string")) for name in ATTRIBUTES}
-    known = {name: F.when(~text.isin("", NOT_AVAILABLE.upper()), text) for name, text in texts.items()}
-    accounts = customers.withColumns(known).select("customer_id", *ATTRIBUTES)
-    return materialize(require_keys(accounts, "first_name", "last_name").distinct())
-
-
-def _candidate_pairs(accounts: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose names and birthdate agree but for one typing error, or but for a missing birthdate.
-
-    Accounts equal in every attribute are interchangeable. Each is paired with the smallest id among them,
-    which stands for them all in other pairs, so a placeholder name on a million accounts gives a million pairs.
-    """
-    account = f"struct(customer_id, {', '.join(ATTRIBUTES)})"
-    profiles = materialize(accounts.groupBy(*ATTRIBUTES).agg(F.min("customer_id").alias("customer_id")))
-    keyed = f"struct({', '.join(ATTRIBUTES)}) AS profile"
-    alike = lookup(accounts.selectExpr(keyed, f"{account} AS b"), profiles.selectExpr(keyed, f"{account} AS a"), "profile")
-
-    members = profiles.selectExpr(f"array({', '.join(IDENTIFYING)}) AS group", f"{account} AS member")
-    identities = members.groupBy("group").count()
-    put = "transform({}, (value, index) -> if(index = {}, {}, value))".format
-    texts = identities.selectExpr("group", "posexplode(group) AS (slot, text)").where("text IS NOT NULL")
-    texts = texts.selectExpr(f"struct(slot, {put('group', 'slot', 'NULL')} AS others) AS block", "text")
-    contested = lookup(texts, texts.groupBy("block").count().where("count > 1"), "block", "left_semi")
-    mistyped = one_edit_apart(materialize(contested)).selectExpr(
-        *[f"{put('block.others', 'block.slot', f'text_{side}')} AS group_{side}" for side in "ab"]
-    )
-    repeated = identities.where("count > 1").selectExpr("group AS group_a", "group AS group_b")
-    dated = identities.where("group[2] IS NOT NULL").selectExpr("group AS group_a", f"{put('group', 2, 'NULL')} AS group_b")
-    undated = lookup(dated, identities.where("group[2] IS NULL").selectExpr("group AS group_b"), "group_b", "left_semi")
-
-    links = materialize(stack([mistyped, repeated, undated]))
-    linked = lookup(members, links.selectExpr("explode(array(group_a, group_b)) AS group"), "group", "left_semi")
-    return stack([alike.select("a", "b"), linked_pairs(linked, links)]).where("a.customer_id < b.customer_id")
+    def probability(self) -> Column:
+        """The probability of being one person, for a compared pair."""
+        log_odds = self.prior_log_odds - F.col("log_chance")
+        for name, log_rates in zip(ATTRIBUTES, self.log_rates, strict=True):
+            log_odds += F.get(F.lit(log_rates.tolist()), name)
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def _compare(pairs: DataFrame, frequencies: DataFrame, account_count: int) -> DataFrame:
-    """Per pair: each attribute's outcome, as a position in ``OUTCOMES``, and the log chance of all that for strangers."""
+    """Per pair: each attribute's position in ``OUTCOMES``, and the ``log_chance`` of all that for two strangers."""
     sides = ", ".join(f"'{name}', a.{name}, b.{name}" for name in ATTRIBUTES)
     cells = pairs.selectExpr("a", "b", f"stack({len(ATTRIBUTES)}, {sides}) AS (attribute, value_a, value_b)")
+    shares = frequencies.select("attribute", "value", F.col("count") / (account_count + 1))
     for side in "ab":
-        counts = frequencies.toDF("attribute", f"value_{side}", f"count_{side}")
-        cells = lookup(cells, counts, ["attribute", f"value_{side}"], "inner")
-    close = F.col("attribute").isin(*IDENTIFYING) & (F.levenshtein("value_a", "value_b", 1) == 1)
-    outcome = F.when(F.col("value_a") == F.col("value_b"), 0).when(close, 1).otherwise(2)
-    share = (F.col("count_a") + F.col("count_b")) / (2 * max(account_count, 1))
-    chance = F.get(F.array(share, F.least(share * _NEAR_VALUES, 1 - share), 1 - share), outcome)
-    return cells.groupBy("a", "b").agg(
-        *[F.max(F.when(F.col("attribute") == name, outcome)).alias(name) for name in ATTRIBUTES],
-        F.sum(F.log(chance).cast("decimal(12, 8)")).cast("double").alias("log_chance"),
+        on = ["attribute", f"value_{side}"]
+        cells = lookup(cells, shares.toDF(*on, f"share_{side}"), on)
+
+    share = (F.col("share_a") + F.col("share_b")) / 2
+    missing = F.coalesce(*[F.when(F.col(f"value_{side}") == UNKNOWN, F.col(f"share_{side}")) for side in "ab"])
+    outcome = (
+        F.when(F.isnotnull(missing), _UNKNOWN)
+        .when(F.col("value_a") == F.col("value_b"), _SAME)
+        .when(F.col("attribute").isin(*IDENTIFYING) & (F.levenshtein("value_a", "value_b", 1) == 1), _CLOSE)
+        .otherwise(_DIFFERENT)
+    )
+    chances = F.array(share, F.least(share * _NEAR_VALUES, 1 - share), 1 - share, missing * (2 - missing))
+    judged = cells.withColumn("outcome", outcome).withColumn("log_chance", F.log(F.get(chances, "outcome")))
+    return judged.groupBy("a", "b").agg(
+        *[F.max(F.when(F.col("attribute") == name, F.col("outcome"))).alias(name) for name in ATTRIBUTES],
+        # Decimals add up to the same figure in any order.
+        F.sum(F.col("log_chance").cast("decimal(12, 8)")).cast("double").alias("log_chance"),
     )
 
 
 def _learn(compared: DataFrame, account_count: int, iterations: int = 100) -> MatchModel:
     """Learn from the counts of each pattern of outcomes, a table whose size does not depend on the data's."""
-    patterns = compared.fillna(-1).groupBy(*ATTRIBUTES, F.floor(F.col("log_chance") * 4 + 0.5) / 4).count().collect()
+    patterns = compared.groupBy(*ATTRIBUTES, F.rint(F.col("log_chance") * 4) / 4).count().collect()
     table = np.array(sorted(patterns), dtype=float).reshape(-1, len(ATTRIBUTES) + 2)
-    observed, log_chance, count = table[:, :-2, None] == np.arange(len(OUTCOMES)), table[:, -2], table[:, -1]
+    outcomes, log_chance, count = table[:, :-2], table[:, -2], table[:, -1]
+    observed = outcomes[:, :, None] == np.arange(len(OUTCOMES))
     all_pairs = account_count * (account_count - 1) / 2
 
     matches, rates = count / 2, np.tile(_INITIAL_RATES, (len(ATTRIBUTES), 1))
@@ -110,21 +87,19 @@ def _learn(compared: DataFrame, account_count: int, iterations: int = 100) -> Ma
 
 def match_probabilities(customers: DataFrame) -> DataFrame:
     """Candidate pairs of customer ids with the outcome for each attribute and the probability of being one person."""
-    accounts = _accounts(customers)
+    accounts = materialize(comparable_accounts(customers))
     values = accounts.unpivot([], list(ATTRIBUTES), "attribute", "value")
     pairs, frequencies, account_count = in_parallel(
         customers.sparkSession,
-        lambda: _candidate_pairs(accounts),
+        lambda: candidate_pairs(accounts),
         lambda: materialize(values.groupBy("attribute", "value").count()),
         accounts.count,
     )
     compared = materialize(_compare(pairs, frequencies, account_count))
     model = _learn(compared, account_count)
 
-    log_odds = model.prior_log_odds - F.col("log_chance")
-    for name, log_rates in zip(ATTRIBUTES, model.log_rates, strict=True):
-        log_odds += F.zeroifnull(F.get(F.lit(log_rates.tolist()), name))
+    # An id may have several rows in the dimension; the pair of rows that agrees best decides.
     outcomes = [F.get(F.lit(list(OUTCOMES)), name).alias(f"{name}_match") for name in ATTRIBUTES]
-    verdict = F.struct((1 / (1 + F.exp(-log_odds))).alias("match_probability"), *outcomes)
+    scored = F.struct(model.probability().alias("match_probability"), *outcomes)
     ids = [F.col(f"{side}.customer_id").alias(f"customer_id_{side}") for side in "ab"]
-    return compared.groupBy(*ids).agg(F.max(verdict).alias("best")).select("customer_id_a", "customer_id_b", "best.*")
+    return compared.groupBy(*ids).agg(F.max(scored).alias("best")).select("customer_id_a", "customer_id_b", "best.*")

@@ -5,11 +5,13 @@ WITH named AS (
     FROM gold_dim_customers
     WHERE first_name <> '' AND last_name <> ''
 )
-SELECT a.customer_id AS customer_id_a, b.customer_id AS customer_id_b, min(a.family <> b.family)::INTEGER AS name_distance
+SELECT a.customer_id AS customer_id_a, b.customer_id AS customer_id_b,
+       min(a.family <> b.family)::INTEGER AS name_distance
 FROM named a
 JOIN named b USING (birthdate, given)
 WHERE a.customer_id < b.customer_id
   AND list_bool_or([left(a.family, i) = left(b.family, i)
-                    AND (a.family[i + 2:] IN (b.family[i + 1:], b.family[i + 2:]) OR a.family[i + 1:] = b.family[i + 2:])
+                    AND (a.family[i + 2:] IN (b.family[i + 1:], b.family[i + 2:])
+                         OR a.family[i + 1:] = b.family[i + 2:])
                     FOR i IN range(len(a.family) + 1)])
 GROUP BY ALL

@@ -43,7 +43,8 @@ class SalesTable:
         """Upsert new, late and corrected lines. ``set_aside`` gets the rows that lack an identity."""
         set_aside.replace(deliveries.where(any_null(*LINE_KEYS)))
         month, identity = month_label("sls_order_dt"), [fold(key) for key in LINE_KEYS]
-        lines, touched = plan_upsert(self.table.snapshot(), cleanse_sales(latest_lines(deliveries)), identity, month)
+        changes = cleanse_sales(latest_lines(deliveries)).drop("delivered_at")
+        lines, touched = plan_upsert(self.table.snapshot(), changes, identity, month)
         self.table.replace_partitions(self.table.stage(lines, month), touched)
 
 

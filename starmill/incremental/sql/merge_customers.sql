@@ -2,7 +2,8 @@ WITH candidates AS (
     SELECT * EXCLUDE (delivered_at, raw_rank)
     FROM customer_records
     WHERE cst_id IS NOT NULL AND delivered_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST, delivered_at DESC, raw_rank) = 1
+    QUALIFY row_number() OVER (PARTITION BY cst_id
+                               ORDER BY cst_create_date DESC NULLS LAST, delivered_at DESC, raw_rank) = 1
 ), accepted AS (
     SELECT c.*, if(s.cst_id IS NULL, 'inserted', 'updated') AS action
     FROM candidates c

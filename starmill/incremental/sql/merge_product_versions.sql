@@ -7,7 +7,8 @@ WITH latest AS (
         ORDER BY delivered_at DESC, prd_key NULLS FIRST, prd_nm NULLS FIRST, prd_cost NULLS FIRST, prd_line NULLS FIRST,
                  prd_start_dt NULLS FIRST, prd_end_dt NULLS FIRST) = 1
 ), merged AS (
-    SELECT *, if(EXISTS (FROM crm_prd_info p WHERE p.prd_id = latest.prd_id), 'updated', 'inserted') AS action FROM latest
+    SELECT *, if(EXISTS (FROM crm_prd_info p WHERE p.prd_id = latest.prd_id), 'updated', 'inserted') AS action
+    FROM latest
     UNION ALL
     SELECT *, 'kept' FROM crm_prd_info ANTI JOIN latest USING (prd_id)
 )

@@ -40,7 +40,7 @@ class Norm(NamedTuple):
 def _signals() -> dict[str, Column]:
     def level(measure: str) -> Column:
         # Like a logarithm in percent, but defined for returns and zeros. Whole numbers add up exactly.
-        return F.rint(100 * F.asinh(measure))
+        return F.signum(measure) * F.rint(100 * F.asinh(F.abs(F.col(measure).cast("double"))))
 
     return {
         "price_for_product": level("price"),

@@ -16,8 +16,8 @@ from starmill.operators.joins import lookup
 from starmill.operators.ordering import number_rows
 from starmill.runtime import materialize, spread
 
-# All buyers together count as much as this many peers.
-_PRIOR_PEERS = 20
+#: All buyers together count as much as this many peers.
+PRIOR_PEERS = 20
 
 _PLACES_PER_BLOCK = 10_000
 
@@ -30,11 +30,11 @@ def _each_place(rows: DataFrame, key: str, first: Column, last: Column) -> DataF
 
 
 def _peer_rankings(purchases: DataFrame, buyers: DataFrame, bestsellers: DataFrame) -> DataFrame:
-    """For each favourite, on consecutive places: all that its buyers own and enough bestsellers to fill their offers."""
+    """For each favourite, on consecutive places: all that its buyers own, and bestsellers to fill their offers."""
     owned = lookup(purchases, buyers.select("customer_id", "favourite"), "customer_id", "inner")
     depths = buyers.groupBy("favourite").agg(F.max("depth").alias("depth"))
     popular = lookup(_each_place(depths, "favourite", F.lit(1), F.col("depth")), bestsellers, "place", "inner")
-    prior = F.max("all_buyers") * _PRIOR_PEERS / max(buyers.count(), 1)
+    prior = F.max("all_buyers") * PRIOR_PEERS / max(buyers.count(), 1)
     votes = (
         stack([owned, popular])
         .groupBy("favourite", "product_number")
@@ -70,6 +70,6 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
         lookup(candidates, purchases, ["customer_id", "product_number"], "left_anti")
         .withColumn("offer_rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("place")))
         .where(F.col("offer_rank") <= count)
-        .withColumn("score", F.col("votes") / (F.col("peers") + _PRIOR_PEERS))
+        .withColumn("score", F.col("votes") / (F.col("peers") + PRIOR_PEERS))
         .select("customer_id", "offer_rank", "product_number", "score")
     )

@@ -68,5 +68,5 @@ def shipping_forecast(star: Star, cutoff: date) -> DataFrame:
         }
     )
     model = learn_shipping_model(sales.where(F.col("shipping_date") < date_literal(cutoff)))
-    predicted = model.predict(sales.where(F.col("order_date") >= date_literal(cutoff)))
-    return predicted.select("order_number", "product_key", "customer_key", "order_date", "actual_days", "predicted_days")
+    lines = model.predict(sales.where(F.col("order_date") >= date_literal(cutoff)))
+    return lines.select("order_number", "product_key", "customer_key", "order_date", "actual_days", "predicted_days")

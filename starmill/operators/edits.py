@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 
 def one_edit_apart(texts: DataFrame) -> DataFrame:
-    """All (block, text_a, text_b), text_a < text_b, that one inserted, deleted or replaced character makes equal.
+    """All pairs of a block's texts, text_a < text_b, that one inserted, deleted or replaced character makes equal.
 
-    ``texts`` has distinct, non-null rows (block, text); only texts of the same block are paired. Each text
-    yields a pattern with a gap in place of each character and between each two. Texts share a pattern exactly
-    when they are one edit apart, and the alphabet bounds how many can share one, however large the block.
+    ``texts`` has distinct, non-null rows (block, text); further columns are carried along with the suffixes
+    _a and _b. Each text yields a pattern with a gap in place of each character and between each two. Texts
+    share a pattern exactly when they are one edit apart, and the alphabet bounds how many can share one,
+    however large the block.
     """
     head = "left(text, position - 1)"
     gaps = ", ".join(f"xxhash64(block, {head}, substr(text, position + {skipped}))" for skipped in (0, 1))
-    patterns = texts.withColumn("position", F.expr("explode(sequence(1, length(text) + 1))")).selectExpr(
-        "block", "text", f"explode(array_distinct(array({gaps}))) AS pattern"
-    )
-    left, right = (patterns.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
-    return (
-        left.join(right, ["pattern", "block"])
-        .where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
-        .select("block", "text_a", "text_b")
-        .distinct()
-    )
+    positions = texts.withColumn("position", F.expr("explode(sequence(1, length(text) + 1))"))
+    patterns = positions.selectExpr(f"explode(array_distinct(array({gaps}))) AS pattern", *texts.columns)
+    sided = texts.drop("block").columns
+    left, right = (patterns.withColumnsRenamed({name: f"{name}_{side}" for name in sided}) for side in "ab")
+    pairs = left.join(right, ["pattern", "block"]).where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
+    return pairs.drop("pattern").distinct()

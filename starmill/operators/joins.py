@@ -25,16 +25,16 @@ def lookup(
     """Join ``rows`` to ``table`` on equal columns: 'left', 'inner', 'left_semi' or 'left_anti'.
 
     Null matches nothing and a key that ``table`` repeats multiplies the row, as in any join; ``condition``
-    may narrow the matches further. The two sides share no column names but ``on``.
+    may narrow the matches further. The two sides share no column names but ``on``; those of ``rows`` come first.
 
     Nothing is broadcast on trust. Spark broadcasts ``table`` if its size is under the session's
     threshold. If not, and the inputs are large, each hot key is salted over as many tasks as it needs.
     """
     on = [on] if isinstance(on, str) else list(on)
     min_bytes = int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES)))
-    if max(scanned_bytes(rows), scanned_bytes(table)) < min_bytes or fits_broadcast(table):
-        return _join(rows, table, on, how, condition)
-    return _salted_join(rows, table, on, how, condition)
+    plain = max(scanned_bytes(rows), scanned_bytes(table)) < min_bytes or fits_broadcast(table)
+    joined = (_join if plain else _salted_join)(rows, table, on, how, condition)
+    return joined.selectExpr(*[f"`{name}`" for name in dict.fromkeys([*rows.columns, *joined.columns])])
 
 
 def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition: Column | None) -> DataFrame:

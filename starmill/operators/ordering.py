@@ -6,11 +6,13 @@ summary row per range carries over what came before it.
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.runtime import materialize
+from starmill.functions.measures import total
+from starmill.runtime import materialize, small_frame
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -56,22 +58,37 @@ def running_totals(
         ranges = rows.withColumn("_range", range_of)
     # As a struct the key also matches where a grouping column is null.
     ranges = ranges.withColumn("_cell", F.struct(*by, "_range"))
+    sums = ranges.groupBy("_cell").agg(*[total(name).alias(name) for name in measures])
+    carried = _carry_within_groups(sums, measures, by) if by else _carry_over_all(sums, measures)
 
+    so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = ranges.join(carried, "_cell")
+    running = {f"running_{name}": rows[f"running_{name}"] + F.zeroifnull(F.sum(name).over(so_far)) for name in measures}
+    return rows.withColumns(running).drop("_cell", "_range")
+
+
+def _carry_within_groups(sums: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """From the sums of each range: those of the group's earlier ranges, and those of the whole group."""
     group = Window.partitionBy(*[f"_cell.{name}" for name in by]).orderBy("_cell._range")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = (
-        ranges.groupBy("_cell")
-        .agg(*[F.sum(name).alias(name) for name in measures])
-        .select(
-            "_cell",
-            *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in measures],
-            *[F.zeroifnull(F.sum(name).over(whole)).alias(f"total_{name}") for name in measures],
-        )
+    return sums.select(
+        "_cell",
+        *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in measures],
+        *[F.sum(name).over(whole).alias(f"total_{name}") for name in measures],
     )
-    so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.zeroifnull(F.sum(name).over(so_far)) for name in measures}
-    return ranges.join(carried, "_cell").withColumns(running).drop("_cell", "_range")
+
+
+def _carry_over_all(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The same without groups. There is then one row per range in all, so few that they are added up here."""
+    ranges = sorted(sums.collect())
+    before = [list(accumulate((row[name] for row in ranges), initial=0)) for name in measures]
+    carried = [
+        (row["_cell"].asDict(), *[values[at] for values in before], *[values[-1] for values in before])
+        for at, row in enumerate(ranges)
+    ]
+    columns = [F.col(name).alias(f"{kind}_{name}") for kind in ("running", "total") for name in measures]
+    return small_frame(sums.sparkSession, carried, sums.select("_cell", *columns).schema)
 
 
 def integer_range(value: str) -> Column:

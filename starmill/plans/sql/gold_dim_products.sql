@@ -1,5 +1,6 @@
 SELECT row_number() OVER (
-           ORDER BY start_date NULLS FIRST, product_number NULLS FIRST, product_id NULLS FIRST, product_name NULLS FIRST,
+           ORDER BY start_date NULLS FIRST, product_number NULLS FIRST, product_id NULLS FIRST,
+                    product_name NULLS FIRST,
                     category_id NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST, maintenance NULLS FIRST,
                     product_cost, product_line) AS product_key, *
 FROM (

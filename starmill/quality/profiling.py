@@ -66,7 +66,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     names = [(position, name, field.name) for position, (name, field) in enumerate(columns)]
     listed = small_frame(counts.sparkSession, names, "position int, table_name string, column_name string")
-    return listed.join(figures, "position", "left").select("table_name", "column_name", *map(shown, figures.columns[1:]))
+    profiles = listed.join(figures, "position", "left")
+    return profiles.select("table_name", "column_name", *map(shown, figures.columns[1:]))
 
 
 def key_formats(raw: Tables, keys: Mapping[str, str] = JOIN_KEYS) -> DataFrame:

@@ -68,7 +68,9 @@ def group_sizes(rows: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     return counted.select(*keys, size)
 
 
-def duplicates(rows: DataFrame, keys: Sequence[str], size: str = "duplicate_count", flag_null: bool = False) -> DataFrame:
+def duplicates(
+    rows: DataFrame, keys: Sequence[str], size: str = "duplicate_count", flag_null: bool = False
+) -> DataFrame:
     """The keys on several rows; with ``flag_null`` also a null key on a single row."""
     repeated = F.col(size) > 1
     return group_sizes(rows, keys, size).where(repeated | any_null(*keys) if flag_null else repeated)

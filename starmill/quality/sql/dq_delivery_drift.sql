@@ -4,7 +4,8 @@ WITH cells AS (
     FROM (FROM crm_sales_details UNION ALL BY NAME FROM crm_sales_delta)
 ), gaps AS (
     SELECT *, abs(count(x) FILTER (is_stored) OVER up_to / nullif(count(x) FILTER (is_stored) OVER whole, 0)
-                  - count(x) FILTER (NOT is_stored) OVER up_to / nullif(count(x) FILTER (NOT is_stored) OVER whole, 0)) AS gap
+                  - count(x) FILTER (NOT is_stored) OVER up_to
+                    / nullif(count(x) FILTER (NOT is_stored) OVER whole, 0)) AS gap
     FROM cells
     WINDOW whole AS (PARTITION BY column_name), up_to AS (PARTITION BY column_name ORDER BY x)
 )

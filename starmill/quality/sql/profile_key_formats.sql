@@ -1,5 +1,6 @@
 SELECT table_name, column_name,
-       regexp_replace(regexp_replace(regexp_replace(k, '[0-9]', '9', 'g'), '[A-Z]', 'A', 'g'), '[a-z]', 'a', 'g') AS shape,
+       regexp_replace(regexp_replace(regexp_replace(k, '[0-9]', '9', 'g'), '[A-Z]', 'A', 'g'), '[a-z]', 'a', 'g')
+           AS shape,
        count(*) AS row_count, min(k) AS example
 FROM (
     SELECT 'crm_cust_info' AS table_name, 'cst_key' AS column_name, cst_key AS k FROM crm_cust_info

@@ -16,7 +16,8 @@ WITH records AS (
 )
 SELECT table_name, column_name, sum(n)::BIGINT AS row_count,
        coalesce(sum(n) FILTER (shown IS NULL), 0)::BIGINT AS null_count, count(shown) AS distinct_count,
-       any_value(shown ORDER BY number, shown) AS min_value, any_value(shown ORDER BY number DESC, shown DESC) AS max_value,
+       any_value(shown ORDER BY number, shown) AS min_value,
+       any_value(shown ORDER BY number DESC, shown DESC) AS max_value,
        any_value(shown ORDER BY n DESC, number, shown) AS top_value,
        coalesce(max(n) FILTER (shown IS NOT NULL), 0) AS top_count
 FROM counted

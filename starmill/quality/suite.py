@@ -43,10 +43,13 @@ def check_groups(raw: Tables, silver: Tables, today: date) -> list[CheckGroup]:
     def alone(name: str, rows: Callable[[], DataFrame]) -> CheckGroup:
         return CheckGroup(name, [name], lambda: rows().select(F.lit(name).alias("check_name"), "*"))
 
+    def demographics() -> DataFrame:
+        return checks.with_age(silver(DEMOGRAPHICS), today)
+
     return [
         on_rows("product_rows", checks.product_checks(), lambda: silver(PRODUCTS)),
         on_rows("sales_rows", checks.sales_checks(), lambda: silver(SALES)),
-        on_rows("demographic_rows", checks.demographic_checks(today), lambda: checks.with_age(silver(DEMOGRAPHICS), today)),
+        on_rows("demographic_rows", checks.demographic_checks(today), demographics),
         on_rows("location_rows", checks.location_checks(), lambda: raw(LOCATIONS)),
         CheckGroup("value_lists", checks.VALUE_LISTS, lambda: checks.value_lists(silver, today)),
         alone("product_primary_key", lambda: checks.repeated_product_ids(silver(PRODUCTS))),

@@ -67,8 +67,9 @@ def open_backlog(lines: DataFrame) -> DataFrame:
             *[change.alias(name) for name, change in changes.items()],
         )
     )
+    levels = [F.col(f"running_{name}").alias(name) for name in changes]
     return (
         running_totals(materialize(daily), ["backlog_date"], list(changes), range_of=F.year("backlog_date"))
         .where("ordered_lines + shipped_lines > 0")
-        .selectExpr("backlog_date", "ordered_lines", "shipped_lines", *[f"running_{name} AS {name}" for name in changes])
+        .select("backlog_date", "ordered_lines", "shipped_lines", *levels)
     )

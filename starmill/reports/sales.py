@@ -23,9 +23,10 @@ def monthly_sales(star: Star) -> DataFrame:
             total("sales_amount").alias("sales_amount"),
         )
     )
+    year, month = F.year("order_month"), F.month("order_month")
     periods = {
-        "year_to_date": Window.partitionBy(F.year("order_month")).orderBy("order_month"),
-        "prior_year_amount": Window.partitionBy(F.month("order_month")).orderBy(F.year("order_month")).rangeBetween(-1, -1),
+        "year_to_date": Window.partitionBy(year).orderBy(month),
+        "prior_year_amount": Window.partitionBy(month).orderBy(year).rangeBetween(-1, -1),
     }
     dated = F.isnotnull("order_month")
     return months.withColumns({name: F.when(dated, F.sum("sales_amount").over(span)) for name, span in periods.items()})

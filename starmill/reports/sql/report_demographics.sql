@@ -1,4 +1,5 @@
-SELECT if(year(order_date) >= year(birthdate), (year(order_date) - year(birthdate)) // 10 * 10, NULL)::INTEGER AS age_band,
+SELECT if(year(order_date) >= year(birthdate), (year(order_date) - year(birthdate)) // 10 * 10, NULL)::INTEGER
+           AS age_band,
        gender, marital_status, count(DISTINCT customer_key) AS customer_count,
        coalesce(sum(sales_amount) FILTER (product_line = 'Mountain'), 0)::BIGINT AS mountain_amount,
        coalesce(sum(sales_amount) FILTER (product_line = 'Road'), 0)::BIGINT AS road_amount,

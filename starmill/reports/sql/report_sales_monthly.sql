@@ -1,6 +1,7 @@
 WITH months AS (
     SELECT date_trunc('month', order_date)::DATE AS order_month, count(*) AS line_count,
-           count(DISTINCT upper(rtrim(order_number, ' '))) AS order_count, count(DISTINCT customer_key) AS customer_count,
+           count(DISTINCT upper(rtrim(order_number, ' '))) AS order_count,
+           count(DISTINCT customer_key) AS customer_count,
            coalesce(sum(quantity), 0)::BIGINT AS quantity, coalesce(sum(sales_amount), 0)::BIGINT AS sales_amount
     FROM gold_fact_sales
     GROUP BY order_month

@@ -40,7 +40,8 @@ def apply_batch(batch: DataFrame, batch_id: int, target: Layer) -> None:
     if lacks_batch(totals, batch_id):
         identity = {f"_{key}": fold(key) for key in LINE_KEYS}
         in_batch = arrived.read().withColumns(identity).select(*identity)
-        former = latest_lines(lookup(versions.read().withColumns(identity), in_batch, identity, "left_semi").drop(*identity))
+        earlier = lookup(versions.read().withColumns(identity), in_batch, list(identity), "left_semi")
+        former = latest_lines(earlier.drop(*identity))
         latest = latest_lines(stack([former, arrived.read()]))
         signed = stack([former.withColumn("sign", F.lit(-1)), latest.withColumn("sign", F.lit(1))])
         changes = cleanse_sales(signed).selectExpr(

@@ -7,5 +7,6 @@ WITH gaps AS (
 )
 SELECT order_number, min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at,
        count(*) AS line_count, coalesce(sum(sls_sales), 0)::BIGINT AS sales_amount
-FROM (SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY order_number ORDER BY delivered_at) AS burst FROM gaps)
+FROM (SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY order_number ORDER BY delivered_at) AS burst
+      FROM gaps)
 GROUP BY order_number, burst

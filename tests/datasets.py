@@ -14,7 +14,7 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 CUSTOMER_IDS = [None, -5, 0, 2**62, *range(1, 60)]
 FIRST_NAMES = [None, "", "  ", "Ana", " ana ", "Bo", "Éli", "éli", "Tab\t", 'Q"uote', "Иван"]
-LAST_NAMES = [None, "", "Lund", "LUND", "Lunds", "Lind", "Lnud", "und", "a,b", "two\nrows", "c\r\nr", "\\", "x😀", "x"]
+LAST_NAMES = [None, "", "Lund", "LUND", "Lunds", "Lind", "Lnud", "und", "a,b", "a\nb", "c\r\nr", "\\", "x😀", "x"]
 ORDER_DAYS = [20231231, 20240229, 20240301, 20241215, 20250105, 20250106, 20250301, 20250530, 20250601, 20251201]
 BAD_DAYS = [None, 0, -1, 1234, -1234567, 20230229, 20231301, 20230100, 20230199, 202301011, 18991231, 99991231]
 MEASURES = [None, 0, -7, -10, 1, 2, 3, 10, 20, 25, 50, 100_001, 1_000_001, INT_MIN, INT_MAX]

@@ -65,7 +65,8 @@ def test_rows_without_a_key_are_dropped_and_columns_renamed(frame):
 
 
 def test_conform_orders_and_casts_columns_and_refuses_long_text(frame):
-    rows, schema = frame([("😀bc", 1, 0)], "name string, id int, extra int"), StructType.fromDDL("id bigint, name string")
+    rows = frame([("😀bc", 1, 0)], "name string, id int, extra int")
+    schema = StructType.fromDDL("id bigint, name string")
     assert conform(rows, schema).dtypes == [("id", "bigint"), ("name", "string")]
     assert_rows(conform(rows, schema, text_width=3), [(1, "😀bc")])
     with pytest.raises(Exception, match="name is longer than 2"):

@@ -66,7 +66,8 @@ def test_as_of_lookup_equals_a_search_through_all_versions(frame, version_count)
     def day() -> date | None:
         return rng.choice([date(2021, 1, 1) + timedelta(rng.randrange(1400))] * 9 + [None])
 
-    versions = [(rng.choice(["a"] * 4 + ["b", None]), n, day(), rng.choice([day(), None])) for n in range(version_count)]
+    keys = ["a"] * 4 + ["b", None]
+    versions = [(rng.choice(keys), n, day(), rng.choice([day(), None])) for n in range(version_count)]
     rows = [(rng.choice(["a", "b", "c", None]), day()) for _ in range(300)]
 
     def in_force(key, on) -> int | None:

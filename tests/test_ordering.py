@@ -45,7 +45,9 @@ def test_running_totals_restart_for_each_group(frame, as_if_large, sampled):
 
 def test_quantiles_are_the_values_at_their_exact_positions(frame):
     rng = random.Random(0)
-    groups = {size: [rng.choice([INT_MIN, INT_MAX, 5, rng.randrange(10**6)]) for _ in range(size)] for size in range(1, 30)}
+    groups = {
+        size: [rng.choice([INT_MIN, INT_MAX, 5, rng.randrange(10**6)]) for _ in range(size)] for size in range(1, 30)
+    }
     fractions = {"median": Fraction(1, 2), "p95": Fraction(95, 100)}
     rows = frame([(size, value) for size, values in groups.items() for value in values], "size int, value int")
     expected = [

@@ -51,7 +51,7 @@ def test_frequent_pairs_and_sets_equal_counting_all_subsets(frame, small_basket)
     counts = Counter(items for held in contents for size in (1, 2, 3, 4) for items in combinations(sorted(held), size))
     frequent = {items: count for items, count in counts.items() if count >= 6 and len(items) > 1}
 
-    pairs = [(*items, count, counts[items[:1]], counts[items[1:]]) for items, count in frequent.items() if len(items) == 2]
+    pairs = [(*pair, frequent[pair], counts[pair[:1]], counts[pair[1:]]) for pair in frequent if len(pair) == 2]
     assert_rows(frequent_pairs(baskets, 6, small_basket), pairs)
     sets = frequent_sets(baskets, 6, 4, small_basket).selectExpr("array_join(names, '')", "count")
     assert_rows(sets, [("".join(items), count) for items, count in frequent.items()])
