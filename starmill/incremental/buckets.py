@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.runtime import scanned_bytes
+from starmill.sizing import scanned_bytes
 
 _BUCKET_BYTES = 128 * 2**20
 _MIN_BUCKETS, _MAX_BUCKETS = 4, 16_384

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starmill.incremental.buckets import bucket_count, bucket_of
 from starmill.operators.columns import require_keys, stack
-from starmill.operators.history import recency_rank
+from starmill.operators.history import field_changes, recency_rank
 from starmill.operators.joins import lookup
-from starmill.plans.silver import customer_rules
-from starmill.runtime import materialize
+from starmill.plans.silver import cleanse_customers, customer_rules
+from starmill.runtime import materialize, scratch_scope
 from starmill.sources.schemas import CUSTOMERS, RAW
 from starmill.sources.tables import Snapshot, Table, gathered, partitions_of
 
@@ -52,6 +52,16 @@ def _resolve(changes: DataFrame) -> DataFrame:
     return unpacked.withColumns({**customer_rules(), "action": action})
 
 
+def delivered_changes(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The fields in which the cleansed customers differ before and after merging ``deliveries``.
+
+    Only the customers who were delivered can differ, so only their two states are built and compared.
+    """
+    concerned = lookup(raw, deliveries.select("cst_id"), "cst_id", "left_semi")
+    merged = _resolve(_as_changes(stack([concerned, deliveries])))
+    return field_changes(cleanse_customers(concerned), merged, "cst_id", FIELDS[1:])
+
+
 class CustomerTable:
     """One row per customer: the cleansed ``FIELDS``, then what it takes to merge further changes.
 
@@ -73,6 +83,7 @@ class CustomerTable:
         """Upsert delivered records. The latest date wins, then the latest delivery, so stale ones never do."""
         self._absorb(_as_changes(deliveries), notes)
 
+    @scratch_scope()
     def add_placeholders(self, sales: DataFrame, pending: DataFrame, batch: int = 0) -> None:
         """Add a placeholder for each buyer in delivered ``sales`` who was unknown when a line arrived.
 

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from starmill.operators.columns import require_keys
 from starmill.operators.ordering import number_rows
+from starmill.runtime import scratch_scope
 from starmill.sources.tables import Table
 
 
+@scratch_scope()
 def assign_customer_keys(key_map: Table, records: DataFrame) -> None:
     """Give the next free keys to the ids in ``records`` that the map lacks, by first delivery and then id.
 

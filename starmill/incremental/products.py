@@ -9,6 +9,7 @@ from starmill.incremental.upsert import plan_upsert
 from starmill.operators.columns import require_keys
 from starmill.operators.history import keep_latest
 from starmill.plans.silver import cleanse_products
+from starmill.runtime import scratch_scope
 from starmill.sources.schemas import PRODUCTS, RAW
 from starmill.sources.tables import Snapshot, Table, gathered
 
@@ -37,6 +38,7 @@ class ProductHistory:
         versions = raw.select(_received(), F.lit("kept").alias("action"))
         self.table.replace(self._stage(versions, _product_bucket(buckets)), buckets=buckets)
 
+    @scratch_scope()
     def merge(self, deliveries: DataFrame, set_aside: Table) -> None:
         """Let each id's last delivered version replace the stored ones. ``set_aside`` gets the rows without an id."""
         set_aside.replace(deliveries.where(F.isnull("prd_id")))

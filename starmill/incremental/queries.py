@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.incremental.customers import FIELDS, CustomerTable
+from starmill.incremental.customers import FIELDS, CustomerTable, delivered_changes
 from starmill.incremental.keys import assign_customer_keys
 from starmill.incremental.products import ProductHistory
-from starmill.incremental.sales import SalesTable, changed_totals, refresh_totals
-from starmill.operators.history import field_changes
+from starmill.incremental.sales import SalesTable
+from starmill.incremental.totals import MonthlyTotals, changed_totals
+from starmill.plans.extracted import silver_of
 from starmill.runtime import scratch_folder
 from starmill.sources.extracts import extracts, read_extract
 from starmill.sources.schemas import (
@@ -35,10 +36,8 @@ def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """A field-level change log between the customer table before and after the deliveries."""
-    customers = _stored_customers(spark, folder)
-    before = customers.table.read()
-    customers.merge(read_extract(spark, folder, CUSTOMER_DELIVERIES))
-    return field_changes(before, customers.table.read(), "cst_id", FIELDS[1:])
+    raw = extracts(spark, folder)
+    return delivered_changes(raw(CUSTOMERS), raw(CUSTOMER_DELIVERIES))
 
 
 def dim_customers_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,9 +84,8 @@ def merge_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Update the stored monthly product totals for the delivered sales, and list the totals that changed."""
-    layer, raw = Layer(spark, scratch_folder(spark, "merge")), extracts(spark, folder)
-    sales, totals = SalesTable(layer.table(SALES)), layer.table("monthly_totals")
-    sales.load(raw(SALES))
-    before = refresh_totals(totals, sales)
-    sales.merge(raw(SALES_DELIVERIES), layer.table("set_aside"))
-    return changed_totals(before, refresh_totals(totals, sales))
+    totals, sales = MonthlyTotals(Table(spark, scratch_folder(spark, "totals"))), silver_of(spark, folder)(SALES)
+    totals.load(sales)
+    before = totals.table.snapshot()
+    totals.adjust(sales, read_extract(spark, folder, SALES_DELIVERIES))
+    return changed_totals(before, totals.table.snapshot())

@@ -1,17 +1,16 @@
-"""The stored order lines, split by order month, and the monthly totals that follow them."""
+"""The stored order lines, split by order month and kept current from new, late and corrected lines."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import month_of
-from starmill.functions.measures import total
 from starmill.functions.text import fold
 from starmill.incremental.upsert import plan_upsert
 from starmill.operators.columns import require_keys, stack
 from starmill.operators.history import keep_latest
 from starmill.plans.silver import cleanse_sales
 from starmill.quality.rules import any_null
-from starmill.sources.tables import Snapshot, Table, gathered
+from starmill.runtime import scratch_scope
+from starmill.sources.tables import Table, gathered
 
 #: Together, and folded, these identify an order line.
 LINE_KEYS = ("sls_ord_num", "sls_prd_key")
@@ -39,6 +38,7 @@ class SalesTable:
         lines = gathered(cleanse_sales(raw), month).withColumn("action", F.lit("kept"))
         self.table.replace(self.table.stage(lines, month))
 
+    @scratch_scope()
     def merge(self, deliveries: DataFrame, set_aside: Table) -> None:
         """Upsert new, late and corrected lines. ``set_aside`` gets the rows that lack an identity."""
         set_aside.replace(deliveries.where(any_null(*LINE_KEYS)))
@@ -46,36 +46,3 @@ class SalesTable:
         changes = cleanse_sales(latest_lines(deliveries)).drop("delivered_at")
         lines, touched = plan_upsert(self.table.snapshot(), changes, identity, month)
         self.table.replace_partitions(self.table.stage(lines, month), touched)
-
-
-def _changed_partitions(old: Snapshot, new: Snapshot) -> set[str]:
-    return {label for label in {*old.folders, *new.folders} if old.folders.get(label) != new.folders.get(label)}
-
-
-def refresh_totals(totals: Table, sales: SalesTable) -> Snapshot:
-    """Bring the table of lines and amounts per month and product up to date with the stored sales.
-
-    The totals note which version of the sales they reflect, and only the months rewritten since then are
-    summed again. Nothing is added to a stored figure, so a rerun cannot count a delivery twice.
-    """
-    current = sales.table.snapshot()
-    months = _changed_partitions(sales.table.snapshot(totals.snapshot().notes.get("sales_version", 0)), current)
-    sums = (
-        current.read(months)
-        .groupBy(month_of("sls_order_dt").alias("order_month"), fold("sls_prd_key").alias("product_number"))
-        .agg(F.count("*").alias("line_count"), total("sls_sales").alias("sales_amount"))
-    )
-    month = month_label("order_month")
-    return totals.replace_partitions(totals.stage(gathered(sums, month), month), months, sales_version=current.version)
-
-
-def changed_totals(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The groups whose totals differ between two versions of the table. Untouched months are not read."""
-    months = _changed_partitions(before, after)
-    sides = stack(
-        snapshot.read(months).withColumnsRenamed({"line_count": f"lines_{side}", "sales_amount": f"amount_{side}"})
-        for side, snapshot in (("before", before), ("after", after))
-    )
-    sums = [total(name).alias(name) for name in sides.columns[2:]]
-    compared = sides.groupBy("order_month", "product_number").agg(*sums)
-    return compared.where("lines_before <> lines_after OR amount_before <> amount_after")

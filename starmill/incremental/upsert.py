@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starmill.operators.columns import stack
 from starmill.operators.joins import lookup
-from starmill.runtime import fits_broadcast, materialize
+from starmill.runtime import materialize
+from starmill.sizing import fits_broadcast
 from starmill.sources.tables import Snapshot, gathered, partitions_of
 
 

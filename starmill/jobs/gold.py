@@ -7,6 +7,7 @@ from starmill.jobs.audit import AuditEntry, LoadRun, OnError, run_load
 from starmill.operators.columns import stack
 from starmill.plans.gold import Star, dim_customers, dim_products, fact_sales
 from starmill.quality.rules import any_null
+from starmill.runtime import scratch_scope
 from starmill.sources.extracts import Tables
 from starmill.sources.schemas import SALES
 from starmill.sources.tables import Layer, Snapshot, Table, Warehouse
@@ -35,6 +36,7 @@ def load_gold(
         FACT_SALES: lambda: fact_sales(silver(SALES), gold.read(DIM_CUSTOMERS), gold.read(DIM_PRODUCTS)),
     }
 
+    @scratch_scope()
     def stage(table: Table, entry: AuditEntry) -> Snapshot:
         staged = table.stage(plans[entry.table_name]())
         entry.rows_loaded = staged.read().count()

@@ -173,7 +173,7 @@ def sales_quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
 def export_sales_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star as flat CSV files per order year and read them back."""
     export = CsvExport(spark, scratch_folder(spark, "sales_extract"))
-    export_sales(star_of(spark, folder), export)
+    export_sales(star_of(spark, folder, numbered=[]), export)
     return export.read(SALES_EXTRACT)
 
 

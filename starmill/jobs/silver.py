@@ -25,6 +25,7 @@ def load_silver(
     raw: Tables | None = None,
     tables: Iterable[str] = tuple(SILVER),
     strict: bool = False,
+    text_width: int | None = None,
     side_by_side: bool = True,
     resume: bool = False,
     on_error: OnError = "raise",
@@ -32,6 +33,7 @@ def load_silver(
     """Rebuild the cleansed tables of the warehouse at ``location`` from ``raw``, by default its bronze layer.
 
     With ``strict``, an impossible date or a 32-bit overflow fails the sales table instead of becoming null.
+    ``text_width`` fails a table with longer text; the raw load has already set such lines aside.
     """
     warehouse = Warehouse(spark, location)
     raw = raw or warehouse.bronze.read
@@ -39,7 +41,7 @@ def load_silver(
 
     def stage(table: Table, entry: AuditEntry) -> Snapshot:
         name = entry.table_name
-        rows = conform(with_load_time(silver(name), load_time), SILVER[name])
+        rows = conform(with_load_time(silver(name), load_time), SILVER[name], text_width)
         staged, entry.rows_read = in_parallel(spark, lambda: table.stage(rows), raw(name).count)
         entry.rows_loaded = staged.read().count()
         return staged

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import fold
 from starmill.operators.columns import require_keys, stack
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup_each
 from starmill.operators.ordering import number_rows
 from starmill.plans.gold import FACT_NAMES, Star
 from starmill.runtime import in_parallel, materialize
@@ -84,7 +84,8 @@ def _surprise(signal: str, norm: Norm) -> Column:
     mean_weight = norm.within / norm.between
     expected = (total + mean_weight * norm.mean) / (others + mean_weight)
     variance = (scatter + _PRIOR_LINES * norm.within) / (others + _PRIOR_LINES)
-    return F.abs(value - expected) / F.sqrt(F.greatest(variance, F.lit(1.0)) * (1 + 1 / (others + mean_weight)))
+    deviation = F.sqrt(F.greatest(variance, F.lit(1.0)) * (1 + 1 / (others + mean_weight)))
+    return F.rint(1000 * F.abs(value - expected) / deviation) / 1000
 
 
 def anomaly_scores(star: Star, review_from: float = 5.0) -> DataFrame:
@@ -95,16 +96,13 @@ def anomaly_scores(star: Star, review_from: float = 5.0) -> DataFrame:
     sales = star.sales("category", "product_cost")
     lines = materialize(sales.withColumns({**_signals(), "category": fold("category")}))
     learned = in_parallel(lines.sparkSession, *[partial(_learn, lines, key) for key in SIGNALS])
-    for key, (tallies, norms) in zip(SIGNALS, learned, strict=True):
-        surprises = {signal: F.round(_surprise(signal, norm), 3) for signal, norm in norms.items()}
-        lines = lookup(lines, tallies, key).withColumns(surprises).drop(*tallies.columns[1:])
-
-    names = [signal for signals in SIGNALS.values() for signal in signals]
-    main_signal = F.coalesce(*[F.when(F.col(name) == F.col("anomaly_score"), name) for name in names])
+    surprises = {signal: _surprise(signal, norm) for _, norms in learned for signal, norm in norms.items()}
+    main_signal = F.coalesce(*[F.when(F.col(signal) == F.col("anomaly_score"), signal) for signal in surprises])
     scored = materialize(
-        lines.withColumn("anomaly_score", F.greatest(*names, F.lit(0.0))).select(
-            *FACT_NAMES.values(), "anomaly_score", main_signal.alias("main_signal")
-        )
+        lookup_each(lines, *[tallies for tallies, _ in learned])
+        .withColumns(surprises)
+        .withColumn("anomaly_score", F.greatest(*surprises, F.lit(0.0)))
+        .select(*FACT_NAMES.values(), "anomaly_score", main_signal.alias("main_signal"))
     )
     unusual = F.col("anomaly_score") >= review_from
     ranked = number_rows(scored.where(unusual), [F.desc("anomaly_score"), *FACT_NAMES.values()], "review_rank")

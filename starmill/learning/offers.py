@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starmill.operators.columns import require_keys, stack
 from starmill.operators.joins import lookup
 from starmill.operators.ordering import number_rows
-from starmill.runtime import materialize, spread
+from starmill.runtime import materialize
+from starmill.sizing import spread
 
 #: All buyers together count as much as this many peers.
 PRIOR_PEERS = 20
@@ -23,7 +24,11 @@ _PLACES_PER_BLOCK = 10_000
 
 
 def _each_place(rows: DataFrame, key: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for every ``place`` from ``first`` to ``last``. Long ranges are dealt out in blocks."""
+    """Repeat each row for every ``place`` from ``first`` to ``last``. Long ranges are dealt out in blocks.
+
+    Spark's size estimate overlooks the repeats, so keep the result on the left of a left join, where it is
+    never broadcast.
+    """
     blocks = rows.withColumn("block", F.explode(F.sequence(first, last, F.lit(_PLACES_PER_BLOCK))))
     places = F.sequence("block", F.least(F.col("block") + _PLACES_PER_BLOCK - 1, last))
     return spread(blocks, key, "block").withColumn("place", F.explode(places))
@@ -32,8 +37,8 @@ def _each_place(rows: DataFrame, key: str, first: Column, last: Column) -> DataF
 def _peer_rankings(purchases: DataFrame, buyers: DataFrame, bestsellers: DataFrame) -> DataFrame:
     """For each favourite, on consecutive places: all that its buyers own, and bestsellers to fill their offers."""
     owned = lookup(purchases, buyers.select("customer_id", "favourite"), "customer_id", "inner")
-    depths = buyers.groupBy("favourite").agg(F.max("depth").alias("depth"))
-    popular = lookup(_each_place(depths, "favourite", F.lit(1), F.col("depth")), bestsellers, "place", "inner")
+    depths = buyers.groupBy("favourite").agg(F.least(F.max("depth"), F.lit(bestsellers.count())).alias("depth"))
+    popular = lookup(_each_place(depths, "favourite", F.lit(1), F.col("depth")), bestsellers, "place")
     prior = F.max("all_buyers") * PRIOR_PEERS / max(buyers.count(), 1)
     votes = (
         stack([owned, popular])
@@ -65,7 +70,7 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     )
     deepest = F.least("last", F.col("first") + F.col("depth") - 1)
     places = _each_place(lookup(buyers, extents, "favourite", "inner"), "customer_id", F.col("first"), deepest)
-    candidates = lookup(places, rankings.select("place", "product_number", "votes"), "place", "inner")
+    candidates = lookup(places, rankings.select("place", "product_number", "votes"), "place")
     return (
         lookup(candidates, purchases, ["customer_id", "product_number"], "left_anti")
         .withColumn("offer_rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("place")))

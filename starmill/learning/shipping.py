@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
 from starmill.functions.text import fold
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup_each
 from starmill.plans.gold import Star
 from starmill.runtime import materialize
 
@@ -36,21 +36,20 @@ class ShippingModel:
 
     def predict(self, lines: DataFrame) -> DataFrame:
         """Add ``predicted_days`` to rows that have the ``FACTORS``."""
-        rows = lines.withColumn("predicted_days", F.lit(self.usual_days))
-        for factor, effects in self.effects.items():
-            adjusted = F.col("predicted_days") + F.zeroifnull("effect")
-            rows = lookup(rows, effects, factor).withColumn("predicted_days", adjusted).drop("effect")
-        return rows.withColumn("predicted_days", F.greatest("predicted_days", F.lit(0.0)))
+        effects = [table.toDF(factor, f"{factor}_effect") for factor, table in self.effects.items()]
+        days = sum((F.zeroifnull(f"{factor}_effect") for factor in self.effects), F.lit(self.usual_days))
+        return lookup_each(lines, *effects).select(*lines.columns, F.greatest(days, F.lit(0.0)).alias("predicted_days"))
 
 
 def learn_shipping_model(shipped: DataFrame) -> ShippingModel:
-    """Learn from rows with the ``FACTORS`` and ``actual_days``. They are read once, into a histogram."""
-    histogram = materialize(shipped.groupBy(*FACTORS, "actual_days").count().where("actual_days IS NOT NULL"))
-    (usual_days,) = histogram.agg(F.zeroifnull(F.percentile("actual_days", 0.5, F.col("count")))).first()
+    """Learn from the rows with the ``FACTORS`` that have ``actual_days``. They are read once, into a histogram."""
+    counted = shipped.groupBy(*FACTORS, "actual_days").agg(F.count("actual_days").alias("lines"))
+    histogram = materialize(counted.where("lines > 0"))
+    (usual_days,) = histogram.agg(F.zeroifnull(F.percentile("actual_days", 0.5, F.col("lines")))).first()
     model = ShippingModel(usual_days, {})
-    unexplained = F.percentile(F.col("actual_days") - F.col("predicted_days"), 0.5, F.col("count"))
+    unexplained = F.percentile(F.col("actual_days") - F.col("predicted_days"), 0.5, F.col("lines"))
     for factor in FACTORS:
-        effect = F.when(F.sum("count") >= _MIN_LINES, unexplained).alias("effect")
+        effect = F.when(F.sum("lines") >= _MIN_LINES, unexplained).alias("effect")
         effects = materialize(model.predict(histogram).groupBy(factor).agg(effect))
         model = ShippingModel(usual_days, {**model.effects, factor: effects})
     return model

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, lookup_each
 from starmill.runtime import materialize
 
 
@@ -13,34 +13,44 @@ def star_edges(members: DataFrame) -> DataFrame:
     return lookup(members, hubs, "group", "inner").where("a < member").selectExpr("a", "member AS b")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    labelled = lookup(rows, labels.toDF(column, "_label"), column)
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = lookup_each(edges, labels.toDF("a", "label_a"), labels.toDF("b", "label_b"))
+    return labelled.selectExpr("label_a AS a", "label_b AS b")
+
+
+def _followed(labels: DataFrame, later: DataFrame) -> DataFrame:
+    """Replace each label by the one that it was given in later passes, if any."""
+    relabelled = labels.join(later.toDF("label", "later"), "label", "left")
+    return relabelled.selectExpr("node", "coalesce(later, label) AS label")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    """(node, label): the lowest among a node and its neighbours, by id in the first pass and by a fresh hash later."""
+    offers = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, label)")
+    rank = F.xxhash64("label", F.lit(pass_no)) if pass_no else F.col("label")
+    return offers.groupBy("node").agg(F.min_by("label", rank).alias("label"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of the edges (a, b), a != b: (node, component, size), a component being named by its smallest node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node takes as its label the node
-    with the lowest hash among itself and its neighbours; nodes with one label merge, and edges inside them
-    vanish. A pass shrinks every component by a constant share, so even a long chain takes few passes, and
-    no step gathers a node's neighbours. Each pass is written to shared storage, which cuts the lineage.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Nodes that have the same lowest
+    neighbour merge, and edges inside them vanish. The first pass collapses all ``star_edges``; each further
+    one shrinks every component by a constant share, so even a long chain takes few passes, and no step
+    gathers a node's neighbours. Each pass is written to shared storage, which cuts the lineage.
     """
     edges, passes = _simplified(edges), []
     while not edges.isEmpty():
-        lower = F.expr(f"if(xxhash64(a, {len(passes)}) < xxhash64(b, {len(passes)}), a, b)")
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("label"))
-        lowest = F.min_by("label", F.xxhash64("label", F.lit(len(passes))))
-        passes.append(materialize(offers.groupBy("node").agg(lowest.alias("label"))))
-        edges = _simplified(_relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1]))
+        passes.append(materialize(_lowest_neighbours(edges, len(passes))))
+        edges = _simplified(_contracted(edges, passes[-1]))
 
     labels = passes.pop() if passes else edges.toDF("node", "label")
     while passes:
-        labels = _relabel(passes.pop(), "label", labels)
+        labels = _followed(passes.pop(), labels)
     labels = materialize(labels)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, components, "label", "inner").drop("label")
+    return lookup(labels, components, "label").drop("label")

@@ -18,5 +18,6 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
     patterns = positions.selectExpr(f"explode(array_distinct(array({gaps}))) AS pattern", *texts.columns)
     sided = texts.drop("block").columns
     left, right = (patterns.withColumnsRenamed({name: f"{name}_{side}" for name in sided}) for side in "ab")
-    pairs = left.join(right, ["pattern", "block"]).where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
-    return pairs.drop("pattern").distinct()
+    # Spark's size estimate overlooks the explosion, and could lead it to broadcast the patterns.
+    pairs = left.join(right.hint("merge"), ["pattern", "block"])
+    return pairs.where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1").drop("pattern").distinct()

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starmill.operators.columns import require_keys, stack
 from starmill.operators.joins import lookup
 from starmill.operators.pairs import TILE_SIZE, linked_pairs
-from starmill.runtime import in_parallel, materialize, spread
+from starmill.runtime import in_parallel, materialize
+from starmill.sizing import spread
 
 _MAX_DEFERRED = 16
 

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.columns import require_keys, stack
-from starmill.runtime import fits_broadcast, materialize, scanned_bytes
+from starmill.runtime import materialize
+from starmill.sizing import fits_broadcast, task_bytes, tasks_needed
 
-#: Session settings: the input size from which hot keys are looked for, and how many rows of one key a task takes.
-MIN_BYTES_SETTING = "spark.starmill.skew.minInputBytes"
-LANE_ROWS_SETTING = "spark.starmill.skew.rowsPerLane"
+# About how many bytes a row takes in a shuffle.
+_ROW_BYTES = 128
 
-_MIN_BYTES = 64 * 2**20
-_LANE_ROWS = 1_000_000
 _SAMPLED_PER_LANE = 100
 _MAX_HOT_KEYS = 10_000
+_LANE_COUNTS = ("_row_lanes", "_table_lanes")
+
 _SPANS_PER_YEAR = 366
 
 
@@ -27,14 +27,40 @@ def lookup(
     Null matches nothing and a key that ``table`` repeats multiplies the row, as in any join; ``condition``
     may narrow the matches further. The two sides share no column names but ``on``; those of ``rows`` come first.
 
-    Nothing is broadcast on trust. Spark broadcasts ``table`` if its size is under the session's
-    threshold. If not, and the inputs are large, each hot key is salted over as many tasks as it needs.
+    Nothing is broadcast on trust. Spark broadcasts a side if its size is under the session's threshold.
+    If not, and the inputs are large, each hot key is salted over as many tasks as it needs.
     """
-    on = [on] if isinstance(on, str) else list(on)
-    min_bytes = int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES)))
-    plain = max(scanned_bytes(rows), scanned_bytes(table)) < min_bytes or fits_broadcast(table)
-    joined = (_join if plain else _salted_join)(rows, table, on, how, condition)
-    return joined.selectExpr(*[f"`{name}`" for name in dict.fromkeys([*rows.columns, *joined.columns])])
+    return _lookup(rows, table, [on] if isinstance(on, str) else list(on), how, condition, sample_from=rows)
+
+
+def lookup_each(rows: DataFrame, *tables: DataFrame) -> DataFrame:
+    """A left ``lookup`` in each of ``tables``, on its first column, which ``rows`` must have too.
+
+    Hot keys are all looked for in ``rows`` as given, so no join is computed a second time for the sake of the next.
+    """
+    joined = rows
+    for table in tables:
+        joined = _lookup(joined, table, table.columns[:1], "left", None, sample_from=rows)
+    return joined
+
+
+def _lookup(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, condition: Column | None, sample_from: DataFrame
+) -> DataFrame:
+    large = tasks_needed(sample_from) > 1 or tasks_needed(table) > 1
+    hot = None
+    if large and not (fits_broadcast(table) or (how == "inner" and fits_broadcast(rows))):
+        # Splitting the table's side is sound only where no lane has to know what the other lanes found.
+        split_table = how == "inner" or (how == "left" and condition is None)
+        hot = _hot_keys(sample_from, table if split_table else table.limit(0), on)
+        if condition is None and how in ("left_semi", "left_anti"):
+            table = table.select(*on).distinct()
+    if hot is None or hot.isEmpty():
+        joined = _join(rows, table, on, how, condition)
+    else:
+        joined = _salted_join(rows, table, on, how, condition, F.broadcast(hot))
+    columns = list(dict.fromkeys([*rows.columns, *joined.columns]))
+    return joined if joined.columns == columns else joined.selectExpr(*[f"`{name}`" for name in columns])
 
 
 def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition: Column | None) -> DataFrame:
@@ -45,29 +71,30 @@ def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition:
     return rows.join(table.withColumnsRenamed(twins), [*matches, condition], how).drop(*twins.values())
 
 
-def _lanes_needed(rows: DataFrame, on: list[str], name: str) -> DataFrame:
-    """The keys that need more than one task, judged from a sample. They steer speed, never results."""
-    lane_rows = int(rows.sparkSession.conf.get(LANE_ROWS_SETTING, str(_LANE_ROWS)))
+def _hot_keys(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """The hottest keys of either side with the lanes that each needs, judged from a sample.
+
+    They steer speed, never results. Their number is bounded, and a key beyond it holds too small a share to matter.
+    """
+    lane_rows = max(task_bytes(rows.sparkSession) // _ROW_BYTES, 1)
     fraction = min(1.0, _SAMPLED_PER_LANE / lane_rows)
-    sampled = require_keys(rows.select(*on), *on).sample(fraction, seed=0)
-    lanes = sampled.groupBy(*on).agg(F.ceil(F.count("*") / (fraction * lane_rows)).cast("int").alias(name))
-    return lanes.where(F.col(name) > 1).orderBy(F.desc(name)).limit(_MAX_HOT_KEYS)
 
+    def lanes_needed(side: DataFrame, name: str) -> DataFrame:
+        sampled = side.select(*on).sample(fraction, seed=0)
+        lanes = sampled.groupBy(*on).agg(F.ceil(F.count("*") / (fraction * lane_rows)).cast("int").alias(name))
+        return lanes.where(F.col(name) > 1).orderBy(F.desc(name)).limit(_MAX_HOT_KEYS)
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition: Column | None) -> DataFrame:
+    needed = stack(map(lanes_needed, (rows, require_keys(table, *on)), _LANE_COUNTS))
+    return materialize(needed.groupBy(*on).agg(*[F.max(name).alias(name) for name in _LANE_COUNTS]))
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, condition: Column | None, hot: DataFrame
+) -> DataFrame:
     """Deal the rows of a hot key out over lanes, and copy their partners on the other side into each lane.
 
     A row's lane follows from its input partition, so a retried task deals exactly as the lost one did.
     """
-    table = require_keys(table, *on)
-    if condition is None and how in ("left_semi", "left_anti"):
-        table = table.select(*on).distinct()
-    # Splitting the table's side is sound only where no lane has to know what the other lanes found.
-    split_table = how == "inner" or (how == "left" and condition is None)
-    table_sample = table if split_table else table.limit(0)
-    needed = stack([_lanes_needed(rows, on, "_row_lanes"), _lanes_needed(table_sample, on, "_table_lanes")])
-    counts = ("_row_lanes", "_table_lanes")
-    hot = F.broadcast(materialize(needed.groupBy(*on).agg(*[F.max(name).alias(name) for name in counts])))
 
     def one_lane(count: str) -> Column:
         return F.zeroifnull(F.spark_partition_id() % F.col(count))
@@ -82,16 +109,17 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, con
         .withColumn("_table_lane", every_lane("_table_lanes"))
     )
     right = (
-        table.join(hot, on, "left")
+        require_keys(table, *on)
+        .join(hot, on, "left")
         .withColumns({"_table_lane": one_lane("_table_lanes"), "_found": F.lit(True)})
         .withColumn("_row_lane", every_lane("_row_lanes"))
-        .drop(*counts)
+        .drop(*_LANE_COUNTS)
     )
     joined = _join(left, right, [*on, "_row_lane", "_table_lane"], how, condition)
     if how == "left":
         # A key that is hot in the table has matches, so an empty lane does not make its row unmatched.
         joined = joined.where(F.isnotnull("_found") | F.isnull("_table_lanes"))
-    return joined.drop(*counts, "_row_lane", "_table_lane", "_found")
+    return joined.drop(*_LANE_COUNTS, "_row_lane", "_table_lane", "_found")
 
 
 def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, start: str, end: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
-from starmill.runtime import materialize, spread
+from starmill.runtime import materialize
+from starmill.sizing import spread
 
 TILE_SIZE = 512
 

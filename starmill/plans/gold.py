@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmill.functions.text import fold, prefer
 from starmill.operators.columns import rename
 from starmill.operators.history import current_rows
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, lookup_each
 from starmill.operators.ordering import number_rows
 from starmill.runtime import in_parallel, materialize
 from starmill.sources.extracts import Tables
@@ -57,42 +57,21 @@ SURROGATE_KEYS = ("customer_key", "product_key")
 CUSTOMER_KEY_ORDER = ("customer_id", "country", "gender", "birthdate")
 
 
-def _lookup_text(rows: DataFrame, key: str, table: DataFrame, table_key: str, *columns: str) -> DataFrame:
-    """Add ``columns`` of every row of ``table`` whose key equals ours, ignoring case and trailing spaces."""
-    keyed = table.select(fold(table_key).alias("_folded"), *columns)
-    return lookup(rows.withColumn("_folded", fold(key)), keyed, "_folded").drop("_folded")
-
-
-def with_demographics(customers: DataFrame, demographics: DataFrame) -> DataFrame:
-    return _lookup_text(customers, "cst_key", demographics, "cid", "bdate", "gen")
-
-
-def with_location(customers: DataFrame, locations: DataFrame) -> DataFrame:
-    return _lookup_text(customers, "cst_key", locations, "cid", "cntry")
-
-
-def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
-    return _lookup_text(products, "cat_id", categories, "id", "cat", "subcat", "maintenance")
-
-
-def with_product_key(sales: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
-    return _lookup_text(sales, "sls_prd_key", products, "product_number", "product_key", *attributes)
-
-
-def with_customer_key(sales: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
-    keys = customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key", *attributes)
-    return lookup(sales, keys, "sls_cust_id")
-
-
 def integrated_customers(silver: Tables) -> DataFrame:
     """The rows of the customer dimension, not yet numbered. The CRM's gender wins where it has one."""
-    joined = with_location(with_demographics(silver(CUSTOMERS), silver(DEMOGRAPHICS)), silver(LOCATIONS))
+    joined = lookup_each(
+        silver(CUSTOMERS).withColumn("number", fold("cst_key")),
+        silver(DEMOGRAPHICS).select(fold("cid").alias("number"), "bdate", "gen"),
+        silver(LOCATIONS).select(fold("cid").alias("number"), "cntry"),
+    )
     return rename(joined.withColumn("cst_gndr", prefer("cst_gndr", "gen")), CUSTOMER_NAMES)
 
 
 def integrated_products(silver: Tables) -> DataFrame:
     """The rows of the product dimension, not yet numbered: current versions with their categories."""
-    return rename(with_category(current_rows(silver(PRODUCTS), "prd_end_dt"), silver(CATEGORIES)), PRODUCT_NAMES)
+    current = current_rows(silver(PRODUCTS), "prd_end_dt").withColumn("id", fold("cat_id"))
+    categories = silver(CATEGORIES).select(fold("id").alias("id"), "cat", "subcat", "maintenance")
+    return rename(lookup(current, categories, "id"), PRODUCT_NAMES)
 
 
 def dim_customers(silver: Tables) -> DataFrame:
@@ -116,8 +95,11 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *att
     A line without a match stays, with a null key. ``attributes`` names further columns to carry along,
     of the lines or of either dimension.
     """
-    keyed = with_product_key(sales, products, *_held_by(products, attributes))
-    keyed = with_customer_key(keyed, customers, *_held_by(customers, attributes))
+    keyed = lookup_each(
+        sales.withColumn("product", fold("sls_prd_key")),
+        products.select(fold("product_number").alias("product"), "product_key", *_held_by(products, attributes)),
+        customers.selectExpr("customer_id AS sls_cust_id", "customer_key", *_held_by(customers, attributes)),
+    )
     return rename(keyed, {**FACT_NAMES, **{name: name for name in attributes}})
 
 
@@ -133,11 +115,9 @@ class Star:
         """The fact's rows, followed by the named columns of the dimensions. No dimension is joined twice."""
         if "customer_key" not in self.lines.columns:
             return fact_sales(self.lines, self.customers, self.products, *attributes)
-        rows = self.lines
-        for dimension, key in ((self.products, "product_key"), (self.customers, "customer_key")):
-            if wanted := _held_by(dimension, attributes):
-                rows = lookup(rows, dimension.select(key, *wanted), key)
-        return rows.select(*self.lines.columns, *attributes)
+        dimensions = {"product_key": self.products, "customer_key": self.customers}
+        needed = [rows.select(key, *held) for key, rows in dimensions.items() if (held := _held_by(rows, attributes))]
+        return lookup_each(self.lines, *needed).select(*self.lines.columns, *attributes)
 
 
 def _with_unique_key(rows: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from starmill.functions.measures import total
 from starmill.functions.text import fold
 from starmill.operators.columns import require_keys, stack
 from starmill.operators.history import current_rows
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup_each
 from starmill.plans.facts import order_lines
 from starmill.plans.gold import Star, integrated_customers, integrated_products
 from starmill.quality.checks import sales_checks
@@ -131,15 +131,14 @@ def star_checks(star: Star) -> DataFrame:
 
 def with_rejection_reasons(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``reasons``: the row checks that a cleansed line fails and the keys it has that nobody knows."""
-    flagged = sales
-    for flag, key, known in (
-        ("_customer_known", F.col("sls_cust_id"), known_customers(customers)),
-        ("_product_known", fold("sls_prd_key"), known_products(products)),
-    ):
-        flagged = lookup(flagged.withColumn("business_key", key), known.withColumn(flag, F.lit(True)), "business_key")
+    flagged = lookup_each(
+        sales.withColumn("product", fold("sls_prd_key")),
+        known_customers(customers).selectExpr("business_key AS sls_cust_id", "true AS customer_known"),
+        known_products(products).selectExpr("business_key AS product", "true AS product_known"),
+    )
     checks = {
         **sales_checks(),
-        "unknown_customer": F.isnotnull("sls_cust_id") & F.isnull("_customer_known"),
-        "unknown_product": F.isnotnull("sls_prd_key") & F.isnull("_product_known"),
+        "unknown_customer": F.isnotnull("sls_cust_id") & F.isnull("customer_known"),
+        "unknown_product": F.isnotnull("sls_prd_key") & F.isnull("product_known"),
     }
     return flagged.select(*sales.columns, failed_checks(checks).alias("reasons"))

@@ -1,21 +1,21 @@
-"""What jobs need from the cluster: shared scratch space, durable intermediate results and sizes."""
+"""What jobs need from the cluster: shared scratch space, durable intermediate results and concurrency."""
 
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmill.sources.folders import Folder
+from starmill.sources.folders import Folder, TemporaryFolder
 
-_BYTES_PER_TASK = 8 * 2**20
+_scratch_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,12 +31,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder on shared storage that lasts until the application ends."""
-    folder = Folder(spark, checkpoint_root(spark)) / f"{label}-{uuid4().hex}"
-    folder.create_temporary()
+    """Make a new folder on shared storage that lasts until its ``scratch_scope`` or the application ends."""
+    folder = TemporaryFolder(Folder(spark, checkpoint_root(spark)), label)
+    if scope := _scratch_scope.get(None):
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch space taken inside a block or function whose results all go to tables."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and return a scan of the result.
 
@@ -49,35 +58,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def task_count(rows: DataFrame) -> int:
-    """Enough partitions to occupy the cluster with ``rows``, within the session's number of shuffle partitions."""
-    spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, scanned_bytes(rows) // _BYTES_PER_TASK)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash-partition ahead of a step that multiplies rows. Left alone, Spark would merge the small partitions."""
-    return rows.repartition(task_count(rows), *keys)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``. It errs on the large side after joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def scanned_bytes(rows: DataFrame) -> int:
-    """The size of the largest input that ``rows`` is computed from. No job runs."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will find ``rows`` small enough to broadcast under the session's threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows, such as a job's summary, made without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -89,7 +69,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
 def submitted(spark: SparkSession, *tasks: Callable[[], Any]) -> Iterator[list[Future]]:
     """Start independent Spark jobs side by side. The block gets their futures and ends when all have finished."""
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

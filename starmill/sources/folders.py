@@ -37,14 +37,6 @@ class Folder:
         system, location = self._locate()
         system.mkdirs(location)
 
-    def create_temporary(self) -> None:
-        """Make the folder and have it removed when the application ends. An existing folder is refused."""
-        system, location = self._locate()
-        if system.exists(location):
-            raise FileExistsError(self.path)
-        system.mkdirs(location)
-        system.deleteOnExit(location)
-
     def _matching(self, pattern: str) -> Any:
         system, location = self._locate()
         wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
@@ -84,6 +76,21 @@ class Folder:
         (self / draft).move_to(self / name)
 
 
+class TemporaryFolder(Folder):
+    """A new folder under a random name. It is removed when the application ends, if not before."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
+        system, location = self._locate()
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
+    def remove(self) -> None:
+        system, location = self._locate()
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 class Journal:
     """JSON records in a folder, one file each, numbered from 1 by a single writer."""
 

@@ -10,7 +10,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.runtime import materialize, spread
+from starmill.runtime import materialize
+from starmill.sizing import spread
 from starmill.sources.folders import Folder
 from starmill.sources.schemas import RAW
 

@@ -28,12 +28,11 @@ def ingest_files(source: str, bronze: Layer, max_files: int = 10_000, interval:
     """
     for name, schema in {**RAW, FILE_LEDGER: _LEDGER_SCHEMA}.items():
         bronze.table(name).create_if_missing(schema)
-    writer = stream_landing(bronze.spark, source, max_files).writeStream
-    return start_stream(
-        writer.foreachBatch(lambda batch, batch_id: ingest_batch(number_lines(batch, source), batch_id, bronze)),
-        bronze.root,
-        interval,
-    )
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(number_lines(batch, source), batch_id, bronze)
+
+    return start_stream(stream_landing(bronze.spark, source, max_files), ingest, bronze.root, interval)
 
 
 def ingest_batch(lines: DataFrame, batch_id: int, bronze: Layer) -> None:

@@ -50,5 +50,4 @@ def monitor_quality(
         merged = stack([target.read(), batch]).groupBy(*bounds).agg(*[F.max(name).alias(name) for name in counts])
         target.replace(merged, batch_id=batch_id)
 
-    writer = windows.writeStream.outputMode("update").foreachBatch(upsert)
-    return start_stream(writer, target.root, interval, NO_EMPTY_BATCHES)
+    return start_stream(windows, upsert, target.root, interval, NO_EMPTY_BATCHES, output_mode="update")

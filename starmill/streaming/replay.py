@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from starmill.functions.dates import as_instant
 from starmill.operators.columns import stack
-from starmill.runtime import scratch_folder, task_count
+from starmill.runtime import scratch_folder
 from starmill.session import session_settings
+from starmill.sizing import task_count
 from starmill.sources.folders import Folder
 from starmill.sources.landing import restore_files
 

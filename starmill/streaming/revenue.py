@@ -23,8 +23,7 @@ def track_daily_revenue(deliveries: DataFrame, target: Layer, interval: str | No
     """Keep the table ``daily_totals`` equal to the totals of the latest version of every delivered line."""
     target.table(DAILY_TOTALS).create_if_missing(_TOTALS_SCHEMA)
     target.table(LINE_VERSIONS).create_if_missing(deliveries.schema)
-    writer = deliveries.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id, target))
-    return start_stream(writer, target.root, interval)
+    return start_stream(deliveries, lambda batch, batch_id: apply_batch(batch, batch_id, target), target.root, interval)
 
 
 def apply_batch(batch: DataFrame, batch_id: int, target: Layer) -> None:

@@ -3,9 +3,9 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from starmill.runtime import small_frame
+from starmill.runtime import scratch_scope, small_frame
 from starmill.session import session_settings
 from starmill.sources.folders import Folder
 from starmill.sources.tables import Table
@@ -30,11 +30,17 @@ def checkpoint_of(target: Folder) -> Folder:
 
 
 def start_stream(
-    writer: DataStreamWriter, target: Folder, interval: str | None, settings: Mapping[str, str] | None = None
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    target: Folder,
+    interval: str | None,
+    settings: Mapping[str, str] | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume the stream that writes to ``target``. Whatever the session has set itself takes precedence."""
     spark = target.spark
     wanted = {**_STATE_SETTINGS, **(settings or {})}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(scratch_scope()(write_batch))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with session_settings(spark, {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}):
         return writer.option("checkpointLocation", checkpoint_of(target).path).start()
@@ -65,4 +71,4 @@ def append_stream(
         if lacks_batch(target, batch_id):
             target.append(staged, batch_id=batch_id)
 
-    return start_stream(stream.writeStream.foreachBatch(append), target.root, interval, settings)
+    return start_stream(stream, append, target.root, interval, settings)

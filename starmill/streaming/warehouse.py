@@ -23,7 +23,7 @@ def upsert_customers(deliveries: DataFrame, customers: CustomerTable, interval:
         if lacks_batch(customers.table, batch_id):
             customers.merge(batch, batch_id=batch_id)
 
-    return start_stream(deliveries.writeStream.foreachBatch(upsert), customers.table.root, interval)
+    return start_stream(deliveries, upsert, customers.table.root, interval)
 
 
 def append_fact_rows(

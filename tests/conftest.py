@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starmill.operators.joins import LANE_ROWS_SETTING, MIN_BYTES_SETTING
 from starmill.runtime import small_frame
 from starmill.session import build_session, session_settings
 from tests.compare import physical_plan
@@ -61,8 +60,8 @@ def as_if_large(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        MIN_BYTES_SETTING: "0",
-        LANE_ROWS_SETTING: "5",
+        # Five rows fill a task.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "640",
     }
     with session_settings(spark, settings):
         yield

@@ -7,11 +7,12 @@ import pytest
 from starmill.incremental.customers import FIELDS, CustomerTable
 from starmill.incremental.keys import assign_customer_keys
 from starmill.incremental.products import ProductHistory
-from starmill.incremental.sales import SalesTable, refresh_totals
+from starmill.incremental.sales import SalesTable
+from starmill.incremental.totals import MonthlyTotals
 from starmill.sources import schemas
 from starmill.sources.extracts import extracts
 from starmill.sources.tables import Layer
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, bag
 
 MONDAY, TUESDAY = datetime(2025, 12, 1), datetime(2025, 12, 2)
 
@@ -55,10 +56,15 @@ def test_product_deliveries_may_be_merged_in_batches_and_again(layer, raw, awkwa
 
 def test_sales_deliveries_may_be_merged_in_batches_and_again(layer, raw, awkward_folder):
     sales = SalesTable(layer.table("sales"))
+    totals, recomputed = MonthlyTotals(layer.table("totals")), MonthlyTotals(layer.table("recomputed"))
     sales.load(raw(schemas.SALES))
+    totals.load(sales.table.read())
     for batch in in_halves_then_again(raw(schemas.SALES_DELIVERIES)):
+        totals.adjust(sales.table.read(), batch)
         sales.merge(batch, layer.table("set_aside"))
     assert_matches_sql(sales.table.read(), "merge_sales_lines", awkward_folder)
+    recomputed.load(sales.table.read())
+    assert bag(totals.table.read()) == bag(recomputed.table.read())
 
 
 def test_keys_are_the_same_however_deliveries_are_batched(layer, raw, awkward_folder):
@@ -85,15 +91,18 @@ def test_a_corrected_date_moves_its_line_and_totals_and_spares_other_months(laye
     def line(order: str, day: int, amount: int) -> tuple:
         return (order, "P", 1, day, 0, 0, amount, 1, amount)
 
-    sales, totals = SalesTable(layer.table("sales")), layer.table("totals")
+    sales, totals = SalesTable(layer.table("sales")), MonthlyTotals(layer.table("totals"))
     sales.load(made(schemas.SALES, line("SO1", 20250110, 1), line("SO2", 20250210, 2), line("SO3", 0, 4)))
-    before = [sales.table.snapshot(), refresh_totals(totals, sales)]
+    totals.load(sales.table.read())
+    before = [sales.table.snapshot(), totals.table.snapshot()]
     corrections = made(schemas.SALES_DELIVERIES, (*line("so2 ", 20250305, 8), MONDAY), (*line(None, 0, 16), MONDAY))
     for _ in range(2):
+        totals.adjust(before[0].read(), corrections)
         sales.merge(corrections, layer.table("set_aside"))
-        after = [sales.table.snapshot(), refresh_totals(totals, sales)]
+    after = [sales.table.snapshot(), totals.table.snapshot()]
 
-    assert_rows(totals.read(), [(date(2025, 1, 1), "P", 1, 1), (date(2025, 3, 1), "P", 1, 8), (None, "P", 1, 4)])
+    amounts = {date(2025, 1, 1): 1, date(2025, 3, 1): 8, None: 4}
+    assert_rows(totals.table.read(), [(month, "P", 1, amount) for month, amount in amounts.items()])
     assert_rows(layer.read("set_aside").select("sls_sales"), [(16,)])
     for old, new in zip(before, after, strict=True):
         assert set(new.folders) == {"0", "202501", "202503"}

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import LANE_ROWS_SETTING, lookup, lookup_as_of
+from starmill.operators.joins import lookup, lookup_as_of
 from starmill.runtime import materialize
 from starmill.session import session_settings
 from tests.compare import assert_rows, physical_plan
@@ -45,7 +45,8 @@ def test_lookup_equals_nested_loops(frame, request, how, narrowed, salted):
 def test_a_key_on_half_the_rows_is_shared_among_tasks(spark, as_if_large, hot_key):
     rows = spark.range(0, 64_000, numPartitions=32).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
     table = spark.range(64_000).selectExpr("id AS key", "id AS value")
-    with session_settings(spark, {LANE_ROWS_SETTING: "1000", "spark.sql.shuffle.partitions": "16"}):
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128000", "spark.sql.shuffle.partitions": "16"}
+    with session_settings(spark, settings):
         sizes = lookup(rows, table, "key").select(F.spark_partition_id().alias("task")).groupBy("task").count()
         largest, in_all = sizes.selectExpr("max(count)", "sum(count)").first()
     assert in_all == 64_000

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.runtime import checkpoint_root, materialize
+from starmill.runtime import checkpoint_root, in_parallel, materialize, scratch_folder, scratch_scope
 from starmill.sources.exports import CsvExport
 from starmill.sources.folders import Folder, Journal
 from starmill.sources.tables import Layer, Table
@@ -91,6 +91,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, numbers)
     assert all(root in file for file in materialize(numbers(1)).inputFiles())
 
 
+def test_a_scope_gives_back_only_the_scratch_space_taken_inside_it(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        inside = [scratch_folder(spark, "inside"), *in_parallel(spark, lambda: scratch_folder(spark, "thread"))]
+    after = scratch_folder(spark, "after")
+    assert [Folder(spark, path).exists() for path in (before, *inside, after)] == [True, False, False, True]
+
+
 def test_an_export_reads_back_unchanged_and_replaces_the_earlier_one(spark, frame, tmp_path):
     # Made-up text that is hard on CSV.
     texts = [None, "", " a ", "a,b", '"', '""', "a\nb", "a\r\nb", "\r", "\t", "\\", '\\"', "#a", "null", "Иван😀"]
