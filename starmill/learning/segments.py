@@ -9,7 +9,7 @@ from starmill.runtime import materialize
 
 MEASURES = ("recency_days", "order_count", "sales_amount")
 
-_BUYERS_PER_TASK = 100_000
+_BUYERS_PER_TASK, _MIN_TASKS = 1_000_000, 8
 
 # Learning stops once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
@@ -30,7 +30,7 @@ def segment_buyers(measures: DataFrame, segments: int = 5, seed: int = 0) -> Dat
 
     point = F.array(*[(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, scales, strict=True)])
     points = buyers.withColumn("features", array_to_vector(point))
-    tasks = buyer_count // _BUYERS_PER_TASK + 1
+    tasks = max(buyer_count // _BUYERS_PER_TASK, _MIN_TASKS)
     training = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=100, predictionCol="segment").fit(training)
     return model.transform(points).drop("features")

@@ -11,7 +11,7 @@ from starmill.operators.columns import stack
 from starmill.plans.extracted import lines_of, silver_of, star_of
 from starmill.plans.silver import SALES_MEASURES
 from starmill.quality import checks, distributions, estimates, integrity, profiling, reconciliation
-from starmill.quality.rules import distinct_values, failing_rows
+from starmill.quality.rules import distinct_values, failing_rows, offenders
 from starmill.quality.suite import run_checks
 from starmill.runtime import scratch_folder
 from starmill.sources.extracts import extracts, read_extract
@@ -67,7 +67,7 @@ def dq_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_sales_date_order(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines shipped or due before they were ordered."""
-    return silver_of(spark, folder)(SALES).where(checks.sales_checks()["sales_date_order"])
+    return offenders(silver_of(spark, folder)(SALES), checks.sales_checks()["sales_date_order"])
 
 
 def dq_sales_required_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,11 @@ def failing_rows(rows: DataFrame, checks: RowChecks) -> DataFrame:
     return rows.select(F.explode(failed).alias("check_name"), "*")
 
 
+def offenders(rows: DataFrame, check: Column) -> DataFrame:
+    """The rows that fail one check. Cheaper than ``where`` if it uses several costly columns more than once."""
+    return failing_rows(rows, {"check": check}).drop("check_name")
+
+
 def group_sizes(rows: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Count rows per key. Nulls form a group; text ignores case and trailing spaces and shows its smallest spelling."""
     texts = [key for key in keys if rows.schema[key].dataType == StringType()]

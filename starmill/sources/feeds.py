@@ -4,7 +4,7 @@ Feeds separate fields by commas and never quote. Spark's CSV reader is not used
 empty lines unreported and cannot say why or where a line was bad.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -12,15 +12,18 @@ from starmill.operators.columns import stack
 from starmill.sources.schemas import BIGINT, DATE, INT, RAW, TEXT, TEXT_WIDTH, TIMESTAMP
 
 # The only accepted spellings of each type. Whether the value exists and is in range is left to the cast.
-_INTEGER = r"[+-]?[0-9]+"
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_SPELLINGS = {INT: _INTEGER, BIGINT: _INTEGER, DATE: _DAY, TIMESTAMP: _DAY + r"( [0-9]{2}:[0-9]{2}:[0-9]{2})?"}
+_INTEGER = "[+-]?[0-9]+"
+_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_SPELLINGS = {INT: _INTEGER, BIGINT: _INTEGER, DATE: _DAY, TIMESTAMP: _DAY + "( [0-9]{2}:[0-9]{2}:[0-9]{2})?"}
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    if field.dataType == TEXT:
-        return F.nullif(text, F.lit(""))
-    return F.when(text.rlike(rf"\A *{_SPELLINGS[field.dataType]} *\z"), text).try_cast(field.dataType)
+def _misread(text: str, field: StructField) -> str:
+    """SQL for whether the cast of a field's ``text`` failed, or accepted a spelling that feeds may not use."""
+    spelled = rf"{text} RLIKE r'\A *{_SPELLINGS[field.dataType]} *\z'"
+    if field.dataType in (INT, BIGINT):
+        # Nearly every number prints as it was written, which is far quicker to see than a match.
+        spelled = f"string(`{field.name}`) = {text} OR {spelled}"
+    return f"({text} <> '' AND (`{field.name}` IS NULL OR NOT ({spelled})))"
 
 
 def parse_lines(lines: DataFrame, schema: StructType, text_width: int = TEXT_WIDTH) -> DataFrame:
@@ -30,20 +33,29 @@ def parse_lines(lines: DataFrame, schema: StructType, text_width: int = TEXT_WID
     ``rejection``: null for a good line, otherwise a struct of those four and the first reason that applies
     out of 'field_count', 'bad_value' and 'too_long'.
     """
-    body = F.left("line", F.length("line") - F.endswith("line", F.lit("\r")).cast("int"))
-    split = lines.where("line_no <> 1").withColumn("_fields", F.split(body, ","))
-    texts = {field.name: F.get("_fields", position) for position, field in enumerate(schema)}
-    typed = split.withColumns({field.name: _typed(texts[field.name], field) for field in schema})
-
-    reason = F.when(F.size("_fields") != len(schema), "field_count")
-    for field in schema:
-        if field.dataType != TEXT:
-            reason = reason.when(F.isnull(field.name) & (texts[field.name] != ""), "bad_value")
-    for field in schema:
+    texts = [*(f"get(_fields, {position})" for position in range(len(schema) - 1)), "_last"]
+    values, misread, too_long = [], ["false"], ["false"]
+    for field, text in zip(schema, texts, strict=True):
+        values.append(f"try_cast(nullif({text}, '') AS {field.dataType.simpleString()}) AS `{field.name}`")
         if field.dataType == TEXT:
-            reason = reason.when(F.length(field.name) > text_width, "too_long")
-    rejection = F.when(F.isnotnull("reason"), F.struct("file_name", "line_no", "feed", "line", "reason"))
-    return typed.withColumn("reason", reason).select(*schema.names, rejection.alias("rejection"))
+            too_long.append(f"length(`{field.name}`) > {text_width}")
+        else:
+            misread.append(_misread(text, field))
+    reason = f"""
+        CASE WHEN size(_fields) <> {len(schema)} THEN 'field_count'
+             WHEN {" OR ".join(misread)} THEN 'bad_value'
+             WHEN {" OR ".join(too_long)} THEN 'too_long'
+        END
+    """
+    last, rejection = "element_at(_fields, -1)", "struct(file_name, line_no, feed, line, reason)"
+    return (
+        lines.where("line_no <> 1")
+        .selectExpr("*", "split(line, ',') AS _fields")
+        .selectExpr("*", rf"left({last}, length({last}) - int(endswith(line, '\r'))) AS _last")
+        .selectExpr("*", *values)
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr(*[f"`{name}`" for name in schema.names], f"if(reason IS NULL, NULL, {rejection}) AS rejection")
+    )
 
 
 def rejections(parsed: DataFrame) -> DataFrame:

@@ -102,8 +102,7 @@ class Landing:
         self._small, self._large = files.where(small), None
         if not files.where(~small).isEmpty():
             self._large = spark.read.options(**_LINE_OPTIONS).text(self._folder.path).where(~small)
-        text = F.left("text", F.length("text") - F.endswith("text", F.lit("\n")).cast("int"))
-        self._per_file = [_file_name(self._folder), _first_line().alias("first"), F.split(text, "\n").alias("lines")]
+        self._origin = F.array(F.struct(_file_name(self._folder), _first_line().alias("first_line")))
 
     def lines(self, feed: str) -> DataFrame:
         """The lines of a feed's files, headers included, as (file_name, line_no, feed, line).
@@ -113,10 +112,11 @@ class Landing:
         wanted = _carries(F.col("_metadata.file_path"), feed)
         lines = (
             self._small.where(wanted)
-            .selectExpr("string(content) AS text", "_metadata.file_path AS path")
-            .select(*self._per_file)
-            .selectExpr("file_name", "first", "posexplode(lines)")
-            .selectExpr("file_name", "first + pos AS line_no", f"'{feed}' AS feed", "col AS line")
+            .selectExpr("_metadata.file_path AS path", r"split(string(content), '\n') AS lines")
+            # As plain columns, Spark would work out the name anew for each line.
+            .select(F.inline(self._origin), "lines")
+            .selectExpr("*", "posexplode(slice(lines, 1, size(lines) - int(element_at(lines, -1) = '')))")
+            .selectExpr("file_name", "first_line + pos AS line_no", f"'{feed}' AS feed", "col AS line")
         )
         if self._large is not None:
             lines = lines.unionByName(number_lines(_line_scan(self._large.where(wanted)), self._folder.path))

@@ -25,7 +25,8 @@ def match_sales_to_changes(
     def timed(stream: DataFrame, name: str) -> DataFrame:
         return stream.withColumn(name, as_instant(F.col("delivered_at"))).withWatermark(name, MAX_DISORDER)
 
-    left = timed(sales.withColumn("lane", F.pmod(F.xxhash64(*sales.columns), lanes)), "sold_at").selectExpr(
+    lane = F.pmod(F.xxhash64("sls_ord_num", "sls_prd_key", "delivered_at", F.spark_partition_id()), lanes)
+    left = timed(sales.withColumn("lane", lane), "sold_at").selectExpr(
         "sls_cust_id AS customer_id",
         "sls_ord_num AS order_number",
         "sls_prd_key AS product_number",

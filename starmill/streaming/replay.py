@@ -15,12 +15,14 @@ from starmill.functions.dates import as_instant
 from starmill.operators.columns import stack
 from starmill.runtime import scratch_folder
 from starmill.session import session_settings
-from starmill.sizing import task_count
+from starmill.sizing import scanned_bytes, task_count
 from starmill.sources.folders import Folder
 from starmill.sources.landing import restore_files
 
 WAVES = 3
 
+_MIN_PARTITION_BYTES = 128 * 2**10
+
 
 def read_deliveries(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The Parquet files delivered anywhere under ``inbox``, as a stream with a declared schema."""
@@ -53,8 +55,9 @@ def replay_deliveries(start: Callable[..., StreamingQuery], *deliveries: DataFra
         inboxes = zip(homes, deliveries, strict=True)
         return start(*[read_deliveries(spark, (home / "inbox").path, rows.schema) for home, rows in inboxes])
 
-    # Spark never merges the partitions of a stream's state, so their number is fitted to the history.
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(times))}):
+    # Each partition of a stream's state costs time in every batch and is never merged, so a short history gets few.
+    partitions = min(task_count(times), 2 + scanned_bytes(times) // _MIN_PARTITION_BYTES)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         _release(homes, waves, resume)
 
 

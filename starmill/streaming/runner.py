@@ -60,6 +60,7 @@ def append_stream(
     interval: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     settings: Mapping[str, str] | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Append every batch of ``stream``, passed through ``finish``, to ``target`` exactly once."""
     if not target.exists():
@@ -71,4 +72,4 @@ def append_stream(
         if lacks_batch(target, batch_id):
             target.append(staged, batch_id=batch_id)
 
-    return start_stream(stream, append, target.root, interval, settings)
+    return start_stream(stream, append, target.root, interval, settings, output_mode)

@@ -1,6 +1,7 @@
 """Keeping the warehouse's own tables current from streams of deliveries."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.incremental.customers import CustomerTable
@@ -12,8 +13,14 @@ from starmill.streaming.runner import append_stream, lacks_batch, start_stream
 
 
 def cleanse_sales_stream(deliveries: DataFrame, target: Table, interval: str | None = None) -> StreamingQuery:
-    """Append each distinct delivered line, cleansed. A row may be resent at any time, so none is ever forgotten."""
-    return append_stream(deliveries.select(*RAW[SALES].names).dropDuplicates(), target, interval, cleanse_sales)
+    """Append each distinct delivered line, cleansed. A row may be resent at any time, so none is ever forgotten.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges them before the
+    shuffle. It keeps the times of the first and the latest batch with the row; the row is new when they agree.
+    """
+    sightings = deliveries.withColumn("batch_time", F.current_timestamp()).groupBy(*RAW[SALES].names)
+    fresh = sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
+    return append_stream(fresh, target, interval, cleanse_sales, output_mode="update")
 
 
 def upsert_customers(deliveries: DataFrame, customers: CustomerTable, interval: str | None = None) -> StreamingQuery:
