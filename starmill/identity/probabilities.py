@@ -59,8 +59,8 @@ def _compare(pairs: DataFrame, frequencies: DataFrame, account_count: int) -> Da
         .otherwise(_DIFFERENT)
     )
     chances = F.array(share, F.least(share * _NEAR_VALUES, 1 - share), 1 - share, missing * (2 - missing))
-    judged = cells.withColumn("outcome", outcome).withColumn("log_chance", F.log(F.get(chances, "outcome")))
-    return judged.groupBy("a", "b").agg(
+    rated = cells.withColumn("outcome", outcome).withColumn("log_chance", F.log(F.get(chances, "outcome")))
+    return rated.groupBy("a", "b").agg(
         *[F.max(F.when(F.col("attribute") == name, F.col("outcome"))).alias(name) for name in ATTRIBUTES],
         # Decimals add up to the same figure in any order.
         F.sum(F.col("log_chance").cast("decimal(12, 8)")).cast("double").alias("log_chance"),

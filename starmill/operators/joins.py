@@ -72,7 +72,7 @@ def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition:
 
 
 def _hot_keys(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-    """The hottest keys of either side with the lanes that each needs, judged from a sample.
+    """The hottest keys of either side with the lanes that each needs, estimated from a sample.
 
     They steer speed, never results. Their number is bounded, and a key beyond it holds too small a share to matter.
     """

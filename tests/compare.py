@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame
 from starmill.portable_sql import statement
 from starmill.sources.schemas import EXTRACTS
 
+#: Makes small inputs take the paths of large ones: no broadcasts, many partitions, and five rows fill a task.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "640",
+}
+
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as tuples with their frequencies; floats are cut to twelve digits."""
@@ -48,7 +55,8 @@ def assert_rows(result: DataFrame, expected) -> None:
     assert bag(result) == Counter(expected)
 
 
-def assert_scalable(plan: str) -> None:
+def assert_scalable(rows: DataFrame) -> None:
     """The plan has no join without a key, no Python on the executors and no window over a whole table."""
+    plan = physical_plan(rows)
     assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)

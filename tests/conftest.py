@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmill.runtime import small_frame
 from starmill.session import build_session, session_settings
-from tests.compare import physical_plan
+from tests.compare import AS_IF_LARGE, assert_scalable
 from tests.datasets import awkward_tables, write_extracts
 
 
@@ -56,25 +56,19 @@ def empty_folder(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: no broadcasts, salted joins, many partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        # Five rows fill a task.
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "640",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """Collects the physical plan of everything that is written as Parquet, intermediate results included."""
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def scalable_writes():
+    """Applies ``assert_scalable`` to everything that is written as Parquet, intermediate results included."""
+    write = DataFrameWriter.parquet
 
-    def recording(writer, *args, **kwargs):
-        plans.append(physical_plan(writer._df))
+    def checked_write(writer, *args, **kwargs):
+        assert_scalable(writer._df)
         return write(writer, *args, **kwargs)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield

@@ -16,7 +16,8 @@ CUSTOMER_IDS = [None, -5, 0, 2**62, *range(1, 60)]
 FIRST_NAMES = [None, "", "  ", "Ana", " ana ", "Bo", "Éli", "éli", "Tab\t", 'Q"uote', "Иван"]
 LAST_NAMES = [None, "", "Lund", "LUND", "Lunds", "Lind", "Lnud", "und", "a,b", "a\nb", "c\r\nr", "\\", "x😀", "x"]
 ORDER_DAYS = [20231231, 20240229, 20240301, 20241215, 20250105, 20250106, 20250301, 20250530, 20250601, 20251201]
-BAD_DAYS = [None, 0, -1, 1234, -1234567, 20230229, 20231301, 20230100, 20230199, 202301011, 18991231, 99991231]
+BAD_DAYS = [None, 0, -1, 1234, -1234567, 20230229, 20231301, 20230100, 20230199, 202301011]
+FAR_DAYS = [10000101, 15821010, 18991231, 99991231]
 MEASURES = [None, 0, -7, -10, 1, 2, 3, 10, 20, 25, 50, 100_001, 1_000_001, INT_MIN, INT_MAX]
 BIRTHDATES = [None, date(1899, 12, 31), date(1900, 1, 1), date(1925, 12, 31), date(2026, 1, 1), date(9999, 1, 1)]
 
@@ -73,7 +74,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             pick(LAST_NAMES),
             pick([None, "S", " m", "Single", ""]),
             pick([None, "F", "m ", "Female", "X"]),
-            pick([None, date(2020, 1, 1), date(2020, 1, 2), date(2024, 5, 5)]),
+            pick([None, date(2020, 1, 1), date(2020, 1, 2), date(2024, 5, 5)] * 5 + [date.min, date.max]),
         )
 
     def product() -> tuple:
@@ -84,14 +85,14 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             pick([None, "", " Tent Blue", "Rope Red ", "Tent, Large", "Rope\t"]),
             pick([None, 0, -1, 5, 40, 1000]),
             pick([None, "M ", "r", "S", "T", "Z"]),
-            pick(starts),
+            pick(starts * 6 + [datetime(1000, 1, 1), datetime(9999, 12, 31, 23, 59, 59)]),
             pick(starts),
         )
 
     def sale() -> tuple:
         quantity, price = rng.randint(1, 3), pick([10, 10, 30, 31, 3])
         measures = pick([(quantity * price, quantity, price), (pick(MEASURES), pick(MEASURES), pick(MEASURES))])
-        days = [pick(ORDER_DAYS * 4 + BAD_DAYS) for _ in range(3)]
+        days = [pick(ORDER_DAYS * 4 + BAD_DAYS + FAR_DAYS) for _ in range(3)]
         buyer = pick([7, pick(CUSTOMER_IDS), pick(CUSTOMER_IDS + [77, 78])])
         return (spelled(f"SO{rng.randrange(70)}"), spelled(f"P{rng.randrange(14)}"), buyer, *days, *measures)
 

@@ -19,7 +19,7 @@ from starmill.learning.shipping import shipping_forecast
 from starmill.plans.extracted import lines_of, star_of
 from starmill.plans.gold import Star
 from starmill.registry import named_queries
-from tests.compare import assert_rows, assert_scalable, bag, physical_plan
+from tests.compare import assert_rows, assert_scalable, bag
 
 NEW_YEAR, SUMMER = date(2025, 1, 1), date(2025, 6, 1)
 
@@ -39,10 +39,9 @@ def table(rows) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("name", named_queries("learning"))
-def test_every_awkward_row_gets_a_prediction(spark, awkward_folder, empty_folder, written_plans, name):
+def test_every_awkward_row_gets_a_prediction(spark, awkward_folder, empty_folder, scalable_writes, name):
     result = named_queries()[name](spark, awkward_folder)
-    for plan in [*written_plans, physical_plan(result)]:
-        assert_scalable(plan)
+    assert_scalable(result)
     assert_rows(result.selectExpr(PREDICTIONS[name]).distinct(), [(True,)])
     nothing = named_queries()[name](spark, empty_folder)
     assert (nothing.dtypes, nothing.count()) == (result.dtypes, 0)

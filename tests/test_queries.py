@@ -1,72 +1,67 @@
 """The ready-made queries against their plain SQL statements, run on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from starmill.portable_sql import statement_files
 from starmill.registry import named_queries
-from tests.compare import assert_matches_sql, assert_scalable, physical_plan
+from starmill.session import session_settings
+from tests.compare import AS_IF_LARGE, assert_matches_sql, assert_scalable
+
+
+class Case(NamedTuple):
+    query: str
+    folder: str
+    paths: str = "usual"
+
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in statement_files()]
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_awkward_rows_with_a_scalable_plan(spark, awkward_folder, written_plans, name):
-    result = QUERIES[name](spark, awkward_folder)
-    for plan in [*written_plans, physical_plan(result)]:
-        assert_scalable(plan)
-    assert_matches_sql(result, name, awkward_folder)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "warehouse_full_refresh",
-        "gold_fact_sales",
-        "fact_sales_as_of",
-        "quality_checks_silver",
-        "merge_sales_lines",
-        "frequent_product_sets",
-        "customer_golden_records",
-    ],
-)
-def test_matches_sql_on_the_sample_business(spark, small_folder, name):
-    assert_matches_sql(QUERIES[name](spark, small_folder), name, small_folder)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "gold_fact_sales",
-        "fact_sales_as_of",
-        "sales_quarantine_load",
-        "dq_price_outliers",
-        "merge_sales_lines",
-        "report_product_abc",
-        "customer_match_candidates",
-    ],
-)
-def test_matches_sql_on_the_paths_for_large_inputs(spark, awkward_folder, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_folder), name, awkward_folder)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "warehouse_full_refresh",
-        "export_sales_extract",
-        "profile_raw_columns",
-        "dq_delivery_drift",
-        "refresh_monthly_totals",
-        "report_customer_rfm",
-        "report_sales_cube",
-        "stream_bronze_ingest",
-        "stream_order_assembly",
-        "customer_identity_clusters",
-    ],
+# Between them, these use every operator that has another way for large inputs.
+CENTRAL = (
+    "warehouse_full_refresh",
+    "gold_fact_sales",
+    "fact_sales_as_of",
+    "sales_quarantine_load",
+    "dq_price_outliers",
+    "merge_sales_lines",
+    "refresh_monthly_totals",
+    "report_product_abc",
+    "frequent_product_sets",
+    "customer_match_candidates",
+    "customer_golden_records",
 )
-def test_matches_sql_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), name, empty_folder)
+
+CASES = [
+    *[Case(name, "awkward_folder", "as_if_large") for name in CENTRAL],
+    *[Case(name, "small_folder") for name in CENTRAL],
+    *[Case(name, folder) for name in STATED for folder in ("awkward_folder", "empty_folder")],
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, scalable_writes):
+    """Runs the selected cases a few at a time, each in its own session, since one alone leaves most cores idle."""
+
+    def compare(case: Case, folder: str) -> None:
+        session = spark.newSession()
+        with session_settings(session, AS_IF_LARGE if case.paths == "as_if_large" else {}):
+            result = QUERIES[case.query](session, folder)
+            assert_scalable(result)
+            assert_matches_sql(result, case.query, folder)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, case, request.getfixturevalue(case.folder)) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_has_a_scalable_plan_and_matches_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
 def test_every_query_says_what_it_is_for():
