@@ -9,16 +9,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.incremental.refresh import refresh_incrementally
 from starmill.jobs.audit import LoadError, LoadRun, read_audit
 from starmill.jobs.bronze import MAX_BAD_LINES, load_bronze
 from starmill.jobs.extracts import export_sales
-from starmill.jobs.gold import FACT_SALES, load_gold, publish, read_star
+from starmill.jobs.gold import FACT_SALES, describe_published, load_gold, publish, read_star
 from starmill.jobs.refresh import refresh_warehouse
 from starmill.jobs.silver import load_silver
 from starmill.quality.suite import SUMMARY, run_checks
 from starmill.registry import named_queries
 from starmill.session import build_session
 from starmill.sources.exports import CsvExport
+from starmill.sources.extracts import delivered
 from starmill.sources.tables import Warehouse
 from starmill.sources.views import create_views
 from starmill.streaming.ingest import ingest_files
@@ -26,7 +28,7 @@ from starmill.streaming.ingest import ingest_files
 _SHOWN_ROWS = 50
 
 
-def _deliver(rows: DataFrame, output: str | None = None) -> None:
+def _present(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
     else:
@@ -34,13 +36,13 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 
 
 def _report(run: LoadRun) -> None:
-    _deliver(run.steps().orderBy("step").drop("load_no", "run_no", "started_at"))
+    _present(run.steps().orderBy("step").drop("load_no", "run_no", "started_at"))
 
 
 def refresh(spark: SparkSession, source: str, warehouse: str, today: date, database: str | None) -> None:
     """Load all three layers from the landed files, run the checks and publish the star."""
     refresh_warehouse(spark, source, warehouse, today, database=database)
-    _deliver(Warehouse(spark, warehouse).quality.read(SUMMARY).orderBy("check_name"))
+    _present(Warehouse(spark, warehouse).quality.read(SUMMARY).orderBy("check_name"))
 
 
 def bronze(spark: SparkSession, source: str, warehouse: str, max_bad_lines: int, resume: bool) -> None:
@@ -58,11 +60,17 @@ def gold(spark: SparkSession, warehouse: str, database: str | None) -> None:
     _report(load_gold(spark, warehouse, database=database))
 
 
+def merge(spark: SparkSession, deliveries: str, warehouse: str, today: date, database: str | None) -> None:
+    """Merge delivered customers, products and order lines, and publish the star again."""
+    refresh_incrementally(spark, delivered(spark, deliveries), warehouse, today, database=database)
+    _present(describe_published(spark))
+
+
 def check(spark: SparkSession, warehouse: str, today: date) -> int:
     """Run the quality checks and store their findings. Exits with 1 if any does not pass."""
     layers = Warehouse(spark, warehouse)
     summary = run_checks(layers.bronze.read, layers.silver.read, layers.quality, today)
-    _deliver(summary.orderBy("check_name"))
+    _present(summary.orderBy("check_name"))
     return 0 if summary.where("NOT passed").isEmpty() else 1
 
 
@@ -71,6 +79,15 @@ def ingest(spark: SparkSession, source: str, warehouse: str, interval: str | Non
     ingest_files(source, Warehouse(spark, warehouse).bronze, interval=interval).awaitTermination()
 
 
+def compact(spark: SparkSession, warehouse: str) -> None:
+    """Merge the small files that appends leave, and list the folders that no table needs any more."""
+    for layer in Warehouse(spark, warehouse).layers().values():
+        for table in map(layer.table, layer.table_names()):
+            table.compact()
+            for folder in table.unused_folders():
+                print(folder)
+
+
 def export(spark: SparkSession, warehouse: str, target: str) -> None:
     """Export the star as flat CSV files per order year."""
     print(export_sales(read_star(Warehouse(spark, warehouse).gold), CsvExport(spark, target)))
@@ -78,23 +95,23 @@ def export(spark: SparkSession, warehouse: str, target: str) -> None:
 
 def audit(spark: SparkSession, warehouse: str, layer: str) -> None:
     """Show a layer's load audit, newest first."""
-    entries = read_audit(getattr(Warehouse(spark, warehouse), layer))
-    _deliver(entries.orderBy("load_no", "run_no", "step", "seconds", ascending=[False, False, True, True]))
+    entries = read_audit(Warehouse(spark, warehouse).layers()[layer])
+    _present(entries.orderBy("load_no", "run_no", "step", "seconds", ascending=[False, False, True, True]))
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str, output: str | None) -> None:
-    """Run a SQL statement over the databases bronze, silver, gold and quality."""
-    layers = Warehouse(spark, warehouse)
-    for name in ("bronze", "silver", "quality"):
-        create_views(getattr(layers, name), name)
-    if layers.gold.table(FACT_SALES).exists():
-        publish(layers.gold, "gold")
-    _deliver(spark.sql(statement), output)
+    """Run a SQL statement, in which each layer is a database."""
+    for name, layer in Warehouse(spark, warehouse).layers().items():
+        if name != "gold":
+            create_views(layer, name)
+        elif layer.table(FACT_SALES).exists():
+            publish(layer, name)
+    _present(spark.sql(statement), output)
 
 
 def query(spark: SparkSession, name: str, extracts: str, output: str | None) -> None:
     """Run a ready-made query on a folder of Parquet extracts."""
-    _deliver(named_queries()[name](spark, extracts), output)
+    _present(named_queries()[name](spark, extracts), output)
 
 
 def queries() -> None:
@@ -103,7 +120,7 @@ def queries() -> None:
         print(f"{name}: {_summary(function)}")
 
 
-COMMANDS = (refresh, bronze, silver, gold, check, ingest, export, audit, sql, query, queries)
+COMMANDS = (refresh, bronze, silver, gold, merge, check, ingest, compact, export, audit, sql, query, queries)
 
 
 def _summary(function: Callable) -> str:
@@ -115,6 +132,7 @@ def _arguments() -> dict[str, dict]:
     return {
         "source": {"help": "folder of landed CSV files"},
         "warehouse": {"help": "folder that holds the layers"},
+        "deliveries": {"help": "folder with any of crm_cust_delta, crm_prd_delta and crm_sales_delta.parquet"},
         "target": {"help": "folder for the export"},
         "extracts": {"help": "folder with one <table>.parquet per source table"},
         "layer": {"choices": ["bronze", "silver", "gold"]},
@@ -131,6 +149,7 @@ def _arguments() -> dict[str, dict]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each of ``COMMANDS``, taking that function's parameters."""
     parser = argparse.ArgumentParser(prog="starmill", description="A sales data warehouse on PySpark.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     subparsers = parser.add_subparsers(required=True, metavar="command")

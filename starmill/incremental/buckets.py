@@ -15,4 +15,5 @@ def bucket_count(source: DataFrame) -> int:
 
 
 def bucket_of(key: Column | str, buckets: int) -> Column:
+    """The bucket of a key, from 0. Stored tables rely on it, so it must never change."""
     return F.pmod(F.xxhash64(key), buckets)

@@ -72,12 +72,12 @@ class CustomerTable:
     def __init__(self, table: Table):
         self.table = table
 
-    def load(self, raw: DataFrame) -> None:
+    def load(self, raw: DataFrame, **notes: Any) -> None:
         """Start the table afresh from the CRM's records."""
         buckets = bucket_count(raw)
         records = raw.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
         staged = self._stage(_as_changes(records), bucket_of("cst_id", buckets))
-        self.table.replace(staged, buckets=buckets, sales_batch=None)
+        self.table.replace(staged, buckets=buckets, sales_batch=None, **notes)
 
     def merge(self, deliveries: DataFrame, **notes: Any) -> None:
         """Upsert delivered records. The latest date wins, then the latest delivery, so stale ones never do."""

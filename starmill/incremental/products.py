@@ -1,5 +1,7 @@
 """The stored product history, kept current from new, backdated and corrected versions."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +34,11 @@ class ProductHistory:
     def __init__(self, table: Table):
         self.table = table
 
-    def load(self, raw: DataFrame) -> None:
+    def load(self, raw: DataFrame, **notes: Any) -> None:
         """Start the history afresh from the CRM's versions."""
         buckets = bucket_count(raw)
         versions = raw.select(_received(), F.lit("kept").alias("action"))
-        self.table.replace(self._stage(versions, _product_bucket(buckets)), buckets=buckets)
+        self.table.replace(self._stage(versions, _product_bucket(buckets)), buckets=buckets, **notes)
 
     @scratch_scope()
     def merge(self, deliveries: DataFrame, set_aside: Table) -> None:

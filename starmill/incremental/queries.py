@@ -1,10 +1,14 @@
 """The merges, run on a folder of extracts: store its tables, apply its deliveries, answer from storage."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.defaults import TODAY
 from starmill.incremental.customers import FIELDS, CustomerTable, delivered_changes
 from starmill.incremental.keys import assign_customer_keys
 from starmill.incremental.products import ProductHistory
+from starmill.incremental.refresh import refresh_incrementally
 from starmill.incremental.sales import SalesTable
 from starmill.incremental.totals import MonthlyTotals, changed_totals
 from starmill.plans.extracted import silver_of
@@ -21,6 +25,13 @@ from starmill.sources.schemas import (
 from starmill.sources.tables import Layer, Table
 
 
+def warehouse_incremental_refresh(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Merge all three kinds of deliveries, publish the star again and return its fact with both business keys."""
+    tables = extracts(spark, folder)
+    star = refresh_incrementally(spark, tables, scratch_folder(spark, "warehouse"), today, raw=tables)
+    return star.sales("customer_id", "product_number")
+
+
 def _stored_customers(spark: SparkSession, folder: str) -> CustomerTable:
     customers = CustomerTable(Table(spark, scratch_folder(spark, CUSTOMERS)))
     customers.load(read_extract(spark, folder, CUSTOMERS))

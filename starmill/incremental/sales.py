@@ -1,5 +1,7 @@
 """The stored order lines, split by order month and kept current from new, late and corrected lines."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +34,11 @@ class SalesTable:
     def __init__(self, table: Table):
         self.table = table
 
-    def load(self, raw: DataFrame) -> None:
+    def load(self, raw: DataFrame, **notes: Any) -> None:
         """Start the table afresh from the CRM's order lines."""
         month = month_label("sls_order_dt")
         lines = gathered(cleanse_sales(raw), month).withColumn("action", F.lit("kept"))
-        self.table.replace(self.table.stage(lines, month))
+        self.table.replace(self.table.stage(lines, month), **notes)
 
     @scratch_scope()
     def merge(self, deliveries: DataFrame, set_aside: Table) -> None:

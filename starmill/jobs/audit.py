@@ -3,10 +3,11 @@
 import logging
 import time
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
-from itertools import count
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -70,6 +71,11 @@ def _journal(layer: Layer) -> Journal:
     return Journal(layer.root / "load_audit")
 
 
+def _record(layer: Layer, entry: AuditEntry) -> None:
+    _journal(layer).append(asdict(entry))
+    log.info("%s: %s %s", layer.root.path, entry.table_name or f"load {entry.load_no}", entry.status)
+
+
 def read_audit(layer: Layer) -> DataFrame:
     """Every audit entry of a layer."""
     return _journal(layer).read(AUDIT_SCHEMA)
@@ -94,25 +100,36 @@ def _stage_unless_loaded(table: Table, entry: AuditEntry, stage: Stage) -> Snaps
     try:
         return stage(table, entry)
     finally:
-        entry.seconds = time.monotonic() - began
-
-
-def _load_phase(layer: Layer, entries: list[AuditEntry], stage: Stage) -> None:
-    """Write the tables of a phase side by side and commit them in order, up to the first that fails."""
-    tables = [layer.table(entry.table_name) for entry in entries]
-    tasks = [partial(_stage_unless_loaded, table, entry, stage) for table, entry in zip(tables, entries, strict=True)]
-    with submitted(layer.spark, *tasks) as writes:
-        for table, entry, write in zip(tables, entries, writes, strict=True):
-            try:
-                if staged := write.result():
-                    table.replace(staged, load_no=entry.load_no, rows_loaded=entry.rows_loaded)
-                    entry.status = "loaded"
-            except Exception as error:
-                entry.status, entry.rows_loaded, entry.error = "failed", None, describe_error(error)
-                raise LoadError(f"{entry.table_name}: {entry.error}") from error
-            finally:
-                _journal(layer).append(asdict(entry))
-                log.info("%s: %s", table.root.path, entry.status)
+        entry.seconds = round(time.monotonic() - began, 3)
+
+
+def _commit(table: Table, entry: AuditEntry, write: Future) -> Exception | None:
+    """Wait for a table's write and commit it. An error is noted in the entry and returned."""
+    try:
+        if staged := write.result():
+            table.replace(staged, load_no=entry.load_no, rows_loaded=entry.rows_loaded)
+            entry.status = "loaded"
+    except Exception as error:
+        entry.status, entry.rows_loaded, entry.error = "failed", None, describe_error(error)
+        return error
+    return None
+
+
+def _load_tables(layer: Layer, phases: Sequence[Sequence[str]], stage: Stage, run: AuditEntry) -> None:
+    """Write the tables of each phase side by side and commit them in order, up to the first that fails."""
+    steps = {name: step for step, name in enumerate(chain(*phases), 1)}
+    for names in phases:
+        tables = [layer.table(name) for name in names]
+        entries = [AuditEntry(run.load_no, run.run_no, steps[name], name) for name in names]
+        tasks = [partial(_stage_unless_loaded, *pair, stage) for pair in zip(tables, entries, strict=True)]
+        with submitted(layer.spark, *tasks) as writes:
+            for table, entry, write in zip(tables, entries, writes, strict=True):
+                error = _commit(table, entry, write)
+                _record(layer, entry)
+                if error is not None:
+                    for name in list(steps)[entry.step :]:
+                        _record(layer, AuditEntry(run.load_no, run.run_no, steps[name], name, "skipped"))
+                    raise LoadError(f"{entry.table_name}: {entry.error}") from error
 
 
 def run_load(
@@ -123,25 +140,17 @@ def run_load(
     Each table is committed together with the number of its load, so with ``resume`` any process can tell
     which tables the latest load has finished, and keep them.
     """
-    journal, began, steps = _journal(layer), time.monotonic(), count(1)
-    run = _next_run(journal.latest(), resume)
-    journal.append(asdict(run))
-
-    failure = None
-    for names in phases:
-        entries = [AuditEntry(run.load_no, run.run_no, next(steps), name) for name in names]
-        if failure is None:
-            try:
-                _load_phase(layer, entries, stage)
-            except LoadError as error:
-                failure, run.error = error, str(error)
-                entries = entries[[entry.status for entry in entries].index("failed") + 1 :]
-        if failure is not None:
-            for entry in entries:
-                journal.append(asdict(AuditEntry(run.load_no, run.run_no, entry.step, entry.table_name, "skipped")))
-
-    run.status, run.seconds = "failed" if failure else "finished", time.monotonic() - began
-    journal.append(asdict(run))
-    if failure and on_error == "raise":
-        raise failure
+    run, began = _next_run(_journal(layer).latest(), resume), time.monotonic()
+    _record(layer, run)
+    run.status = "interrupted"
+    try:
+        _load_tables(layer, phases, stage, run)
+        run.status = "finished"
+    except LoadError as error:
+        run.status, run.error = "failed", str(error)
+        if on_error == "raise":
+            raise
+    finally:
+        run.seconds = round(time.monotonic() - began, 3)
+        _record(layer, run)
     return LoadRun(layer, run.load_no, run.run_no, run.error)

@@ -34,6 +34,7 @@ Rules = dict[str, Column]
 
 
 def customer_rules() -> Rules:
+    """The customer number stays as it is; joins fold it."""
     return {
         "cst_firstname": F.trim("cst_firstname"),
         "cst_lastname": F.trim("cst_lastname"),
@@ -54,6 +55,7 @@ def product_rules() -> Rules:
 
 
 def sales_rules() -> Rules:
+    """The quantity is taken on trust, and amount and price are repaired around it."""
     measures = [F.col(name) for name in SALES_MEASURES]
     return {
         **{name: date_from_int(F.col(name)) for name in SALES_DATES},
@@ -77,6 +79,7 @@ def strict_sales_rules() -> Rules:
 
 
 def demographic_rules(today: date) -> Rules:
+    """A birthdate after ``today`` is blanked."""
     return {
         "cid": strip_prefix("cid", DEMOGRAPHIC_ID_PREFIX),
         "bdate": null_outside(F.col("bdate"), EARLIEST_BIRTHDATE, today),
@@ -85,6 +88,7 @@ def demographic_rules(today: date) -> Rules:
 
 
 def location_rules() -> Rules:
+    """A country without a known abbreviation keeps its spelling."""
     return {"cid": remove_text("cid", LOCATION_ID_SEPARATOR), "cntry": standardize("cntry", COUNTRIES)}
 
 

@@ -1,8 +1,8 @@
 """Plain SQL statements of what the queries return, for checking them on another engine (DuckDB).
 
 Each lies in the ``sql`` folder of the package that holds the query. A statement may read the source
-tables and any other statement by its file name. A line ``-- Takes <source table> FROM <statement>`` puts
-that statement in the source table's place throughout.
+tables and any other statement by its file name. A line ``-- Takes <name> FROM <statement>`` puts
+that statement in the place of a table or another statement throughout.
 """
 
 import re
@@ -25,10 +25,9 @@ def statement(name: str) -> str:
 
     def include(part: str) -> None:
         text = statement_files()[part].read_text(encoding="utf-8")
-        for source, stand_in in _STAND_IN.findall(text):
-            include(stand_in)
-            parts[source] = f"{source} AS (FROM {stand_in})"
-        for needed in _TABLE_NAME.findall(text):
+        for replaced, stand_in in _STAND_IN.findall(text):
+            parts[replaced] = f"{replaced} AS (\n{statement(stand_in)})"
+        for needed in _TABLE_NAME.findall(_STAND_IN.sub("", text)):
             if needed in statement_files() and needed not in parts:
                 include(needed)
         parts[part] = f"{part} AS (\n{text})"

@@ -57,18 +57,22 @@ def location_checks() -> RowChecks:
 
 
 def with_age(demographics: DataFrame, today: date) -> DataFrame:
+    """Add ``calculated_age``, the age reached this year."""
     return demographics.withColumn("calculated_age", age_in(today.year, "bdate"))
 
 
 def repeated_product_ids(products: DataFrame) -> DataFrame:
+    """Version ids that are missing or on several rows."""
     return rules.duplicates(products, ["prd_id"], flag_null=True)
 
 
 def repeated_order_lines(sales: DataFrame) -> DataFrame:
+    """Combinations of order and product on several lines."""
     return rules.duplicates(sales, ["sls_ord_num", "sls_prd_key"])
 
 
 def repeated_customers(demographics: DataFrame) -> DataFrame:
+    """Customer numbers on several rows, each of which would multiply that customer's sales."""
     return rules.duplicates(demographics, ["cid"], size="cnt")
 
 
@@ -97,11 +101,13 @@ def inconsistent_measures(raw_sales: DataFrame) -> DataFrame:
 
 
 def unlikely_birthdates(demographics: DataFrame, today: date) -> DataFrame:
+    """The distinct birthdates that are very old or in the future."""
     unlikely = rules.outside("bdate", date_literal(EARLIEST_LIKELY_BIRTHDATE), date_literal(today))
     return rules.distinct_values(demographics.where(unlikely), "bdate")
 
 
 def ids_with_separator(locations: DataFrame) -> DataFrame:
+    """The distinct location ids that could not match a customer number for their separator."""
     return rules.distinct_values(locations.where(F.col("cid").contains(LOCATION_ID_SEPARATOR)), "cid")
 
 

@@ -30,6 +30,7 @@ def is_missing(text: str) -> Column:
 
 
 def any_null(*columns: str) -> Column:
+    """Is null in at least one of the columns."""
     return reduce(or_, map(F.isnull, columns))
 
 

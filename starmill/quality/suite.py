@@ -37,6 +37,8 @@ class CheckGroup(NamedTuple):
 
 
 def check_groups(raw: Tables, silver: Tables, today: date) -> list[CheckGroup]:
+    """All checks. A table is opened only when its group runs, so a missing one fails no other group."""
+
     def on_rows(table_name: str, conditions: RowChecks, rows: Callable[[], DataFrame]) -> CheckGroup:
         return CheckGroup(table_name, conditions, lambda: failing_rows(rows(), conditions))
 

@@ -44,6 +44,7 @@ class CsvExport:
         return (self._root / latest["folder"]).path
 
     def read(self, schema: StructType) -> DataFrame:
+        """The rows of the current export. A malformed file fails the read."""
         # The reader turns text equal to its null marker into null, so the marker must be one that no file holds.
         options = {"multiLine": "true", "nullValue": uuid4().hex, "mode": "FAILFAST", "recursiveFileLookup": "true"}
         return self._root.spark.read.schema(schema).options(**options, **_DIALECT).csv(self.folder())

@@ -5,6 +5,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.runtime import small_frame
+from starmill.sources.folders import Folder
 from starmill.sources.schemas import EXTRACTS
 
 #: A set of tables: anything that gives a DataFrame for a table's name, such as ``extracts(...)`` or ``layer.read``.
@@ -19,3 +21,15 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def extracts(spark: SparkSession, folder: str) -> Tables:
     """The tables extracted to ``folder``."""
     return cache(lambda name: read_extract(spark, folder, name))
+
+
+def delivered(spark: SparkSession, folder: str) -> Tables:
+    """The tables of changes delivered to ``folder``. One that is not there has no rows."""
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"There is no folder {folder}")
+
+    def read(name: str) -> DataFrame:
+        present = Folder(spark, f"{folder}/{name}.parquet").exists()
+        return read_extract(spark, folder, name) if present else small_frame(spark, [], EXTRACTS[name])
+
+    return read

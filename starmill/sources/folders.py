@@ -28,7 +28,12 @@ class Folder:
         system, location = self._locate()
         return system.exists(location)
 
-    def qualified(self) -> str:
+    def absolute(self) -> str:
+        """The path with its file system, which means the same to any session."""
+        system, location = self._locate()
+        return system.makeQualified(location).toString()
+
+    def encoded_path(self) -> str:
         """The full, percent-encoded path, as it occurs in the ``_metadata.file_path`` of a scan."""
         system, location = self._locate()
         return system.makeQualified(location).toUri().getRawPath().rstrip("/")

@@ -52,7 +52,7 @@ def _carries(path: Column, feed: str) -> Column:
 
 def _file_name(folder: Folder) -> Column:
     """A file's name relative to the landing folder, or the name it had before it was archived."""
-    relative = F.regexp_replace("path", rf"^.*?{re.escape(folder.qualified())}/", "")
+    relative = F.regexp_replace("path", rf"^.*?{re.escape(folder.encoded_path())}/", "")
     plain = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
     # A restored name was percent-encoded by ``restore_files``, and that again when it became a folder name.
     stated = F.regexp_extract(F.concat(F.lit("/"), plain), _RESTORED, 2)
@@ -97,6 +97,8 @@ class Landing:
 
     def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self._folder = Folder(spark, folder)
+        if not self._folder.exists():
+            raise FileNotFoundError(f"There is no landing folder {folder}")
         files = spark.read.load(self._folder.path, format="binaryFile", recursiveFileLookup=True)
         small = F.col("_metadata.file_size") <= whole_file_bytes
         self._small, self._large = files.where(small), None

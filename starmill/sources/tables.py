@@ -126,9 +126,11 @@ class Table:
         }
         return self._commit(base, base.schema, {**base.folders, **merged}, {}) if merged else base
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that only earlier versions or failed writes used. The library never deletes them."""
-        used = {folder.split("/")[1] for folders in self.snapshot().folders.values() for folder in folders}
+    def unused_folders(self, kept_versions: int = 3) -> list[str]:
+        """Data folders that none of the last versions uses, left by loads or failures. They are listed, not deleted."""
+        latest = len(self._journal)
+        kept = [self.snapshot(version) for version in range(max(latest - kept_versions, 0) + 1, latest + 1)]
+        used = {folder.split("/")[1] for state in kept for folders in state.folders.values() for folder in folders}
         data = self.root / "data"
         return [(data / name).path for name in data.names("*") if name not in used]
 
@@ -175,10 +177,14 @@ class Layer:
 
 
 class Warehouse:
-    """The layers under one location: raw, cleansed, the star, and the findings of the quality checks."""
+    """The layers under one location: raw, cleansed, cleansed with deliveries, the star, and the checks' findings."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.bronze = Layer(spark, f"{location}/bronze")
         self.silver = Layer(spark, f"{location}/silver")
+        self.merged = Layer(spark, f"{location}/merged")
         self.gold = Layer(spark, f"{location}/gold")
         self.quality = Layer(spark, f"{location}/quality")
+
+    def layers(self) -> dict[str, Layer]:
+        return dict(vars(self))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from starmill.sources.folders import Folder
 from starmill.sources.tables import Layer, Snapshot
 
 
@@ -14,7 +15,8 @@ def _definition(snapshot: Snapshot) -> str:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in snapshot.schema]
         return f"SELECT {', '.join(nulls)} WHERE false"
     columns = ", ".join(map(_quoted, snapshot.schema.names))
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(path)}" for path in snapshot.paths())
+    paths = [Folder(snapshot.root.spark, path).absolute() for path in snapshot.paths()]
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(path)}" for path in paths)
 
 
 def create_views(layer: Layer, database: str, snapshots: Mapping[str, Snapshot] | None = None) -> None:

@@ -30,12 +30,12 @@ def ingest_files(source: str, bronze: Layer, max_files: int = 10_000, interval:
         bronze.table(name).create_if_missing(schema)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(number_lines(batch, source), batch_id, bronze)
+        _ingest_batch(number_lines(batch, source), batch_id, bronze)
 
     return start_stream(stream_landing(bronze.spark, source, max_files), ingest, bronze.root, interval)
 
 
-def ingest_batch(lines: DataFrame, batch_id: int, bronze: Layer) -> None:
+def _ingest_batch(lines: DataFrame, batch_id: int, bronze: Layer) -> None:
     def append_once(name: str, rows: DataFrame | Snapshot) -> None:
         if lacks_batch(bronze.table(name), batch_id):
             bronze.table(name).append(rows, batch_id=batch_id)

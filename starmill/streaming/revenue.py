@@ -1,5 +1,7 @@
 """Live revenue per order date, in which a correction withdraws the figures of the line it replaces."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,10 +25,10 @@ def track_daily_revenue(deliveries: DataFrame, target: Layer, interval: str | No
     """Keep the table ``daily_totals`` equal to the totals of the latest version of every delivered line."""
     target.table(DAILY_TOTALS).create_if_missing(_TOTALS_SCHEMA)
     target.table(LINE_VERSIONS).create_if_missing(deliveries.schema)
-    return start_stream(deliveries, lambda batch, batch_id: apply_batch(batch, batch_id, target), target.root, interval)
+    return start_stream(deliveries, partial(_apply_batch, target=target), target.root, interval)
 
 
-def apply_batch(batch: DataFrame, batch_id: int, target: Layer) -> None:
+def _apply_batch(batch: DataFrame, batch_id: int, target: Layer) -> None:
     """For each line in the batch, take its former latest version out of the totals and put the new one in.
 
     The totals are committed before the batch joins the log of versions, so that after a stop between

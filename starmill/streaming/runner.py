@@ -26,6 +26,7 @@ NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def checkpoint_of(target: Folder) -> Folder:
+    """Where the stream that writes to ``target`` keeps its progress and state."""
     return target / "checkpoint"
 
 

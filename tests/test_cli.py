@@ -1,9 +1,13 @@
 """The command line, driven as a scheduler would."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 
 from starmill.cli import main
 from starmill.registry import named_queries
+from starmill.sources.schemas import EXTRACTS, SALES_DELIVERIES
+from tests.compare import assert_rows
 from tests.datasets import LANDED_FILES, write_files
 
 
@@ -28,7 +32,31 @@ def test_the_layers_are_loaded_checked_queried_and_exported_step_by_step(spark,
     assert {path.parent.name for path in tmp_path.glob("export/**/*.csv")} == {"year=2025", "year=undated"}
 
 
-def test_a_layer_that_was_never_loaded_is_reported(spark, tmp_path, capsys):
+def test_merged_deliveries_reach_the_star_until_the_raw_tables_are_reloaded(spark, frame, tmp_path):
+    source, warehouse = write_files(tmp_path / "landing", LANDED_FILES), str(tmp_path / "warehouse")
+
+    def merge(order: str, product: str, amount: int) -> None:
+        line = (order, product, 10, 20250301, 0, 0, amount, 1, amount, datetime(2025, 12, 1))
+        frame([line], EXTRACTS[SALES_DELIVERIES]).write.parquet(f"{tmp_path}/{order}/{SALES_DELIVERIES}.parquet")
+        assert main(["merge", str(tmp_path / order), warehouse]) == 0
+
+    def assert_amounts(**amounts: int) -> None:
+        assert_rows(spark.sql("SELECT order_number, sales_amount FROM fact_sales"), list(amounts.items()))
+
+    assert main(["ingest", source, warehouse]) == 0
+    merge("SO1", "T-1", 70)
+    assert main(["compact", warehouse]) == 0
+    merge("SO4", "T-1", 9)
+    assert_amounts(SO1=70, SO2=40, SO3=5, SO4=9)
+
+    assert main(["bronze", source, warehouse]) == 0
+    merge("SO5", "R-2", 3)
+    assert_amounts(SO1=60, SO2=40, SO3=5, SO5=3)
+
+
+def test_a_missing_landing_folder_or_layer_is_reported(spark, tmp_path, capsys):
+    assert main(["bronze", str(tmp_path / "nowhere"), str(tmp_path)]) == 1
+    assert "no landing folder" in capsys.readouterr().err
     assert main(["gold", str(tmp_path)]) == 1
     assert "No table has been written" in capsys.readouterr().err
 

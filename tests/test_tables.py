@@ -35,7 +35,8 @@ def test_replacing_leaves_running_readers_their_rows(table, numbers):
     table.replace(table.read().where("n > 1"))
     assert_rows(table.read(), [(2,)])
     assert_rows(before, [(1,), (2,)])
-    assert table.unused_folders() == table.snapshot(1).paths()
+    assert table.unused_folders(kept_versions=1) == table.snapshot(1).paths()
+    assert table.unused_folders(kept_versions=2) == []
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, numbers):
@@ -87,7 +88,7 @@ def test_views_show_appended_and_empty_tables(spark, tmp_path, numbers):
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, numbers):
-    root = Folder(spark, checkpoint_root(spark)).qualified()
+    root = Folder(spark, checkpoint_root(spark)).encoded_path()
     assert all(root in file for file in materialize(numbers(1)).inputFiles())
 
 
