@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.incremental.buckets import bucket_count, bucket_of
@@ -11,8 +11,9 @@ from starmill.operators.history import field_changes, recency_rank
 from starmill.operators.joins import lookup
 from starmill.plans.silver import cleanse_customers, customer_rules
 from starmill.runtime import materialize, scratch_scope
+from starmill.sizing import fits_broadcast
 from starmill.sources.schemas import CUSTOMERS, RAW
-from starmill.sources.tables import Snapshot, Table, gathered, partitions_of
+from starmill.sources.tables import Table, gathered, partitions_of
 
 FIELDS = RAW[CUSTOMERS].names
 
@@ -75,8 +76,9 @@ class CustomerTable:
     def load(self, raw: DataFrame, **notes: Any) -> None:
         """Start the table afresh from the CRM's records."""
         buckets = bucket_count(raw)
+        bucket = bucket_of("cst_id", buckets)
         records = raw.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
-        staged = self._stage(_as_changes(records), bucket_of("cst_id", buckets))
+        staged = self.table.stage(gathered(_resolve(_as_changes(records)), bucket), bucket)
         self.table.replace(staged, buckets=buckets, sales_batch=None, **notes)
 
     def merge(self, deliveries: DataFrame, **notes: Any) -> None:
@@ -107,7 +109,11 @@ class CustomerTable:
         snapshot = self.table.snapshot()
         bucket = bucket_of("cst_id", snapshot.notes["buckets"])
         touched = partitions_of(changes, bucket)
-        self.table.replace_partitions(self._stage(stack([snapshot.read(touched), changes]), bucket), touched, **notes)
-
-    def _stage(self, changes: DataFrame, bucket: Column) -> Snapshot:
-        return self.table.stage(gathered(_resolve(changes), bucket), bucket)
+        stored, ids = snapshot.read(touched), changes.select("cst_id")
+        if fits_broadcast(ids):
+            # The other customers then go from each bucket's old files to its new ones without a shuffle.
+            concerned, others = (stored.join(ids, "cst_id", how) for how in ("left_semi", "left_anti"))
+            rows = stack([others, gathered(_resolve(stack([concerned, changes])), bucket)])
+        else:
+            rows = gathered(_resolve(stack([stored, changes])), bucket)
+        self.table.replace_partitions(self.table.stage(rows, bucket), touched, **notes)

@@ -29,6 +29,7 @@ def plan_upsert(
     labels = replaced.select("_partition").union(changes.select(partition))
     touched = partitions_of(labels, F.col("_partition"))
 
+    # Replacing a row that an earlier merge inserted still counts as an insertion, so a rerun changes nothing.
     loaded = replaced.where("action <> 'inserted'").select(*on, F.lit("updated").alias("action")).distinct()
     incoming = changes.join(loaded, on, "left").fillna({"action": "inserted"}).drop(*on)
     leaving = replaced.select(*on)

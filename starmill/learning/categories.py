@@ -12,7 +12,6 @@ from starmill.functions.text import fold
 
 # Terms are hashed into this many slots, so the model does not grow with the vocabulary.
 _TERM_SLOTS = 2**15
-_SMOOTHING = 0.05
 
 
 def _terms() -> Column:
@@ -41,6 +40,8 @@ def propose_categories(products: DataFrame, held_out_from: date) -> DataFrame:
     if not indexer.labels:
         return described.withColumn("predicted_category", F.lit(None).cast("string")).select(*columns)
 
-    model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(indexer.transform(training))
+    # The complement variant is not misled by a common word, such as a colour, that one category happens to lack.
+    learner = NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol="")
+    model = learner.fit(indexer.transform(training))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
     return namer.transform(model.transform(hashed)).select(*columns)

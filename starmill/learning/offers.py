@@ -48,33 +48,34 @@ def _peer_rankings(purchases: DataFrame, buyers: DataFrame, bestsellers: DataFra
     return number_rows(votes, ["favourite", F.desc("votes"), "product_number"], "place")
 
 
-def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` best products in ``lines`` that each buyer in them has not bought, with rank and score."""
-    purchases = materialize(
-        require_keys(lines, "customer_id", "product_number").groupBy("customer_id", "product_number").count()
-    )
-    reach = purchases.groupBy("product_number").agg(F.count("*").alias("all_buyers"))
-    bestsellers = number_rows(reach, [F.desc("all_buyers"), "product_number"], "place")
-    rated = lookup(purchases, bestsellers.drop("place"), "product_number", "inner")
-    buyers = materialize(
-        rated.groupBy("customer_id").agg(
-            F.max(F.struct("count", "all_buyers", "product_number"))["product_number"].alias("favourite"),
-            (F.count("*") + count).alias("depth"),
-        )
-    )
-
-    rankings = _peer_rankings(rated, buyers, bestsellers)
+def _candidates(buyers: DataFrame, rankings: DataFrame) -> DataFrame:
+    """For each buyer, the products and scores on the first ``depth`` places of their peers' ranking."""
     # All peers own the favourite itself, so the largest count in a ranking is their number.
     extents = rankings.groupBy("favourite").agg(
         F.min("place").alias("first"), F.max("place").alias("last"), F.max("peers").alias("peers")
     )
     deepest = F.least("last", F.col("first") + F.col("depth") - 1)
     places = _each_place(lookup(buyers, extents, "favourite", "inner"), "customer_id", F.col("first"), deepest)
-    candidates = lookup(places, rankings.select("place", "product_number", "votes"), "place")
+    ranked = lookup(places, rankings.select("place", "product_number", "votes"), "place")
+    return ranked.withColumn("score", F.col("votes") / (F.col("peers") + PRIOR_PEERS))
+
+
+def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` best products in ``lines`` that each buyer in them has not bought, with rank and score."""
+    purchase = ["customer_id", "product_number"]
+    purchases = materialize(require_keys(lines, *purchase).groupBy(*purchase).agg(F.count("*").alias("lines")))
+    reach = purchases.groupBy("product_number").agg(F.count("*").alias("all_buyers"))
+    bestsellers = number_rows(reach, [F.desc("all_buyers"), "product_number"], "place")
+
+    rated = lookup(purchases, bestsellers.drop("place"), "product_number", "inner")
+    favourite = F.max(F.struct("lines", "all_buyers", "product_number"))["product_number"]
+    depth = F.count("*") + count
+    buyers = materialize(rated.groupBy("customer_id").agg(favourite.alias("favourite"), depth.alias("depth")))
+
+    candidates = _candidates(buyers, _peer_rankings(rated, buyers, bestsellers))
     return (
-        lookup(candidates, purchases, ["customer_id", "product_number"], "left_anti")
+        lookup(candidates, purchases, purchase, "left_anti")
         .withColumn("offer_rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("place")))
         .where(F.col("offer_rank") <= count)
-        .withColumn("score", F.col("votes") / (F.col("peers") + PRIOR_PEERS))
         .select("customer_id", "offer_rank", "product_number", "score")
     )

@@ -27,6 +27,7 @@ CENTRAL = (
     "fact_sales_as_of",
     "sales_quarantine_load",
     "dq_price_outliers",
+    "merge_customers",
     "merge_sales_lines",
     "refresh_monthly_totals",
     "report_product_abc",
