@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.columns import require_keys, stack
 from starmill.runtime import materialize
-from starmill.sizing import fits_broadcast, task_bytes, tasks_needed
+from starmill.sizing import fits_broadcast, shuffle_partitions, task_bytes, tasks_needed
 
 # About how many bytes a row takes in a shuffle.
 _ROW_BYTES = 128
@@ -72,20 +72,30 @@ def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition:
 
 
 def _hot_keys(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-    """The hottest keys of either side with the lanes that each needs, estimated from a sample.
+    """The keys with too many rows or matches for one task, and how many lanes either side needs for them.
 
-    They steer speed, never results. Their number is bounded, and a key beyond it holds too small a share to matter.
+    They come from a sample and steer speed, never results. Their number is bounded, and a key beyond the
+    bound holds too small a share of the work to matter.
     """
-    lane_rows = max(task_bytes(rows.sparkSession) // _ROW_BYTES, 1)
+    spark = rows.sparkSession
+    lane_rows = max(task_bytes(spark) // _ROW_BYTES, 1)
     fraction = min(1.0, _SAMPLED_PER_LANE / lane_rows)
 
-    def lanes_needed(side: DataFrame, name: str) -> DataFrame:
-        sampled = side.select(*on).sample(fraction, seed=0)
-        lanes = sampled.groupBy(*on).agg(F.ceil(F.count("*") / (fraction * lane_rows)).cast("int").alias(name))
-        return lanes.where(F.col(name) > 1).orderBy(F.desc(name)).limit(_MAX_HOT_KEYS)
+    def size(side: str) -> Column:
+        # A key's first sighting tells nothing, since some rare keys are always in the sample.
+        return F.greatest((F.count(side) - 1) / fraction + 1, F.lit(1))
 
-    needed = stack(map(lanes_needed, (rows, require_keys(table, *on)), _LANE_COUNTS))
-    return materialize(needed.groupBy(*on).agg(*[F.max(name).alias(name) for name in _LANE_COUNTS]))
+    def lanes(work: Column) -> Column:
+        return F.least(F.ceil(work / lane_rows), F.lit(shuffle_partitions(spark))).cast("int")
+
+    sides = {"_in_rows": rows, "_in_table": require_keys(table, *on)}
+    sampled = stack(side.selectExpr(*on, f"true AS {name}").sample(fraction, seed=0) for name, side in sides.items())
+    needed = sampled.groupBy(*on).agg(
+        lanes(size("_in_rows") * F.least(size("_in_table"), F.lit(lane_rows))).alias("_row_lanes"),
+        lanes(size("_in_table")).alias("_table_lanes"),
+    )
+    tasks = F.col("_row_lanes").cast("long") * F.col("_table_lanes")
+    return materialize(needed.where(tasks > 1).orderBy(tasks.desc()).limit(_MAX_HOT_KEYS))
 
 
 def _salted_join(
@@ -118,7 +128,7 @@ def _salted_join(
     joined = _join(left, right, [*on, "_row_lane", "_table_lane"], how, condition)
     if how == "left":
         # A key that is hot in the table has matches, so an empty lane does not make its row unmatched.
-        joined = joined.where(F.isnotnull("_found") | F.isnull("_table_lanes"))
+        joined = joined.where(F.isnotnull("_found") | (F.zeroifnull("_table_lanes") <= 1))
     return joined.drop(*_LANE_COUNTS, "_row_lane", "_table_lane", "_found")
 
 

@@ -29,11 +29,15 @@ def tasks_needed(rows: DataFrame) -> int:
     return scanned_bytes(rows) * _EXPANSION // task_bytes(rows.sparkSession)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most tasks that read one shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(rows: DataFrame) -> int:
     """Enough partitions to occupy the cluster with ``rows``, within the session's number of shuffle partitions."""
     spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, tasks_needed(rows))
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(spark.sparkContext.defaultParallelism, tasks_needed(rows)), shuffle_partitions(spark))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -1,48 +1,88 @@
-"""Flagging sales that arrive close to a change of their buyer's record, a sign of a taken-over account."""
+"""Flagging sales that arrive close to a change of their buyer's record, a sign of a taken-over account.
 
-from pyspark.sql import Column, DataFrame
+Spark's own join of two streams keeps all rows of a key in one task and fetches them from the state store one by
+one, which a dominant buyer brings to a halt. So both streams are logged by period of delivery instead, and each
+batch is joined to the neighbouring periods as any two tables are, with its hot keys salted.
+"""
+
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.functions.dates import as_instant
-from starmill.sources.tables import Table
-from starmill.streaming.runner import MAX_DISORDER, NO_EMPTY_BATCHES, append_stream
+from starmill.operators.columns import require_keys, stack
+from starmill.operators.joins import lookup
+from starmill.sources.tables import Layer
+from starmill.streaming.runner import lacks_batch, start_stream
 
+MATCHES = "matches"
+ARRIVALS = "arrivals"
 
-def _within(time: str, other: str, hours: int) -> Column:
-    return F.expr(f"{time} >= {other} - INTERVAL {hours} HOURS AND {time} <= {other} + INTERVAL {hours} HOURS")
+_SALE, _CHANGE = "sale", "change"
+_MICROS_PER_HOUR = 3600 * 10**6
 
 
 def match_sales_to_changes(
-    sales: DataFrame, changes: DataFrame, target: Table, hours: int = 72, lanes: int = 16, interval: str | None = None
+    sales: DataFrame, changes: DataFrame, target: Layer, hours: int = 72, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each pair of a sale and a record of its buyer that were delivered at most ``hours`` apart.
+    """Append to ``matches`` each pair of a sale and a record of its buyer delivered at most ``hours`` apart.
 
-    Watermarks keep only that stretch of both streams in the state. Spark cannot split the state of one key,
-    so a buyer's sales are salted over ``lanes`` and the far fewer customer records copied into each.
+    A row finds its partners however late it comes. ``hours`` must stay the same when the stream is resumed.
     """
+    both = stack(
+        [
+            sales.selectExpr(f"'{_SALE}' AS kind", "sls_cust_id AS id", "sls_ord_num", "sls_prd_key", "delivered_at"),
+            changes.selectExpr(f"'{_CHANGE}' AS kind", "cst_id AS id", "cst_key", "delivered_at"),
+        ]
+    )
+    micros = F.unix_micros(as_instant(F.col("delivered_at")))
+    period = F.call_function("div", micros, F.lit(max(hours, 1) * _MICROS_PER_HOUR))
+    arrivals = require_keys(both, "id").withColumns({"micros": micros, "period": period})
+
+    target.table(ARRIVALS).create_if_missing(arrivals.schema)
+    nothing = target.table(ARRIVALS).read([])
+    target.table(MATCHES).create_if_missing(_pairs(nothing, nothing, hours).schema)
+    return start_stream(arrivals, partial(_match_batch, target=target, hours=hours), target.root, interval)
+
+
+def _match_batch(batch: DataFrame, batch_id: int, target: Layer, hours: int) -> None:
+    """Append the pairs in which at least one row is new, and only then add the batch to the log."""
+    matches, log = target.table(MATCHES), target.table(ARRIVALS)
+    if not lacks_batch(log, batch_id):
+        return
+    arrived = log.stage(batch, F.concat_ws("_", "kind", "period"))
+    if lacks_batch(matches, batch_id):
+        sold, changed = ([label for label in arrived.folders if label.startswith(kind)] for kind in (_SALE, _CHANGE))
+        new_changes, old_changes = arrived.read(changed), log.read(_next_to(sold, _CHANGE))
+        of_new_sales = _pairs(arrived.read(sold), new_changes.union(old_changes), hours)
+        of_old_sales = _pairs(log.read(_next_to(changed, _SALE)), new_changes, hours)
+        matches.append(of_new_sales.union(of_old_sales), batch_id=batch_id)
+    log.append(arrived, batch_id=batch_id)
+
+
+def _next_to(labels: Iterable[str], kind: str) -> set[str]:
+    """The log's partitions of one kind for the periods of ``labels`` and those just before and after."""
+    return {f"{kind}_{int(label.split('_')[1]) + step}" for label in labels for step in (-1, 0, 1)}
 
-    def timed(stream: DataFrame, name: str) -> DataFrame:
-        return stream.withColumn(name, as_instant(F.col("delivered_at"))).withWatermark(name, MAX_DISORDER)
 
-    lane = F.pmod(F.xxhash64("sls_ord_num", "sls_prd_key", "delivered_at", F.spark_partition_id()), lanes)
-    left = timed(sales.withColumn("lane", lane), "sold_at").selectExpr(
-        "sls_cust_id AS customer_id",
+def _pairs(sales: DataFrame, changes: DataFrame, hours: int) -> DataFrame:
+    lines = sales.selectExpr(
+        "id AS customer_id",
         "sls_ord_num AS order_number",
         "sls_prd_key AS product_number",
         "delivered_at AS sale_delivered_at",
-        "lane",
-        "sold_at",
+        "micros AS sold",
+        "period",
     )
-    right = timed(changes, "changed_at").selectExpr(
-        "cst_id AS customer_id",
+    records = changes.selectExpr(
+        "id AS customer_id",
         "cst_key AS customer_number",
         "delivered_at AS customer_delivered_at",
-        f"explode(sequence(0L, {lanes - 1})) AS lane",
-        "changed_at",
+        "micros AS changed",
+        "explode(array(period - 1, period, period + 1)) AS period",
     )
-    # The loose bound on the instants lets Spark expire state. Adding hours to an instant follows the session's
-    # clock changes, so the exact bound is taken on the zoneless times.
-    near = _within("sold_at", "changed_at", hours + 24) & _within("sale_delivered_at", "customer_delivered_at", hours)
-    pairs = left.join(right, ["customer_id", "lane"]).where(near).drop("lane", "sold_at", "changed_at")
-    return append_stream(pairs, target, interval, settings=NO_EMPTY_BATCHES)
+    near = F.abs(F.col("sold") - F.col("changed")) <= hours * _MICROS_PER_HOUR
+    return lookup(lines, records, ["customer_id", "period"], "inner", near).drop("sold", "changed", "period")

@@ -11,7 +11,7 @@ from starmill.sources.extracts import read_extract
 from starmill.sources.schemas import CUSTOMER_DELIVERIES, CUSTOMERS, FEED_LINES, SALES, SALES_DELIVERIES
 from starmill.sources.tables import Layer, Table
 from starmill.streaming.ingest import ingest_files, read_ledger
-from starmill.streaming.matching import match_sales_to_changes
+from starmill.streaming.matching import MATCHES, match_sales_to_changes
 from starmill.streaming.monitor import monitor_quality
 from starmill.streaming.orders import all_bursts, assemble_orders
 from starmill.streaming.replay import replay_deliveries, replay_files
@@ -79,10 +79,10 @@ def stream_order_assembly(spark: SparkSession, folder: str, quiet_hours: int = 6
 
 def stream_sales_customer_match(spark: SparkSession, folder: str, hours: int = 72) -> DataFrame:
     """The sales that arrived within ``hours`` of a change to their buyer's record, paired with that change."""
-    target = Table(spark, scratch_folder(spark, "matches"))
+    target = Layer(spark, scratch_folder(spark, "matching"))
     replay_deliveries(
         lambda sales, changes: match_sales_to_changes(sales, changes, target, hours),
         read_extract(spark, folder, SALES_DELIVERIES),
         read_extract(spark, folder, CUSTOMER_DELIVERIES),
     )
-    return target.read()
+    return target.read(MATCHES)

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
+        # The recovery tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # A zone with daylight saving shows up any rule that leans on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

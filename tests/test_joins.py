@@ -11,8 +11,8 @@ from starmill.runtime import materialize
 from starmill.session import session_settings
 from tests.compare import assert_rows, physical_plan
 
-# Key 1 is hot on the left, key 2 on the right and key 3 on both sides.
-LEFT = list(enumerate([1] * 60 + [3] * 20 + [None] * 30 + [2, 2, 4, 5]))
+# Key 1 is hot on the left, key 2 on the right and key 3 on both sides. Key 8 is hot and has no match.
+LEFT = list(enumerate([1] * 60 + [3] * 20 + [None] * 30 + [8] * 20 + [2, 2, 4, 5]))
 RIGHT = list(enumerate([2] * 40 + [3] * 15 + [None] * 9 + [1, 1, 4, 6]))
 
 
@@ -41,15 +41,24 @@ def test_lookup_equals_nested_loops(frame, request, how, narrowed, salted):
     assert_rows(joined.select("x", "key", *joined.drop("x", "key").columns), nested_loops(how, narrowed))
 
 
-@pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_key_on_half_the_rows_is_shared_among_tasks(spark, as_if_large, hot_key):
-    rows = spark.range(0, 64_000, numPartitions=32).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
-    table = spark.range(64_000).selectExpr("id AS key", "id AS value")
+@pytest.mark.parametrize(
+    "row_key, table_key",
+    [
+        ("if(id % 2 = 0, 7, id)", "id"),
+        ("if(id % 2 = 0, NULL, id)", "id"),
+        ("id", "if(id % 2 = 0, 7, id)"),
+        # Not many rows on either side, but very many matches.
+        ("if(id % 160 = 0, 7, id)", "if(id % 160 = 0, 7, id)"),
+    ],
+)
+def test_the_work_of_a_hot_key_is_shared_among_tasks(spark, as_if_large, row_key, table_key):
+    ids = spark.range(0, 64_000, numPartitions=32)
+    rows, table = ids.selectExpr(f"{row_key} AS key"), ids.selectExpr(f"{table_key} AS key", "id AS value")
     settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128000", "spark.sql.shuffle.partitions": "16"}
     with session_settings(spark, settings):
         sizes = lookup(rows, table, "key").select(F.spark_partition_id().alias("task")).groupBy("task").count()
         largest, in_all = sizes.selectExpr("max(count)", "sum(count)").first()
-    assert in_all == 64_000
+    assert in_all == rows.join(table, "key", "left").count()
     assert largest < in_all / 5
 
 

@@ -11,7 +11,7 @@ from starmill.sources.schemas import CUSTOMER_DELIVERIES, EXTRACTS, SALES, SALES
 from starmill.sources.tables import Layer, Table
 from starmill.streaming import replay
 from starmill.streaming.ingest import ingest_files, read_ledger
-from starmill.streaming.matching import match_sales_to_changes
+from starmill.streaming.matching import MATCHES, match_sales_to_changes
 from starmill.streaming.orders import all_bursts, assemble_orders
 from tests.compare import assert_matches_sql, assert_rows
 from tests.datasets import LANDED_FILES, write_files
@@ -75,13 +75,13 @@ def test_sales_match_changes_up_to_exactly_three_days_either_way(spark, frame, t
     reach = timedelta(hours=72)
     offsets = {"too early": -reach - TICK, "first": -reach, "last": reach, "too late": reach + TICK}
     lines = [sale(order, START + offset) for order, offset in offsets.items()] + [sale("no buyer", START, None)]
-    target = Table(spark, str(tmp_path))
+    target = Layer(spark, str(tmp_path))
     replay.replay_deliveries(
         lambda sales, changes: match_sales_to_changes(sales, changes, target),
         frame(lines, EXTRACTS[SALES_DELIVERIES]),
         frame([(id_, *[None] * 6, START) for id_ in (1, 1, None)], EXTRACTS[CUSTOMER_DELIVERIES]),
     )
-    assert_rows(target.read().select("order_number"), [("first",), ("last",)] * 2)
+    assert_rows(target.read(MATCHES).select("order_number"), [("first",), ("last",)] * 2)
 
 
 def test_each_landed_file_is_ingested_once(spark, tmp_path):
