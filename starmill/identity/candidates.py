@@ -51,7 +51,7 @@ def _mistyped(identities: DataFrame) -> DataFrame:
     ]
     texts = identities.select("group", F.inline(F.array(*variants)))
     contested = lookup(texts, texts.groupBy("block").count().where("count > 1"), "block", "left_semi")
-    return one_edit_apart(materialize(contested)).select("group_a", "group_b")
+    return one_edit_apart(contested).select("group_a", "group_b")
 
 
 def _undated(identities: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.runtime import materialize
+
 
 def one_edit_apart(texts: DataFrame) -> DataFrame:
     """All pairs of a block's texts, text_a < text_b, that one inserted, deleted or replaced character makes equal.
@@ -12,12 +14,16 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
     share a pattern exactly when they are one edit apart, and the alphabet bounds how many can share one,
     however large the block.
     """
+    numbered = materialize(texts.withColumn("_id", F.monotonically_increasing_id()))
     head = "left(text, position - 1)"
     gaps = ", ".join(f"xxhash64(block, {head}, substr(text, position + {skipped}))" for skipped in (0, 1))
-    positions = texts.withColumn("position", F.expr("explode(sequence(1, length(text) + 1))"))
-    patterns = positions.selectExpr(f"explode(array_distinct(array({gaps}))) AS pattern", *texts.columns)
-    sided = texts.drop("block").columns
-    left, right = (patterns.withColumnsRenamed({name: f"{name}_{side}" for name in sided}) for side in "ab")
-    # Spark's size estimate overlooks the explosion, and could lead it to broadcast the patterns.
-    pairs = left.join(right.hint("merge"), ["pattern", "block"])
-    return pairs.where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1").drop("pattern").distinct()
+    positions = numbered.withColumn("position", F.expr("explode(sequence(1, length(text) + 1))"))
+    patterns = positions.selectExpr(f"explode(array_distinct(array({gaps}))) AS pattern", "_id")
+
+    # Only hashes and ids are shuffled. The hint is there because Spark's size estimate overlooks the explosion.
+    left, right = (patterns.toDF("pattern", f"_id_{side}") for side in "ab")
+    pairs = left.join(right.hint("merge"), "pattern").where("_id_a <> _id_b").drop("pattern").distinct()
+    for side in "ab":
+        pairs = pairs.join(numbered.toDF(*[f"{name}_{side}" for name in numbered.columns]), f"_id_{side}")
+    confirmed = pairs.where("block_a = block_b AND text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
+    return confirmed.withColumnRenamed("block_a", "block").drop("block_b", "_id_a", "_id_b")

@@ -30,6 +30,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
+    # Serials are consecutive within a range, so one shift per range, that is per shuffle partition, closes the gaps.
     extents = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (extents[-1][0] + 1 if extents else 1)
     for index, first_serial, size in extents:

@@ -1,9 +1,10 @@
-"""Source tables extracted as Parquet, one ``<table>.parquet`` per table in a folder."""
+"""Source tables and deliveries of changes that come as Parquet, one ``<table>.parquet`` per table in a folder."""
 
 from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmill.runtime import small_frame
 from starmill.sources.folders import Folder
@@ -33,3 +34,8 @@ def delivered(spark: SparkSession, folder: str) -> Tables:
         return read_extract(spark, folder, name) if present else small_frame(spark, [], EXTRACTS[name])
 
     return read
+
+
+def read_deliveries(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    """The Parquet files delivered anywhere under ``inbox``, as a stream with a declared schema."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)

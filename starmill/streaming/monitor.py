@@ -10,7 +10,10 @@ from starmill.operators.columns import stack
 from starmill.plans.silver import sales_rules
 from starmill.quality.checks import sales_checks
 from starmill.sources.tables import Table
-from starmill.streaming.runner import MAX_DISORDER, NO_EMPTY_BATCHES, start_stream
+from starmill.streaming.runner import MAX_DISORDER, start_stream
+
+# The watermark only frees state here and emits nothing, which the next batch with data can do as well.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def quality_windows(deliveries: DataFrame, length: str, slide: str, late_days: int) -> DataFrame:
@@ -50,4 +53,4 @@ def monitor_quality(
         merged = stack([target.read(), batch]).groupBy(*bounds).agg(*[F.max(name).alias(name) for name in counts])
         target.replace(merged, batch_id=batch_id)
 
-    return start_stream(windows, upsert, target.root, interval, NO_EMPTY_BATCHES, output_mode="update")
+    return start_stream(windows, upsert, target.root, interval, _NO_EMPTY_BATCHES, output_mode="update")

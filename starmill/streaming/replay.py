@@ -6,16 +6,16 @@ from its checkpoint, catches up and stops, as it does when a scheduler starts it
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from starmill.functions.dates import as_instant
 from starmill.operators.columns import stack
 from starmill.runtime import scratch_folder
 from starmill.session import session_settings
 from starmill.sizing import scanned_bytes, task_count
+from starmill.sources.extracts import read_deliveries
 from starmill.sources.folders import Folder
 from starmill.sources.landing import restore_files
 
@@ -24,11 +24,6 @@ WAVES = 3
 _MIN_PARTITION_BYTES = 128 * 2**10
 
 
-def read_deliveries(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The Parquet files delivered anywhere under ``inbox``, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
-
-
 def _release(homes: Sequence[Folder], waves: int, start: Callable[[], StreamingQuery]) -> None:
     for wave in range(waves):
         for home in homes:

@@ -21,9 +21,6 @@ _STATE_SETTINGS = {
 #: How far out of order deliveries may reach the jobs that work in event time.
 MAX_DISORDER = "1 hour"
 
-#: For jobs whose watermark only frees state and emits nothing: the next batch with data can do that too.
-NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def checkpoint_of(target: Folder) -> Folder:
     """Where the stream that writes to ``target`` keeps its progress and state."""

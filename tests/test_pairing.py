@@ -34,6 +34,13 @@ def test_one_edit_means_one_insertion_deletion_or_replacement(frame):
     assert_rows(one_edit_apart(rows), [(1, *pair) for pair in combinations(texts, 2) if one_edit(*pair)])
 
 
+def test_an_edit_is_found_anywhere_in_a_very_long_text(frame):
+    text = "".join(random.Random(0).choices("abc", k=5000))
+    variants = [text[:-1] + "z", "z" + text, "zz" + text[2:]]
+    found = one_edit_apart(frame([(1, each) for each in (text, *variants)], "block int, text string"))
+    assert_rows(found, [(1, text, variant) for variant in variants[:2]])
+
+
 def test_components_follow_long_chains_and_large_stars(frame):
     nodes = random.Random(0).sample(range(-1000, 1000), 400)
     chain, star, couple = nodes[:250], nodes[250:398], nodes[398:]

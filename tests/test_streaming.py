@@ -1,18 +1,20 @@
 """Streams must survive a crash in mid-batch, and must not depend on where batches begin and end."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmill.registry import named_queries
+from starmill.sources.extracts import read_deliveries
 from starmill.sources.schemas import CUSTOMER_DELIVERIES, EXTRACTS, SALES, SALES_DELIVERIES
 from starmill.sources.tables import Layer, Table
 from starmill.streaming import replay
 from starmill.streaming.ingest import ingest_files, read_ledger
 from starmill.streaming.matching import MATCHES, match_sales_to_changes
 from starmill.streaming.orders import all_bursts, assemble_orders
+from starmill.streaming.revenue import DAILY_TOTALS, track_daily_revenue
 from tests.compare import assert_matches_sql, assert_rows
 from tests.datasets import LANDED_FILES, write_files
 
@@ -90,3 +92,22 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path):
         ingest_files(write_files(tmp_path / "landing", {name: text}), bronze).awaitTermination()
     assert_rows(read_ledger(bronze), [("sales_details_1.csv", SALES, 3, 1), ("late/sales_details_2.csv", SALES, 3, 1)])
     assert_rows(bronze.read(SALES).select("sls_ord_num"), [("SO1",), ("SO2",), ("SO3",)] * 2)
+
+
+def test_a_running_stream_moves_a_corrected_line_and_ignores_a_stale_one(spark, frame, tmp_path):
+    inbox, schema, live = tmp_path / "inbox", EXTRACTS[SALES_DELIVERIES], Layer(spark, str(tmp_path / "live"))
+    inbox.mkdir()
+    stream = track_daily_revenue(read_deliveries(spark, str(inbox), schema), live, interval="100 milliseconds")
+
+    def totals_after(hour: int, day: int, amount: int):
+        line = ("SO1", "P", 1, day, 0, 0, amount, 1, amount, START + timedelta(hours=hour))
+        frame([line], schema).write.parquet(str(inbox / f"hour-{hour}"))
+        stream.processAllAvailable()
+        return live.read(DAILY_TOTALS)
+
+    try:
+        assert_rows(totals_after(1, 20250301, 10), [(date(2025, 3, 1), 1, 1, 10)])
+        assert_rows(totals_after(3, 20250302, 30), [(date(2025, 3, 2), 1, 1, 30)])
+        assert_rows(totals_after(2, 20250303, 20), [(date(2025, 3, 2), 1, 1, 30)])
+    finally:
+        stream.stop()
