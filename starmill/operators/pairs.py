@@ -10,23 +10,31 @@ from starmill.sizing import spread
 TILE_SIZE = 512
 
 
+def tiles(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """(group, tile, tile_count, members): the rows (group, member) gathered into arrays of about ``tile_size``."""
+    tile_counts = members.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("tile_count"))
+    return materialize(
+        lookup(members, tile_counts, "group", "inner")
+        .groupBy("group", F.pmod(F.xxhash64("member"), "tile_count").alias("tile"), "tile_count")
+        .agg(F.collect_list("member").alias("members"))
+    )
+
+
 def linked_pairs(members: DataFrame, links: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs (a, b), a < b, with one member from each group of a link; further columns of the link are kept.
 
     ``members`` has distinct rows (group, member) and ``links`` has (group_a, group_b); a group may be linked
-    to itself. Groups are cut into tiles of about ``tile_size`` members and pairs of tiles are dealt out over
-    the cluster, so neither memory nor time in one task depends on the size of a group.
+    to itself. Groups are cut into tiles of about ``tile_size`` members. The tiles' numbers are listed first
+    and their members joined by group and number, so the tiles of one group never meet in one task.
     """
-    tile_counts = members.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("tile_count"))
-    tiles = materialize(
-        lookup(members, tile_counts, "group", "inner")
-        .groupBy("group", F.pmod(F.xxhash64("member"), "tile_count").alias("tile"))
-        .agg(F.collect_list("member").alias("members"))
-    )
-    cells = links
+    tiled, cells = tiles(members, tile_size), links
+    tile_counts = tiled.select("group", "tile_count").distinct()
     for side in ("a", "b"):
-        cells = cells.join(tiles.toDF(*[f"{name}_{side}" for name in tiles.columns]), f"group_{side}")
-    cells = spread(cells.where("group_a <> group_b OR tile_a <= tile_b"), "group_a", "group_b", "tile_a", "tile_b")
+        cells = cells.join(tile_counts.toDF(f"group_{side}", f"tile_count_{side}"), f"group_{side}")
+    for side, first in (("a", "0L"), ("b", "if(group_a = group_b, tile_a, 0L)")):
+        keys = [f"group_{side}", f"tile_{side}"]
+        cells = cells.selectExpr("*", f"explode(sequence({first}, tile_count_{side} - 1)) AS tile_{side}")
+        cells = spread(cells, *keys).join(tiled.drop("tile_count").toDF(*keys, f"members_{side}"), keys)
     return (
         cells.selectExpr("*", "group_a = group_b AND tile_a = tile_b AS same_tile")
         .withColumn("x", F.explode("members_a"))
