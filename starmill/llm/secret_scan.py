@@ -86,7 +86,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
             counts, entering, leaving = before["counts"], codes[place], F.get(codes, place - window)
 
             def change(code: Column, by: int) -> Column:
-                return F.coalesce(terms[counts[code] + by] - terms[counts[code]], F.lit(0.0))
+                return F.when(F.isnull(code), 0).otherwise(terms[counts[code] + by] - terms[counts[code]])
 
             def updated(count: Column, code: Column) -> Column:
                 return count + (code == entering).cast("int") - code.eqNullSafe(leaving).cast("int")
