@@ -20,8 +20,8 @@ def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _followed(labels: DataFrame, later: DataFrame) -> DataFrame:
     """Replace each label by the one that it was given in later passes, if any."""
-    relabelled = labels.join(later.toDF("label", "later"), "label", "left")
-    return relabelled.selectExpr("node", "coalesce(later, label) AS label")
+    relabelled = lookup(labels, later.toDF("label", "later"), "label")
+    return materialize(relabelled.selectExpr("node", "coalesce(later, label) AS label"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -51,6 +51,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = passes.pop() if passes else edges.toDF("node", "label")
     while passes:
         labels = _followed(passes.pop(), labels)
-    labels = materialize(labels)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, "label").drop("label")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.columns import require_keys, stack
@@ -30,31 +30,38 @@ def lookup(
     Nothing is broadcast on trust. Spark broadcasts a side if its size is under the session's threshold.
     If not, and the inputs are large, each hot key is salted over as many tasks as it needs.
     """
-    return _lookup(rows, table, [on] if isinstance(on, str) else list(on), how, condition, sample_from=rows)
+    on = [on] if isinstance(on, str) else list(on)
+    hot = None
+    if _may_skew(rows, table) and not (how == "inner" and fits_broadcast(rows)):
+        # Splitting the table's side is sound only where no lane has to know what the other lanes found.
+        split_table = how == "inner" or (how == "left" and condition is None)
+        hot = _hot_keys(_sample(rows.select(*on)), table if split_table else table.limit(0), on)
+        if condition is None and how in ("left_semi", "left_anti"):
+            table = table.select(*on).distinct()
+    return _lookup(rows, table, on, how, condition, hot)
 
 
 def lookup_each(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     """A left ``lookup`` in each of ``tables``, on its first column, which ``rows`` must have too.
 
-    Hot keys are all looked for in ``rows`` as given, so no join is computed a second time for the sake of the next.
+    The hot keys of all the joins come from one sample of ``rows`` as given, which takes a single pass over them.
     """
-    joined = rows
+    sampled = [table.columns[0] for table in tables if _may_skew(rows, table)]
+    sample = _sample(rows.select(*dict.fromkeys(sampled)))
+    sample = materialize(sample) if len(sampled) > 1 else sample
     for table in tables:
-        joined = _lookup(joined, table, table.columns[:1], "left", None, sample_from=rows)
-    return joined
+        on = table.columns[:1]
+        rows = _lookup(rows, table, on, "left", None, _hot_keys(sample, table, on) if on[0] in sampled else None)
+    return rows
+
+
+def _may_skew(rows: DataFrame, table: DataFrame) -> bool:
+    return (tasks_needed(rows) > 1 or tasks_needed(table) > 1) and not fits_broadcast(table)
 
 
 def _lookup(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, condition: Column | None, sample_from: DataFrame
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, condition: Column | None, hot: DataFrame | None
 ) -> DataFrame:
-    large = tasks_needed(sample_from) > 1 or tasks_needed(table) > 1
-    hot = None
-    if large and not (fits_broadcast(table) or (how == "inner" and fits_broadcast(rows))):
-        # Splitting the table's side is sound only where no lane has to know what the other lanes found.
-        split_table = how == "inner" or (how == "left" and condition is None)
-        hot = _hot_keys(sample_from, table if split_table else table.limit(0), on)
-        if condition is None and how in ("left_semi", "left_anti"):
-            table = table.select(*on).distinct()
     if hot is None or hot.isEmpty():
         joined = _join(rows, table, on, how, condition)
     else:
@@ -71,15 +78,26 @@ def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition:
     return rows.join(table.withColumnsRenamed(twins), [*matches, condition], how).drop(*twins.values())
 
 
-def _hot_keys(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+def _lane_rows(spark: SparkSession) -> int:
+    return max(task_bytes(spark) // _ROW_BYTES, 1)
+
+
+def _sampled_share(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_PER_LANE / _lane_rows(spark))
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(_sampled_share(rows.sparkSession), seed=0)
+
+
+def _hot_keys(sample: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
     """The keys with too many rows or matches for one task, and how many lanes either side needs for them.
 
     They come from a sample and steer speed, never results. Their number is bounded, and a key beyond the
     bound holds too small a share of the work to matter.
     """
-    spark = rows.sparkSession
-    lane_rows = max(task_bytes(spark) // _ROW_BYTES, 1)
-    fraction = min(1.0, _SAMPLED_PER_LANE / lane_rows)
+    spark = sample.sparkSession
+    lane_rows, fraction = _lane_rows(spark), _sampled_share(spark)
 
     def size(side: str) -> Column:
         # A key's first sighting tells nothing, since some rare keys are always in the sample.
@@ -88,8 +106,8 @@ def _hot_keys(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
     def lanes(work: Column) -> Column:
         return F.least(F.ceil(work / lane_rows), F.lit(shuffle_partitions(spark))).cast("int")
 
-    sides = {"_in_rows": rows, "_in_table": require_keys(table, *on)}
-    sampled = stack(side.selectExpr(*on, f"true AS {name}").sample(fraction, seed=0) for name, side in sides.items())
+    sides = {"_in_rows": sample, "_in_table": _sample(require_keys(table, *on).select(*on))}
+    sampled = stack(side.selectExpr(*on, f"true AS {name}") for name, side in sides.items())
     needed = sampled.groupBy(*on).agg(
         lanes(size("_in_rows") * F.least(size("_in_table"), F.lit(lane_rows))).alias("_row_lanes"),
         lanes(size("_in_table")).alias("_table_lanes"),
@@ -103,11 +121,15 @@ def _salted_join(
 ) -> DataFrame:
     """Deal the rows of a hot key out over lanes, and copy their partners on the other side into each lane.
 
-    A row's lane follows from its input partition, so a retried task deals exactly as the lost one did.
+    A row's lane follows from its values and its input partition. Rows that are stored together part as well as
+    rows that are equal do, and a retried task deals exactly as the lost one did.
     """
 
-    def one_lane(count: str) -> Column:
-        return F.zeroifnull(F.spark_partition_id() % F.col(count))
+    def salt(side: DataFrame) -> Column:
+        return F.hash(F.spark_partition_id(), *[f"`{name}`" for name, kind in side.dtypes if "map<" not in kind])
+
+    def one_lane(side: DataFrame, count: str) -> Column:
+        return F.when(F.col(count) > 1, F.pmod(salt(side), F.col(count))).otherwise(0)
 
     def every_lane(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(count) - 1)))
@@ -115,13 +137,13 @@ def _salted_join(
     keyless = F.array_contains(F.array(*map(F.isnull, on)), True)
     left = (
         rows.join(hot, on, "left")
-        .withColumn("_row_lane", F.when(keyless, F.spark_partition_id()).otherwise(one_lane("_row_lanes")))
+        .withColumn("_row_lane", F.when(keyless, salt(rows)).otherwise(one_lane(rows, "_row_lanes")))
         .withColumn("_table_lane", every_lane("_table_lanes"))
     )
     right = (
         require_keys(table, *on)
         .join(hot, on, "left")
-        .withColumns({"_table_lane": one_lane("_table_lanes"), "_found": F.lit(True)})
+        .withColumns({"_table_lane": one_lane(table, "_table_lanes"), "_found": F.lit(True)})
         .withColumn("_row_lane", every_lane("_row_lanes"))
         .drop(*_LANE_COUNTS)
     )

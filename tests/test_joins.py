@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup, lookup_as_of
+from starmill.operators.joins import lookup, lookup_as_of, lookup_each
 from starmill.runtime import materialize
 from starmill.session import session_settings
 from tests.compare import assert_rows, physical_plan
@@ -62,6 +62,26 @@ def test_the_work_of_a_hot_key_is_shared_among_tasks(spark, as_if_large, row_key
     assert largest < in_all / 5
 
 
+def test_a_hot_key_is_shared_out_even_if_one_task_reads_all_of_it(spark, as_if_large):
+    rows = spark.range(0, 20_000, numPartitions=2).selectExpr("greatest(id, 10000) AS key", "id AS line")
+    joined = lookup(rows, spark.range(20_000).selectExpr("id AS key"), "key")
+    tasks = materialize(joined.withColumn("task", F.spark_partition_id())).where("key = 10000").select("task")
+    assert tasks.distinct().count() > 1
+
+
+def test_several_lookups_share_one_sample_of_the_rows(spark, as_if_large):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    rows = spark.range(0, 100, numPartitions=1).mapInArrow(counted, "id long").selectExpr("id % 2 AS a", "id % 3 AS b")
+    tables = [spark.range(3).selectExpr(f"id AS {key}", f"id AS {key}_value") for key in "ab"]
+    assert len(lookup_each(rows, *tables).collect()) == 100
+    assert scans.value == 2
+
+
 def test_a_table_is_broadcast_only_while_it_is_small(spark):
     rows, table = (materialize(spark.range(50_000).selectExpr("id AS key", f"id AS {name}")) for name in "xy")
     assert "BroadcastHashJoin" in physical_plan(lookup(rows, table, "key"))

@@ -1,16 +1,19 @@
 """Pairs, item sets, near matches and connected components against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmill.operators import components
 from starmill.operators.components import connected_components
 from starmill.operators.edits import one_edit_apart
 from starmill.operators.itemsets import frequent_pairs, frequent_sets, to_baskets
 from starmill.operators.pairs import linked_pairs
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 
 
 def test_tiles_give_every_linked_pair_once(frame):
@@ -22,6 +25,14 @@ def test_tiles_give_every_linked_pair_once(frame):
     assert_rows(linked_pairs(members, links, tile_size=3), within + across)
 
 
+def test_members_are_fetched_by_tile_so_one_group_keeps_several_tasks_busy(spark, frame, as_if_large):
+    members = spark.range(200).selectExpr("'x' AS group", "id AS member")
+    pairs = linked_pairs(members, frame([("x", "x")], "group_a string, group_b string"), tile_size=10)
+    assert all(re.search(rf"Join \[group_{side}#\d+, tile_{side}#", physical_plan(pairs)) for side in "ab")
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200 * 199 / 2 > 1.5 * max(sizes)
+
+
 def test_one_edit_means_one_insertion_deletion_or_replacement(frame):
     def one_edit(a: str, b: str) -> bool:
         if len(a) == len(b):
@@ -68,3 +79,9 @@ def test_a_huge_basket_is_counted_without_being_paired_up(spark, frame):
     huge = spark.range(100_000).selectExpr("0L AS basket", "id AS item")
     others = frame([(basket, item) for basket in (1, 2) for item in (5, 6)], "basket bigint, item bigint")
     assert_rows(frequent_pairs(to_baskets(huge.union(others), "basket", "item"), 3), [(5, 6, 3, 3, 3)])
+
+
+def test_the_label_of_a_giant_component_is_followed_in_several_tasks(spark, frame, as_if_large):
+    labels = spark.range(1000).selectExpr("id AS node", "7L AS label")
+    followed = components._followed(labels, frame([(7, 0)], "node long, label long"))
+    assert followed.where("label = 0").select(F.input_file_name()).distinct().count() > 1
