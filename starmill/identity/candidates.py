@@ -17,29 +17,29 @@ UNKNOWN = ""
 
 
 def comparable_accounts(customers: DataFrame) -> DataFrame:
-    """The distinct rows of id and ``ATTRIBUTES``, as folded text or ``UNKNOWN``, of customers who have both names."""
-    texts = {name: F.nullif(fold(F.col(name).cast("string")), F.lit(NOT_AVAILABLE.upper())) for name in ATTRIBUTES}
-    accounts = customers.withColumns(texts).select("customer_id", *ATTRIBUTES).fillna(UNKNOWN)
-    return accounts.where((F.col("first_name") != UNKNOWN) & (F.col("last_name") != UNKNOWN)).distinct()
+    """The distinct rows of id and ``ATTRIBUTES``, as folded text or ``UNKNOWN``."""
+    texts = {name: fold(F.col(name).cast("string")) for name in ATTRIBUTES}
+    accounts = customers.replace(NOT_AVAILABLE, UNKNOWN, ["gender", "country"]).withColumns(texts)
+    return accounts.select("customer_id", *ATTRIBUTES).fillna(UNKNOWN).distinct()
 
 
 def candidate_pairs(accounts: DataFrame) -> DataFrame:
-    """Pairs of whole accounts (a, b) whose names and birthdate agree but for one typing error or a missing date.
+    """Pairs of profiles (a, b) whose names and birthdate agree but for one typing error or one missing value.
 
-    Accounts equal in every attribute are interchangeable. Each is paired with the smallest id among them,
-    which stands for them all in other pairs, so a placeholder name on a million accounts gives a million pairs.
+    A profile is the struct of all ``ATTRIBUTES``; one that several accounts share is paired with itself. ``weight``
+    is the number of links that join up the accounts concerned, so a placeholder name on a million accounts weighs
+    a million and not their number of pairs. A lone name or birthdate singles out nobody and pairs with nothing.
     """
-    profile, account = F.struct(*ATTRIBUTES).alias("profile"), F.struct("customer_id", *ATTRIBUTES)
-    delegates = materialize(accounts.groupBy(*ATTRIBUTES).agg(F.min("customer_id").alias("customer_id")))
-    first = delegates.select(profile, account.alias("a"))
-    alike = lookup(accounts.select(profile, account.alias("b")), first, "profile")
+    known = sum((F.col(name) != UNKNOWN).cast("int") for name in IDENTIFYING)
+    profiles, profile = materialize(accounts.where(known >= 2).groupBy(*ATTRIBUTES).count()), F.struct(*ATTRIBUTES)
+    alike = profiles.where("count > 1").select(profile.alias("a"), profile.alias("b"), F.expr("count - 1 AS weight"))
 
-    members = delegates.select(F.struct(*IDENTIFYING).alias("group"), account.alias("member"))
+    members = profiles.select(F.struct(*IDENTIFYING).alias("group"), profile.alias("member"))
     identities = members.groupBy("group").count()
     shared = identities.where("count > 1").selectExpr("group AS group_a", "group AS group_b")
-    links = materialize(stack([shared, _mistyped(identities), _undated(identities)]))
+    links = materialize(stack([shared, _mistyped(identities), _incomplete(identities)]))
     linked = lookup(members, links.selectExpr("explode(array(group_a, group_b)) AS group"), "group", "left_semi")
-    return stack([alike.select("a", "b"), linked_pairs(linked, links)]).where("a.customer_id < b.customer_id")
+    return stack([alike, linked_pairs(linked, links).distinct().withColumn("weight", F.lit(1))])
 
 
 def _mistyped(identities: DataFrame) -> DataFrame:
@@ -54,9 +54,9 @@ def _mistyped(identities: DataFrame) -> DataFrame:
     return one_edit_apart(contested).select("group_a", "group_b")
 
 
-def _undated(identities: DataFrame) -> DataFrame:
-    """Links between each identity without a birthdate and its namesakes who have one."""
-    has_date = F.col("group.birthdate") != UNKNOWN
-    without_date = F.col("group").withField("birthdate", F.lit(UNKNOWN))
-    dated = identities.where(has_date).select(F.col("group").alias("group_a"), without_date.alias("group_b"))
-    return lookup(dated, identities.where(~has_date).selectExpr("group AS group_b"), "group_b", "left_semi")
+def _incomplete(identities: DataFrame) -> DataFrame:
+    """Links between each identity that lacks one attribute and those that agree with it in the other two."""
+    reduced = F.explode(F.array(*[F.col("group").withField(name, F.lit(UNKNOWN)) for name in IDENTIFYING]))
+    links = identities.select(F.col("group").alias("group_a"), reduced.alias("group_b")).where("group_a <> group_b")
+    lacking = identities.where(F.lit(UNKNOWN).isin(*[F.col("group")[name] for name in IDENTIFYING]))
+    return lookup(links, lacking.selectExpr("group AS group_b"), "group_b", "left_semi")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmill.identity.candidates import ATTRIBUTES, IDENTIFYING, UNKNOWN, candidate_pairs, comparable_accounts
 from starmill.operators.joins import lookup
+from starmill.operators.pairs import linked_pairs
 from starmill.runtime import in_parallel, materialize
 
 OUTCOMES = ("same", "close", "different", "unknown")
@@ -44,7 +45,7 @@ class MatchModel:
 def _compare(pairs: DataFrame, frequencies: DataFrame, account_count: int) -> DataFrame:
     """Per pair: each attribute's position in ``OUTCOMES``, and the ``log_chance`` of all that for two strangers."""
     sides = ", ".join(f"'{name}', a.{name}, b.{name}" for name in ATTRIBUTES)
-    cells = pairs.selectExpr("a", "b", f"stack({len(ATTRIBUTES)}, {sides}) AS (attribute, value_a, value_b)")
+    cells = pairs.selectExpr("*", f"stack({len(ATTRIBUTES)}, {sides}) AS (attribute, value_a, value_b)")
     shares = frequencies.select("attribute", "value", F.col("count") / (account_count + 1))
     for side in "ab":
         on = ["attribute", f"value_{side}"]
@@ -60,7 +61,7 @@ def _compare(pairs: DataFrame, frequencies: DataFrame, account_count: int) -> Da
     )
     chances = F.array(share, F.least(share * _NEAR_VALUES, 1 - share), 1 - share, missing * (2 - missing))
     rated = cells.withColumn("outcome", outcome).withColumn("log_chance", F.log(F.get(chances, "outcome")))
-    return rated.groupBy("a", "b").agg(
+    return rated.groupBy(*pairs.columns).agg(
         *[F.max(F.when(F.col("attribute") == name, F.col("outcome"))).alias(name) for name in ATTRIBUTES],
         # Decimals add up to the same figure in any order.
         F.sum(F.col("log_chance").cast("decimal(12, 8)")).cast("double").alias("log_chance"),
@@ -69,7 +70,7 @@ def _compare(pairs: DataFrame, frequencies: DataFrame, account_count: int) -> Da
 
 def _learn(compared: DataFrame, account_count: int, iterations: int = 100) -> MatchModel:
     """Learn from the counts of each pattern of outcomes, a table whose size does not depend on the data's."""
-    patterns = compared.groupBy(*ATTRIBUTES, F.rint(F.col("log_chance") * 4) / 4).count().collect()
+    patterns = compared.groupBy(*ATTRIBUTES, F.rint(F.col("log_chance") * 4) / 4).sum("weight").collect()
     table = np.array(sorted(patterns), dtype=float).reshape(-1, len(ATTRIBUTES) + 2)
     outcomes, log_chance, count = table[:, :-2], table[:, -2], table[:, -1]
     observed = outcomes[:, :, None] == np.arange(len(OUTCOMES))
@@ -98,8 +99,11 @@ def match_probabilities(customers: DataFrame) -> DataFrame:
     compared = materialize(_compare(pairs, frequencies, account_count))
     model = _learn(compared, account_count)
 
-    # An id may have several rows in the dimension; the pair of rows that agrees best decides.
     outcomes = [F.get(F.lit(list(OUTCOMES)), name).alias(f"{name}_match") for name in ATTRIBUTES]
-    scored = F.struct(model.probability().alias("match_probability"), *outcomes)
-    ids = [F.col(f"{side}.customer_id").alias(f"customer_id_{side}") for side in "ab"]
-    return compared.groupBy(*ids).agg(F.max(scored).alias("best")).select("customer_id_a", "customer_id_b", "best.*")
+    score = F.struct(model.probability().alias("match_probability"), *outcomes)
+    links = compared.select("a", "b", score).toDF("group_a", "group_b", "score")
+    members = accounts.select(F.struct(*ATTRIBUTES), "customer_id").toDF("group", "member")
+    concerned = lookup(members, compared.selectExpr("explode(array(a, b)) AS group"), "group", "left_semi")
+    # An id may have several rows in the dimension; the pair of rows that agrees best decides.
+    best = linked_pairs(concerned, links).where("a < b").groupBy("a", "b").agg(F.max("score").alias("best"))
+    return best.selectExpr("a AS customer_id_a", "b AS customer_id_b", "best.*")

@@ -3,10 +3,11 @@
 import random
 import string
 from datetime import date, timedelta
+from itertools import combinations
 
 from starmill.identity.clusters import identity_clusters
 from starmill.identity.probabilities import match_probabilities
-from starmill.identity.queries import customer_match_probabilities
+from starmill.identity.queries import customer_match_candidates, customer_match_probabilities
 from tests.compare import assert_rows
 
 PEOPLE = "customer_id bigint, first_name string, last_name string, birthdate date, gender string, country string"
@@ -40,9 +41,16 @@ def test_probabilities_are_defined_for_awkward_and_empty_tables(spark, awkward_f
     rows = customer_match_probabilities(spark, awkward_folder).collect()
     assert len({row[:2] for row in rows}) == len(rows) > 0
     assert all(row.customer_id_a < row.customer_id_b and 0 <= row.match_probability <= 1 for row in rows)
+    assert {row[:2] for row in customer_match_candidates(spark, awkward_folder).collect()} < {row[:2] for row in rows}
     assert customer_match_probabilities(spark, empty_folder).isEmpty()
 
 
+def test_all_pairs_of_identical_accounts_are_scored_and_a_name_may_be_missing(frame):
+    names = {1: "Lund", 2: "Lund", 3: "Lund", 4: "Lind", 5: None}
+    people = frame([(id_, "Ana", name, date(1980, 2, 3), "Female", "A") for id_, name in names.items()], PEOPLE)
+    assert_rows(match_probabilities(people).select("customer_id_a", "customer_id_b"), combinations(names, 2))
+
+
 def test_a_name_shared_by_very_many_accounts_is_clustered_without_pairing_them(spark):
     ids = spark.range(1, 100_001)
     names = ["'Walk' AS first_name", "concat('In', id % 2) AS last_name"]
