@@ -21,18 +21,25 @@ _HALF_LIFE = 18
 # How many lines in a season it takes before a product's own season counts as much as the general one.
 _SEASON_EVIDENCE = 10
 
+# The chance that one more line in a month is still just a stray date.
+_STRAY_CHANCE = 0.6
+
 
 def expected_totals(lines_by_age: Mapping[int, int], months: int) -> list[float]:
     """All products' lines in each coming month: the same month of last year, with last year's growth repeated.
 
-    ``lines_by_age`` has the lines of past months, the latest at age 1. Without a full year, their mean is used.
+    ``lines_by_age`` has the lines of the past months that had any, the latest at age 1. The fewer lines last
+    year's month had, the more the recent mean stands in for it. Growth is measured on the months seen in both
+    years, and counts as far as those make up the year.
     """
-    known_months = max(lines_by_age, default=1)
-    last_year, year_before = (sum(lines_by_age.get(start + age, 0) for age in range(12)) for start in (1, 13))
-    if known_months < 12:
-        return [last_year / known_months] * months
-    growth = (last_year - year_before) / last_year if known_months >= 24 and last_year else 0.0
-    return [lines_by_age.get(12 - step % 12, 0) * (1 + min(max(growth, -0.5), 0.5)) for step in range(months)]
+    latest = min(lines_by_age, default=0)
+    weights = {age: 0.5 ** ((age - latest) / _HALF_LIFE) for age in lines_by_age}
+    mean = sum(weight * lines_by_age[age] for age, weight in weights.items()) / (sum(weights.values()) or 1)
+    paired = [age for age in range(1, 13) if age in lines_by_age and age + 12 in lines_by_age]
+    last_year, year_before = (sum(lines_by_age[age + back] for age in paired) for back in (0, 12))
+    growth = len(paired) / 12 * (last_year - year_before) / max(last_year, year_before, 1)
+    same_months = [lines_by_age.get(12 - step % 12, 0) for step in range(months)]
+    return [(lines + (mean - lines) * _STRAY_CHANCE**lines) * (1 + growth) for lines in same_months]
 
 
 def _weighted(monthly: DataFrame, months: int) -> DataFrame:

@@ -49,6 +49,6 @@ def predict_shipping_days(spark: SparkSession, folder: str, cutoff: date = date(
     return shipping_forecast(star_of(spark, folder), cutoff)
 
 
-def sales_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual each fact row is for its product and buyer, with the most unusual ranked for review."""
-    return anomaly_scores(star_of(spark, folder))
+def sales_anomaly_scores(spark: SparkSession, folder: str, review_from: float = 5.0) -> DataFrame:
+    """How unusual each fact row is for its product and buyer, ranked for review from a score of ``review_from``."""
+    return anomaly_scores(star_of(spark, folder), review_from)

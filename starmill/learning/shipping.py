@@ -23,8 +23,8 @@ FACTORS = ("country", "category", "month_of_year")
 #: A longer wait than this is taken for a wrong date. It also bounds the values among which a median is sought.
 MAX_DAYS = 365
 
-# A country, category or month with fewer lines than this gets no effect of its own.
-_MIN_LINES = 5
+# A country, category or month with so many lines gets half of the effect that they show.
+_PRIOR_LINES = 2
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ def learn_shipping_model(shipped: DataFrame) -> ShippingModel:
     model = ShippingModel(usual_days, {})
     unexplained = F.percentile(F.col("actual_days") - F.col("predicted_days"), 0.5, F.col("lines"))
     for factor in FACTORS:
-        effect = F.when(F.sum("lines") >= _MIN_LINES, unexplained).alias("effect")
+        effect = (unexplained * F.sum("lines") / (F.sum("lines") + _PRIOR_LINES)).alias("effect")
         effects = materialize(model.predict(histogram).groupBy(factor).agg(effect))
         model = ShippingModel(usual_days, {**model.effects, factor: effects})
     return model

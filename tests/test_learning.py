@@ -15,7 +15,7 @@ from starmill.learning.churn import churn_scores
 from starmill.learning.demand import expected_totals, forecast_demand
 from starmill.learning.offers import PRIOR_PEERS, recommend
 from starmill.learning.segments import MEASURES, segment_buyers
-from starmill.learning.shipping import shipping_forecast
+from starmill.learning.shipping import learn_shipping_model, shipping_forecast
 from starmill.plans.extracted import lines_of, star_of
 from starmill.plans.gold import Star
 from starmill.registry import named_queries
@@ -103,7 +103,21 @@ def test_expected_totals_repeat_the_season_and_the_growth():
     season = {age: 100 if age % 12 else 200 for age in range(1, 25)}
     growing = {age: lines if age <= 12 else lines * 3 // 4 for age, lines in season.items()}
     assert expected_totals(growing, 2) == [250, 125]
-    assert expected_totals({1: 30, 3: 60}, 2) == [30, 30]
+    assert expected_totals({1: 30, 19: 60}, 2) == [40, 40]
+    assert expected_totals({age: 400 if age <= 12 else 100 for age in range(1, 25)}, 1) == [700]
+
+
+@pytest.mark.parametrize("stray_age", [12, 14, 1500])
+def test_a_stray_date_does_not_upset_the_forecast_of_a_young_business(stray_age):
+    forecasts = expected_totals({**dict.fromkeys(range(1, 7), 100), stray_age: 1}, 6)
+    assert 50 < min(forecasts) <= max(forecasts) < 110
+
+
+def test_the_effect_of_a_small_group_grows_smoothly_with_its_lines(frame):
+    lines = [("usual", "a", 1, 3)] * 100 + [(f"far {size}", "a", 1, 13) for size in range(1, 8) for _ in range(size)]
+    shipped = frame(lines, "country string, category string, month_of_year int, actual_days int")
+    effects = [effect for _, effect in sorted(learn_shipping_model(shipped).effects["country"].collect())]
+    assert effects == pytest.approx([10 * size / (size + 2) for size in range(1, 8)] + [0])
 
 
 @pytest.mark.parametrize("folder", ["small_folder", "awkward_folder"])
