@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmill.sources.folders import Folder, Journal
+from starmill.sources.folders import Folder
 
 #: Keeps a file within what a spreadsheet opens, and within what one task should parse.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -22,26 +22,32 @@ _DIALECT = {
 
 
 class CsvExport:
-    """An export at a path. Each is written to a new folder, which takes over only once it is complete."""
+    """An export whose files are always in the folder ``current`` under a path.
+
+    A new one is written beside it and takes its place once complete. The one that it replaces is not deleted
+    but moved under ``_replaced``, which Spark and Hive skip, as they do the unfinished one.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._root = Folder(spark, path)
-        self._journal = Journal(self._root / "versions")
+        self._current = self._root / "current"
 
     def replace(self, rows: DataFrame, split_name: str, split: Column) -> str:
         """Export ``rows`` with one subfolder ``<split_name>=<value>`` per value of ``split``; returns the folder."""
-        folder = f"export-{uuid4().hex}"
+        draft = self._root / f"_draft-{uuid4().hex}"
         writer = rows.withColumn(split_name, split).hint("rebalance", split_name).write.partitionBy(split_name)
-        writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT).csv((self._root / folder).path)
-        self._journal.append({"folder": folder})
+        writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT).csv(draft.path)
+        if self._current.exists():
+            (self._root / "_replaced").create()
+            self._current.move_to(self._root / f"_replaced/{uuid4().hex}")
+        draft.move_to(self._current)
         return self.folder()
 
     def folder(self) -> str:
         """Where the current export's files are."""
-        latest = self._journal.latest()
-        if latest is None:
+        if not self._current.exists():
             raise FileNotFoundError(f"Nothing has been exported to {self._root.path}")
-        return (self._root / latest["folder"]).path
+        return self._current.path
 
     def read(self, schema: StructType) -> DataFrame:
         """The rows of the current export. A malformed file fails the read."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping
 from typing import Any
 from uuid import uuid4
@@ -42,18 +43,12 @@ class Folder:
         system, location = self._locate()
         system.mkdirs(location)
 
-    def _matching(self, pattern: str) -> Any:
-        system, location = self._locate()
-        wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return system.listStatus(location, wanted) if system.exists(location) else []
-
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._matching(pattern))
-
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matching(pattern))
+        system, location = self._locate()
+        wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = system.listStatus(location, wanted) if system.exists(location) else []
+        return sorted(status.getPath().getName() for status in entries)
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder or file, refusing to replace anything."""
@@ -103,7 +98,15 @@ class Journal:
         self.folder = folder
 
     def __len__(self) -> int:
-        return self.folder.count("*.json")
+        """Found by bisection, so a long journal is never listed."""
+
+        def is_free(number: int) -> bool:
+            return not (self.folder / f"{number:010}.json").exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
 
     def write(self, number: int, record: Mapping[str, Any]) -> None:
         """Store record ``number``; fails if another writer has taken it."""

@@ -16,6 +16,13 @@ PRODUCT_DELIVERIES = "crm_prd_delta"
 SALES_DELIVERIES = "crm_sales_delta"
 FEED_LINES = "feed_lines"
 
+#: The columns without which a delivered row cannot be merged.
+IDENTITIES = {
+    CUSTOMER_DELIVERIES: ("cst_id",),
+    PRODUCT_DELIVERIES: ("prd_id",),
+    SALES_DELIVERIES: ("sls_ord_num", "sls_prd_key"),
+}
+
 #: The most characters that a text field of a landed file may have.
 TEXT_WIDTH = 50
 

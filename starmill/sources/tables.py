@@ -8,30 +8,51 @@ its journal. Earlier folders are left for running readers; ``unused_folders`` li
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.runtime import small_frame
 from starmill.sources.folders import Folder, Journal
 
-_PART = "part"
+#: The name under which a partition's label appears in the name of its folder.
+PART = "part"
 _UNPARTITIONED = "all"
 
+# So many appended folders of one generation are merged into one of the next, which ends in one more of these signs.
+_FAN_IN, _GENERATION = 16, "m"
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its folders by partition, relative to the table, and what jobs noted with it."""
+    """One state of a table: its folders by partition, relative to the table, and what jobs noted with it.
+
+    Rows that have just been staged also have the ``row_count`` and other ``measures`` taken as they were written.
+    """
 
     root: Folder
     schema: StructType = field(default_factory=StructType)
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
+    measures: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def row_count(self) -> int:
+        return self.measures["row_count"]
+
+    def noting(self, **notes: Any) -> Snapshot:
+        """The same staged rows, with notes that ``Table.replace`` will store."""
+        return replace(self, notes={**self.notes, **notes})
+
+    def changed_since(self, earlier: Snapshot) -> set[str]:
+        """The partitions that have been added, rewritten or removed."""
+        labels = {*self.folders, *earlier.folders}
+        return {label for label in labels if self.folders.get(label) != earlier.folders.get(label)}
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
         labels = sorted(self.folders if partitions is None else partitions)
@@ -73,39 +94,49 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.root.path}")
         return snapshot.read(partitions)
 
-    def stage(self, rows: DataFrame, partition: Column | None = None) -> Snapshot:
-        """Write rows without making them part of the table yet.
+    def stage(self, rows: DataFrame, partition: Column | None = None, **measures: Column) -> Snapshot:
+        """Write rows without making them part of the table yet, and take aggregate ``measures`` on the way.
 
         ``partition`` gives each row a non-null label. Every task writes a file for each label that it
         meets, so pass the rows through ``gathered`` first unless a task meets only a few.
         """
-        folder = f"data/{uuid4().hex}"
-        target = self.root / folder
+        folder, seen = f"data/{uuid4().hex}", Observation()
+        target, measures = self.root / folder, {"row_count": F.count("*"), **measures}
+        observed = rows.observe(seen, *[measure.alias(name) for name, measure in measures.items()])
         if partition is None:
-            rows.write.parquet(target.path)
-            return Snapshot(self.root, rows.schema, {_UNPARTITIONED: [folder]})
-        rows.withColumn(_PART, partition).write.partitionBy(_PART).parquet(target.path)
-        written = {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in target.names(f"{_PART}=*")}
-        return Snapshot(self.root, rows.schema, written)
-
-    def stage_valid(self, rows: DataFrame, valid: Column, schema: StructType) -> tuple[Snapshot, DataFrame]:
-        """In one pass, stage the ``schema`` columns of the valid rows and set the other rows aside whole."""
-        staged = self.stage(rows, F.when(valid, "valid").otherwise("invalid"))
-        return Snapshot(self.root, schema, {_UNPARTITIONED: staged.folders.get("valid", [])}), staged.read(["invalid"])
+            observed.write.parquet(target.path)
+            return Snapshot(self.root, rows.schema, {_UNPARTITIONED: [folder]}, measures=seen.get)
+        observed.withColumn(PART, partition).write.partitionBy(PART).parquet(target.path)
+        written = {name.removeprefix(f"{PART}="): [f"{folder}/{name}"] for name in target.names(f"{PART}=*")}
+        return Snapshot(self.root, rows.schema, written, measures=seen.get)
+
+    def stage_by_month(self, rows: DataFrame, day: str) -> Snapshot:
+        """Stage rows by the ``month_label`` of the date ``day``, which views show as the column ``order_month``."""
+        month = month_label(day)
+        return self.stage(gathered(rows, month), month).noting(partition_column="order_month")
+
+    def stage_valid(self, rows: DataFrame, valid: Column, schema: StructType) -> tuple[Snapshot, Snapshot]:
+        """In one pass, stage the ``schema`` columns of the valid rows, and all rows whole as 'valid' and 'invalid'."""
+        whole = self.stage(rows, F.when(valid, "valid").otherwise("invalid"), valid=F.count_if(valid))
+        folders, measures = {_UNPARTITIONED: whole.folders.get("valid", [])}, {"row_count": whole.measures["valid"]}
+        return Snapshot(self.root, schema, folders, measures=measures), whole
 
     def replace(self, rows: DataFrame | Snapshot, **notes: Any) -> Snapshot:
         """Replace the table in full with new or staged rows. If the write fails, the table stays as it was."""
         staged = rows if isinstance(rows, Snapshot) else self.stage(rows)
-        return self._commit(self.snapshot(), staged.schema, staged.folders, notes)
+        return self._commit(self.snapshot(), staged.schema, staged.folders, {**staged.notes, **notes})
 
     def append(self, rows: DataFrame | Snapshot, **notes: Any) -> Snapshot:
-        """Add new or staged rows without reading or rewriting the stored ones."""
+        """Add new or staged rows. Now and then the latest additions are merged, so that folders stay few."""
         base = self._base_for(rows.schema)
         staged = rows if isinstance(rows, Snapshot) else self.stage(rows)
         labels = {*base.folders, *staged.folders}
         if _UNPARTITIONED in labels and len(labels) > 1:
             raise ValueError(f"{self.root.path} cannot hold both partitioned and unpartitioned rows")
         folders = {label: base.folders.get(label, []) + staged.folders.get(label, []) for label in labels}
+        for names in folders.values():
+            while len(names) > _FAN_IN and _generation(names[-_FAN_IN]) == _generation(names[-1]):
+                names[-_FAN_IN:] = [self._merged(staged.schema, names[-_FAN_IN:])]
         return self._commit(base, staged.schema, folders, notes)
 
     def replace_partitions(self, staged: Snapshot, labels: Collection[str], **notes: Any) -> Snapshot:
@@ -119,11 +150,7 @@ class Table:
     def compact(self) -> Snapshot:
         """Rewrite each partition that appends have spread over several folders into one, with files of a good size."""
         base = self.snapshot()
-        merged = {
-            label: self.stage(base.read([label]).hint("rebalance")).folders[_UNPARTITIONED]
-            for label, folders in base.folders.items()
-            if len(folders) > 1
-        }
+        merged = {label: [self._merged(base.schema, names)] for label, names in base.folders.items() if len(names) > 1}
         return self._commit(base, base.schema, {**base.folders, **merged}, {}) if merged else base
 
     def unused_folders(self, kept_versions: int = 3) -> list[str]:
@@ -134,6 +161,12 @@ class Table:
         data = self.root / "data"
         return [(data / name).path for name in data.names("*") if name not in used]
 
+    def _merged(self, schema: StructType, folders: list[str]) -> str:
+        folder = f"data/{uuid4().hex}{_GENERATION * (_generation(folders[-1]) + 1)}"
+        rows = Snapshot(self.root, schema, {_UNPARTITIONED: folders}).read()
+        rows.hint("rebalance").write.parquet((self.root / folder).path)
+        return folder
+
     def _base_for(self, schema: StructType) -> Snapshot:
         base = self.snapshot()
         if base.version and base.schema.simpleString() != schema.simpleString():
@@ -149,9 +182,18 @@ class Table:
         return snapshot
 
 
+def _generation(folder: str) -> int:
+    return folder.split("/")[1].count(_GENERATION)
+
+
+def month_label(day: str) -> Column:
+    """The partition of a date: its month as yyyymm, or 0 for none."""
+    return F.zeroifnull(F.year(day) * 100 + F.month(day))
+
+
 def gathered(rows: DataFrame, partition: Column) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files. Spark splits one too large for a task."""
-    return rows.withColumn(_PART, partition).hint("rebalance", _PART).drop(_PART)
+    return rows.withColumn(PART, partition).hint("rebalance", PART).drop(PART)
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> set[str]:

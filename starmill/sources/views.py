@@ -1,22 +1,39 @@
 """Stored tables under names in the catalog, for SQL users."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from starmill.sources.folders import Folder
-from starmill.sources.tables import Layer, Snapshot
+from starmill.sources.tables import PART, Layer, Snapshot
 
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _definition(snapshot: Snapshot) -> str:
+def view_definition(snapshot: Snapshot) -> str:
+    """A statement for a state of a table, with one branch per write that still has a part in it.
+
+    A table stored by month shows that month as a last column. A condition on it skips the other months' files.
+    """
+    month = snapshot.notes.get("partition_column")
     if not snapshot.paths():
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in snapshot.schema]
+        types = {field.name: field.dataType.simpleString() for field in snapshot.schema} | {month: "int"}
+        nulls = [f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in types.items() if name]
         return f"SELECT {', '.join(nulls)} WHERE false"
-    columns = ", ".join(map(_quoted, snapshot.schema.names))
-    paths = [Folder(snapshot.root.spark, path).absolute() for path in snapshot.paths()]
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(path)}" for path in paths)
+
+    root, columns = snapshot.root.absolute(), ", ".join(map(_quoted, snapshot.schema.names))
+    labels_by_source = defaultdict(list)
+    for label, folders in snapshot.folders.items():
+        for folder in folders:
+            source = folder.removesuffix(f"/{PART}={label}") if month else folder
+            labels_by_source[_quoted(f"{root}/{source}"), source != folder].append(label)
+
+    def branch(source: str, has_months: bool, labels: list[str]) -> str:
+        shown = f", {PART if has_months else labels[0]} AS {_quoted(month)}" if month else ""
+        current = f" WHERE {PART} IN ({', '.join(labels)})" if has_months else ""
+        return f"SELECT {columns}{shown} FROM parquet.{source}{current}"
+
+    return " UNION ALL ".join(branch(*source, labels) for source, labels in labels_by_source.items())
 
 
 def create_views(layer: Layer, database: str, snapshots: Mapping[str, Snapshot] | None = None) -> None:
@@ -28,4 +45,4 @@ def create_views(layer: Layer, database: str, snapshots: Mapping[str, Snapshot]
         snapshots = {name: layer.table(name).snapshot() for name in layer.table_names()}
     layer.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     for name, snapshot in snapshots.items():
-        layer.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {_definition(snapshot)}")
+        layer.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {view_definition(snapshot)}")

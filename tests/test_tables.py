@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.runtime import checkpoint_root, in_parallel, materialize, scratch_folder, scratch_scope
+from starmill.sources import tables
 from starmill.sources.exports import CsvExport
 from starmill.sources.folders import Folder, Journal
 from starmill.sources.tables import Layer, Table
@@ -54,6 +55,21 @@ def test_appending_rewrites_nothing_until_the_table_is_compacted(table, numbers)
     assert_rows(table.read(), [(1,), (1,), (2,)])
 
 
+def test_many_appends_leave_few_folders_and_never_rewrite_the_first(table, numbers, monkeypatch):
+    monkeypatch.setattr(tables, "_FAN_IN", 3)
+    first = table.append(numbers(0)).paths()
+    assert [len(table.append(numbers(n)).paths()) for n in range(1, 11)] == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert table.snapshot().paths()[:1] == first
+    assert_rows(table.read(), zip(range(11)))
+
+
+def test_a_journal_knows_its_length_without_being_listed(spark, tmp_path):
+    journal = Journal(Folder(spark, str(tmp_path)))
+    for length in range(20):
+        assert len(journal) == length
+        journal.append({})
+
+
 def test_other_columns_cannot_be_appended(table, numbers):
     table.append(numbers(1))
     with pytest.raises(ValueError, match="holds"):
@@ -109,6 +125,8 @@ def test_an_export_reads_back_unchanged_and_replaces_the_earlier_one(spark, fram
     folder = Path(export.replace(rows, "half", F.col("n") % 2))
 
     assert_rows(export.read(rows.schema), [(text, number, text) for number, text in enumerate(texts)])
+    assert folder == tmp_path / "current"
+    assert spark.read.csv(str(tmp_path), recursiveFileLookup=True).inputFiles() == export.read(rows.schema).inputFiles()
     assert sorted(path.name for path in folder.glob("half=*")) == ["half=0", "half=1"]
     seen = {}
     for file in folder.glob("*/*.csv"):
