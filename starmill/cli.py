@@ -14,14 +14,17 @@ from starmill.jobs.audit import LoadError, LoadRun, read_audit
 from starmill.jobs.bronze import MAX_BAD_LINES, load_bronze
 from starmill.jobs.extracts import export_sales
 from starmill.jobs.gold import FACT_SALES, describe_published, load_gold, publish, read_star
+from starmill.jobs.landing_check import check_landing
 from starmill.jobs.refresh import refresh_warehouse
 from starmill.jobs.silver import load_silver
-from starmill.quality.suite import SUMMARY, run_checks
+from starmill.operators.columns import stack
+from starmill.quality.suite import STAR_SUMMARY, SUMMARY, run_checks, run_star_checks
 from starmill.registry import named_queries
 from starmill.session import build_session
 from starmill.sources.exports import CsvExport
 from starmill.sources.extracts import delivered
-from starmill.sources.tables import Warehouse
+from starmill.sources.schemas import RAW
+from starmill.sources.tables import Layer, Warehouse
 from starmill.sources.views import create_views
 from starmill.streaming.ingest import ingest_files
 
@@ -39,20 +42,46 @@ def _report(run: LoadRun) -> None:
     _present(run.steps().orderBy("step").drop("load_no", "run_no", "started_at"))
 
 
-def refresh(spark: SparkSession, source: str, warehouse: str, today: date, database: str | None) -> None:
-    """Load all three layers from the landed files, run the checks and publish the star."""
-    refresh_warehouse(spark, source, warehouse, today, database=database)
-    _present(Warehouse(spark, warehouse).quality.read(SUMMARY).orderBy("check_name"))
+def _required(optional: Sequence[str]) -> list[str]:
+    return [feed for feed in RAW if feed not in optional]
+
 
+def _check_summaries(quality: Layer) -> DataFrame:
+    return stack(quality.read(name) for name in (SUMMARY, STAR_SUMMARY) if quality.table(name).exists())
 
-def bronze(spark: SparkSession, source: str, warehouse: str, max_bad_lines: int, resume: bool) -> None:
+
+def refresh(
+    spark: SparkSession, source: str, warehouse: str, today: date, optional: list[str], database: str | None
+) -> None:
+    """Load all three layers from the landed files, run the checks and publish the star."""
+    refresh_warehouse(spark, source, warehouse, today, required=_required(optional), database=database)
+    _present(_check_summaries(Warehouse(spark, warehouse).quality).orderBy("check_name"))
+
+
+def landing(spark: SparkSession, source: str, warehouse: str, optional: list[str]) -> int:
+    """Account for every landed file without loading it. Exits with 1 if a required feed is absent."""
+    findings = check_landing(spark, source, Warehouse(spark, warehouse).quality.table("landing"), _required(optional))
+    _present(findings.orderBy(findings.status == "ready", "feed", "file_name"))
+    return 0 if findings.where("blocking").isEmpty() else 1
+
+
+def bronze(
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    optional: list[str],
+    max_bad_lines: int,
+    resume: bool,
+    database: str | None,
+) -> None:
     """Reload the raw tables from the landed files."""
-    _report(load_bronze(spark, source, warehouse, max_bad_lines=max_bad_lines, resume=resume))
+    limits = {"required": _required(optional), "max_bad_lines": max_bad_lines}
+    _report(load_bronze(spark, source, warehouse, **limits, resume=resume, database=database))
 
 
-def silver(spark: SparkSession, warehouse: str, today: date, strict: bool, resume: bool) -> None:
+def silver(spark: SparkSession, warehouse: str, today: date, strict: bool, resume: bool, database: str | None) -> None:
     """Rebuild the cleansed tables from the raw ones."""
-    _report(load_silver(spark, warehouse, today, datetime.now(), strict=strict, resume=resume))
+    _report(load_silver(spark, warehouse, today, datetime.now(), strict=strict, resume=resume, database=database))
 
 
 def gold(spark: SparkSession, warehouse: str, database: str | None) -> None:
@@ -67,9 +96,12 @@ def merge(spark: SparkSession, deliveries: str, warehouse: str, today: date, dat
 
 
 def check(spark: SparkSession, warehouse: str, today: date) -> int:
-    """Run the quality checks and store their findings. Exits with 1 if any does not pass."""
+    """Check the cleansed tables and the star, and store the findings. Exits with 1 if any check does not pass."""
     layers = Warehouse(spark, warehouse)
-    summary = run_checks(layers.bronze.read, layers.silver.read, layers.quality, today)
+    run_checks(layers.bronze.read, layers.silver.read, layers.quality, today)
+    if layers.gold.table(FACT_SALES).exists():
+        run_star_checks(read_star(layers.gold), layers.quality)
+    summary = _check_summaries(layers.quality)
     _present(summary.orderBy("check_name"))
     return 0 if summary.where("NOT passed").isEmpty() else 1
 
@@ -120,7 +152,7 @@ def queries() -> None:
         print(f"{name}: {_summary(function)}")
 
 
-COMMANDS = (refresh, bronze, silver, gold, merge, check, ingest, compact, export, audit, sql, query, queries)
+COMMANDS = (refresh, landing, bronze, silver, gold, merge, check, ingest, compact, export, audit, sql, query, queries)
 
 
 def _summary(function: Callable) -> str:
@@ -139,7 +171,8 @@ def _arguments() -> dict[str, dict]:
         "name": {"choices": list(named_queries()), "metavar": "name", "help": "as listed by 'starmill queries'"},
         "statement": {"help": "for example: SELECT * FROM gold.dim_products"},
         "--today": {"type": date.fromisoformat, "default": date.today(), "help": "the business date, yyyy-mm-dd"},
-        "--database": {"help": "also publish the star as views in this catalog database"},
+        "--database": {"help": "publish as views in this catalog database; refresh adds NAME_bronze and NAME_silver"},
+        "--optional": {"nargs": "+", "choices": list(RAW), "default": [], "help": "feeds that may be absent"},
         "--max-bad-lines": {"type": int, "default": MAX_BAD_LINES, "help": "per file (default: %(default)s)"},
         "--strict": {"action": "store_true", "help": "fail on an impossible date or an overflow"},
         "--resume": {"action": "store_true", "help": "keep the tables that the latest load has finished"},

@@ -23,7 +23,7 @@ OnError = Literal["raise", "record"]
 
 AUDIT_SCHEMA = (
     "load_no int, run_no int, step int, table_name string, status string, rows_read bigint, rows_loaded bigint, "
-    "rows_rejected bigint, started_at timestamp, seconds double, error string"
+    "rows_rejected bigint, files_ignored bigint, started_at timestamp, seconds double, error string"
 )
 
 
@@ -39,6 +39,7 @@ class AuditEntry:
     rows_read: int | None = None
     rows_loaded: int | None = None
     rows_rejected: int | None = None
+    files_ignored: int | None = None
     started_at: str = field(default_factory=lambda: datetime.now().astimezone().isoformat())
     seconds: float | None = None
     error: str | None = None
@@ -47,6 +48,9 @@ class AuditEntry:
 #: Writes the new rows of a table without committing them, and fills in the row counts of its audit entry.
 Stage = Callable[[Table, AuditEntry], Snapshot]
 
+#: Runs when it is a staged table's turn to be committed, and so never for a skipped one. An error fails the table.
+Approve = Callable[[AuditEntry], None]
+
 
 class LoadError(RuntimeError):
     """A table could not be loaded. It and the tables after it are as they were."""
@@ -103,10 +107,11 @@ def _stage_unless_loaded(table: Table, entry: AuditEntry, stage: Stage) -> Snaps
         entry.seconds = round(time.monotonic() - began, 3)
 
 
-def _commit(table: Table, entry: AuditEntry, write: Future) -> Exception | None:
+def _commit(table: Table, entry: AuditEntry, write: Future, approve: Approve) -> Exception | None:
     """Wait for a table's write and commit it. An error is noted in the entry and returned."""
     try:
         if staged := write.result():
+            approve(entry)
             table.replace(staged, load_no=entry.load_no, rows_loaded=entry.rows_loaded)
             entry.status = "loaded"
     except Exception as error:
@@ -115,7 +120,9 @@ def _commit(table: Table, entry: AuditEntry, write: Future) -> Exception | None:
     return None
 
 
-def _load_tables(layer: Layer, phases: Sequence[Sequence[str]], stage: Stage, run: AuditEntry) -> None:
+def _load_tables(
+    layer: Layer, phases: Sequence[Sequence[str]], stage: Stage, approve: Approve, run: AuditEntry
+) -> None:
     """Write the tables of each phase side by side and commit them in order, up to the first that fails."""
     steps = {name: step for step, name in enumerate(chain(*phases), 1)}
     for names in phases:
@@ -124,7 +131,7 @@ def _load_tables(layer: Layer, phases: Sequence[Sequence[str]], stage: Stage, ru
         tasks = [partial(_stage_unless_loaded, *pair, stage) for pair in zip(tables, entries, strict=True)]
         with submitted(layer.spark, *tasks) as writes:
             for table, entry, write in zip(tables, entries, writes, strict=True):
-                error = _commit(table, entry, write)
+                error = _commit(table, entry, write, approve)
                 _record(layer, entry)
                 if error is not None:
                     for name in list(steps)[entry.step :]:
@@ -133,7 +140,13 @@ def _load_tables(layer: Layer, phases: Sequence[Sequence[str]], stage: Stage, ru
 
 
 def run_load(
-    layer: Layer, phases: Sequence[Sequence[str]], stage: Stage, resume: bool = False, on_error: OnError = "raise"
+    layer: Layer,
+    phases: Sequence[Sequence[str]],
+    stage: Stage,
+    resume: bool = False,
+    on_error: OnError = "raise",
+    approve: Approve = lambda entry: None,
+    files_ignored: int | None = None,
 ) -> LoadRun:
     """Replace the tables named in ``phases``, in order, and stop at the first that fails.
 
@@ -141,10 +154,11 @@ def run_load(
     which tables the latest load has finished, and keep them.
     """
     run, began = _next_run(_journal(layer).latest(), resume), time.monotonic()
+    run.files_ignored = files_ignored
     _record(layer, run)
     run.status = "interrupted"
     try:
-        _load_tables(layer, phases, stage, run)
+        _load_tables(layer, phases, stage, approve, run)
         run.status = "finished"
     except LoadError as error:
         run.status, run.error = "failed", str(error)

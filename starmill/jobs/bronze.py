@@ -1,20 +1,34 @@
 """The raw (bronze) load: landed CSV files into six typed tables, values as received."""
 
+import logging
 from collections.abc import Iterable
-from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmill.jobs.audit import AuditEntry, LoadRun, OnError, load_phases, run_load
-from starmill.runtime import in_parallel
-from starmill.sources.feeds import parse_lines
+from starmill.jobs.audit import AuditEntry, LoadError, LoadRun, OnError, load_phases, run_load
+from starmill.runtime import small_frame
+from starmill.sources.feeds import typed_lines
 from starmill.sources.landing import Landing
 from starmill.sources.schemas import RAW
-from starmill.sources.tables import Snapshot, Table, Warehouse
+from starmill.sources.tables import Layer, Snapshot, Table, Warehouse
+from starmill.sources.views import create_views
 
-#: The bronze table that holds the lines set aside, with file, line number and reason.
+log = logging.getLogger(__name__)
+
+#: The bronze table that holds the lines set aside, with file, line number and reason. It is split by feed.
 REJECTED_LINES = "rejected_lines"
+REJECTED_SCHEMA = "file_name string, line_no bigint, feed string, line string, reason string"
+
+#: The bronze table with a row for each file that the raw tables hold, and for each that fits no feed.
+FILE_LEDGER = "file_ledger"
+LEDGER_SCHEMA = (
+    "file_name string, feed string, rows_loaded bigint, rows_rejected bigint, path string, first_line bigint, "
+    "block_lines map<bigint, bigint>"
+)
+NO_FEED = "none"
 
 MAX_BAD_LINES = 10
 
@@ -23,10 +37,72 @@ class TooManyBadLines(ValueError):
     """A file is so damaged that its feed should not be loaded."""
 
 
-def stage_lines(table: Table, feed: str, lines: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """Parse a feed's lines once: stage the good ones for ``table`` and return the bad ones beside them."""
-    good, bad = table.stage_valid(parse_lines(lines, RAW[feed]), F.isnull("rejection"), RAW[feed])
-    return good, bad.select("rejection.*")
+class AbsentFeeds(LoadError):
+    """A feed that the load requires has no file."""
+
+
+class StagedFeed(NamedTuple):
+    """What one feed's files add to its raw table, to the ledger and to the quarantine."""
+
+    rows: Snapshot
+    files: Snapshot
+    rejected: Snapshot
+
+
+def stage_feed(bronze: Layer, landing: Landing, feed: str) -> StagedFeed:
+    """Read and parse a feed's files once. Good lines are written where they will stay, and only bad ones numbered."""
+    aside = F.expr("if(is_header OR reason IS NOT NULL, struct(position, line, reason, is_header), NULL) AS aside")
+    parsed = typed_lines(landing.lines(feed), RAW[feed]).select(*RAW[feed].names, "path", "block", aside)
+    good, whole = bronze.table(feed).stage_valid(parsed, F.isnull("aside"), RAW[feed])
+
+    ledger = landing.named(
+        whole.read()
+        .groupBy("path", "block")
+        .agg(
+            F.count("*").alias("lines"),
+            F.expr("count_if(aside.is_header IS NULL) AS good"),
+            F.expr("count_if(NOT aside.is_header) AS bad"),
+        )
+        .groupBy("path")
+        .agg(
+            F.lit(feed).alias("feed"),
+            F.sum("good").alias("rows_loaded"),
+            F.sum("bad").alias("rows_rejected"),
+            F.expr("map_from_entries(collect_list(struct(block, lines))) AS block_lines"),
+        )
+    ).select(StructType.fromDDL(LEDGER_SCHEMA).names)
+    tally = {"rejected": F.expr("zeroifnull(sum(rows_rejected))"), "most": F.expr("zeroifnull(max(rows_rejected))")}
+    files = bronze.table(FILE_LEDGER).stage(ledger, F.lit(feed), worst=F.max_by("file_name", "rows_rejected"), **tally)
+
+    quarantine = bronze.table(REJECTED_LINES)
+    if not files.measures["rejected"]:
+        return StagedFeed(good, files, Snapshot(quarantine.root, StructType.fromDDL(REJECTED_SCHEMA)))
+    earlier = "aggregate(map_values(map_filter(block_lines, (start, _) -> start < block)), 0L, (sum, n) -> sum + n)"
+    rejected = (
+        whole.read(["invalid"])
+        .select("path", "block", "aside.*")
+        .where("NOT is_header")
+        .join(files.read(), "path")
+        .selectExpr("file_name", f"first_line + {earlier} + position AS line_no", "feed", "line", "reason")
+    )
+    return StagedFeed(good, files, quarantine.stage(rejected, F.lit(feed)))
+
+
+def stage_ignored(bronze: Layer, landing: Landing) -> Snapshot:
+    """Ledger rows, without feed or counts, for the files whose names fit no feed."""
+    ledger, schema = bronze.table(FILE_LEDGER), StructType.fromDDL(LEDGER_SCHEMA)
+    paths = [path for path, feed in landing.feeds_by_path.items() if feed is None]
+    if not paths:
+        return Snapshot(ledger.root, schema, measures={"row_count": 0})
+    log.warning("%d files fit no feed and are not loaded, such as %s", len(paths), paths[0])
+    rows = [[path if name == "path" else None for name in schema.names] for path in paths]
+    return ledger.stage(landing.named(small_frame(bronze.spark, rows, schema)).select(schema.names), F.lit(NO_FEED))
+
+
+def read_ledger(bronze: Layer) -> DataFrame:
+    """The lines loaded and rejected per file of a feed. A file restored in pieces is added up."""
+    totals = [F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected")]
+    return bronze.table(FILE_LEDGER).read(RAW).groupBy("file_name", "feed").agg(*totals)
 
 
 def load_bronze(
@@ -35,7 +111,9 @@ def load_bronze(
     location: str,
     *,
     feeds: Iterable[str] = tuple(RAW),
+    required: Iterable[str] = (),
     max_bad_lines: int | None = MAX_BAD_LINES,
+    database: str | None = None,
     side_by_side: bool = True,
     resume: bool = False,
     on_error: OnError = "raise",
@@ -43,26 +121,30 @@ def load_bronze(
     """Replace the raw tables of the warehouse at ``location`` with the files in the folder ``source``.
 
     Bad lines go to the table ``rejected_lines``. A feed fails, and stores none of its good lines, if one
-    of its files has more than ``max_bad_lines``; None allows any number. A feed without files loads empty.
+    of its files has more than ``max_bad_lines``; None allows any number. A feed without files loads empty,
+    unless it is ``required``: then ``AbsentFeeds`` is raised before anything changes. Files that fit no feed
+    are counted in the audit and listed in ``file_ledger``. With ``database``, the tables are left readable there.
     """
-    bronze, landing = Warehouse(spark, location).bronze, Landing(spark, source)
-    quarantine, one_writer = bronze.table(REJECTED_LINES), Lock()
-
-    def set_aside(feed: str, bad: DataFrame) -> None:
-        staged = quarantine.stage(bad, F.lit(feed))
-        with one_writer:
-            quarantine.replace_partitions(staged, [feed])
+    bronze, landing, staged = Warehouse(spark, location).bronze, Landing(spark, source), {}
+    if absent := landing.absent(required):
+        raise AbsentFeeds(f"{source} has no file for {', '.join(absent)}")
+    ignored = stage_ignored(bronze, landing)
+    bronze.table(FILE_LEDGER).replace_partitions(ignored, [NO_FEED])
 
     def stage(table: Table, entry: AuditEntry) -> Snapshot:
-        feed = entry.table_name
-        good, bad = stage_lines(table, feed, landing.lines(feed))
-        tally = bad.groupBy("file_name").count().selectExpr("zeroifnull(sum(count))", "max(struct(count, file_name))")
-        entry.rows_loaded, (entry.rows_rejected, worst), _ = in_parallel(
-            spark, good.read().count, tally.first, lambda: set_aside(feed, bad)
-        )
+        rows, files, _ = staged[entry.table_name] = stage_feed(bronze, landing, entry.table_name)
+        entry.rows_loaded, entry.rows_rejected = rows.row_count, files.measures["rejected"]
         entry.rows_read = entry.rows_loaded + entry.rows_rejected
-        if max_bad_lines is not None and worst and worst["count"] > max_bad_lines:
-            raise TooManyBadLines(f"{worst.file_name} has {worst['count']} bad lines; {max_bad_lines} are allowed")
-        return good
+        return rows
+
+    def approve(entry: AuditEntry) -> None:
+        _, files, rejected = staged[entry.table_name]
+        bronze.table(REJECTED_LINES).replace_partitions(rejected, [entry.table_name])
+        if max_bad_lines is not None and (most := files.measures["most"]) > max_bad_lines:
+            raise TooManyBadLines(f"{files.measures['worst']} has {most} bad lines; {max_bad_lines} are allowed")
+        bronze.table(FILE_LEDGER).replace_partitions(files, [entry.table_name])
 
-    return run_load(bronze, load_phases(feeds, side_by_side), stage, resume, on_error)
+    run = run_load(bronze, load_phases(feeds, side_by_side), stage, resume, on_error, approve, ignored.row_count)
+    if database:
+        create_views(bronze, database)
+    return run

@@ -1,5 +1,7 @@
 """Storing the star (gold layer) and publishing it to SQL users."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,39 @@ from starmill.runtime import scratch_scope
 from starmill.sources.extracts import Tables
 from starmill.sources.schemas import SALES
 from starmill.sources.tables import Layer, Snapshot, Table, Warehouse
-from starmill.sources.views import create_views
+from starmill.sources.views import create_views, view_definition
 
 DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES = STAR_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 
+#: Is shown a star that is written but that no reader sees yet, and raises an error to hold it back.
+Gate = Callable[[Star], object]
+
+
+def store_star(
+    gold: Layer,
+    build: Callable[[str, Table], Snapshot],
+    database: str | None,
+    gate: Gate | None = None,
+    on_error: OnError = "raise",
+) -> LoadRun:
+    """Let ``build`` stage both dimensions and then the fact, whose commit makes all three take effect."""
+    staged = {}
+
+    @scratch_scope()
+    def stage(table: Table, entry: AuditEntry) -> Snapshot:
+        rows = staged[entry.table_name] = build(entry.table_name, table)
+        entry.rows_loaded = rows.row_count
+        return rows
+
+    def approve(entry: AuditEntry) -> None:
+        if gate and entry.table_name == FACT_SALES:
+            gate(Star(*[staged[name].read() for name in STAR_OBJECTS]))
+
+    run = run_load(gold, [[DIM_CUSTOMERS, DIM_PRODUCTS], [FACT_SALES]], stage, on_error=on_error, approve=approve)
+    if run.error is None:
+        publish(gold, database)
+    return run
+
 
 def load_gold(
     spark: SparkSession,
@@ -22,30 +53,24 @@ def load_gold(
     *,
     silver: Tables | None = None,
     database: str | None = None,
+    gate: Gate | None = None,
     on_error: OnError = "raise",
 ) -> LoadRun:
-    """Store both dimensions and then the fact, built on the stored dimensions, and ``publish`` all three.
+    """Store both dimensions and then the fact, by order month and with their keys, and ``publish`` all three.
 
     ``silver`` defaults to the cleansed layer of the warehouse at ``location``.
     """
     warehouse = Warehouse(spark, location)
+    source = None if silver else warehouse.silver.table(SALES).snapshot().notes.get("source")
     silver, gold = silver or warehouse.silver.read, warehouse.gold
-    plans = {
-        DIM_CUSTOMERS: lambda: dim_customers(silver),
-        DIM_PRODUCTS: lambda: dim_products(silver),
-        FACT_SALES: lambda: fact_sales(silver(SALES), gold.read(DIM_CUSTOMERS), gold.read(DIM_PRODUCTS)),
-    }
 
-    @scratch_scope()
-    def stage(table: Table, entry: AuditEntry) -> Snapshot:
-        staged = table.stage(plans[entry.table_name]())
-        entry.rows_loaded = staged.read().count()
-        return staged
+    def build(name: str, table: Table) -> Snapshot:
+        if name != FACT_SALES:
+            return table.stage({DIM_CUSTOMERS: dim_customers, DIM_PRODUCTS: dim_products}[name](silver))
+        fact = fact_sales(silver(SALES), gold.read(DIM_CUSTOMERS), gold.read(DIM_PRODUCTS))
+        return table.stage_by_month(fact, "order_date").noting(source=source, sales_version=None)
 
-    run = run_load(gold, [[DIM_CUSTOMERS, DIM_PRODUCTS], [FACT_SALES]], stage, on_error=on_error)
-    if run.error is None:
-        publish(gold, database)
-    return run
+    return store_star(gold, build, database, gate, on_error)
 
 
 def _latest_complete_load(gold: Layer) -> dict[str, Snapshot]:
@@ -70,7 +95,8 @@ def publish(gold: Layer, database: str | None = None) -> None:
     """Make the stored star readable by name: in this session, and for everyone as views in ``database``."""
     snapshots = _latest_complete_load(gold)
     for name, snapshot in snapshots.items():
-        snapshot.read().createOrReplaceTempView(name)
+        rows = gold.spark.sql(view_definition(snapshot)) if name == FACT_SALES else snapshot.read()
+        rows.createOrReplaceTempView(name)
     if database:
         create_views(gold, database, snapshots)
 

@@ -4,7 +4,10 @@ Jobs that start from landed files get them by restoring the folder's archive of
 """
 
 import logging
+from contextlib import ExitStack
 from datetime import date, datetime
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +15,16 @@ from pyspark.sql import functions as F
 from starmill.defaults import LOAD_TIME, TODAY
 from starmill.jobs import bronze, gold, silver
 from starmill.jobs.audit import LoadError, LoadRun, read_audit
+from starmill.jobs.catalog import Databases, describe_catalog
 from starmill.jobs.extracts import copy_customer_sample, export_sales, rows_per_customer
+from starmill.jobs.landing_check import check_landing
 from starmill.jobs.refresh import refresh_warehouse
 from starmill.operators.columns import stack
 from starmill.plans.extracted import silver_of, star_of
 from starmill.plans.gold import derive_star
 from starmill.plans.silver import cleansed
-from starmill.runtime import scratch_folder, small_frame
+from starmill.runtime import in_parallel, scratch_folder, small_frame
+from starmill.session import own_session
 from starmill.sources.exports import CsvExport
 from starmill.sources.extracts import extracts, read_extract
 from starmill.sources.feeds import rejected_lines
@@ -35,7 +41,8 @@ from starmill.sources.schemas import (
     SALES,
     SALES_EXTRACT,
 )
-from starmill.sources.tables import Layer, Table
+from starmill.sources.tables import Layer, Table, Warehouse
+from starmill.sources.views import create_views
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +76,7 @@ def warehouse_full_refresh(spark: SparkSession, folder: str, today: date = TODAY
     If a feed has too many bad lines, nothing is published and the result is empty.
     """
     try:
-        star = refresh_warehouse(spark, *_landing_and_target(spark, folder, *RAW), today)
+        star = refresh_warehouse(spark, *_landing_and_target(spark, folder, *RAW), today, required=())
     except LoadError as error:
         if not isinstance(error.__cause__, bronze.TooManyBadLines):
             raise
@@ -78,6 +85,13 @@ def warehouse_full_refresh(spark: SparkSession, folder: str, today: date = TODAY
     return star.sales(*_REFRESH_ATTRIBUTES)
 
 
+def check_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every landed file before a load: absent feeds, stray files, changed headers and empty files."""
+    scratch = scratch_folder(spark, "landing")
+    restore_files(read_extract(spark, folder, FEED_LINES), f"{scratch}/landing")
+    return check_landing(spark, f"{scratch}/landing", Table(spark, f"{scratch}/findings"))
+
+
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the six raw tables from the landed files and return the load audit."""
     run = bronze.load_bronze(spark, *_landing_and_target(spark, folder, *RAW), on_error="record")
@@ -134,7 +148,8 @@ def bronze_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_silver(spark: SparkSession, folder: str, today: date = TODAY, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Rebuild the six cleansed tables and return the load audit."""
-    run = silver.load_silver(spark, scratch_folder(spark, "load"), today, load_time, raw=extracts(spark, folder))
+    target, raw = scratch_folder(spark, "load"), extracts(spark, folder)
+    run = silver.load_silver(spark, target, today, load_time, raw=raw, text_width=None)
     return run.steps().select("step", "table_name", "rows_read", "rows_loaded")
 
 
@@ -143,8 +158,9 @@ def load_silver_restart(
 ) -> DataFrame:
     """Load the cleansed tables strictly, then resume with impossible values set to null; returns both audits."""
     target, raw = scratch_folder(spark, "load"), extracts(spark, folder)
-    silver.load_silver(spark, target, today, load_time, raw=raw, strict=True, side_by_side=False, on_error="record")
-    return _stored_rows_by_run(silver.load_silver(spark, target, today, load_time, raw=raw, resume=True))
+    load = partial(silver.load_silver, spark, target, today, load_time, raw=raw, text_width=None)
+    load(strict=True, side_by_side=False, on_error="record")
+    return _stored_rows_by_run(load(resume=True))
 
 
 def load_gold(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -153,6 +169,24 @@ def load_gold(spark: SparkSession, folder: str, today: date = TODAY) -> DataFram
     return gold.describe_published(spark)
 
 
+def warehouse_catalog(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Publish all three layers by name and describe every column as a new session finds it.
+
+    The databases are made for this run and dropped after it, because they point into scratch space.
+    """
+    target, raw = scratch_folder(spark, "load"), extracts(spark, folder)
+    warehouse, databases = Warehouse(spark, target), Databases.around(f"starmill_{uuid4().hex}")
+    with ExitStack() as made:
+        for database in databases:
+            spark.sql(f"CREATE DATABASE {database} LOCATION {{path}}", path=f"{target}/{database}")
+            made.callback(spark.sql, f"DROP DATABASE {database} CASCADE")
+        in_parallel(spark, *[partial(warehouse.bronze.table(name).replace, raw(name)) for name in RAW])
+        create_views(warehouse.bronze, databases.bronze)
+        silver.load_silver(spark, target, today, LOAD_TIME, text_width=None, database=databases.silver)
+        gold.load_gold(spark, target, database=databases.gold)
+        return warehouse.quality.table("catalog").replace(describe_catalog(own_session(spark, {}), databases)).read()
+
+
 def append_customer_load(
     spark: SparkSession, folder: str, first_load: datetime = datetime(2025, 12, 1), second_load: datetime = LOAD_TIME
 ) -> DataFrame:

@@ -1,15 +1,19 @@
 """The nightly job: the whole warehouse, from landed files to the published star."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from starmill.jobs.bronze import load_bronze
+from starmill.jobs.catalog import Databases
 from starmill.jobs.gold import load_gold, read_star
 from starmill.jobs.silver import load_silver
 from starmill.plans.gold import Star
-from starmill.quality.suite import run_checks
-from starmill.runtime import in_parallel
+from starmill.quality.suite import run_checks, run_star_checks
+from starmill.runtime import submitted
+from starmill.sources.schemas import RAW
 from starmill.sources.tables import Warehouse
 
 
@@ -19,21 +23,25 @@ def refresh_warehouse(
     location: str,
     today: date,
     *,
+    required: Iterable[str] = tuple(RAW),
     load_time: datetime | None = None,
     database: str | None = None,
 ) -> Star:
-    """Load bronze from the folder ``source``, silver from bronze, check it, and publish and return the star.
+    """Load bronze from the folder ``source``, silver from bronze, check it, and check, publish and return the star.
 
-    Missing layers are created under ``location`` and each keeps its load audit. The first table that fails
-    raises ``LoadError`` and no later layer runs. Findings of the checks are stored and stop nothing, so
-    the star is built while they run.
+    Missing layers are created under ``location`` and each keeps its load audit. A ``required`` feed without files,
+    a table that fails and a check that cannot run all raise ``LoadError`` and leave the earlier star published.
+    What the checks find is stored and stops nothing. ``database`` publishes the layers as ``Databases.around`` it.
     """
-    warehouse = Warehouse(spark, location)
-    load_bronze(spark, source, location)
-    load_silver(spark, location, today, load_time or datetime.now())
-    in_parallel(
-        spark,
-        lambda: run_checks(warehouse.bronze.read, warehouse.silver.read, warehouse.quality, today),
-        lambda: load_gold(spark, location, database=database),
-    )
+    warehouse, databases = Warehouse(spark, location), Databases.around(database)
+    load_bronze(spark, source, location, required=required, database=databases.bronze)
+    load_silver(spark, location, today, load_time or datetime.now(), database=databases.silver)
+    check = partial(run_checks, warehouse.bronze.read, warehouse.silver.read, warehouse.quality, today, "raise")
+    with submitted(spark, check) as (checking,):
+
+        def gate(star: Star) -> None:
+            run_star_checks(star, warehouse.quality)
+            checking.result()
+
+        load_gold(spark, location, database=databases.gold, gate=gate)
     return read_star(warehouse.gold)

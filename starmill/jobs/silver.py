@@ -10,10 +10,10 @@ from starmill.jobs.audit import AuditEntry, LoadRun, OnError, load_phases, run_l
 from starmill.operators.columns import conform, with_load_time
 from starmill.plans.silver import cleanse_customers, cleansed
 from starmill.quality.integrity import with_rejection_reasons
-from starmill.runtime import in_parallel
 from starmill.sources.extracts import Tables
-from starmill.sources.schemas import CUSTOMERS, PRODUCTS, SALES, SILVER
+from starmill.sources.schemas import CUSTOMERS, PRODUCTS, SALES, SILVER, TEXT_WIDTH
 from starmill.sources.tables import Snapshot, Table, Warehouse
+from starmill.sources.views import create_views
 
 
 def load_silver(
@@ -25,7 +25,8 @@ def load_silver(
     raw: Tables | None = None,
     tables: Iterable[str] = tuple(SILVER),
     strict: bool = False,
-    text_width: int | None = None,
+    text_width: int | None = TEXT_WIDTH,
+    database: str | None = None,
     side_by_side: bool = True,
     resume: bool = False,
     on_error: OnError = "raise",
@@ -33,20 +34,26 @@ def load_silver(
     """Rebuild the cleansed tables of the warehouse at ``location`` from ``raw``, by default its bronze layer.
 
     With ``strict``, an impossible date or a 32-bit overflow fails the sales table instead of becoming null.
-    ``text_width`` fails a table with longer text; the raw load has already set such lines aside.
+    Text over ``text_width`` fails its table. The sales are stored by order month. With ``database``, the
+    tables are left readable by name there.
     """
     warehouse = Warehouse(spark, location)
-    raw = raw or warehouse.bronze.read
-    silver = cleansed(raw, today, strict)
+    sources = raw or warehouse.bronze.read
+    silver = cleansed(sources, today, strict)
 
     def stage(table: Table, entry: AuditEntry) -> Snapshot:
         name = entry.table_name
         rows = conform(with_load_time(silver(name), load_time), SILVER[name], text_width)
-        staged, entry.rows_read = in_parallel(spark, lambda: table.stage(rows), raw(name).count)
-        entry.rows_loaded = staged.read().count()
-        return staged
+        staged = table.stage_by_month(rows, "sls_order_dt") if name == SALES else table.stage(rows)
+        # Only the customers lose rows in cleansing.
+        entry.rows_read = sources(name).count() if name == CUSTOMERS else staged.row_count
+        entry.rows_loaded = staged.row_count
+        return staged.noting(source=None if raw else warehouse.bronze.table(name).snapshot().notes)
 
-    return run_load(warehouse.silver, load_phases(tables, side_by_side), stage, resume, on_error)
+    run = run_load(warehouse.silver, load_phases(tables, side_by_side), stage, resume, on_error)
+    if database:
+        create_views(warehouse.silver, database)
+    return run
 
 
 def append_customers(table: Table, raw: DataFrame, load_time: datetime) -> None:
@@ -58,6 +65,6 @@ def load_validated_sales(silver: Tables, accepted: Table, quarantine: Table) ->
     """Replace ``accepted`` with the cleansed lines that pass every check, and ``quarantine`` with the rest."""
     sales = silver(SALES)
     checked = with_rejection_reasons(sales, silver(CUSTOMERS), silver(PRODUCTS))
-    passed, failed = accepted.stage_valid(checked, F.isnull("reasons"), sales.schema)
-    quarantine.replace(failed)
+    passed, whole = accepted.stage_valid(checked, F.isnull("reasons"), sales.schema)
+    quarantine.replace(whole.read(["invalid"]))
     accepted.replace(passed)

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import age_in, date_literal
-from starmill.functions.measures import repair_amount, repair_price
-from starmill.functions.text import NOT_AVAILABLE
+from starmill.functions.measures import repair_amount, repair_price, total
+from starmill.functions.text import NOT_AVAILABLE, fold
 from starmill.operators.columns import stack
 from starmill.plans.silver import ERP_GENDERS, LOCATION_ID_SEPARATOR, SALES_MEASURES
 from starmill.quality import rules
@@ -82,20 +82,63 @@ def bad_due_dates(raw_sales: DataFrame) -> DataFrame:
     return offenders.select(F.nullifzero("sls_due_dt").alias("sls_due_dt"))
 
 
+def _is_inconsistent() -> Column:
+    amount, quantity, price = map(F.col, SALES_MEASURES)
+    sound = (quantity > 0) & (price > 0) & (amount == quantity.cast("long") * price)
+    return ~sound.eqNullSafe(True)
+
+
+def _with_repairs() -> list[Column]:
+    amount, quantity, price = measures = [F.col(name) for name in SALES_MEASURES]
+    return [
+        amount.alias("old_sls_sales"),
+        quantity,
+        price.alias("old_sls_price"),
+        repair_amount(*measures).alias("sls_sales"),
+        repair_price(*measures).alias("sls_price"),
+    ]
+
+
 def inconsistent_measures(raw_sales: DataFrame) -> DataFrame:
     """Each raw combination of amount, quantity and price that is not positive and consistent, with its repair."""
-    amount, quantity, price = measures = [F.col(name) for name in SALES_MEASURES]
-    sound = (quantity > 0) & (price > 0) & (amount == quantity.cast("long") * price)
+    return raw_sales.where(_is_inconsistent()).select(*SALES_MEASURES).distinct().select(_with_repairs())
+
+
+def raw_sales_findings(raw_sales: DataFrame) -> DataFrame:
+    """``bad_due_dates`` and ``inconsistent_measures`` from one scan. Equal rows are counted in ``found_rows``."""
+    unlikely = rules.outside("sls_due_dt", *DUE_DATE_RANGE)
+    conditions = {"sales_due_date": unlikely, "sales_reconciliation": _is_inconsistent()}
+    on_date = F.col("check_name") == "sales_due_date"
+    due_date = F.when(on_date, F.nullifzero("sls_due_dt")).alias("sls_due_dt")
+    return (
+        rules.failing_rows(raw_sales, conditions)
+        .groupBy("check_name", due_date, *[F.when(~on_date, F.col(name)).alias(name) for name in SALES_MEASURES])
+        .agg(F.when(on_date, F.count("*")).otherwise(1).alias("found_rows"))
+        .select("check_name", "found_rows", "sls_due_dt", *_with_repairs())
+    )
+
+
+def sales_findings(sales: DataFrame, scanned: Observation) -> DataFrame:
+    """The lines that fail ``sales_checks`` and, by folded keys, the ``repeated_order_lines``, from one scan.
+
+    Equal rows are counted in ``found_rows``. ``scanned`` learns the number of ``lines``.
+    """
+    identities = F.col("check_name") == "sales_duplicate_lines"
+    failed = F.concat_ws(",", F.lit("sales_duplicate_lines"), rules.failed_checks(sales_checks()))
+    keys = {name: F.when(identities, fold(name)).otherwise(F.col(name)) for name in ("sls_ord_num", "sls_prd_key")}
     return (
-        raw_sales.where(~sound.eqNullSafe(True))
-        .select(*measures)
-        .distinct()
+        sales.withColumn("check_name", F.explode(F.split(failed, ",")))
+        .withColumns({**keys, "line": F.when(~identities, F.struct(*sales.drop(*keys).columns))})
+        .groupBy("check_name", *keys, "line")
+        .count()
+        .observe(scanned, total(F.when(identities, F.col("count"))).alias("lines"))
+        .where(~identities | (F.col("count") > 1))
         .select(
-            amount.alias("old_sls_sales"),
-            quantity,
-            price.alias("old_sls_price"),
-            repair_amount(*measures).alias("sls_sales"),
-            repair_price(*measures).alias("sls_price"),
+            "check_name",
+            F.when(identities, 1).otherwise(F.col("count")).alias("found_rows"),
+            *keys,
+            "line.*",
+            F.when(identities, F.col("count")).alias("duplicate_count"),
         )
     )
 

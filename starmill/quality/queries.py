@@ -22,7 +22,7 @@ from starmill.sources.tables import Layer
 def quality_checks_silver(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Run all 25 checks, store their findings and tell how many rows each found and whether it passed."""
     target = Layer(spark, scratch_folder(spark, "quality"))
-    return run_checks(extracts(spark, folder), silver_of(spark, folder, today), target, today).drop("error")
+    return run_checks(extracts(spark, folder), silver_of(spark, folder, today), target, today, "raise").drop("error")
 
 
 def quality_checks_gold(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,16 @@ import logging
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
-from typing import NamedTuple
+from itertools import chain
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starmill.functions.measures import total
+from starmill.plans.gold import Star
 from starmill.quality import checks
+from starmill.quality.integrity import star_checks
 from starmill.quality.rules import RowChecks, failing_rows
 from starmill.runtime import describe_error, in_parallel, small_frame
 from starmill.sources.extracts import Tables
@@ -18,73 +22,101 @@ from starmill.sources.tables import Layer
 
 log = logging.getLogger(__name__)
 
-SUMMARY = "summary"
+SUMMARY, STAR_SUMMARY = "summary", "star_summary"
 SUMMARY_SCHEMA = "check_name string, row_count bigint, passed boolean, error string"
 
-#: Whole tables listed for a person to look through. They are counted, not copied.
-LISTINGS = {"product_listing": PRODUCTS, "sales_listing": SALES, "location_listing": LOCATIONS}
+#: Checks that neither pass nor fail. The listings are whole tables, which are counted and not copied.
+INFORMATIONAL = {
+    *("product_listing", "sales_listing", "location_listing"),
+    *("product_line_values", "gender_values", "country_values"),
+}
 
-#: Checks that neither pass nor fail.
-INFORMATIONAL = {*LISTINGS, "product_line_values", "gender_values", "country_values"}
+
+class CheckError(RuntimeError):
+    """Some checks could not run. The others have, and the summary is stored."""
 
 
 class CheckGroup(NamedTuple):
-    """Checks that share a scan, and a table of findings whose column ``check_name`` tells them apart."""
+    """Checks that share a scan. ``run`` stores their findings and tells how many rows each has found."""
 
-    table_name: str
     check_names: Collection[str]
-    findings: Callable[[], DataFrame]
+    run: Callable[[], dict[str, int]]
+
+
+def check_groups(raw: Tables, silver: Tables, target: Layer, today: date) -> list[CheckGroup]:
+    """All checks. A table is opened only when its group runs, so a missing one fails no other group.
+
+    The column ``check_name`` tells the findings in a table apart. The sales are scanned once in each layer.
+    """
 
+    def store(table_name: str, names: Collection[str], findings: DataFrame) -> dict[str, int]:
+        rows = F.col("found_rows") if "found_rows" in findings.columns else F.lit(1)
+        counts = {name: total(F.when(F.col("check_name") == name, rows)) for name in names}
+        staged = target.table(table_name).stage(findings, **counts)
+        target.table(table_name).replace(staged)
+        return dict(staged.measures)
 
-def check_groups(raw: Tables, silver: Tables, today: date) -> list[CheckGroup]:
-    """All checks. A table is opened only when its group runs, so a missing one fails no other group."""
+    def group(table_name: str, names: Collection[str], findings: Callable[[], DataFrame]) -> CheckGroup:
+        return CheckGroup(names, lambda: store(table_name, names, findings()))
 
     def on_rows(table_name: str, conditions: RowChecks, rows: Callable[[], DataFrame]) -> CheckGroup:
-        return CheckGroup(table_name, conditions, lambda: failing_rows(rows(), conditions))
+        return group(table_name, conditions, lambda: failing_rows(rows(), conditions))
 
     def alone(name: str, rows: Callable[[], DataFrame]) -> CheckGroup:
-        return CheckGroup(name, [name], lambda: rows().select(F.lit(name).alias("check_name"), "*"))
+        return group(name, [name], lambda: rows().select(F.lit(name).alias("check_name"), "*"))
 
     def demographics() -> DataFrame:
         return checks.with_age(silver(DEMOGRAPHICS), today)
 
+    on_sales = [*checks.sales_checks(), "sales_duplicate_lines"]
+
+    def cleansed_sales() -> dict[str, int]:
+        scanned = Observation()
+        counts = store("sales_rows", on_sales, checks.sales_findings(silver(SALES), scanned))
+        return {**counts, "sales_listing": scanned.get["lines"]}
+
     return [
+        CheckGroup([*on_sales, "sales_listing"], cleansed_sales),
+        group("raw_sales", ["sales_due_date", "sales_reconciliation"], lambda: checks.raw_sales_findings(raw(SALES))),
         on_rows("product_rows", checks.product_checks(), lambda: silver(PRODUCTS)),
-        on_rows("sales_rows", checks.sales_checks(), lambda: silver(SALES)),
         on_rows("demographic_rows", checks.demographic_checks(today), demographics),
         on_rows("location_rows", checks.location_checks(), lambda: raw(LOCATIONS)),
-        CheckGroup("value_lists", checks.VALUE_LISTS, lambda: checks.value_lists(silver, today)),
+        group("value_lists", checks.VALUE_LISTS, lambda: checks.value_lists(silver, today)),
         alone("product_primary_key", lambda: checks.repeated_product_ids(silver(PRODUCTS))),
-        alone("sales_due_date", lambda: checks.bad_due_dates(raw(SALES))),
-        alone("sales_reconciliation", lambda: checks.inconsistent_measures(raw(SALES))),
-        alone("sales_duplicate_lines", lambda: checks.repeated_order_lines(silver(SALES))),
         alone("customer_id_duplicates", lambda: checks.repeated_customers(silver(DEMOGRAPHICS))),
-        *[alone(name, partial(silver, table)) for name, table in LISTINGS.items()],
+        CheckGroup(["product_listing"], lambda: {"product_listing": silver(PRODUCTS).count()}),
+        CheckGroup(["location_listing"], lambda: {"location_listing": silver(LOCATIONS).count()}),
     ]
 
 
-def _run_group(group: CheckGroup, target: Layer) -> list[tuple]:
+def _run_group(group: CheckGroup) -> list[tuple]:
     try:
-        findings = group.findings()
-        if group.table_name not in LISTINGS:
-            findings = target.table(group.table_name).replace(findings).read()
-        counts = dict(findings.groupBy("check_name").count().collect())
+        counts = group.run()
     except Exception as error:
-        log.error("Checks %s could not run: %s", group.table_name, describe_error(error))
+        log.error("Checks %s could not run: %s", ", ".join(group.check_names), describe_error(error))
         return [(name, None, False, describe_error(error)) for name in group.check_names]
     return [
-        (name, counts.get(name, 0), None if name in INFORMATIONAL else name not in counts, None)
-        for name in group.check_names
+        (name, counts[name], None if name in INFORMATIONAL else not counts[name], None) for name in group.check_names
     ]
 
 
-def run_checks(raw: Tables, silver: Tables, target: Layer, today: date) -> DataFrame:
+def run_checks(
+    raw: Tables, silver: Tables, target: Layer, today: date, on_error: Literal["raise", "record"] = "record"
+) -> DataFrame:
     """Run every check, store the findings and a summary in ``target``, and return the summary.
 
-    The checks run side by side and only read the checked tables. One that finds rows, or cannot run at
-    all, does not stop the others; the latter is reported as not passed, with its error.
+    The checks run side by side and only read the checked tables. One that finds rows, or cannot run at all,
+    does not stop the others. The latter is reported as not passed, with its error, and with ``on_error``
+    'raise' ends in a ``CheckError``.
     """
-    groups = check_groups(raw, silver, today)
-    outcomes = in_parallel(target.spark, *[partial(_run_group, group, target) for group in groups])
-    summary = small_frame(target.spark, [row for rows in outcomes for row in rows], SUMMARY_SCHEMA)
-    return target.table(SUMMARY).replace(summary).read()
+    groups = check_groups(raw, silver, target, today)
+    outcomes = list(chain(*in_parallel(target.spark, *[partial(_run_group, group) for group in groups])))
+    summary = target.table(SUMMARY).replace(small_frame(target.spark, outcomes, SUMMARY_SCHEMA).coalesce(1))
+    if on_error == "raise" and (errors := [f"{name} ({error})" for name, *_, error in outcomes if error]):
+        raise CheckError(f"Checks could not run: {', '.join(errors)}")
+    return summary.read()
+
+
+def run_star_checks(star: Star, target: Layer) -> DataFrame:
+    """Check that the keys of a star are unique and link up, and store and return that summary."""
+    return target.table(STAR_SUMMARY).replace(star_checks(star)).read()

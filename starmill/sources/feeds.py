@@ -26,12 +26,10 @@ def _misread(text: str, field: StructField) -> str:
     return f"({text} <> '' AND (`{field.name}` IS NULL OR NOT ({spelled})))"
 
 
-def parse_lines(lines: DataFrame, schema: StructType, text_width: int = TEXT_WIDTH) -> DataFrame:
-    """Bind the fields of every line but a header to ``schema`` by position; an empty field is null.
+def typed_lines(lines: DataFrame, schema: StructType, text_width: int = TEXT_WIDTH) -> DataFrame:
+    """Add the fields of the column ``line``, bound to ``schema`` by position, and ``reason``. An empty field is null.
 
-    ``lines`` has the columns file_name, line_no, feed and line. The result has the typed columns and
-    ``rejection``: null for a good line, otherwise a struct of those four and the first reason that applies
-    out of 'field_count', 'bad_value' and 'too_long'.
+    The reason is null for a good line, and otherwise the first of 'field_count', 'bad_value' and 'too_long'.
     """
     texts = [*(f"get(_fields, {position})" for position in range(len(schema) - 1)), "_last"]
     values, misread, too_long = [], ["false"], ["false"]
@@ -47,17 +45,25 @@ def parse_lines(lines: DataFrame, schema: StructType, text_width: int = TEXT_WID
              WHEN {" OR ".join(too_long)} THEN 'too_long'
         END
     """
-    last, rejection = "element_at(_fields, -1)", "struct(file_name, line_no, feed, line, reason)"
+    last = "element_at(_fields, -1)"
     return (
-        lines.where("line_no <> 1")
-        .selectExpr("*", "split(line, ',') AS _fields")
+        lines.selectExpr("*", "split(line, ',') AS _fields")
         .selectExpr("*", rf"left({last}, length({last}) - int(endswith(line, '\r'))) AS _last")
         .selectExpr("*", *values)
-        .selectExpr("*", f"{reason} AS reason")
-        .selectExpr(*[f"`{name}`" for name in schema.names], f"if(reason IS NULL, NULL, {rejection}) AS rejection")
+        .selectExpr("* EXCEPT (_fields, _last)", f"{reason} AS reason")
     )
 
 
+def parse_lines(lines: DataFrame, schema: StructType, text_width: int = TEXT_WIDTH) -> DataFrame:
+    """The typed columns of numbered lines (file_name, line_no, feed, line), headers left out, and ``rejection``.
+
+    That is null for a good line, and otherwise a struct of the four given columns and the reason.
+    """
+    rejection = "if(reason IS NULL, NULL, struct(file_name, line_no, feed, line, reason)) AS rejection"
+    typed = typed_lines(lines.where("line_no <> 1"), schema, text_width)
+    return typed.selectExpr(*[f"`{name}`" for name in schema.names], rejection)
+
+
 def rejections(parsed: DataFrame) -> DataFrame:
     """The bad lines among the result of ``parse_lines``."""
     # A plain filter would be pushed below the parsing, and split each line anew for every field it tests.

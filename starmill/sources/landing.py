@@ -1,130 +1,140 @@
-"""The landing folder: finding each feed's CSV files and reading them as numbered lines.
+"""The landing folder: finding each feed's CSV files and reading their lines, in one pass whatever their size.
 
 A file anywhere under the folder belongs to the feed that its name starts with, in any case and with or
-without the source system: ``crm/cust_info_0001.csv`` and ``CRM_CUST_INFO.csv`` are both crm_cust_info.
-Files restored from the archive of landed lines state their feed and name in their folders instead.
+without the source system: ``crm/cust_info_0001.csv`` and ``CRM_CUST_INFO.csv.gz`` are both crm_cust_info.
+Names that start with a dot or an underscore count as still being written. Files restored from the archive
+of landed lines state their feed in their folders, and a manifest has their names.
 """
 
 import re
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.runtime import materialize
-from starmill.sizing import spread
+from starmill.runtime import in_parallel
+from starmill.session import own_session
+from starmill.sizing import spread, tasks_needed
 from starmill.sources.folders import Folder
 from starmill.sources.schemas import RAW
 
-#: Files up to this size are read in one piece. Larger ones are split over tasks.
-WHOLE_FILE_BYTES = 32 * 2**20
-
 #: A restored file with more lines than this is written in several pieces.
 PIECE_LINES = 200_000
 
-_LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+#: The subfolder of restored files. The table beside it has the feed and the name behind each digest.
+RESTORED = "restored"
+
+_MANIFEST = "_manifest/names"
+_MANIFEST_SCHEMA = "digest string, archived_feed string, archived_name string"
+
+# The folder of a restored piece names its first line and the digest of its file.
+_PIECE = r"/piece=(-?[0-9]+)_([0-9a-f]{64})/[^/]+$"
+_FIRST_LINE = f"coalesce(try_cast(regexp_extract(path, '{_PIECE}', 1) AS bigint), 1)"
 
-# The folder of a restored piece names its first line and its file.
-_RESTORED = r"/piece=(-?[0-9]+)_([^/]*)/[^/]+$"
+# The reader drops this mark from the start of a file.
+_BYTE_ORDER_MARK = "\ufeff"
+
+# Spark packs no two stretches of files into a partition if opening one costs this much.
+_ONE_BLOCK_PER_PARTITION = {"spark.sql.files.openCostInBytes": "1g", "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
 
 
 def restore_files(archive: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
     """Write archived lines (file_name, line_no, feed, line) back out, unchanged, into the new ``folder``.
 
+    Later pieces of a file start with a byte-order mark, so that their first line cannot lose one of its own.
     Any further column of ``archive`` becomes an outer level of folders.
     """
     outer = [name for name in archive.columns if name not in ("file_name", "line_no", "feed", "line")]
+    digest = F.sha2(F.concat_ws(":", F.length("feed"), "feed", "file_name"), 256)
     pieces = spread(archive.withColumn("piece", F.floor((F.col("line_no") - 1) / piece_lines)), "file_name", "piece")
-    first_line = F.min("line_no").over(Window.partitionBy("feed", "file_name", "piece"))
-    folders = {"feed": F.url_encode("feed"), "piece": F.concat_ws("_", first_line, F.url_encode("file_name"))}
-    (
-        pieces.withColumns(folders)
+    folders = {
+        "feed": F.when(F.col("feed").isin(*RAW), F.col("feed")).otherwise("other"),
+        "piece": F.concat_ws("_", "first_line", digest),
+    }
+    mark = F.when(F.expr("line_no = first_line AND line_no <> 1"), _BYTE_ORDER_MARK)
+    lines = (
+        pieces.withColumn("first_line", F.min("line_no").over(Window.partitionBy("feed", "file_name", "piece")))
+        .withColumns(folders)
         .sortWithinPartitions(*outer, *folders, "line_no")
-        .select(*outer, *folders, "line")
-        .write.partitionBy(*outer, *folders)
-        .text(folder, lineSep="\n")
+        .select(*outer, *folders, F.concat_ws("", mark, "line"))
+    )
+    names = archive.select("feed", "file_name").distinct().select(digest, "*")
+    Folder(archive.sparkSession, folder).create()
+    in_parallel(
+        archive.sparkSession,
+        lambda: lines.write.partitionBy(*outer, *folders).text(f"{folder}/{RESTORED}", lineSep="\n"),
+        lambda: names.toDF("digest", "archived_feed", "archived_name").write.parquet(f"{folder}/{_MANIFEST}"),
     )
 
 
-def _carries(path: Column, feed: str) -> Column:
+def _feed_pattern(feed: str) -> str:
     system, entity = feed.split("_", 1)
-    return path.rlike(rf"/feed={feed}{_RESTORED}|(?i:/({system}_)?{entity}[^/]*\.csv)$")
-
-
-def _file_name(folder: Folder) -> Column:
-    """A file's name relative to the landing folder, or the name it had before it was archived."""
-    relative = F.regexp_replace("path", rf"^.*?{re.escape(folder.encoded_path())}/", "")
-    plain = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    # A restored name was percent-encoded by ``restore_files``, and that again when it became a folder name.
-    stated = F.regexp_extract(F.concat(F.lit("/"), plain), _RESTORED, 2)
-    restored = F.url_decode(F.replace(stated, F.lit("%25"), F.lit("%")))
-    return F.when(F.col("path").rlike(_RESTORED), restored).otherwise(plain).alias("file_name")
-
-
-def _first_line() -> Column:
-    return F.coalesce(F.regexp_extract("path", _RESTORED, 1).try_cast("long"), F.lit(1))
-
-
-def _line_scan(files: DataFrame) -> DataFrame:
-    return files.selectExpr("value AS line", "_metadata.file_path AS path", "_metadata.file_block_start AS block")
-
-
-def number_lines(scan: DataFrame, folder: str) -> DataFrame:
-    """Turn lines in reading order (line, path, block) into (file_name, line_no, feed, line).
-
-    A block is the stretch of a file that one task reads. The order in which lines were read is frozen by
-    writing them once; a line's number is then its place in its block plus the sizes of the earlier blocks.
-    """
-    lines = materialize(scan.withColumn("serial", F.monotonically_increasing_id()))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("size"))
-        .select(
-            "path",
-            "block",
-            _file_name(Folder(scan.sparkSession, folder)),
-            F.coalesce(*[F.when(_carries(F.col("path"), feed), feed) for feed in RAW]).alias("feed"),
-            (_first_line() + F.zeroifnull(F.sum("size").over(earlier)) - F.col("first_serial")).alias("shift"),
-        )
-        .where(F.isnotnull("feed"))
-    )
-    numbered = lines.join(materialize(blocks), ["path", "block"])
-    return numbered.selectExpr("file_name", "serial + shift AS line_no", "feed", "line")
+    return rf"/feed={feed}{_PIECE}|(?i:/({system}_)?{entity}[^/]*\.csv)(\.gz|\.bz2)?$"
 
 
 class Landing:
-    """The files in a landing folder, as listed when the object is made."""
+    """The files in a landing folder, as listed when the object is made, or only those with the given ``paths``."""
 
-    def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, folder: str, paths: Sequence[str] | None = None):
         self._folder = Folder(spark, folder)
         if not self._folder.exists():
             raise FileNotFoundError(f"There is no landing folder {folder}")
-        files = spark.read.load(self._folder.path, format="binaryFile", recursiveFileLookup=True)
-        small = F.col("_metadata.file_size") <= whole_file_bytes
-        self._small, self._large = files.where(small), None
-        if not files.where(~small).isEmpty():
-            self._large = spark.read.options(**_LINE_OPTIONS).text(self._folder.path).where(~small)
-        self._origin = F.array(F.struct(_file_name(self._folder), _first_line().alias("first_line")))
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths or [self._folder.path]]
+        reader = own_session(spark, _ONE_BLOCK_PER_PARTITION).read
+        self._text = reader.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
+        self._tasks = max(spark.sparkContext.defaultParallelism, tasks_needed(self._text))
+
+    @cached_property
+    def feeds_by_path(self) -> dict[str, str | None]:
+        """Every file's percent-encoded path with its feed, or with None if its name fits no feed."""
+        patterns = {feed: re.compile(_feed_pattern(feed)) for feed in RAW}
+        paths = sorted(self._text.inputFiles())
+        return {path: next((feed for feed in RAW if patterns[feed].search(path)), None) for path in paths}
+
+    def absent(self, feeds: Iterable[str]) -> list[str]:
+        """Those of ``feeds`` that have no file."""
+        return [feed for feed in feeds if feed not in self.feeds_by_path.values()]
+
+    def lines(self, feed: str | None = None) -> DataFrame:
+        """The lines of one feed's files or of all, as (path, block, position, line, is_header), without a shuffle.
+
+        A block is the stretch of a file that starts at that byte, and ``position`` counts its lines from 0.
+        The condition on the path is settled from the listing, so no other file is opened.
+        """
+        files = self._text.where(F.col("_metadata.file_path").rlike(_feed_pattern(feed))) if feed else self._text
+        return (
+            files.selectExpr(
+                "_metadata.file_path AS path",
+                "_metadata.file_block_start AS block",
+                f"monotonically_increasing_id() & {2**33 - 1} AS position",
+                "value AS line",
+            )
+            .selectExpr("*", f"position = 0 AND block = 0 AND {_FIRST_LINE} = 1 AS is_header")
+            .coalesce(self._tasks)
+        )
 
-    def lines(self, feed: str) -> DataFrame:
-        """The lines of a feed's files, headers included, as (file_name, line_no, feed, line).
+    def named(self, files: DataFrame) -> DataFrame:
+        """Add to rows with a ``path`` the ``file_name``, the number of its ``first_line``, and its ``archived_feed``.
 
-        The conditions on path and size are settled from the listing, so no other file is opened.
+        The name is relative to the landing folder, or the one that the file had before it was archived.
         """
-        wanted = _carries(F.col("_metadata.file_path"), feed)
-        lines = (
-            self._small.where(wanted)
-            .selectExpr("_metadata.file_path AS path", r"split(string(content), '\n') AS lines")
-            # As plain columns, Spark would work out the name anew for each line.
-            .select(F.inline(self._origin), "lines")
-            .selectExpr("*", "posexplode(slice(lines, 1, size(lines) - int(element_at(lines, -1) = '')))")
-            .selectExpr("file_name", "first_line + pos AS line_no", f"'{feed}' AS feed", "col AS line")
+        relative = F.regexp_replace("path", rf"^.*?{re.escape(self._folder.encoded_path())}/", "")
+        plain = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+        files = files.withColumns({"file_name": plain, "first_line": F.expr(_FIRST_LINE)})
+        manifest = self._folder / _MANIFEST
+        if not manifest.exists():
+            return files.withColumn("archived_feed", F.lit(None).cast("string"))
+        names = self._folder.spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest.path)
+        return (
+            files.join(names, F.regexp_extract("path", _PIECE, 2) == F.col("digest"), "left")
+            .withColumn("file_name", F.coalesce("archived_name", "file_name"))
+            .drop("digest", "archived_name")
         )
-        if self._large is not None:
-            lines = lines.unionByName(number_lines(_line_scan(self._large.where(wanted)), self._folder.path))
-        return lines
 
 
 def stream_landing(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
-    """The lines of files as they land. Pass each batch to ``number_lines``."""
-    return _line_scan(spark.readStream.options(maxFilesPerTrigger=max_files, **_LINE_OPTIONS).text(folder))
+    """The ``path`` of each file as it lands, at most ``max_files`` in a batch. The files are not opened."""
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.schema(columns).options(maxFilesPerTrigger=max_files, recursiveFileLookup=True)
+    return reader.load(folder, "binaryFile").select("path")

@@ -6,58 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmill.jobs.bronze import REJECTED_LINES, stage_lines
-from starmill.operators.columns import stack
+from starmill.jobs.bronze import FILE_LEDGER, LEDGER_SCHEMA, REJECTED_LINES, REJECTED_SCHEMA, stage_feed, stage_ignored
 from starmill.runtime import in_parallel
-from starmill.sources.landing import number_lines, stream_landing
+from starmill.sources.landing import Landing, stream_landing
 from starmill.sources.schemas import RAW
-from starmill.sources.tables import Layer, Snapshot, partitions_of
+from starmill.sources.tables import Layer, Snapshot
 from starmill.streaming.runner import lacks_batch, start_stream
 
-#: The bronze table with one row per ingested file.
-FILE_LEDGER = "file_ledger"
-
-_LEDGER_SCHEMA = "file_name string, feed string, rows_loaded bigint, rows_rejected bigint"
-
 
 def ingest_files(source: str, bronze: Layer, max_files: int = 10_000, interval: str | None = None) -> StreamingQuery:
     """Append the good lines of each new file in ``source`` to its raw table and quarantine the bad ones.
 
-    Bad lines never stop the stream. The eight tables commit separately and each remembers its last batch,
-    so a batch that was stopped halfway is completed without doubling anything.
+    A file is new unless the ledger has it, so the stream may take over from a full load. Bad lines never stop
+    it. The eight tables commit separately, the ledger last, and each remembers its last batch, so a batch that
+    was stopped halfway is completed without doubling anything.
     """
-    for name, schema in {**RAW, FILE_LEDGER: _LEDGER_SCHEMA}.items():
+    for name, schema in {**RAW, REJECTED_LINES: REJECTED_SCHEMA, FILE_LEDGER: LEDGER_SCHEMA}.items():
         bronze.table(name).create_if_missing(schema)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        _ingest_batch(number_lines(batch, source), batch_id, bronze)
+        held = bronze.read(FILE_LEDGER).select(F.expr("url_decode(replace(path, '+', '%2B')) AS path"))
+        if paths := [path for (path,) in batch.join(held, "path", "left_anti").collect()]:
+            _ingest_batch(Landing(bronze.spark, source, paths), batch_id, bronze)
 
     return start_stream(stream_landing(bronze.spark, source, max_files), ingest, bronze.root, interval)
 
 
-def _ingest_batch(lines: DataFrame, batch_id: int, bronze: Layer) -> None:
-    def append_once(name: str, rows: DataFrame | Snapshot) -> None:
-        if lacks_batch(bronze.table(name), batch_id):
-            bronze.table(name).append(rows, batch_id=batch_id)
-
-    def load(feed: str) -> DataFrame:
-        good, bad = stage_lines(bronze.table(feed), feed, lines.where(F.col("feed") == feed))
-        append_once(feed, good)
-        return bad
-
-    feeds = partitions_of(lines, F.col("feed"))
-    if not feeds:
-        return
-    rejected = stack(in_parallel(bronze.spark, *[partial(load, feed) for feed in feeds]))
-    ledger = (
-        stack([lines.select("file_name", "feed", "line_no"), rejected.select("file_name", "feed", "reason")])
-        .groupBy("file_name", "feed")
-        .agg(F.expr("count_if(line_no <> 1) - count(reason) AS rows_loaded"), F.expr("count(reason) AS rows_rejected"))
-    )
-    in_parallel(bronze.spark, partial(append_once, REJECTED_LINES, rejected), partial(append_once, FILE_LEDGER, ledger))
-
-
-def read_ledger(bronze: Layer) -> DataFrame:
-    """The lines loaded and rejected per file. A file restored in pieces is added up."""
-    totals = [F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected")]
-    return bronze.read(FILE_LEDGER).groupBy("file_name", "feed").agg(*totals)
+def _ingest_batch(landing: Landing, batch_id: int, bronze: Layer) -> None:
+    def append_once(name: str, *parts: Snapshot) -> None:
+        table, folders = bronze.table(name), {label: names for part in parts for label, names in part.folders.items()}
+        if folders and lacks_batch(table, batch_id):
+            table.append(Snapshot(table.root, parts[0].schema, folders), batch_id=batch_id)
+
+    feeds = [feed for feed in RAW if not landing.absent([feed])]
+    staged = in_parallel(bronze.spark, *[partial(stage_feed, bronze, landing, feed) for feed in feeds])
+    for feed, each in zip(feeds, staged, strict=True):
+        append_once(feed, each.rows)
+    append_once(REJECTED_LINES, *[each.rejected for each in staged])
+    append_once(FILE_LEDGER, stage_ignored(bronze, landing), *[each.files for each in staged])

@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starmill.functions.dates import as_instant
 from starmill.operators.columns import stack
 from starmill.runtime import scratch_folder
-from starmill.session import session_settings
+from starmill.session import own_session
 from starmill.sizing import scanned_bytes, task_count
 from starmill.sources.extracts import read_deliveries
 from starmill.sources.folders import Folder
-from starmill.sources.landing import restore_files
+from starmill.sources.landing import RESTORED, restore_files
 
 WAVES = 3
 
@@ -46,18 +46,20 @@ def replay_deliveries(start: Callable[..., StreamingQuery], *deliveries: DataFra
     for home, rows in zip(homes, deliveries, strict=True):
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet((home / "held").path)
 
+    # Each partition of a stream's state costs time in every batch and is never merged, so a short history gets few.
+    partitions = min(task_count(times), 2 + scanned_bytes(times) // _MIN_PARTITION_BYTES)
+    session = own_session(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
     def resume() -> StreamingQuery:
         inboxes = zip(homes, deliveries, strict=True)
-        return start(*[read_deliveries(spark, (home / "inbox").path, rows.schema) for home, rows in inboxes])
+        return start(*[read_deliveries(session, (home / "inbox").path, rows.schema) for home, rows in inboxes])
 
-    # Each partition of a stream's state costs time in every batch and is never merged, so a short history gets few.
-    partitions = min(task_count(times), 2 + scanned_bytes(times) // _MIN_PARTITION_BYTES)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        _release(homes, waves, resume)
+    _release(homes, waves, resume)
 
 
 def replay_files(start: Callable[[str], StreamingQuery], archive: DataFrame, waves: int = WAVES) -> None:
     """Let the files of an archive of landed lines land again, each whole, in the folder passed to ``start``."""
     home = Folder(archive.sparkSession, scratch_folder(archive.sparkSession, "replay"))
-    restore_files(archive.withColumn("wave", F.pmod(F.xxhash64("file_name"), waves)), (home / "held").path)
+    restore_files(archive.withColumn("wave", F.pmod(F.xxhash64("file_name"), waves)), (home / "inbox").path)
+    (home / "inbox" / RESTORED).move_to(home / "held")
     _release([home], waves, lambda: start((home / "inbox").path))

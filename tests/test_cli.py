@@ -13,6 +13,8 @@ from tests.datasets import LANDED_FILES, write_files
 
 def test_the_layers_are_loaded_checked_queried_and_exported_step_by_step(spark, tmp_path, capsys):
     source, warehouse = write_files(tmp_path / "landing", LANDED_FILES), str(tmp_path / "warehouse")
+    assert [main([command, f"{source}/crm", warehouse]) for command in ("landing", "bronze", "refresh")] == [1, 1, 1]
+    assert main(["landing", source, warehouse]) == 0
     assert main(["bronze", source, warehouse, "--max-bad-lines", "0"]) == 1
     assert "has 1 bad lines" in capsys.readouterr().err
     assert main(["bronze", source, warehouse, "--resume"]) == 0

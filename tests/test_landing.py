@@ -1,15 +1,19 @@
 """Finding, numbering and parsing the lines of landed files. The damaged lines are made up for the tests."""
 
+import gzip
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql.types import StructType
 
+from starmill.jobs.bronze import REJECTED_LINES, load_bronze, read_ledger
+from starmill.jobs.landing_check import check_landing
 from starmill.session import session_settings
 from starmill.sources.feeds import parse_lines
 from starmill.sources.landing import Landing, restore_files
-from starmill.sources.schemas import EXTRACTS, FEED_LINES, LOCATIONS
-from tests.compare import assert_rows
+from starmill.sources.schemas import CATEGORIES, DEMOGRAPHICS, EXTRACTS, FEED_LINES, LOCATIONS
+from starmill.sources.tables import Table
+from tests.compare import assert_rows, physical_plan
 from tests.datasets import write_files
 
 LINES = EXTRACTS[FEED_LINES]
@@ -36,20 +40,60 @@ def test_lines_are_typed_or_rejected_for_the_first_reason_that_applies(frame):
     assert_rows(rejected, [(line, reason) for reason, lines in bad.items() for line in lines])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 20])
-def test_lines_are_numbered_per_file_even_when_it_is_split_over_tasks(spark, tmp_path, whole_file_bytes):
-    long = [f"CU-{number},DE\r" if number % 50 else "" for number in range(1, 400)]
-    files = {"erp/LOC_A101.csv": long, "new é+%/erp_loc_a101_2.csv": ["cid,cntry", "", "a\rb"]}
-    write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})
-    write_files(tmp_path, {"erp/loc_a101_empty.csv": "", "erp/cust_az12.csv": "other", "erp/loc_a101.txt": "other"})
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        found = Landing(spark, str(tmp_path), whole_file_bytes).lines(LOCATIONS)
-        expected = [(name, no, LOCATIONS, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]
-        assert_rows(found, expected)
+def assert_loaded(spark, source: str, location: str, files: dict[str, list[str]]) -> None:
+    """Of the data lines, those with one comma are in the table and the others in quarantine, under their numbers."""
+    bronze = load_bronze(spark, source, location, feeds=[LOCATIONS], max_bad_lines=None).layer
+    data = [(name, no, LOCATIONS, line) for name, lines in files.items() for no, line in enumerate(lines[1:], 2)]
+    good = [tuple(line.removesuffix("\r").split(",")) for *_, line in data if "," in line]
+    assert_rows(bronze.read(LOCATIONS), good)
+    assert_rows(bronze.read(REJECTED_LINES).drop("reason"), [row for row in data if "," not in row[-1]])
+    assert_rows(read_ledger(bronze).select("file_name"), zip(files))
+
+
+@pytest.mark.parametrize("block_bytes", [10**6, 500])
+def test_lines_are_numbered_per_file_even_when_it_is_split_over_tasks(spark, tmp_path, block_bytes):
+    long = [f"\ufeffCU-{number},DE\r" if number % 50 else "" for number in range(1, 400)]
+    files = {"erp/LOC_A101.csv": long, "new é+%/erp_loc_a101_2.csv": ["cid,cntry", "", "a\rb", "cid,cntry"]}
+    files |= {f"many/loc_a101_{number}.csv": ["any,header", f"CU-{number},US", "bad"] for number in range(40)}
+    source = write_files(tmp_path / "in", {name: "\n".join(lines) for name, lines in files.items()})
+    write_files(tmp_path / "in", {"erp/loc_a101_empty.csv": "", "erp/cust_az12.csv": "other", "loc_a101.txt": "other"})
+    files["loc_a101.csv.gz"] = long
+    (tmp_path / "in/loc_a101.csv.gz").write_bytes(gzip.compress("\n".join(long).encode()))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        lines = Landing(spark, source).lines(LOCATIONS)
+        assert "Exchange" not in physical_plan(lines)
+        assert lines.where("block > 0").isEmpty() == (block_bytes > 10_000)
+        assert_loaded(spark, source, str(tmp_path / "out"), files)
 
 
 def test_restored_files_hold_the_archived_lines_under_their_own_names(spark, frame, tmp_path):
-    names = ("a/b.csv", "_hidden é+%20*=.csv", "../up.csv", "")
-    archive = [(name, no, LOCATIONS, f"line {no}\r" * (no % 3)) for name in names for no in range(1, 12)]
+    names = ("a/b.csv", "_hidden é+%20*=.csv", "../up.csv", "", "crm/выгрузка_клиентов_за_декабрь.csv" * 20)
+    lines = [f"\ufeffline,{no}\r" if no % 3 else "" for no in range(1, 12)]
+    archive = [(name, no, LOCATIONS, line) for name in names for no, line in enumerate(lines, 1)]
     restore_files(frame(archive[::-1], LINES), str(tmp_path / "landing"), piece_lines=4)
-    assert_rows(Landing(spark, str(tmp_path / "landing")).lines(LOCATIONS), archive)
+    assert_loaded(spark, str(tmp_path / "landing"), str(tmp_path / "out"), dict.fromkeys(names, lines))
+
+
+def test_every_file_and_every_absent_feed_is_accounted_for(spark, tmp_path):
+    files = {
+        "loc_a101_1.csv": "\ufeffCID,cntry\r\nCU-1,DE\r\n\r\n",
+        "loc_a101_2.csv": "cid,cntry\n",
+        "loc_a101_3.csv": "cntry,cid\nDE,CU-1",
+        "loc_a101_4.csv": "",
+        "px_cat_g1v2.csv": "id,cat,subcat,maintenance\n",
+        "cust_az12.csv.zip": "made up\n",
+    }
+    findings = Table(spark, str(tmp_path / "findings"))
+    check_landing(spark, write_files(tmp_path / "in", files), findings, [LOCATIONS, DEMOGRAPHICS])
+    assert_rows(
+        findings.read(),
+        [
+            (LOCATIONS, "loc_a101_1.csv", 2, "ready", False),
+            (LOCATIONS, "loc_a101_2.csv", 0, "no_data", False),
+            (LOCATIONS, "loc_a101_3.csv", 1, "wrong_header", False),
+            (LOCATIONS, "loc_a101_4.csv", 0, "wrong_header", False),
+            (CATEGORIES, "px_cat_g1v2.csv", 0, "unknown_feed", False),
+            (None, "cust_az12.csv.zip", 0, "unknown_feed", False),
+            (DEMOGRAPHICS, None, 0, "absent", True),
+        ],
+    )

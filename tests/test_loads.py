@@ -1,5 +1,6 @@
 """The batch jobs, from a few made-up CSV files to the published star."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -8,15 +9,16 @@ import pytest
 from starmill.defaults import LOAD_TIME, TODAY
 from starmill.jobs import gold
 from starmill.jobs.audit import LoadError, read_audit
-from starmill.jobs.bronze import REJECTED_LINES, load_bronze
+from starmill.jobs.bronze import FILE_LEDGER, REJECTED_LINES, AbsentFeeds, load_bronze
 from starmill.jobs.queries import sample_customer_slice, warehouse_full_refresh
 from starmill.jobs.refresh import refresh_warehouse
 from starmill.jobs.silver import load_silver
 from starmill.plans.extracted import silver_of
+from starmill.quality import checks
 from starmill.sources.extracts import extracts
 from starmill.sources.schemas import CUSTOMERS, FEED_LINES, PRODUCTS, RAW, SALES, SILVER
 from starmill.sources.tables import Warehouse
-from tests.compare import assert_rows, bag, run_sql
+from tests.compare import assert_rows, bag, physical_plan, run_sql
 from tests.datasets import LANDED_FILES, write_extracts, write_files
 
 
@@ -54,6 +56,13 @@ def test_a_refresh_publishes_the_star_and_a_second_one_changes_nothing(spark, so
     rejected = warehouse.bronze.read(REJECTED_LINES).select("file_name", "line_no", "reason")
     assert_rows(rejected, [("crm/sales_details.csv", 4, "field_count")])
     assert warehouse.quality.read("summary").count() == 25
+    unlinked = warehouse.quality.read("star_summary").where("NOT passed")
+    assert_rows(unlinked, [("customer_key_present", 1, False), ("product_key_present", 1, False)])
+    assert [spark.newSession().table(f"nightly_{name}.{CUSTOMERS}").count() for name in ("bronze", "silver")] == [4, 2]
+    for table in ("fact_sales", "nightly.fact_sales", f"nightly_silver.{SALES}"):
+        march = spark.sql(f"SELECT * FROM {table} WHERE order_month = 202503")
+        assert march.count() == 2
+        assert re.search(r"PartitionFilters: \[[^]]*= 202503", physical_plan(march))
     for layer in (warehouse.bronze, warehouse.silver, warehouse.gold):
         assert_rows(read_audit(layer).where("status = 'finished' AND seconds > 0").select("load_no"), [(1,), (2,)])
 
@@ -71,6 +80,37 @@ def test_a_damaged_feed_stops_the_raw_load_and_a_later_run_resumes_it(spark, sou
     assert [resumed.layer.read(name).count() for name in (CUSTOMERS, SALES)] == [4, 3]
 
 
+def test_a_skipped_feed_leaves_the_quarantine_and_the_ledger_alone(spark, source, location):
+    write_files(Path(source), {"crm/cust_info.csv": "header\n" + "bad\n" * 11})
+    bronze = load_bronze(spark, source, location, on_error="record").layer
+    assert_rows(bronze.read(REJECTED_LINES).select("feed"), [(CUSTOMERS,)] * 11)
+    assert bronze.read(FILE_LEDGER).isEmpty()
+
+
+def test_files_that_fit_no_feed_show_in_the_audit(spark, source, location):
+    bronze = load_bronze(spark, write_files(Path(source), {"sales_details.xlsx": "made up"}), location, feeds=[]).layer
+    assert_rows(read_audit(bronze).where("status = 'finished'").select("files_ignored"), [(1,)])
+    assert_rows(bronze.read(FILE_LEDGER).select("file_name", "feed"), [("sales_details.xlsx", None)])
+
+
+def test_a_broken_check_or_an_absent_feed_leaves_the_old_star_published(spark, source, location, monkeypatch):
+    def unreadable(rows):
+        raise OSError("the disk is gone")
+
+    refresh_warehouse(spark, source, location, TODAY)
+    write_files(Path(source), {"crm/sales_details.csv": "header\n"})
+    monkeypatch.setattr(checks, "repeated_customers", unreadable)
+    with pytest.raises(LoadError, match="customer_id_duplicates .*the disk is gone"):
+        refresh_warehouse(spark, source, location, TODAY)
+
+    warehouse = Warehouse(spark, location)
+    versions = [warehouse.bronze.table(name).snapshot().version for name in RAW]
+    with pytest.raises(AbsentFeeds, match="no file for erp_cust_az12, erp_loc_a101"):
+        refresh_warehouse(spark, f"{source}/crm", location, TODAY)
+    assert [warehouse.bronze.table(name).snapshot().version for name in RAW] == versions
+    assert gold.read_star(warehouse.gold).lines.count() == spark.table(gold.FACT_SALES).count() == 3
+
+
 def test_a_failed_feed_stops_the_refresh_before_anything_is_published(spark, tmp_path):
     lines = [("a.csv", number, CUSTOMERS, "too few fields") for number in range(1, 13)]
     result = warehouse_full_refresh(spark, write_extracts(tmp_path, {FEED_LINES: lines}))

@@ -9,8 +9,8 @@ from starmill.quality.rules import duplicates, failing_rows
 from starmill.quality.suite import run_checks
 from starmill.sources.extracts import extracts
 from starmill.sources.schemas import DEMOGRAPHICS, RAW, SALES
-from starmill.sources.tables import Layer
-from tests.compare import assert_matches_sql, assert_rows
+from starmill.sources.tables import Layer, Table
+from tests.compare import assert_matches_sql, assert_rows, physical_plan
 
 
 def test_checks_that_cannot_run_do_not_stop_the_others_from_storing_their_findings(spark, awkward_folder, tmp_path):
@@ -32,6 +32,22 @@ def test_checks_that_cannot_run_do_not_stop_the_others_from_storing_their_findin
         assert_matches_sql(target.read(name), f"dq_{name}", awkward_folder)
 
 
+def test_the_sales_are_scanned_once_in_each_layer(spark, awkward_folder, tmp_path, monkeypatch):
+    opened, plans, stage = [], [], Table.stage
+
+    def watched(tables):
+        return lambda name: opened.append(name) or tables(name)
+
+    def watched_stage(table, rows, **measures):
+        plans.append(physical_plan(rows))
+        return stage(table, rows, **measures)
+
+    monkeypatch.setattr(Table, "stage", watched_stage)
+    layers = map(watched, (extracts(spark, awkward_folder), silver_of(spark, awkward_folder)))
+    run_checks(*layers, Layer(spark, str(tmp_path)), TODAY)
+    assert opened.count(SALES) == "".join(plans).count("FileScan parquet [sls_") == 2
+
+
 def test_a_row_is_listed_once_for_each_check_that_it_fails(frame):
     rows = frame([(None, None, "X"), (" ", None, "male "), ("CU1", None, "n/a"), ("\t", None, None)], RAW[DEMOGRAPHICS])
     assert_rows(
