@@ -1,6 +1,6 @@
 """Keeping stored tables current from deliveries of changes, without reloading them.
 
-Each merge rewrites only the partitions that it touches and commits them at once. Its ``action`` column
-tells how a row relates to the first load ('kept', 'updated' or 'inserted'), so a repeated merge leaves
-even that as it was.
+Each merge writes only what it touches and commits that at once. Deliveries may be merged in any order, in parts
+and repeatedly. The ``action`` column tells how a row relates to the first load ('kept', 'updated' or 'inserted'),
+so a repeated merge leaves even that as it was.
 """

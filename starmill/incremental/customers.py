@@ -5,18 +5,18 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.incremental.buckets import bucket_count, bucket_of
 from starmill.operators.columns import require_keys, stack
 from starmill.operators.history import field_changes, recency_rank
 from starmill.operators.joins import lookup
 from starmill.plans.silver import cleanse_customers, customer_rules
-from starmill.runtime import materialize, scratch_scope
-from starmill.sizing import fits_broadcast
+from starmill.runtime import scratch_scope
 from starmill.sources.schemas import CUSTOMERS, RAW
-from starmill.sources.tables import Table, gathered, partitions_of
+from starmill.sources.tables import Table
 
 FIELDS = RAW[CUSTOMERS].names
 
+_BASE, _CHANGES = "base", "changes"
+
 
 def _as_changes(records: DataFrame) -> DataFrame:
     """Raw records in the form in which they compete. A null ``delivered_at`` marks the first load."""
@@ -68,18 +68,29 @@ class CustomerTable:
 
     ``received`` is the winning record as it arrived, kept because ties are broken on raw values. A row
     whose ``action`` is 'placeholder' stands in for a buyer whose record has not come yet.
+
+    A merge only appends its rows, and ``read`` resolves them against the base. Once they outnumber the base they
+    are folded into it, so a delivery costs in proportion to its own size however large the table is.
     """
 
     def __init__(self, table: Table):
         self.table = table
 
+    def read(self) -> DataFrame:
+        """The current row of every customer. Only those with changes go through an aggregation."""
+        snapshot = self.table.snapshot()
+        base, changes = snapshot.read([_BASE]), snapshot.read([_CHANGES])
+        changed, others = (base.join(changes.select("cst_id"), "cst_id", how) for how in ("left_semi", "left_anti"))
+        return stack([others, _resolve(stack([changed, changes]))]) if snapshot.notes["changed_rows"] else base
+
     def load(self, raw: DataFrame, **notes: Any) -> None:
         """Start the table afresh from the CRM's records."""
-        buckets = bucket_count(raw)
-        bucket = bucket_of("cst_id", buckets)
         records = raw.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
-        staged = self.table.stage(gathered(_resolve(_as_changes(records)), bucket), bucket)
-        self.table.replace(staged, buckets=buckets, sales_batch=None, **notes)
+        self._rebase(_resolve(_as_changes(records)), sales_batch=None, **notes)
+
+    def compact(self) -> None:
+        """Fold the changes into the base."""
+        self._rebase(self.read())
 
     def merge(self, deliveries: DataFrame, **notes: Any) -> None:
         """Upsert delivered records. The latest date wins, then the latest delivery, so stale ones never do."""
@@ -103,17 +114,16 @@ class CustomerTable:
         placeholders = early.groupBy("cst_id").agg(
             F.min("delivered_at").alias("inferred_at"), F.sum("count").alias("early_lines")
         )
-        self._absorb(materialize(placeholders), {"sales_batch": batch})
+        self._absorb(placeholders, {"sales_batch": batch})
+
+    def _rebase(self, rows: DataFrame, **notes: Any) -> None:
+        staged = self.table.stage(rows, F.lit(_BASE))
+        self.table.replace(staged, base_rows=staged.row_count, changed_rows=0, **notes)
 
     def _absorb(self, changes: DataFrame, notes: dict[str, Any]) -> None:
         snapshot = self.table.snapshot()
-        bucket = bucket_of("cst_id", snapshot.notes["buckets"])
-        touched = partitions_of(changes, bucket)
-        stored, ids = snapshot.read(touched), changes.select("cst_id")
-        if fits_broadcast(ids):
-            # The other customers then go from each bucket's old files to its new ones without a shuffle.
-            concerned, others = (stored.join(ids, "cst_id", how) for how in ("left_semi", "left_anti"))
-            rows = stack([others, gathered(_resolve(stack([concerned, changes])), bucket)])
-        else:
-            rows = gathered(_resolve(stack([stored, changes])), bucket)
-        self.table.replace_partitions(self.table.stage(rows, bucket), touched, **notes)
+        staged = self.table.stage(_resolve(stack([snapshot.read([]), changes])), F.lit(_CHANGES))
+        changed_rows = snapshot.notes["changed_rows"] + staged.row_count
+        self.table.append(staged, changed_rows=changed_rows, **notes)
+        if changed_rows > snapshot.notes["base_rows"]:
+            self.compact()

@@ -1,11 +1,13 @@
-"""Customer surrogate keys that survive later loads, so that stored facts need no rebuild."""
+"""Surrogate keys that survive later loads, so that stored facts need no rebuild."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.columns import require_keys
-from starmill.operators.ordering import number_rows
-from starmill.runtime import scratch_scope
+from starmill.operators.columns import require_keys, stack
+from starmill.operators.ordering import number_rows, running_totals
+from starmill.runtime import materialize, scratch_scope
 from starmill.sources.tables import Table
 
 
@@ -23,3 +25,22 @@ def assign_customer_keys(key_map: Table, records: DataFrame) -> None:
         newcomers, assigned = newcomers.join(stored, "customer_id", "left_anti"), stored.count()
     numbered = number_rows(newcomers, ["first_delivered_at", "customer_id"], "customer_key", first=assigned + 1)
     key_map.append(numbered.select("customer_id", "customer_key", "first_delivered_at"))
+
+
+def carry_keys(stored: DataFrame, rows: DataFrame, key: str, business_key: Column, order: Sequence[str]) -> DataFrame:
+    """Give the new ``rows`` of a dimension the surrogate ``key`` that their business key has in ``stored``.
+
+    Where a business key has several rows, they take its keys in ``order``. The rows left over are numbered on
+    from the highest stored key, so the fact stays right for every business key that has as many rows as before.
+    """
+
+    def with_slot(table: DataFrame, by: Sequence[str]) -> DataFrame:
+        marked = table.withColumns({"_business": business_key, "_one": F.lit(1)})
+        counted = running_totals(marked, by, ["_one"], ["_business"])
+        return counted.withColumn("_slot", F.struct("_business", "running__one"))
+
+    held = with_slot(stored, [key]).select("_slot", key)
+    matched = materialize(with_slot(rows, order).join(held, "_slot", "left").select(key, *rows.columns))
+    (highest,) = stored.agg(F.zeroifnull(F.max(key))).first()
+    newcomers = number_rows(matched.where(F.isnull(key)).drop(key), order, key, first=highest + 1)
+    return stack([require_keys(matched, key), newcomers])

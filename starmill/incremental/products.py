@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import fold
 from starmill.incremental.buckets import bucket_count, bucket_of
-from starmill.incremental.upsert import plan_upsert
-from starmill.operators.columns import require_keys
+from starmill.incremental.screening import screened
+from starmill.incremental.upsert import plan_upsert, with_delivery
 from starmill.operators.history import keep_latest
 from starmill.plans.silver import cleanse_products
 from starmill.runtime import scratch_scope
-from starmill.sources.schemas import PRODUCTS, RAW
+from starmill.sources.schemas import PRODUCTS, RAW, TEXT_WIDTH
 from starmill.sources.tables import Snapshot, Table, gathered
 
 
@@ -34,22 +34,29 @@ class ProductHistory:
     def __init__(self, table: Table):
         self.table = table
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop("received", "delivery")
+
     def load(self, raw: DataFrame, **notes: Any) -> None:
         """Start the history afresh from the CRM's versions."""
         buckets = bucket_count(raw)
-        versions = raw.select(_received(), F.lit("kept").alias("action"))
+        versions = with_delivery(raw).select(_received(), "delivery", F.lit("kept").alias("action"))
         self.table.replace(self._stage(versions, _product_bucket(buckets)), buckets=buckets, **notes)
 
     @scratch_scope()
-    def merge(self, deliveries: DataFrame, set_aside: Table) -> None:
-        """Let each id's last delivered version replace the stored ones. ``set_aside`` gets the rows without an id."""
-        set_aside.replace(deliveries.where(F.isnull("prd_id")))
+    def merge(self, deliveries: DataFrame, set_aside: Table, text_width: int | None = TEXT_WIDTH) -> None:
+        """Let each id's last delivered version replace the stored ones, unless a later delivery already has.
+
+        ``set_aside`` gains the rows without an id or with text over ``text_width``.
+        """
         snapshot = self.table.snapshot()
         bucket = _product_bucket(snapshot.notes["buckets"])
-        latest = keep_latest(require_keys(deliveries, "prd_id"), ["prd_id"], ["delivered_at"])
-        versions, touched = plan_upsert(snapshot, latest.select("prd_id", _received()), [F.col("prd_id")], bucket)
-        self.table.replace_partitions(self._stage(versions, bucket), touched)
+        latest = keep_latest(screened(deliveries, ["prd_id"], set_aside, text_width), ["prd_id"], ["delivered_at"])
+        changes = with_delivery(latest).select("prd_id", _received(), "delivery")
+        versions, touched = plan_upsert(snapshot, changes, [F.col("prd_id")], bucket)
+        if touched:
+            self.table.replace_partitions(self._stage(versions, bucket), touched)
 
     def _stage(self, versions: DataFrame, bucket: Column) -> Snapshot:
-        closed = cleanse_products(versions.select("received.*", "action", "received"))
+        closed = cleanse_products(versions.select("received.*", "action", "received", "delivery"))
         return self.table.stage(gathered(closed, bucket), bucket)

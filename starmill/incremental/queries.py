@@ -10,8 +10,8 @@ from starmill.incremental.keys import assign_customer_keys
 from starmill.incremental.products import ProductHistory
 from starmill.incremental.refresh import refresh_incrementally
 from starmill.incremental.sales import SalesTable
+from starmill.incremental.screening import screen_deliveries
 from starmill.incremental.totals import MonthlyTotals, changed_totals
-from starmill.plans.extracted import silver_of
 from starmill.runtime import scratch_folder
 from starmill.sources.extracts import extracts, read_extract
 from starmill.sources.schemas import (
@@ -32,6 +32,11 @@ def warehouse_incremental_refresh(spark: SparkSession, folder: str, today: date
     return star.sales("customer_id", "product_number")
 
 
+def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen all deliveries, quarantine the rows without identity or with over-wide text, and return the ledger."""
+    return screen_deliveries(extracts(spark, folder), Layer(spark, scratch_folder(spark, "screened")))
+
+
 def _stored_customers(spark: SparkSession, folder: str) -> CustomerTable:
     customers = CustomerTable(Table(spark, scratch_folder(spark, CUSTOMERS)))
     customers.load(read_extract(spark, folder, CUSTOMERS))
@@ -42,7 +47,7 @@ def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the delivered customer records, without letting stale ones overwrite newer ones."""
     customers = _stored_customers(spark, folder)
     customers.merge(read_extract(spark, folder, CUSTOMER_DELIVERIES))
-    return customers.table.read().select(*FIELDS, "action")
+    return customers.read().select(*FIELDS, "action")
 
 
 def customer_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +61,7 @@ def dim_customers_inferred(spark: SparkSession, folder: str) -> DataFrame:
     customers, raw = _stored_customers(spark, folder), extracts(spark, folder)
     customers.add_placeholders(raw(SALES_DELIVERIES), raw(CUSTOMER_DELIVERIES))
     customers.merge(raw(CUSTOMER_DELIVERIES))
-    inferred = customers.table.read().where("inferred_at IS NOT NULL")
+    inferred = customers.read().where("inferred_at IS NOT NULL")
     return inferred.selectExpr(
         "cst_id AS customer_id",
         "inferred_at",
@@ -80,8 +85,8 @@ def merge_product_versions(spark: SparkSession, folder: str) -> DataFrame:
     layer, raw = Layer(spark, scratch_folder(spark, "merge")), extracts(spark, folder)
     history = ProductHistory(layer.table(PRODUCTS))
     history.load(raw(PRODUCTS))
-    history.merge(raw(PRODUCT_DELIVERIES), layer.table("set_aside"))
-    return history.table.read().drop("received")
+    history.merge(raw(PRODUCT_DELIVERIES), layer.table("set_aside"), text_width=None)
+    return history.read()
 
 
 def merge_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,14 +94,15 @@ def merge_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     layer, raw = Layer(spark, scratch_folder(spark, "merge")), extracts(spark, folder)
     sales = SalesTable(layer.table(SALES))
     sales.load(raw(SALES))
-    sales.merge(raw(SALES_DELIVERIES), layer.table("set_aside"))
-    return sales.table.read()
+    sales.merge(raw(SALES_DELIVERIES), layer.table("set_aside"), text_width=None)
+    return sales.read()
 
 
 def refresh_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Update the stored monthly product totals for the delivered sales, and list the totals that changed."""
-    totals, sales = MonthlyTotals(Table(spark, scratch_folder(spark, "totals"))), silver_of(spark, folder)(SALES)
-    totals.load(sales)
-    before = totals.table.snapshot()
-    totals.adjust(sales, read_extract(spark, folder, SALES_DELIVERIES))
-    return changed_totals(before, totals.table.snapshot())
+    layer, raw = Layer(spark, scratch_folder(spark, "merge")), extracts(spark, folder)
+    sales, totals = SalesTable(layer.table(SALES)), MonthlyTotals(layer.table("totals"))
+    sales.load(raw(SALES))
+    before = totals.follow(sales.table)
+    sales.merge(raw(SALES_DELIVERIES), layer.table("set_aside"), text_width=None)
+    return changed_totals(before, totals.follow(sales.table))

@@ -1,23 +1,24 @@
-"""The job between two full refreshes: merge the deliveries and publish the star again."""
+"""The job between two full refreshes: merge the deliveries and bring the star up to date."""
 
 from datetime import date
-from typing import TypeVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.incremental.customers import CustomerTable
 from starmill.incremental.products import ProductHistory
 from starmill.incremental.sales import SalesTable
-from starmill.jobs.gold import load_gold, read_star
+from starmill.incremental.screening import screened
+from starmill.incremental.star import update_star
+from starmill.jobs.gold import read_star
 from starmill.plans.gold import Star
 from starmill.plans.silver import cleansed
+from starmill.quality.suite import run_star_checks
 from starmill.runtime import in_parallel
 from starmill.sources import schemas
 from starmill.sources.extracts import Tables
 from starmill.sources.tables import Warehouse
 
-Target = TypeVar("Target", CustomerTable, ProductHistory, SalesTable)
-
 
 def refresh_incrementally(
     spark: SparkSession,
@@ -28,34 +29,40 @@ def refresh_incrementally(
     raw: Tables | None = None,
     database: str | None = None,
 ) -> Star:
-    """Merge delivered customers, products and order lines into the layer ``merged``, and publish its star.
+    """Merge delivered customers, products and order lines into the layer ``merged``; check and publish its star.
 
     A merged table starts from its table in ``raw``, by default the bronze layer, and starts afresh once bronze
-    has been loaded again. Repeating a run changes nothing, so after a failure run the job again.
+    has been loaded again. Rows without identity or with over-wide text are set aside. Published keys stay, and
+    only the fact's affected months are rewritten. Repeating a run changes nothing, so after a failure run it again.
     """
     warehouse = Warehouse(spark, location)
     raw, merged = raw or warehouse.bronze.read, warehouse.merged
+    targets = {
+        schemas.CUSTOMERS: CustomerTable(merged.table("customer_log")),
+        schemas.PRODUCTS: ProductHistory(merged.table(schemas.PRODUCTS)),
+        schemas.SALES: SalesTable(merged.table(schemas.SALES)),
+    }
+    customers, products, sales = targets.values()
 
-    def started(kind: type[Target], name: str) -> Target:
+    def start(name: str) -> None:
         # The notes of a raw table name its load or its stream's batch, so they change when its rows do.
-        target, source = kind(merged.table(name)), warehouse.bronze.table(name).snapshot().notes
-        if target.table.snapshot().notes.get("source") != source:
-            target.load(raw(name), source=source)
-        return target
+        source = warehouse.bronze.table(name).snapshot().notes
+        if targets[name].table.snapshot().notes.get("source") != source:
+            targets[name].load(raw(name), source=source)
 
     def merge_customers() -> None:
-        started(CustomerTable, schemas.CUSTOMERS).merge(deliveries(schemas.CUSTOMER_DELIVERIES))
-
-    def merge_products() -> None:
-        history = started(ProductHistory, schemas.PRODUCTS)
-        history.merge(deliveries(schemas.PRODUCT_DELIVERIES), merged.table("products_set_aside"))
-
-    def merge_sales() -> None:
-        started(SalesTable, schemas.SALES).merge(deliveries(schemas.SALES_DELIVERIES), merged.table("sales_set_aside"))
+        records = deliveries(schemas.CUSTOMER_DELIVERIES)
+        customers.merge(screened(records, ["cst_id"], merged.table("customers_set_aside")))
 
     def current(name: str) -> DataFrame:
-        return merged.read(name) if merged.table(name).exists() else cleansed(raw, today)(name)
+        return targets[name].read() if name in targets else cleansed(raw, today)(name)
 
-    in_parallel(spark, merge_customers, merge_products, merge_sales)
-    load_gold(spark, location, silver=current, database=database)
+    in_parallel(spark, *[partial(start, name) for name in targets])
+    in_parallel(
+        spark,
+        merge_customers,
+        partial(products.merge, deliveries(schemas.PRODUCT_DELIVERIES), merged.table("products_set_aside")),
+        partial(sales.merge, deliveries(schemas.SALES_DELIVERIES), merged.table("sales_set_aside")),
+    )
+    update_star(warehouse.gold, current, sales.table, database, partial(run_star_checks, target=warehouse.quality))
     return read_star(warehouse.gold)

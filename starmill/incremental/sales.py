@@ -2,25 +2,21 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import fold
-from starmill.incremental.upsert import plan_upsert
+from starmill.incremental.screening import screened
+from starmill.incremental.upsert import plan_upsert, with_delivery
 from starmill.operators.columns import require_keys
 from starmill.operators.history import keep_latest
 from starmill.plans.silver import cleanse_sales
-from starmill.quality.rules import any_null
 from starmill.runtime import scratch_scope
-from starmill.sources.tables import Table, gathered
+from starmill.sources.schemas import IDENTITIES, SALES_DELIVERIES, TEXT_WIDTH
+from starmill.sources.tables import Table, month_label
 
 #: Together, and folded, these identify an order line.
-LINE_KEYS = ("sls_ord_num", "sls_prd_key")
-
-
-def month_label(day: str) -> Column:
-    """The partition of a date: its month as yyyymm, or 0 for none."""
-    return F.zeroifnull(F.year(day) * 100 + F.month(day))
+LINE_KEYS = IDENTITIES[SALES_DELIVERIES]
 
 
 def latest_lines(deliveries: DataFrame) -> DataFrame:
@@ -29,22 +25,26 @@ def latest_lines(deliveries: DataFrame) -> DataFrame:
 
 
 class SalesTable:
-    """The cleansed order lines with their ``action``."""
+    """The cleansed order lines with their ``action`` and the ``delivery`` behind each."""
 
     def __init__(self, table: Table):
         self.table = table
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop("delivery")
+
     def load(self, raw: DataFrame, **notes: Any) -> None:
         """Start the table afresh from the CRM's order lines."""
-        month = month_label("sls_order_dt")
-        lines = gathered(cleanse_sales(raw), month).withColumn("action", F.lit("kept"))
-        self.table.replace(self.table.stage(lines, month), **notes)
+        lines = cleanse_sales(with_delivery(raw)).withColumn("action", F.lit("kept"))
+        staged = self.table.stage_by_month(lines, "sls_order_dt")
+        self.table.replace(staged, first_version=self.table.snapshot().version + 1, **notes)
 
     @scratch_scope()
-    def merge(self, deliveries: DataFrame, set_aside: Table) -> None:
-        """Upsert new, late and corrected lines. ``set_aside`` gets the rows that lack an identity."""
-        set_aside.replace(deliveries.where(any_null(*LINE_KEYS)))
+    def merge(self, deliveries: DataFrame, set_aside: Table, text_width: int | None = TEXT_WIDTH) -> None:
+        """Upsert new, late and corrected lines. ``set_aside`` gains the rows without identity or with wider text."""
+        accepted = screened(deliveries, LINE_KEYS, set_aside, text_width)
         month, identity = month_label("sls_order_dt"), [fold(key) for key in LINE_KEYS]
-        changes = cleanse_sales(latest_lines(deliveries)).drop("delivered_at")
+        changes = cleanse_sales(with_delivery(latest_lines(accepted)))
         lines, touched = plan_upsert(self.table.snapshot(), changes, identity, month)
-        self.table.replace_partitions(self.table.stage(lines, month), touched)
+        if touched:
+            self.table.replace_partitions(self.table.stage(lines, month), touched)

@@ -1,76 +1,46 @@
-"""Stored totals per month and product, adjusted for deliveries without summing the stored lines again."""
+"""Stored totals per month and product, which follow the stored order lines month by month."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import month_of
 from starmill.functions.measures import total
-from starmill.incremental.sales import latest_lines, month_label
 from starmill.operators.columns import stack
-from starmill.operators.joins import lookup
 from starmill.plans.facts import order_lines
-from starmill.plans.silver import cleanse_sales
-from starmill.runtime import materialize, scratch_scope
-from starmill.sources.tables import Snapshot, Table, gathered, partitions_of
+from starmill.sources.tables import Snapshot, Table, gathered, month_label
 
 GROUP = ("order_month", "product_number")
 
 
-def _contributions(lines: DataFrame, sign: int) -> DataFrame:
-    return lines.select(
-        month_of("order_date").alias("order_month"),
-        "product_number",
-        F.lit(sign).alias("line_count"),
-        (sign * F.col("sales_amount").cast("long")).alias("sales_amount"),
-    )
-
-
-def _summed(*parts: DataFrame) -> DataFrame:
-    rows = stack(parts)
-    return rows.groupBy(*GROUP).agg(*[total(name).alias(name) for name in rows.drop(*GROUP).columns])
-
-
 class MonthlyTotals:
     """The number of lines and their amount per order month and product, partitioned by month."""
 
     def __init__(self, table: Table):
         self.table = table
 
-    def load(self, sales: DataFrame) -> None:
-        """Start the totals afresh from cleansed order lines."""
-        self.table.replace(self._stage(_summed(_contributions(order_lines(sales), 1))), delivered_through=None)
+    def follow(self, sales: Table) -> Snapshot:
+        """Catch up with a table of order lines stored by month, summing only the months that it has rewritten.
 
-    @scratch_scope()
-    def adjust(self, sales: DataFrame, deliveries: DataFrame) -> None:
-        """Add the delivered lines and withdraw those in ``sales`` that they replace. Call this before merging them.
-
-        The time of the last delivery is committed with the totals, and deliveries up to it are never counted again.
+        The version of ``sales`` is committed with the totals. They thus reflect what merges really did, in
+        whatever order deliveries came, and nothing is counted twice.
         """
-        stored = self.table.snapshot()
-        if counted := stored.notes["delivered_through"]:
-            deliveries = deliveries.where(F.col("delivered_at") > F.lit(counted).cast("timestamp_ntz"))
-        (last_delivery,) = deliveries.agg(F.max("delivered_at").cast("string")).first()
-        if last_delivery is None:
-            return
-        incoming = materialize(order_lines(cleanse_sales(latest_lines(deliveries))))
-        identity = ["order_number", "product_number"]
-        replaced = lookup(order_lines(sales), incoming.select(*identity), identity, "left_semi")
-        changes = materialize(_summed(_contributions(incoming, 1), _contributions(replaced, -1)))
-
-        months = partitions_of(changes, month_label("order_month"))
-        adjusted = _summed(stored.read(months), changes).where("line_count > 0")
-        self.table.replace_partitions(self._stage(adjusted), months, delivered_through=last_delivery)
-
-    def _stage(self, totals: DataFrame) -> Snapshot:
-        month = month_label("order_month")
-        return self.table.stage(gathered(totals, month), month)
+        counted, latest = sales.snapshot(self.table.snapshot().notes.get("sales_version", 0)), sales.snapshot()
+        months, month = latest.changed_since(counted), month_label("order_month")
+        totals = (
+            order_lines(latest.read(months))
+            .groupBy(month_of("order_date").alias("order_month"), "product_number")
+            .agg(F.count("*").alias("line_count"), total("sales_amount").alias("sales_amount"))
+        )
+        staged = self.table.stage(gathered(totals, month), month)
+        return self.table.replace_partitions(staged, months, sales_version=latest.version)
 
 
 def changed_totals(before: Snapshot, after: Snapshot) -> DataFrame:
     """The groups whose totals differ between two states of the table. Untouched months are not read."""
-    months = {label for label in {*before.folders, *after.folders} if before.paths([label]) != after.paths([label])}
-    sides = [
+    months = after.changed_since(before)
+    sides = stack(
         snapshot.read(months).toDF(*GROUP, f"lines_{side}", f"amount_{side}")
         for side, snapshot in (("before", before), ("after", after))
-    ]
-    return _summed(*sides).where("lines_before <> lines_after OR amount_before <> amount_after")
+    )
+    both = sides.groupBy(*GROUP).agg(*[total(name).alias(name) for name in sides.drop(*GROUP).columns])
+    return both.where("lines_before <> lines_after OR amount_before <> amount_after")

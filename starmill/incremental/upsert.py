@@ -6,26 +6,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.columns import stack
+from starmill.operators.history import recency_rank
 from starmill.operators.joins import lookup
 from starmill.runtime import materialize
 from starmill.sizing import fits_broadcast
 from starmill.sources.tables import Snapshot, gathered, partitions_of
 
 
+def with_delivery(rows: DataFrame) -> DataFrame:
+    """Add ``delivery``, the whole row as delivered. For the rows of a first load, which have no time, it is null."""
+    if "delivered_at" in rows.columns:
+        return rows.withColumn("delivery", F.struct("*")).drop("delivered_at")
+    shape = F.struct("*", F.lit(None).cast("timestamp_ntz").alias("delivered_at"))
+    return rows.withColumn("delivery", F.when(F.lit(False), shape))
+
+
+def _rank(delivery: str) -> Column:
+    return recency_rank([f"{delivery}.delivered_at"], F.col(delivery))
+
+
 def plan_upsert(
     stored: Snapshot, changes: DataFrame, identity: Sequence[Column], partition: Column
 ) -> tuple[DataFrame, set[str]]:
     """The new content of the partitions that ``changes`` touch, gathered for writing, and their labels.
 
-    ``changes`` has one row per identity, which replaces all stored rows of that identity wherever they
-    are, and is given its ``action``. The whole table is scanned for the identity columns only; all columns
-    are read just from the partitions that gain or lose a row.
+    ``changes`` has one row per identity, which replaces all stored rows of that identity wherever they are, and
+    is given its ``action``. Rows remember the ``delivery`` that they came from, and a change that does not outrank
+    the stored one is dropped, so neither the order of merges nor their repetition matters. The whole table is
+    scanned for these columns only; the others are read just from the partitions that gain or lose a row.
     """
     keys = {f"_identity_{position}": column for position, column in enumerate(identity)}
     on = list(keys)
     changes = materialize(changes.withColumns(keys))
-    matches = lookup(stored.read().withColumns(keys), changes.select(*on), on, "left_semi")
-    replaced = materialize(matches.select(*on, "action", partition.alias("_partition")).distinct())
+    matches = lookup(stored.read().withColumns(keys), changes.selectExpr(*on, "delivery AS _offered"), on, "inner")
+    outranked = F.isnull("delivery") | (_rank("_offered") < _rank("delivery"))
+    met = materialize(matches.select(*on, "action", partition.alias("_partition"), outranked.alias("_goes")).distinct())
+    changes, replaced = changes.join(met.where("NOT _goes"), on, "left_anti"), met.where("_goes")
     labels = replaced.select("_partition").union(changes.select(partition))
     touched = partitions_of(labels, F.col("_partition"))
 

@@ -11,6 +11,7 @@ from starmill.operators.columns import rename
 from starmill.operators.history import current_rows
 from starmill.operators.joins import lookup, lookup_each
 from starmill.operators.ordering import number_rows
+from starmill.plans.facts import order_lines
 from starmill.runtime import in_parallel, materialize
 from starmill.sources.extracts import Tables
 from starmill.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
@@ -55,6 +56,7 @@ SURROGATE_KEYS = ("customer_key", "product_key")
 
 #: Rows of one customer differ only in what the ERP adds, so these columns order the dimension completely.
 CUSTOMER_KEY_ORDER = ("customer_id", "country", "gender", "birthdate")
+PRODUCT_KEY_ORDER = tuple(dict.fromkeys(["start_date", "product_number", *PRODUCT_NAMES.values()]))
 
 
 def integrated_customers(silver: Tables) -> DataFrame:
@@ -81,8 +83,7 @@ def dim_customers(silver: Tables) -> DataFrame:
 
 def dim_products(silver: Tables) -> DataFrame:
     """Current products numbered from 1 by start date and product number."""
-    order = list(dict.fromkeys(["start_date", "product_number", *PRODUCT_NAMES.values()]))
-    return number_rows(integrated_products(silver), order, "product_key")
+    return number_rows(integrated_products(silver), PRODUCT_KEY_ORDER, "product_key")
 
 
 def _held_by(table: DataFrame, names: tuple[str, ...]) -> list[str]:
@@ -119,6 +120,29 @@ class Star:
         needed = [rows.select(key, *held) for key, rows in dimensions.items() if (held := _held_by(rows, attributes))]
         return lookup_each(self.lines, *needed).select(*self.lines.columns, *attributes)
 
+    def unjoined(self) -> "Star":
+        """The three tables with the columns ``customer`` and ``product`` that link them, and folded order numbers.
+
+        A report can sum the lines per link first and then weigh the sums by the ``dimension_rows`` of the link,
+        which gives the figures of the fact without joining its lines one by one.
+        """
+        if "customer_key" in self.lines.columns:
+            lines = self.lines.withColumn("order_number", fold("order_number"))
+            customer, product = F.col("customer_key"), F.col("product_key")
+        else:
+            lines, customer, product = order_lines(self.lines), F.col("customer_id"), fold("product_number")
+        return Star(
+            self.customers.withColumn("customer", customer),
+            self.products.withColumn("product", product),
+            lines.withColumns({"customer": customer, "product": product}),
+        )
+
+
+def dimension_rows(rows: DataFrame, dimension: DataFrame, link: str) -> DataFrame:
+    """Add how many rows of ``dimension`` the ``link`` ``matches``, and the ``copies`` that the fact has for that."""
+    counted = lookup(rows, dimension.groupBy(link).agg(F.count("*").alias("matches")), link)
+    return counted.withColumns({"matches": F.zeroifnull("matches"), "copies": F.greatest("matches", F.lit(1))})
+
 
 def _with_unique_key(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.select(F.monotonically_increasing_id().alias(name), "*"))

@@ -3,16 +3,22 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmill.defaults import TODAY
 from starmill.incremental.customers import FIELDS, CustomerTable
 from starmill.incremental.keys import assign_customer_keys
 from starmill.incremental.products import ProductHistory
+from starmill.incremental.refresh import refresh_incrementally
 from starmill.incremental.sales import SalesTable
+from starmill.incremental.screening import screen_deliveries
 from starmill.incremental.totals import MonthlyTotals
+from starmill.jobs.refresh import refresh_warehouse
 from starmill.sources import schemas
 from starmill.sources.extracts import extracts
-from starmill.sources.tables import Layer
+from starmill.sources.tables import Layer, Warehouse
 from tests.compare import assert_matches_sql, assert_rows, bag
+from tests.datasets import LANDED_FILES, write_files
 
 MONDAY, TUESDAY = datetime(2025, 12, 1), datetime(2025, 12, 2)
 
@@ -43,28 +49,84 @@ def test_customer_deliveries_may_come_in_any_order_and_again(layer, raw, awkward
     early, late, _ = in_halves_then_again(raw(schemas.CUSTOMER_DELIVERIES))
     for batch in (late, early, late):
         customers.merge(batch)
-    assert_matches_sql(customers.table.read().select(*FIELDS, "action"), "merge_customers", awkward_folder)
+    assert_matches_sql(customers.read().select(*FIELDS, "action"), "merge_customers", awkward_folder)
 
 
-def test_product_deliveries_may_be_merged_in_batches_and_again(layer, raw, awkward_folder):
-    history = ProductHistory(layer.table("products"))
+def out_of_order_in_parts_and_again(deliveries):
+    early, late, _ = in_halves_then_again(deliveries)
+    first_part = F.hash(*deliveries.columns) % 2 == 0
+    return late.where(first_part), late.where(~first_part), early, late
+
+
+def test_product_deliveries_may_be_merged_in_any_order_in_parts_and_again(layer, raw, awkward_folder):
+    history, deliveries = ProductHistory(layer.table("products")), raw(schemas.PRODUCT_DELIVERIES)
     history.load(raw(schemas.PRODUCTS))
-    for batch in in_halves_then_again(raw(schemas.PRODUCT_DELIVERIES)):
+    for batch in out_of_order_in_parts_and_again(deliveries):
         history.merge(batch, layer.table("set_aside"))
-    assert_matches_sql(history.table.read().drop("received"), "merge_product_versions", awkward_folder)
+    assert_matches_sql(history.read(), "merge_product_versions", awkward_folder)
+    assert bag(layer.read("set_aside").drop("reason")) == bag(deliveries.where("prd_id IS NULL"))
 
 
-def test_sales_deliveries_may_be_merged_in_batches_and_again(layer, raw, awkward_folder):
-    sales = SalesTable(layer.table("sales"))
+def test_sales_deliveries_may_be_merged_in_any_order_in_parts_and_again(layer, raw, awkward_folder):
+    sales, deliveries = SalesTable(layer.table("sales")), raw(schemas.SALES_DELIVERIES)
     totals, recomputed = MonthlyTotals(layer.table("totals")), MonthlyTotals(layer.table("recomputed"))
     sales.load(raw(schemas.SALES))
-    totals.load(sales.table.read())
-    for batch in in_halves_then_again(raw(schemas.SALES_DELIVERIES)):
-        totals.adjust(sales.table.read(), batch)
+    for batch in out_of_order_in_parts_and_again(deliveries):
+        totals.follow(sales.table)
         sales.merge(batch, layer.table("set_aside"))
-    assert_matches_sql(sales.table.read(), "merge_sales_lines", awkward_folder)
-    recomputed.load(sales.table.read())
-    assert bag(totals.table.read()) == bag(recomputed.table.read())
+    assert_matches_sql(sales.read(), "merge_sales_lines", awkward_folder)
+    assert bag(totals.follow(sales.table).read()) == bag(recomputed.follow(sales.table).read())
+    keyless = bag(deliveries.where("sls_ord_num IS NULL OR sls_prd_key IS NULL"))
+    assert bag(layer.read("set_aside").drop("reason")) == keyless and len(keyless) > 10
+
+
+def test_a_small_customer_delivery_rewrites_nothing_and_a_large_one_compacts(layer, made):
+    def records(ids, *more) -> list[tuple]:
+        return [(id_, f"CU{len(more)}", *[None] * 5, *more) for id_ in ids]
+
+    customers = CustomerTable(layer.table("customers"))
+    customers.load(made(schemas.CUSTOMERS, *records(range(20))))
+    files = set(customers.table.read().inputFiles())
+    customers.merge(made(schemas.CUSTOMER_DELIVERIES, *records(range(10, 25), MONDAY)))
+    assert files < set(customers.table.read().inputFiles())
+    assert_rows(customers.read().groupBy("cst_key").count(), [("CU0", 10), ("CU1", 15)])
+
+    customers.merge(made(schemas.CUSTOMER_DELIVERIES, *records(range(5, 15), TUESDAY)))
+    assert_rows(customers.table.read().groupBy("cst_key").count(), [("CU0", 5), ("CU1", 20)])
+
+
+def test_screening_again_changes_nothing_and_a_later_delivery_no_earlier_count(layer, made):
+    def sale(order: str | None, at: datetime) -> tuple:
+        return (order, "P", *[None] * 7, at)
+
+    def screen(*rows):
+        return screen_deliveries(lambda name: made(name, *rows * (name == schemas.SALES_DELIVERIES)), layer)
+
+    first = [sale("SO1", MONDAY), sale("SO1", MONDAY), sale(None, MONDAY), sale("é" * 51, MONDAY)]
+    screen(*first)
+    ledger = screen(*first, sale("SO1", TUESDAY), sale("so1", TUESDAY), sale("é" * 50, TUESDAY))
+    assert_rows(ledger.drop("table_name"), [(MONDAY, 4, 1, 1, 2, 0), (TUESDAY, 3, 0, 0, 3, 1)])
+    set_aside = layer.read(f"{schemas.SALES_DELIVERIES}_set_aside").select("sls_ord_num", "reason")
+    assert_rows(set_aside, [(None, "keyless"), ("é" * 51, "too_long")])
+
+
+def test_a_delivery_keeps_the_published_keys_and_rewrites_only_its_months_of_the_fact(spark, made, tmp_path):
+    location = str(tmp_path / "warehouse")
+    refresh_warehouse(spark, write_files(tmp_path / "landing", LANDED_FILES), location, TODAY)
+    fact = Warehouse(spark, location).gold.table("fact_sales")
+
+    def rewritten_by(name: str, *rows: tuple) -> set[str]:
+        before = fact.snapshot()
+        refresh_incrementally(spark, lambda each: made(each, *rows * (each == name)), location, TODAY)
+        return fact.snapshot().changed_since(before)
+
+    lines = [(order, "T-1", 5, 20250601, 0, 0, 9, 1, 9, MONDAY) for order in ("SO4", "x" * 51)]
+    assert rewritten_by(schemas.SALES_DELIVERIES, *lines) == {"202506"}
+    assert rewritten_by(schemas.CUSTOMER_DELIVERIES, (5, *[None] * 6, TUESDAY)) == {"202506"}
+    assert_rows(
+        spark.sql("SELECT order_number, customer_key, order_month FROM fact_sales"),
+        [("SO1", 1, 202503), ("SO2", 2, 0), ("SO3", None, 202503), ("SO4", 3, 202506)],
+    )
 
 
 def test_keys_are_the_same_however_deliveries_are_batched(layer, raw, awkward_folder):
@@ -81,10 +143,10 @@ def test_a_placeholder_is_counted_once_and_completed_in_place(layer, made):
         customers.add_placeholders(sales, made(schemas.CUSTOMER_DELIVERIES), batch=1)
     shown = ("cst_id", "cst_key", "action", "inferred_at", "early_lines")
     known = (1, "CU1", "kept", None, None)
-    assert_rows(customers.table.read().select(*shown), [known, (2, None, "placeholder", MONDAY, 2)])
+    assert_rows(customers.read().select(*shown), [known, (2, None, "placeholder", MONDAY, 2)])
 
     customers.merge(made(schemas.CUSTOMER_DELIVERIES, (2, "CU2", *[None] * 5, TUESDAY)))
-    assert_rows(customers.table.read().select(*shown), [known, (2, "CU2", "inserted", MONDAY, 2)])
+    assert_rows(customers.read().select(*shown), [known, (2, "CU2", "inserted", MONDAY, 2)])
 
 
 def test_a_corrected_date_moves_its_line_and_totals_and_spares_other_months(layer, made):
@@ -93,12 +155,12 @@ def test_a_corrected_date_moves_its_line_and_totals_and_spares_other_months(laye
 
     sales, totals = SalesTable(layer.table("sales")), MonthlyTotals(layer.table("totals"))
     sales.load(made(schemas.SALES, line("SO1", 20250110, 1), line("SO2", 20250210, 2), line("SO3", 0, 4)))
-    totals.load(sales.table.read())
+    totals.follow(sales.table)
     before = [sales.table.snapshot(), totals.table.snapshot()]
     corrections = made(schemas.SALES_DELIVERIES, (*line("so2 ", 20250305, 8), MONDAY), (*line(None, 0, 16), MONDAY))
     for _ in range(2):
-        totals.adjust(before[0].read(), corrections)
         sales.merge(corrections, layer.table("set_aside"))
+        totals.follow(sales.table)
     after = [sales.table.snapshot(), totals.table.snapshot()]
 
     amounts = {date(2025, 1, 1): 1, date(2025, 3, 1): 8, None: 4}
