@@ -58,7 +58,7 @@ def time_before_epoch(moment: Column) -> Column:
 
 
 def as_instant(moment: Column) -> Column:
-    """Read a zoneless timestamp as UTC. Watermarks need instants, and a cast would apply daylight saving."""
+    """Read a zoneless timestamp as UTC. Time windows need instants, and a cast would apply daylight saving."""
     return F.timestamp_seconds((moment - timestamp_literal(_EPOCH)).cast("decimal(18, 6)"))
 
 

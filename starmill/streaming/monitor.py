@@ -9,11 +9,9 @@ from starmill.functions.measures import differs
 from starmill.operators.columns import stack
 from starmill.plans.silver import sales_rules
 from starmill.quality.checks import sales_checks
-from starmill.sources.tables import Table
-from starmill.streaming.runner import MAX_DISORDER, start_stream
-
-# The watermark only frees state here and emits nothing, which the next batch with data can do as well.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+from starmill.runtime import materialize
+from starmill.sources.tables import Table, month_label, partitions_of
+from starmill.streaming.runner import lacks_batch, start_stream
 
 
 def quality_windows(deliveries: DataFrame, length: str, slide: str, late_days: int) -> DataFrame:
@@ -27,7 +25,6 @@ def quality_windows(deliveries: DataFrame, length: str, slide: str, late_days: i
     }
     counted = (
         deliveries.withColumns({"instant": as_instant(F.col("delivered_at")), **symptoms})
-        .withWatermark("instant", MAX_DISORDER)
         .groupBy(F.window("instant", length, slide))
         .agg(F.count("*").alias("line_count"), *[F.count_if(name).alias(name) for name in symptoms])
     )
@@ -43,14 +40,20 @@ def monitor_quality(
     late_days: int = 7,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``quality_windows`` in a table, including the windows that are still filling."""
+    """Keep ``quality_windows`` in a table, including the windows that are still filling.
+
+    Each batch's counts are added to the stored ones of the months concerned, so a row counts however late it is.
+    """
     windows = quality_windows(deliveries, length, slide, late_days)
-    bounds, counts = windows.columns[:2], windows.columns[2:]
+    bounds, sums = windows.columns[:2], [F.sum(name).alias(name) for name in windows.columns[2:]]
     target.create_if_missing(windows.schema)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so the larger one is the newer, and a batch that is offered twice changes nothing.
-        merged = stack([target.read(), batch]).groupBy(*bounds).agg(*[F.max(name).alias(name) for name in counts])
-        target.replace(merged, batch_id=batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if not lacks_batch(target, batch_id):
+            return
+        arrived, month = materialize(quality_windows(batch, length, slide, late_days)), month_label("window_start")
+        months = partitions_of(arrived, month)
+        summed = stack([target.read(months), arrived]).groupBy(*bounds).agg(*sums)
+        target.replace_partitions(target.stage(summed, month), months, batch_id=batch_id)
 
-    return start_stream(windows, upsert, target.root, interval, _NO_EMPTY_BATCHES, output_mode="update")
+    return start_stream(deliveries, add, target.root, interval)

@@ -1,6 +1,10 @@
-"""Assembling orders from lines that arrive apart."""
+"""Assembling orders from lines that arrive apart, however late.
 
-from pyspark.sql import DataFrame
+Each batch appends the bursts of its own rows. Such parts combine in any order, so they are joined up when the
+table is read, and a late row can still extend a burst or bridge two.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,40 +13,71 @@ from starmill.functions.text import fold
 from starmill.operators.columns import require_keys
 from starmill.plans.silver import cleanse_sales
 from starmill.sources.tables import Table
-from starmill.streaming.runner import MAX_DISORDER, append_stream, checkpoint_of
+from starmill.streaming.runner import lacks_batch, start_stream
+
+_MICROS_PER_HOUR = 3600 * 10**6
+
+
+def _micros(moment: str) -> Column:
+    return F.unix_micros(as_instant(F.col(moment)))
+
+
+def _combined(parts: DataFrame, group: Column) -> DataFrame:
+    return (
+        parts.withColumn("group", group)
+        .groupBy("order_number", "group")
+        .agg(
+            F.min("first_delivered_at").alias("first_delivered_at"),
+            F.max("last_delivered_at").alias("last_delivered_at"),
+            *[F.sum(name).alias(name) for name in ("line_count", "sales_amount")],
+        )
+        .drop("group")
+    )
 
-# Each task merges its own rows into bursts before the shuffle, so a huge order sends few rows through it.
-_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+def _joined_up(parts: DataFrame, quiet_hours: int) -> DataFrame:
+    """Join the parts of an order that are at most ``quiet_hours`` apart.
+
+    Parts that start in the same stretch of that length are summed first, so the calendar bounds an order's window.
+    """
+    gap, start = quiet_hours * _MICROS_PER_HOUR, _micros("first_delivered_at")
+    timeline = Window.partitionBy("order_number").orderBy("first_delivered_at")
+    reached = F.max(_micros("last_delivered_at")).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = _combined(parts, start - F.pmod(start, F.lit(gap + 1))).withColumn("apart", start - reached > gap)
+    return _combined(stretches, F.count_if("apart").over(timeline))
 
 
 def assemble_orders(
-    deliveries: DataFrame, closed: Table, quiet_hours: int = 6, interval: str | None = None
+    deliveries: DataFrame, parts: Table, quiet_hours: int = 6, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to ``closed`` one row per burst of an order's lines, once more than ``quiet_hours`` have passed.
+    """Keep in ``parts`` the bursts of each order's lines, which more than ``quiet_hours`` without a line separate.
 
     An order's first burst is the order as placed; any later one is an amendment.
     """
-    bursts = (
-        cleanse_sales(require_keys(deliveries, "sls_ord_num"))
-        .withColumns({"order_number": fold("sls_ord_num"), "instant": as_instant(F.col("delivered_at"))})
-        .withWatermark("instant", MAX_DISORDER)
-        .groupBy("order_number", F.session_window("instant", f"{quiet_hours} hours"))
-        .agg(
-            F.min("delivered_at").alias("first_delivered_at"),
-            F.max("delivered_at").alias("last_delivered_at"),
-            F.count("*").alias("line_count"),
-            F.sum(F.zeroifnull("sls_sales")).alias("sales_amount"),
-        )
-        .drop("session_window")
+    lines = cleanse_sales(require_keys(deliveries, "sls_ord_num")).select(
+        fold("sls_ord_num").alias("order_number"),
+        F.col("delivered_at").alias("first_delivered_at"),
+        F.col("delivered_at").alias("last_delivered_at"),
+        F.lit(1).cast("long").alias("line_count"),
+        F.zeroifnull("sls_sales").cast("long").alias("sales_amount"),
     )
-    return append_stream(bursts, closed, interval, settings=_MERGE_EARLY)
+    parts.create_if_missing(lines.schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if lacks_batch(parts, batch_id):
+            parts.append(_joined_up(batch, quiet_hours), batch_id=batch_id, quiet_hours=quiet_hours)
+
+    return start_stream(lines, append, parts.root, interval)
+
+
+def all_bursts(parts: Table) -> DataFrame:
+    """One row per burst, including those still open."""
+    snapshot = parts.snapshot()
+    return _joined_up(snapshot.read(), snapshot.notes.get("quiet_hours", 0))
 
 
-def all_bursts(closed: Table) -> DataFrame:
-    """The closed bursts together with those still open, which are read from the stream's state."""
-    snapshot = closed.snapshot()
-    if "batch_id" not in snapshot.notes:
-        return snapshot.read()
-    reader = closed.spark.read.format("statestore").option("batchId", snapshot.notes["batch_id"])
-    still_open = reader.load(checkpoint_of(closed.root).path).select("value.*").drop("session_window")
-    return snapshot.read().union(still_open)
+def closed_bursts(parts: Table) -> DataFrame:
+    """The bursts that had been quiet for long enough when the latest line of any order was delivered."""
+    snapshot, end = parts.snapshot(), _micros("last_delivered_at")
+    (now,) = snapshot.read().agg(F.max(end)).first()
+    return all_bursts(parts).where(F.lit(now) - end > snapshot.notes.get("quiet_hours", 0) * _MICROS_PER_HOUR)

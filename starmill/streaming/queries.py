@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.incremental.customers import FIELDS, CustomerTable
+from starmill.jobs.bronze import read_ledger
 from starmill.jobs.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from starmill.plans.extracted import silver_of
 from starmill.plans.gold import dim_customers, dim_products
@@ -10,7 +11,7 @@ from starmill.runtime import in_parallel, scratch_folder
 from starmill.sources.extracts import read_extract
 from starmill.sources.schemas import CUSTOMER_DELIVERIES, CUSTOMERS, FEED_LINES, SALES, SALES_DELIVERIES
 from starmill.sources.tables import Layer, Table
-from starmill.streaming.ingest import ingest_files, read_ledger
+from starmill.streaming.ingest import ingest_files
 from starmill.streaming.matching import MATCHES, match_sales_to_changes
 from starmill.streaming.monitor import monitor_quality
 from starmill.streaming.orders import all_bursts, assemble_orders
@@ -39,7 +40,7 @@ def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     customers.load(read_extract(spark, folder, CUSTOMERS))
     deliveries = read_extract(spark, folder, CUSTOMER_DELIVERIES)
     replay_deliveries(lambda records: upsert_customers(records, customers), deliveries)
-    return customers.table.read().select(*FIELDS, "delivered_at")
+    return customers.read().select(*FIELDS, "delivered_at")
 
 
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,9 +73,9 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
 def stream_order_assembly(spark: SparkSession, folder: str, quiet_hours: int = 6) -> DataFrame:
     """The bursts in which each order's lines arrived, including those still open when the stream ends."""
     target, deliveries = Layer(spark, scratch_folder(spark, "orders")), read_extract(spark, folder, SALES_DELIVERIES)
-    closed = target.table("closed_bursts")
-    replay_deliveries(lambda sales: assemble_orders(sales, closed, quiet_hours), deliveries)
-    return target.table("bursts").replace(all_bursts(closed)).read()
+    parts = target.table("burst_parts")
+    replay_deliveries(lambda sales: assemble_orders(sales, parts, quiet_hours), deliveries)
+    return target.table("bursts").replace(all_bursts(parts)).read()
 
 
 def stream_sales_customer_match(spark: SparkSession, folder: str, hours: int = 72) -> DataFrame:

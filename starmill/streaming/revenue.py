@@ -1,57 +1,82 @@
 """Live revenue per order date, in which a correction withdraws the figures of the line it replaces."""
 
-from functools import partial
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from starmill.functions.dates import as_instant
 from starmill.functions.measures import total
 from starmill.functions.text import fold
-from starmill.incremental.sales import LINE_KEYS, latest_lines
-from starmill.operators.columns import stack
-from starmill.operators.joins import lookup
+from starmill.incremental.sales import LINE_KEYS
+from starmill.operators.columns import require_keys, stack
 from starmill.plans.silver import cleanse_sales
+from starmill.sources.schemas import RAW, SALES, TEXT
 from starmill.sources.tables import Layer
 from starmill.streaming.runner import lacks_batch, start_stream
 
 DAILY_TOTALS = "daily_totals"
-LINE_VERSIONS = "line_versions"
 
 _TOTALS_SCHEMA = "order_date date, line_count bigint, quantity bigint, sales_amount bigint"
 
 
-def track_daily_revenue(deliveries: DataFrame, target: Layer, interval: str | None = None) -> StreamingQuery:
-    """Keep the table ``daily_totals`` equal to the totals of the latest version of every delivered line."""
-    target.table(DAILY_TOTALS).create_if_missing(_TOTALS_SCHEMA)
-    target.table(LINE_VERSIONS).create_if_missing(deliveries.schema)
-    return start_stream(deliveries, partial(_apply_batch, target=target), target.root, interval)
+def _precedence() -> Column:
+    """Text that is smallest for the version of a line that counts: the latest delivered, then the smallest row."""
+
+    def sortable(number: Column) -> Column:
+        return F.lpad(F.hex(number.cast("long").bitwiseXOR(-(2**63))), 16, "0")
 
+    age = sortable(-F.unix_micros(as_instant(F.col("delivered_at"))))
+    values = [F.hex(field.name) if field.dataType == TEXT else sortable(F.col(field.name)) for field in RAW[SALES]]
+    return F.concat_ws(" ", age, *[F.coalesce(F.concat(F.lit("="), value), F.lit("")) for value in values])
 
-def _apply_batch(batch: DataFrame, batch_id: int, target: Layer) -> None:
-    """For each line in the batch, take its former latest version out of the totals and put the new one in.
 
-    The totals are committed before the batch joins the log of versions, so that after a stop between
-    the two, the former versions are never mistaken for the new ones.
+def _version_changes(deliveries: DataFrame) -> DataFrame:
+    """The ``figures`` of each line's new latest version with ``sign`` 1, and those of the one before with -1.
+
+    The stream's state holds one version per line, so a batch touches only the lines that it carries.
     """
-    totals, versions = target.table(DAILY_TOTALS), target.table(LINE_VERSIONS)
-    if not lacks_batch(versions, batch_id):
-        return
-    arrived = versions.stage(latest_lines(batch))
-    if lacks_batch(totals, batch_id):
-        identity = {f"_{key}": fold(key) for key in LINE_KEYS}
-        in_batch = arrived.read().withColumns(identity).select(*identity)
-        earlier = lookup(versions.read().withColumns(identity), in_batch, list(identity), "left_semi")
-        former = latest_lines(earlier.drop(*identity))
-        latest = latest_lines(stack([former, arrived.read()]))
-        signed = stack([former.withColumn("sign", F.lit(-1)), latest.withColumn("sign", F.lit(1))])
-        changes = cleanse_sales(signed).selectExpr(
-            "sls_order_dt AS order_date",
-            "bigint(sign) AS line_count",
-            "bigint(sign) * sls_quantity AS quantity",
-            "bigint(sign) * sls_sales AS sales_amount",
+
+    def keep_latest(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        offered = min(min(zip(rows["precedence"], rows["figures"], strict=True)) for rows in batches)
+        if not state.exists or offered < state.get:
+            withdrawn = [(-1, state.get[1])] if state.exists else []
+            state.update(offered)
+            yield pd.DataFrame([(1, offered[1]), *withdrawn], columns=["sign", "figures"])
+
+    versions = cleanse_sales(require_keys(deliveries, *LINE_KEYS).withColumn("precedence", _precedence())).select(
+        *[fold(key).alias(key) for key in LINE_KEYS],
+        "precedence",
+        F.to_json(F.array(F.unix_date("sls_order_dt"), "sls_quantity", "sls_sales")).alias("figures"),
+    )
+    return versions.groupBy(*LINE_KEYS).applyInPandasWithState(
+        keep_latest,
+        outputStructType="sign long, figures string",
+        stateStructType="precedence string, figures string",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def track_daily_revenue(deliveries: DataFrame, target: Layer, interval: str | None = None) -> StreamingQuery:
+    """Keep the table ``daily_totals`` equal to the totals of the latest version of every delivered line."""
+    totals = target.table(DAILY_TOTALS)
+    totals.create_if_missing(_TOTALS_SCHEMA)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.selectExpr("sign", "from_json(figures, 'array<int>') AS figures").selectExpr(
+            "date_from_unix_date(figures[0]) AS order_date",
+            "sign AS line_count",
+            "sign * figures[1] AS quantity",
+            "sign * figures[2] AS sales_amount",
         )
         sums = [total(name).alias(name) for name in changes.columns[1:]]
-        updated = stack([totals.read(), changes]).groupBy("order_date").agg(*sums)
-        totals.replace(updated.where("line_count > 0"), batch_id=batch_id)
-    versions.append(arrived, batch_id=batch_id)
+        # A batch offered again is still computed in full, because that is what saves the stream's state.
+        updated = totals.stage(stack([changes, totals.read()]).groupBy("order_date").agg(*sums).where("line_count > 0"))
+        if lacks_batch(totals, batch_id):
+            totals.replace(updated, batch_id=batch_id)
+
+    return start_stream(_version_changes(deliveries), add, target.root, interval)

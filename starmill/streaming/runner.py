@@ -1,6 +1,6 @@
 """Starting streams, and writing their batches to stored tables exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,30 +18,21 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-#: How far out of order deliveries may reach the jobs that work in event time.
-MAX_DISORDER = "1 hour"
-
-
-def checkpoint_of(target: Folder) -> Folder:
-    """Where the stream that writes to ``target`` keeps its progress and state."""
-    return target / "checkpoint"
-
 
 def start_stream(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
     target: Folder,
     interval: str | None,
-    settings: Mapping[str, str] | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume the stream that writes to ``target``. Whatever the session has set itself takes precedence."""
-    spark = target.spark
-    wanted = {**_STATE_SETTINGS, **(settings or {})}
+    spark = stream.sparkSession
+    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(scratch_scope()(write_batch))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with session_settings(spark, {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}):
-        return writer.option("checkpointLocation", checkpoint_of(target).path).start()
+    with session_settings(spark, unset):
+        return writer.option("checkpointLocation", (target / "checkpoint").path).start()
 
 
 def lacks_batch(table: Table, batch_id: int) -> bool:
@@ -57,7 +48,6 @@ def append_stream(
     target: Table,
     interval: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    settings: Mapping[str, str] | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Append every batch of ``stream``, passed through ``finish``, to ``target`` exactly once."""
@@ -70,4 +60,4 @@ def append_stream(
         if lacks_batch(target, batch_id):
             target.append(staged, batch_id=batch_id)
 
-    return start_stream(stream, append, target.root, interval, settings, output_mode)
+    return start_stream(stream, append, target.root, interval, output_mode)

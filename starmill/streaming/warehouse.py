@@ -5,30 +5,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.incremental.customers import CustomerTable
+from starmill.incremental.screening import screened
 from starmill.plans.gold import fact_sales
 from starmill.plans.silver import cleanse_sales
+from starmill.runtime import materialize
 from starmill.sources.schemas import RAW, SALES
 from starmill.sources.tables import Table
 from starmill.streaming.runner import append_stream, lacks_batch, start_stream
 
 
-def cleanse_sales_stream(deliveries: DataFrame, target: Table, interval: str | None = None) -> StreamingQuery:
+def cleanse_sales_stream(
+    deliveries: DataFrame, target: Table, interval: str | None = None, set_aside: Table | None = None
+) -> StreamingQuery:
     """Append each distinct delivered line, cleansed. A row may be resent at any time, so none is ever forgotten.
 
     ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges them before the
     shuffle. It keeps the times of the first and the latest batch with the row; the row is new when they agree.
+    With ``set_aside``, rows with over-wide text go there instead.
     """
+
+    def finish(batch: DataFrame) -> DataFrame:
+        return cleanse_sales(screened(materialize(batch), [], set_aside) if set_aside else batch)
+
     sightings = deliveries.withColumn("batch_time", F.current_timestamp()).groupBy(*RAW[SALES].names)
     fresh = sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
-    return append_stream(fresh, target, interval, cleanse_sales, output_mode="update")
+    return append_stream(fresh, target, interval, finish, output_mode="update")
 
 
-def upsert_customers(deliveries: DataFrame, customers: CustomerTable, interval: str | None = None) -> StreamingQuery:
-    """Merge each batch of customer records into the stored table."""
+def upsert_customers(
+    deliveries: DataFrame, customers: CustomerTable, interval: str | None = None, set_aside: Table | None = None
+) -> StreamingQuery:
+    """Merge each batch of customer records into the stored table. ``set_aside`` takes keyless and over-wide ones."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(customers.table, batch_id):
-            customers.merge(batch, batch_id=batch_id)
+            customers.merge(screened(batch, ["cst_id"], set_aside) if set_aside else batch, batch_id=batch_id)
 
     return start_stream(deliveries, upsert, customers.table.root, interval)
 

@@ -6,15 +6,18 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmill.jobs.bronze import REJECTED_LINES, load_bronze, read_ledger
 from starmill.registry import named_queries
 from starmill.sources.extracts import read_deliveries
 from starmill.sources.schemas import CUSTOMER_DELIVERIES, EXTRACTS, SALES, SALES_DELIVERIES
 from starmill.sources.tables import Layer, Table
 from starmill.streaming import replay
-from starmill.streaming.ingest import ingest_files, read_ledger
+from starmill.streaming.ingest import ingest_files
 from starmill.streaming.matching import MATCHES, match_sales_to_changes
-from starmill.streaming.orders import all_bursts, assemble_orders
+from starmill.streaming.monitor import monitor_quality
+from starmill.streaming.orders import all_bursts, assemble_orders, closed_bursts
 from starmill.streaming.revenue import DAILY_TOTALS, track_daily_revenue
+from starmill.streaming.warehouse import cleanse_sales_stream
 from tests.compare import assert_matches_sql, assert_rows
 from tests.datasets import LANDED_FILES, write_files
 
@@ -65,12 +68,44 @@ def test_exactly_six_quiet_hours_do_not_close_an_order(spark, frame, tmp_path, w
     gap = timedelta(hours=6)
     times = [START, START + gap, START + 2 * gap + TICK]
     deliveries = frame([sale("so1 ", at) for at in times] + [sale("SO2", START + 4 * gap)], EXTRACTS[SALES_DELIVERIES])
-    closed = Table(spark, str(tmp_path))
-    replay.replay_deliveries(lambda sales: assemble_orders(sales, closed), deliveries, waves=waves)
+    parts = Table(spark, str(tmp_path))
+    replay.replay_deliveries(lambda sales: assemble_orders(sales, parts), deliveries, waves=waves)
 
     finished = [("SO1", times[0], times[1], 2, 10), ("SO1", times[2], times[2], 1, 5)]
-    assert_rows(closed.read(), finished)
-    assert_rows(all_bursts(closed), [*finished, ("SO2", START + 4 * gap, START + 4 * gap, 1, 5)])
+    assert_rows(closed_bursts(parts), finished)
+    assert_rows(all_bursts(parts), [*finished, ("SO2", START + 4 * gap, START + 4 * gap, 1, 5)])
+
+
+def test_rows_count_however_late_or_early_they_are(spark, frame, tmp_path):
+    inbox, schema, live = tmp_path / "inbox", EXTRACTS[SALES_DELIVERIES], Layer(spark, str(tmp_path / "live data"))
+    hour, long_ago = timedelta(hours=1), datetime(1969, 7, 20, 20, 17)
+    for number, times in enumerate([[START, START + 10 * hour, START + 168 * hour], [START + 5 * hour, long_ago]]):
+        frame([sale("SO1", at) for at in times], schema).write.parquet(str(inbox / f"batch-{number}"))
+        for job, name in (monitor_quality, "windows"), (assemble_orders, "parts"):
+            job(read_deliveries(spark, str(inbox), schema), live.table(name)).awaitTermination()
+    counted = live.read("windows").selectExpr("sum(line_count)", "min(window_start)")
+    assert_rows(counted, [(5 * 4, datetime(1969, 7, 20))])
+    bursts = all_bursts(live.table("parts")).select("first_delivered_at", "line_count")
+    assert_rows(bursts, [(long_ago, 1), (START, 3), (START + 168 * hour, 1)])
+
+
+def test_a_stream_sets_over_wide_text_aside(spark, frame, tmp_path):
+    target, lines = Layer(spark, str(tmp_path)), [sale("x" * width, START) for width in (50, 51)]
+    replay.replay_deliveries(
+        lambda sales: cleanse_sales_stream(sales, target.table(SALES), set_aside=target.table("set_aside")),
+        frame(lines, EXTRACTS[SALES_DELIVERIES]),
+        waves=1,
+    )
+    assert [target.read(name).first().sls_ord_num for name in (SALES, "set_aside")] == ["x" * 50, "x" * 51]
+
+
+def test_ingesting_after_a_full_load_adds_only_the_new_files(spark, tmp_path):
+    source = write_files(tmp_path / "landing é+%", LANDED_FILES)
+    bronze = load_bronze(spark, source, str(tmp_path / "warehouse")).layer
+    write_files(tmp_path / "landing é+%", {"sales_details [2]*.csv": LANDED_FILES["crm/sales_details.csv"]})
+    ingest_files(source, bronze).awaitTermination()
+    assert [bronze.read(name).count() for name in (SALES, REJECTED_LINES)] == [2 * 3, 2 * 1]
+    assert read_ledger(bronze).count() == len(LANDED_FILES) + 1
 
 
 def test_sales_match_changes_up_to_exactly_three_days_either_way(spark, frame, tmp_path):
