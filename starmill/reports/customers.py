@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import age_in, date_literal, month_of
 from starmill.functions.measures import total
-from starmill.functions.text import NOT_AVAILABLE, fold
+from starmill.functions.text import NOT_AVAILABLE
 from starmill.operators.columns import require_keys
 from starmill.operators.ordering import running_totals
-from starmill.plans.gold import Star
+from starmill.plans.gold import Star, dimension_rows
 from starmill.runtime import materialize
 
 # The revenue column of each product line.
@@ -26,18 +26,26 @@ _LINE_COLUMNS = {
 
 def customer_summary(star: Star, today: date) -> DataFrame:
     """One row per row of the customer dimension, with or without sales: age, orders, products and revenue."""
-    measures = {
-        "order_count": F.count_distinct(fold("order_number")),
-        "product_count": F.count_distinct("product_key"),
-        "quantity": F.sum("quantity"),
-        "sales_amount": F.sum("sales_amount"),
-    }
-    dates = [F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")]
-    sold = star.sales().groupBy("customer_key").agg(*[value.alias(name) for name, value in measures.items()], *dates)
+    star = star.unjoined()
+    orders = star.lines.groupBy("customer").agg(F.count_distinct("order_number").alias("order_count"))
+    purchases = star.lines.groupBy("customer", "product").agg(
+        *[F.sum(name).alias(name) for name in ("quantity", "sales_amount")],
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    bought = dimension_rows(purchases, star.products, "product").groupBy("customer").agg(
+        F.sum("matches").alias("product_count"),
+        *[F.sum(F.col(name) * F.col("copies")).alias(name) for name in ("quantity", "sales_amount")],
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+    age = age_in(today.year, "birthdate").alias("age")
     return (
-        star.customers.select("customer_key", "customer_id", "country", age_in(today.year, "birthdate").alias("age"))
-        .join(sold, "customer_key", "left")
-        .fillna(0, list(measures))
+        star.customers.select("customer", "customer_key", "customer_id", "country", age)
+        .join(orders, "customer", "left")
+        .join(bought, "customer", "left")
+        .drop("customer")
+        .fillna(0, ["order_count", "product_count", "quantity", "sales_amount"])
         .withColumn("average_order_value", F.try_divide("sales_amount", "order_count"))
     )
 

@@ -8,24 +8,27 @@ from starmill.functions.measures import total
 from starmill.functions.text import fold
 from starmill.operators.columns import require_keys
 from starmill.operators.ordering import running_totals
-from starmill.plans.gold import Star
+from starmill.plans.gold import Star, dimension_rows
 
 
 def product_summary(star: Star) -> DataFrame:
     """One row per row of the product dimension, sold or not: orders, buyers, revenue and realised price."""
-    measures = {
-        "order_count": F.count_distinct(fold("order_number")),
-        "customer_count": F.count_distinct("customer_key"),
-        "months_sold": F.count_distinct(month_of("order_date")),
-        "quantity": F.sum("quantity"),
-        "sales_amount": F.sum("sales_amount"),
-    }
-    last_order = F.max("order_date").alias("last_order_date")
-    sold = star.sales().groupBy("product_key").agg(*[value.alias(name) for name, value in measures.items()], last_order)
+    star = star.unjoined()
+    by_product = star.lines.groupBy("product")
+    orders = by_product.agg(F.count_distinct("order_number").alias("order_count"))
+    months = by_product.agg(
+        F.count_distinct(month_of("order_date")).alias("months_sold"), F.max("order_date").alias("last_order_date")
+    )
+    sums = ("quantity", "sales_amount")
+    purchases = star.lines.groupBy("product", "customer").agg(*[F.sum(name).alias(name) for name in sums])
+    sold = dimension_rows(purchases, star.customers, "customer").groupBy("product").agg(
+        F.sum("matches").alias("customer_count"), *[F.sum(F.col(name) * F.col("copies")).alias(name) for name in sums]
+    )
+    measures = ["order_count", "customer_count", "months_sold", *sums]
     return (
-        star.products.select("product_key", "product_number", "category", "product_cost")
-        .join(sold, "product_key", "left")
-        .fillna(0, list(measures))
+        star.products.join(orders.join(months, "product").join(sold, "product"), "product", "left")
+        .select("product_key", "product_number", "category", "product_cost", *measures, "last_order_date")
+        .fillna(0, measures)
         .withColumn("average_price", F.try_divide("sales_amount", "quantity"))
     )
 

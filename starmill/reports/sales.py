@@ -6,23 +6,20 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import month_of
 from starmill.functions.measures import total
 from starmill.functions.text import fold
-from starmill.operators.columns import require_keys
-from starmill.plans.gold import Star
+from starmill.operators.columns import require_keys, stack
+from starmill.plans.gold import Star, dimension_rows
 
 
 def monthly_sales(star: Star) -> DataFrame:
     """Lines, orders, buyers and revenue per month, with the year to date and the same month a year before."""
-    months = (
-        star.sales()
-        .groupBy(month_of("order_date").alias("order_month"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct(fold("order_number")).alias("order_count"),
-            F.count_distinct("customer_key").alias("customer_count"),
-            total("quantity").alias("quantity"),
-            total("sales_amount").alias("sales_amount"),
-        )
-    )
+    star, sums = star.unjoined(), ("line_count", "quantity", "sales_amount")
+    lines = star.lines.withColumns({"order_month": month_of("order_date"), "line_count": F.lit(1)})
+    weighted = [total(F.col(name) * F.col("copies")).alias(name) for name in sums]
+    sold = dimension_rows(lines.select("order_month", "customer", "product", *sums), star.products, "product")
+    buyers = dimension_rows(sold.groupBy("order_month", "customer").agg(*weighted), star.customers, "customer")
+    orders = lines.select("order_month", "order_number").distinct()
+    counts = F.count("order_number").alias("order_count"), total("matches").alias("customer_count")
+    months = stack([buyers, orders]).groupBy("order_month").agg(weighted[0], *counts, *weighted[1:])
     year, month = F.year("order_month"), F.month("order_month")
     periods = {
         "year_to_date": Window.partitionBy(year).orderBy(month),
