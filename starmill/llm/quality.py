@@ -132,11 +132,8 @@ def _judged(
     source = F.lower(F.trim(F.col("row")[host_column].cast("string")))
     domain = F.regexp_replace(F.coalesce(F.try_parse_url(source, F.lit("HOST")), source), r"^www\.", "")
     failed = F.array_compact(F.array(*[F.when(F.expr(condition), name) for name, condition in rules.items()]))
-    checked = materialize(
-        keyed(docs)
-        .select(carried, F.inline(F.array(_measures(F.col("text"), insults))), F.nullif(domain, F.lit("")).alias("host"))
-        .withColumn("failed_rules", failed)
-    )
+    measures, host = F.inline(F.array(_measures(F.col("text"), insults))), F.nullif(domain, F.lit("")).alias("host")
+    checked = materialize(keyed(docs).select(carried, measures, host).withColumn("failed_rules", failed))
     return (
         lookup(checked, host_verdicts(checked, max_host_rate), "host")
         .fillna({"host_rejected": False})

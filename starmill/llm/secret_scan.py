@@ -47,8 +47,10 @@ class AllowList(NamedTuple):
     lead_ins: Sequence[str] = ()
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 BASE_FORMS = (
-    Form("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Form("assign", _ASSIGNMENT, group=2, min_chars=6),
     Form("access", "AKIA[A-Z0-9]{16,}"),
     Form("hex", "[0-9a-f]{24,}"),
 )

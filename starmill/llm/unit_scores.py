@@ -81,7 +81,8 @@ def _score_frequent(texts: pa.Array, split: Splitter, frequent: pa.Table) -> pa.
         sums["units"][rows[starts]] += np.diff(starts, append=len(rows))
         sums["rare"] += np.bincount(rows[missing], minlength=len(texts))
         rare.append(units.filter(missing))
-    sums["rare"] = pa.ListArray.from_arrays(np.append(0, sums["rare"].cumsum()).astype(np.int32), pa.concat_arrays(rare))
+    offsets = np.append(0, sums["rare"].cumsum()).astype(np.int32)
+    sums["rare"] = pa.ListArray.from_arrays(offsets, pa.concat_arrays(rare))
     return pa.StructArray.from_arrays(list(sums.values()), list(sums))
 
 
