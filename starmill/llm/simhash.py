@@ -116,7 +116,7 @@ def hamming_links(values: DataFrame, max_distance: int, segment_count: int | Non
 
 
 @stored
-def _groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     prints = materialize(_fingerprints(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
     linked = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
@@ -152,6 +152,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The first document of each of the ``simhash_groups`` with all its columns, once even if its row is repeated."""
-    firsts = attach(docs, _groups(docs, shingle_words, max_distance)).where("is_first")
     instances = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
-    return firsts.withColumn("instance", F.row_number().over(instances)).where("instance = 1").select("row.*")
+    once = keyed(docs).withColumn("instance", F.row_number().over(instances)).where("instance = 1")
+    firsts = _groups(docs, shingle_words, max_distance).where("is_first")
+    return once.join(firsts.hint("merge"), KEY, "left_semi").select("row.*")
