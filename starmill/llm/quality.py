@@ -4,8 +4,8 @@ A host that mostly serves junk is not trusted with the rest either. Its failure
 that of the corpus, under a beta prior fitted to all hosts, so a few bad pages do not condemn a small host.
 """
 
+import re
 from collections.abc import Mapping, Sequence
-from string import punctuation
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,11 +83,15 @@ def _measures(text: Column, insults: Sequence[str]) -> Column:
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
-    bare_words = F.transform(find_all(F.lower(text), SPACED_WORD), lambda word: F.btrim(word, F.lit(punctuation)))
+    def abuse_in(lowered: Column) -> Column:
+        # Few texts have any, and a plain search tells that much sooner than the pattern.
+        suspect = F.exists(F.lit(list(insults)), lambda insult: F.contains(lowered, insult))
+        return F.when(suspect, find_all(lowered, rf"\b(?:{'|'.join(map(re.escape, insults))})\b")).otherwise(F.array())
+
     parts = F.array(
         find_all(text, SPACED_WORD),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD)),
-        F.filter(bare_words, lambda word: word.isin(*insults)),
+        let(F.lower(text), abuse_in),
     )
     return let(parts, lambda found: measured(found[0], found[1], found[2]))
 
