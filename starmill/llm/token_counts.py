@@ -55,8 +55,9 @@ class ForwardTrie(dict):
         return max(options)
 
     def __missing__(self, pretoken: str) -> Forward:
-        if len(self.forward) > self.max_nodes:
+        if len(self) > self.max_nodes:
             self.clear()
+        if len(self.forward) > self.max_nodes:
             self.children, self.forward = {}, self.forward[:1]
         data, children, forward = pretoken.encode(), self.children, self.forward
         node, path = 0, deque(forward[:1], self.longest)
@@ -88,7 +89,7 @@ def count_tokens(
         trie, pretokens = ForwardTrie(shared.value, max_nodes), regex.compile(pattern).findall
 
         def count(text: pa.StringScalar) -> Iterator[tuple]:
-            terminals = list(map(trie.__getitem__, pretokens(text.as_py())))
+            terminals = list(map(trie.__getitem__, pretokens(text.as_py(), concurrent=False)))
             log_probabilities, tokens = zip((0.0, 0), *terminals, strict=True)
             yield text.as_buffer().size, len(terminals), -sum(tokens), sum(log_probabilities)
 
