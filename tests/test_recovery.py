@@ -1,7 +1,5 @@
 """Results must not change when shuffle output is lost in mid-job and Spark computes parts of it again."""
 
-from threading import Event, Thread
-
 import pytest
 
 from starmill.registry import named_queries
@@ -9,29 +7,6 @@ from starmill.session import session_settings
 from tests.compare import assert_matches_sql
 
 
-@pytest.fixture
-def retried_stages(spark) -> set[int]:
-    """Reports the machine as lost once during each parallel stage, and collects the stages that ran again."""
-    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    host = context.env().blockManager().blockManagerId().host()
-    struck, retried, finished = set(), set(), Event()
-
-    def lose_shuffle_output() -> None:
-        while not finished.wait(0.002):
-            for stage in filter(None, map(status.getStageInfo, status.getActiveStageIds())):
-                if stage.currentAttemptId > 0:
-                    retried.add(stage.stageId)
-                elif stage.stageId not in struck and stage.numTasks > 1:
-                    struck.add(stage.stageId)
-                    context.dagScheduler().workerRemoved("worker", host, "lost for the test")
-
-    saboteur = Thread(target=lose_shuffle_output)
-    saboteur.start()
-    yield retried
-    finished.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize("name", ["gold_fact_sales", "merge_sales_lines", "report_product_abc"])
 def test_results_survive_the_loss_of_shuffle_output(spark, small_folder, as_if_large, retried_stages, name):
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(3 * spark.sparkContext.defaultParallelism)}):
