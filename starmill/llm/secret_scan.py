@@ -65,7 +65,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = AllowList(
     values=(
         "^[A-Za-z][a-z]*$|^[A-Z]*$",  # one long word
-        "^(?:[A-Z]?[a-z]{2,}+|[0-9]{1,4}+(?![A-Za-z])|[/_-])++$",  # paths and identifiers made of words
+        "^(?:[A-Z]?[a-z]{2,}+|v?[0-9]{1,4}+(?![A-Za-z])|[/_-])++$",  # paths and identifiers made of words
         "^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # UUIDs
         "(?i)example|sample|placeholder|changeme|xxxxxx|abcdefgh|01234567",  # made-up values
     ),
