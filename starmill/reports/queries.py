@@ -6,10 +6,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.defaults import TODAY
-from starmill.plans.extracted import lines_of, star_of
+from starmill.plans.extracted import lines_of, silver_of, star_of
+from starmill.plans.gold import Star, integrated_customers, integrated_products
 from starmill.plans.queries import fact_sales_as_of
 from starmill.reports import baskets, customers, estimates, fulfilment, products, sales
 from starmill.runtime import scratch_folder
+from starmill.sources.schemas import SALES
 from starmill.sources.tables import Table
 
 
@@ -60,7 +62,8 @@ def report_product_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales, orders and buyers with the year to date and the previous year's figure."""
-    return sales.monthly_sales(star_of(spark, folder, numbered=[]))
+    silver = silver_of(spark, folder)
+    return sales.monthly_sales(Star(integrated_customers(silver), integrated_products(silver), silver(SALES)))
 
 
 def report_sales_cube(spark: SparkSession, folder: str) -> DataFrame:

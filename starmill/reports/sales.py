@@ -11,7 +11,10 @@ from starmill.plans.gold import Star, dimension_rows
 
 
 def monthly_sales(star: Star) -> DataFrame:
-    """Lines, orders, buyers and revenue per month, with the year to date and the same month a year before."""
+    """Lines, orders, buyers and revenue per month, with the year to date and the same month a year before.
+
+    The rows of the dimensions are only counted, so they need no surrogate keys unless the lines have them.
+    """
     star, sums = star.unjoined(), ("line_count", "quantity", "sales_amount")
     lines = star.lines.withColumns({"order_month": month_of("order_date"), "line_count": F.lit(1)})
     weighted = [total(F.col(name) * F.col("copies")).alias(name) for name in sums]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.runtime import small_frame
+from starmill.sizing import spread, tasks_needed
 from starmill.sources.folders import Folder, Journal
 
 #: The name under which a partition's label appears in the name of its folder.
@@ -193,6 +194,9 @@ def month_label(day: str) -> Column:
 
 def gathered(rows: DataFrame, partition: Column) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files. Spark splits one too large for a task."""
+    if tasks_needed(rows) <= 1:
+        # Spark would leave so few rows to a single task, which would then write all the files one by one.
+        return spread(rows, partition)
     return rows.withColumn(PART, partition).hint("rebalance", PART).drop(PART)
 
 

@@ -15,10 +15,13 @@ from starmill.jobs.refresh import refresh_warehouse
 from starmill.jobs.silver import load_silver
 from starmill.plans.extracted import silver_of
 from starmill.quality import checks
+from starmill.reports.customers import customer_summary
+from starmill.reports.products import product_summary
+from starmill.reports.sales import monthly_sales
 from starmill.sources.extracts import extracts
 from starmill.sources.schemas import CUSTOMERS, FEED_LINES, PRODUCTS, RAW, SALES, SILVER
 from starmill.sources.tables import Warehouse
-from tests.compare import assert_rows, bag, physical_plan, run_sql
+from tests.compare import assert_matches_sql, assert_rows, bag, physical_plan, run_sql
 from tests.datasets import LANDED_FILES, write_extracts, write_files
 
 
@@ -139,6 +142,13 @@ def test_readers_never_see_new_dimensions_with_an_old_fact(spark, awkward_folder
     assert bag(gold.read_star(layer).customers) == bag(spark.table(gold.DIM_CUSTOMERS)) == published
 
 
+def test_reports_on_the_stored_star_equal_those_on_the_extracts(spark, awkward_folder, location):
+    star = gold.read_star(gold.load_gold(spark, location, silver=silver_of(spark, awkward_folder)).layer)
+    assert_matches_sql(customer_summary(star, TODAY), "report_customers", awkward_folder)
+    assert_matches_sql(product_summary(star), "report_products", awkward_folder)
+    assert_matches_sql(monthly_sales(star), "report_sales_monthly", awkward_folder)
+
+
 def test_the_sample_holds_a_tenth_of_the_customers_each_in_full(spark, medium_folder):
     sample = bag(sample_customer_slice(spark, medium_folder))
     whole = """
