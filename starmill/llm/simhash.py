@@ -6,43 +6,36 @@ and verifies the whole distance of what it finds. Only distinct fingerprints tak
 """
 
 from collections.abc import Iterator
-from itertools import combinations, pairwise
+from functools import partial
+from itertools import combinations, pairwise, repeat
 from math import comb
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from starmill.llm.corpus import KEY, attach, keyed, stored
-from starmill.llm.words import SPACED_WORD, ascii_lower, find_all, gram, word_positions
+from starmill.llm.tasks import flat_map
 from starmill.operators.components import connected_components
 from starmill.operators.joins import lookup
 from starmill.operators.pairs import tiles
 from starmill.runtime import materialize
 from starmill.sizing import spread
 
+_HASH_SEED = 42
+
 #: About how many comparisons cost as much as shuffling one probe.
 _PROBE_COST = 50
 
 
-def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """One row per document. The votes for bits i and i + 32 share a sum, which is complete before the shuffle."""
-    worded = keyed(docs).select(*KEY, "doc_id", find_all(ascii_lower("text"), SPACED_WORD).alias("words"))
-    shingle = F.when(F.isnull("word"), 0).otherwise(F.xxhash64(F.concat_ws(" ", *gram(shingle_words))))
-    votes = [F.expr(f"sum(shiftright(shingle, {bit}) & {2**32 + 1}) AS votes_{bit}") for bit in range(32)]
-    majorities = [
-        f"shiftleft(bigint(2 * (shiftright(votes_{bit % 32}, {bit // 32 * 32}) & {2**32 - 1}) > shingles), {bit})"
-        for bit in range(64)
-    ]
-    return (
-        word_positions(worded)
-        .where(f"zeroifnull(position) <= greatest(size(words) - {shingle_words}, 0)")
-        .withColumn("shingle", shingle)
-        .groupBy(*KEY, "doc_id")
-        .agg(F.count("*").alias("shingles"), *votes)
-        .selectExpr(*KEY, "doc_id", f"aggregate(array({', '.join(majorities)}), 0L, (a, b) -> a | b) AS fingerprint")
-    )
+def _fingerprint(shingle_words: int, text: pa.StringScalar) -> Iterator[tuple[int]]:
+    words = text.as_buffer().to_pybytes().lower().split()
+    shingles = map(b" ".join, zip(*[words[ahead:] for ahead in range(min(shingle_words, len(words)))], strict=False))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    yield (np.packbits(2 * votes > len(hashes)).view("<i8")[0],)
 
 
 def _segments(count: int, max_distance: int) -> list[tuple[range, int]]:
@@ -117,7 +110,8 @@ def hamming_links(values: DataFrame, max_distance: int, segment_count: int | Non
 
 @stored
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    prints = materialize(_fingerprints(docs, shingle_words))
+    texts, fingerprint = keyed(docs).drop("row"), partial(_fingerprint, shingle_words)
+    prints = materialize(flat_map(texts, ["text"], "fingerprint long", lambda: fingerprint).distinct())
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
     linked = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
     members = materialize(
