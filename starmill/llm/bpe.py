@@ -6,22 +6,21 @@ own (Berglund and van der Merwe, 2023). The window therefore grows until the pai
 test, and then no token outside can change. Halves recur far more often than words, so they are remembered.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 from struct import pack
 
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 from starmill.llm.corpus import keyed
-from starmill.llm.tasks import flat_map
-from starmill.llm.vocabulary import PRETOKEN, check_pieces
+from starmill.llm.tasks import RowFunction, flat_map
+from starmill.llm.vocabulary import PRETOKEN, broadcast_pieces
 
 Tokens = tuple[bytes, ...]
 
-_MEMO_ENTRIES = 150_000
+_MEMO_ENTRIES = 400_000
 _MEMO_KEY_LENGTH = 48
 _LEAF_TOKENS = 2048
 
@@ -72,6 +71,8 @@ class TreeEncoder:
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of two byte strings one after the other, given the encoding of each."""
+        if self._stable(left, right):
+            return left + right
         reach = 1
         while True:
             head, seam, tail = left[:-reach], self.windows[b"".join(left[-reach:] + right[:reach])], right[reach:]
@@ -92,51 +93,63 @@ class TreeEncoder:
         return pack(f"<{len(tokens)}i", *map(self.ranks.__getitem__, tokens))
 
 
+def _encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[str], np.ndarray]:
+    packed, pretokens = TreeEncoder(ranks).packed.__getitem__, regex.compile(pattern).findall
+    return lambda text: np.frombuffer(b"".join(map(packed, pretokens(text, concurrent=False))), "<i4")
+
+
+def _decoder(ranks: dict[bytes, int]) -> Callable[[np.ndarray], bytes]:
+    pieces = np.empty(max(ranks.values()) + 1, object)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece
+
+    def decode(ids: np.ndarray) -> bytes:
+        if len(ids) <= _LEAF_TOKENS:
+            return b"".join(pieces[ids.astype(np.uint32)].tolist())
+        return decode(ids[: len(ids) // 2]) + decode(ids[len(ids) // 2 :])
+
+    return decode
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PRETOKEN) -> DataFrame:
     """(doc_id, ids): the token ids of each text, every match of ``pattern`` being encoded on its own.
 
     There are no special tokens. Null and empty texts have no ids. Rows are independent and nothing is shuffled,
     so null ids and repeated rows come out as they went in. Other columns are ignored.
     """
-    check_pieces(ranks)
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def prepare() -> Callable:
-        packed, pretokens = TreeEncoder(shared.value).packed, regex.compile(pattern).findall
+    shared = broadcast_pieces(docs.sparkSession, ranks)
 
-        def encode(text: pa.StringScalar) -> Iterator[tuple]:
-            yield (np.frombuffer(b"".join(map(packed.__getitem__, pretokens(text.as_py()))), "<i4"),)
-
-        return encode
+    def prepare() -> RowFunction:
+        encode = _encoder(shared.value, pattern)
+        return lambda text: [(encode(text.as_py()),)]
 
     return flat_map(keyed(docs).select("doc_id", "text"), ["text"], "ids array<int>", prepare)
 
 
-def _concatenated(pieces: np.ndarray) -> bytes:
-    if len(pieces) <= _LEAF_TOKENS:
-        return b"".join(pieces.tolist())
-    half = len(pieces) // 2
-    return _concatenated(pieces[:half]) + _concatenated(pieces[half:])
-
-
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """(doc_id, packed_ids, decoded) for rows (doc_id, ids): the ids as training shards hold them, and their bytes.
+    """(doc_id, decoded): the bytes of each row (doc_id, ids).
 
-    ``packed_ids`` are little-endian 32-bit integers. A null array decodes to nothing and null ids inside one are
-    skipped; an id that is not in the vocabulary fails the job. Other columns are ignored.
+    A null array decodes to nothing and null ids inside one are skipped; an id that is not in the vocabulary
+    fails the job. Rows are independent, and other columns are ignored.
     """
-    check_pieces(ranks)
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    shared = broadcast_pieces(encoded.sparkSession, ranks)
+
+    def prepare() -> RowFunction:
+        decode = _decoder(shared.value)
+        return lambda ids: [(decode(ids.values.drop_null().to_numpy()) if ids.is_valid else b"",)]
 
-    def prepare() -> Callable:
-        pieces = np.empty(max(shared.value.values()) + 1, object)
-        for piece, rank in shared.value.items():
-            pieces[rank] = piece
+    return flat_map(encoded.select("doc_id", "ids"), ["ids"], "decoded binary", prepare)
 
-        def decode(ids: pa.ListScalar) -> Iterator[tuple]:
-            numbers = ids.values.drop_null().to_numpy().astype("<u4") if ids.is_valid else np.empty(0, "<u4")
-            yield numbers.tobytes(), _concatenated(pieces[numbers])
 
-        return decode
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PRETOKEN) -> DataFrame:
+    """(doc_id, packed_ids, decoded): ``encode_documents`` and ``decode_documents`` in one pass.
+
+    The ids are packed as training shards hold them, as little-endian 32-bit integers.
+    """
+    shared = broadcast_pieces(docs.sparkSession, ranks)
+
+    def prepare() -> RowFunction:
+        encode, decode = _encoder(shared.value, pattern), _decoder(shared.value)
+        return lambda text: [((ids := encode(text.as_py())).tobytes(), decode(ids))]
 
-    return flat_map(encoded.select("doc_id", "ids"), ["ids"], "packed_ids binary, decoded binary", prepare)
+    return flat_map(keyed(docs).select("doc_id", "text"), ["text"], "packed_ids binary, decoded binary", prepare)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm.bpe import decode_documents, encode_documents
+from starmill.llm.bpe import round_trip
 from starmill.llm.decontamination import find_contamination
 from starmill.llm.license_templates import BASE_PHRASES, TEMPLATES
 from starmill.llm.licenses import label_list, scan_licenses
@@ -52,8 +52,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Digests of each text's token ids and of the bytes that they decode to."""
-    ranks = read_ranks(ranks_path)
-    return decode_documents(encode_documents(read_documents(spark, folder), ranks), ranks).selectExpr(
+    return round_trip(read_documents(spark, folder), read_ranks(ranks_path)).selectExpr(
         "doc_id",
         "length(packed_ids) div 4 AS n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",

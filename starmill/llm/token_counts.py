@@ -7,7 +7,7 @@ pre-tokens between tasks would shuffle more bytes than the corpus has.
 """
 
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import fsum, log
 
 import pyarrow as pa
@@ -15,8 +15,8 @@ import regex
 from pyspark.sql import DataFrame
 
 from starmill.llm.corpus import keyed
-from starmill.llm.tasks import flat_map
-from starmill.llm.vocabulary import PRETOKEN, check_pieces
+from starmill.llm.tasks import RowFunction, flat_map
+from starmill.llm.vocabulary import PRETOKEN, broadcast_pieces
 
 #: The log probability of the best segmentation of a prefix, and its number of tokens negated, so that max() decides.
 Forward = tuple[float, int]
@@ -82,10 +82,9 @@ def count_tokens(
     Of equally likely segmentations the shortest counts. Null and empty texts give zeros. Rows are independent
     and nothing is shuffled, so null ids and repeated rows come out as they went in. Other columns are ignored.
     """
-    check_pieces(scores)
-    shared = docs.sparkSession.sparkContext.broadcast(scores)
+    shared = broadcast_pieces(docs.sparkSession, scores)
 
-    def prepare() -> Callable:
+    def prepare() -> RowFunction:
         trie, pretokens = ForwardTrie(shared.value, max_nodes), regex.compile(pattern).findall
 
         def count(text: pa.StringScalar) -> Iterator[tuple]:

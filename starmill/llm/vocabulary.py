@@ -4,6 +4,9 @@ import os
 from base64 import b64decode
 from pathlib import Path
 
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
+
 #: The published pattern of the byte-level vocabularies: contractions, letters, digits, other signs, white space.
 PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -20,9 +23,10 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return {b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def check_pieces(pieces: dict[bytes, float]) -> None:
-    """Refuse a vocabulary that is too large to broadcast or that cannot spell every text."""
+def broadcast_pieces(spark: SparkSession, pieces: dict[bytes, float]) -> Broadcast:
+    """Send a vocabulary to the executors, unless it is too large for that or cannot spell every text."""
     if len(pieces) > MAX_PIECES:
         raise ValueError(f"A vocabulary may have at most {MAX_PIECES} pieces")
     if any(bytes([byte]) not in pieces for byte in range(256)):
         raise ValueError("A byte-level vocabulary must have a piece for each of the 256 bytes")
+    return spark.sparkContext.broadcast(pieces)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrameWriter
 
 from starmill.portable_sql import statement
 from starmill.registry import named_queries
-from tests.compare import assert_scalable, physical_plan
+from starmill.session import session_settings
+from tests.compare import assert_scalable, bag, physical_plan
 from tests.llm.corpora import odd_documents
 
 QUERIES = named_queries("llm")
@@ -57,3 +58,13 @@ def test_an_empty_table_gives_no_rows_and_every_step_has_a_scalable_plan(spark,
     result = QUERIES[name](spark, corpus_folder([]))
     check(result)
     assert result.collect() == []
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "substring_dedup"])
+def test_results_survive_the_loss_of_shuffle_output(spark, small_folder, request, name):
+    undisturbed = bag(QUERIES[name](spark, small_folder))
+    request.getfixturevalue("as_if_large")
+    retried_stages = request.getfixturevalue("retried_stages")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(3 * spark.sparkContext.defaultParallelism)}):
+        assert bag(QUERIES[name](spark, small_folder)) == undisturbed
+    assert retried_stages

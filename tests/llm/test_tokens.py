@@ -49,9 +49,14 @@ def test_ids_equal_those_of_the_public_tokenizer_and_decode_to_the_text(spark, c
     assert_rows(result, [expected(doc_id, text or "") for doc_id, text in documents])
 
 
+def test_stored_ids_decode_to_the_text(corpus, ranks):
+    decoded = decode_documents(encode_documents(corpus(odd_documents()), ranks), ranks)
+    assert_rows(decoded, [(doc_id, (text or "").encode()) for doc_id, text in odd_documents()])
+
+
 def test_null_ids_decode_to_nothing(frame, ranks):
     encoded = frame([(1, None), (2, [ranks[b"a"], None, ranks[b"b"]])], "doc_id long, ids array<int>")
-    assert_rows(decode_documents(encoded, ranks).select("doc_id", "decoded"), [(1, b""), (2, b"ab")])
+    assert_rows(decode_documents(encoded, ranks), [(1, b""), (2, b"ab")])
 
 
 def test_a_vocabulary_must_have_every_byte(corpus):
