@@ -7,11 +7,12 @@ the last returns the columns that it is given, whatever their names, and an empt
 """
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm.bpe import decode_documents, encode_documents
+from starmill.llm.bpe import round_trip
 from starmill.llm.corpus import stored
 from starmill.llm.decontamination import drop_contaminated
 from starmill.llm.lines import drop_repeated_lines
@@ -45,8 +46,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, text, n_tokens, packed_ids) for each row. The text is decoded from the ids; null gives empty."""
-    ranks = read_ranks()
-    return decode_documents(encode_documents(docs, ranks), ranks).selectExpr(
+    return round_trip(docs, read_ranks()).selectExpr(
         "doc_id", "string(decoded) AS text", "length(packed_ids) div 4 AS n_tokens", "packed_ids"
     )
 
@@ -60,11 +60,16 @@ STAGES = [
 ]
 
 
+@stored
+def _applied(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a folder. Each is written as Parquet and read again by the next."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(lambda rows, step: step(spark, rows, sf_dir))(docs, stage)
+        docs = _applied(docs, stage, sf_dir)
     return docs
 
 
