@@ -103,7 +103,7 @@ def _meetings(items: DataFrame, probes_of: Callable[[DataFrame], DataFrame]) ->
     probes = probes_of(items)
     buckets = probes.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("indexed").alias("index_size"))
     shared = materialize(buckets.where("index_size > 0 AND size > 1"))
-    entered = (
+    entered = materialize(
         probes.select("bucket", "item")
         .join(shared.hint("merge"), "bucket")
         .groupBy("item")
