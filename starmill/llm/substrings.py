@@ -28,7 +28,7 @@ from starmill.runtime import materialize
 
 #: The most places in a window at which its anchor can start, and so the most windows in a passage.
 _REACH = 64
-_STRETCH_WINDOWS = 1 << 13
+_PORTION_WINDOWS = 1 << 13
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 #: A run of windows is one number: the start of the first times this, plus how many there are.
@@ -39,11 +39,11 @@ def _reach(width: int) -> int:
     return min(_REACH, width - 7)
 
 
-def _passages(data: bytes, first: int, stop: int, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Cut the windows that start in [first, stop) into passages: (starts, numbers of windows, anchor starts)."""
-    reach = _reach(width)
-    for start in range(first, stop, _STRETCH_WINDOWS):
-        windows = min(_STRETCH_WINDOWS, stop - start)
+def _passages(data: bytes, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cut the windows of ``data`` into passages, a portion at a time: (starts, numbers of windows, anchor starts)."""
+    reach, stop = _reach(width), len(data) - width + 1
+    for start in range(0, stop, _PORTION_WINDOWS):
+        windows = min(_PORTION_WINDOWS, stop - start)
         places = np.arange(start, start + windows + reach - 1, dtype=np.uint64)
         lowest, span = np.ndarray(len(places), "<u8", data, start, (1,)) * _MULTIPLIER >> 32 << 32 | places, 1
         while step := min(span, reach - span):
@@ -65,7 +65,7 @@ def _lone_runs(docs: DataFrame, width: int) -> DataFrame:
 
     def anchors(text: pa.StringScalar) -> Iterator[tuple]:
         data = text.as_buffer().to_pybytes()
-        for starts, counts, places in _passages(data, 0, len(data) - width + 1, width):
+        for starts, counts, places in _passages(data, width):
             hashes = [xxh3_64_intdigest(data[place : place + anchor_bytes]) for place in places.tolist()]
             yield np.array(hashes, np.uint64).view(np.int64), starts * _RUN + counts
 
@@ -80,21 +80,38 @@ def _lone_runs(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _earliest_copies(rows: DataFrame) -> DataFrame:
+    """Of the rows that are equal but for their document and ``start``, the earliest. Nothing in the others is new."""
+    content = rows.drop(*KEY, "start").columns
+    return rows.groupBy(*content).agg(F.min(F.struct(*KEY, "start")).alias("place")).select(*content, "place.*")
+
+
 def _shared_passages(docs: DataFrame, lone: DataFrame, width: int) -> DataFrame:
-    """The other passages with their bytes, their ``start`` in the document and the ``lead`` before their anchor."""
+    """The other passages with their bytes, their ``start`` in the document and the ``lead`` before their anchor.
+
+    Passages overlap, so the stretches of text that they come from are stored first, which takes far less room.
+    """
 
-    def shared(text: pa.StringScalar, runs: pa.ListScalar) -> Iterator[tuple]:
+    def stretches(text: pa.StringScalar, runs: pa.ListScalar) -> Iterator[tuple]:
         data = text.as_buffer().to_pybytes()
-        for first, stop in _outside(runs, len(data) - width + 1):
-            for columns in _passages(data, first, stop, width):
-                earliest = {}
-                for start, count, place in zip(*(column.tolist() for column in columns), strict=True):
-                    earliest.setdefault(data[start : start + count + width - 1], (start, place - start))
-                yield list(earliest), *zip(*earliest.values(), strict=True)
+        return ((first, data[first : stop + width - 1]) for first, stop in _outside(runs, len(data) - width + 1))
+
+    def passages(stretch: pa.BinaryScalar) -> Iterator[tuple]:
+        data = stretch.as_py()
+        for columns in _passages(data, width):
+            earliest = {}
+            for start, count, place in zip(*(column.tolist() for column in columns), strict=True):
+                earliest.setdefault(data[start : start + count + width - 1], (start, place - start))
+            yield list(earliest), *zip(*earliest.values(), strict=True)
 
     texts = attach(docs, lone).select(*KEY, "text", "runs")
-    found = flat_map(texts, ["text", "runs"], "bytes array<binary>, start array<int>, lead array<int>", lambda: shared)
-    return found.select(*KEY, F.inline(F.arrays_zip("bytes", "start", "lead")))
+    shared = _earliest_copies(flat_map(texts, ["text", "runs"], "start int, stretch binary", lambda: stretches))
+    returns = "bytes array<binary>, offset array<int>, lead array<int>"
+    return (
+        flat_map(materialize(shared), ["stretch"], returns, lambda: passages)
+        .select(*KEY, "start", F.inline(F.arrays_zip("bytes", "offset", "lead")))
+        .selectExpr(*KEY, "start + offset AS start", "bytes", "lead")
+    )
 
 
 def _by_core(passages: DataFrame, width: int, band: int) -> DataFrame:
@@ -105,18 +122,14 @@ def _by_core(passages: DataFrame, width: int, band: int) -> DataFrame:
     """
     bands = f"sequence((lead - length(bytes) + {width}) div {band}, lead div {band})"
     skipped = f"greatest(0, lead - (band + 1) * {band} + 1)"
-    return (
-        passages.withColumn("band", F.explode(F.expr(f"CAST({bands} AS array<int>)")))
-        .selectExpr(
-            f"xxhash64(substring(bytes, lead - band * {band} + 1, {width - band + 1}), band) AS core",
-            f"substring(bytes, {skipped} + 1, lead - band * {band} - {skipped} + {width}) AS bytes",
-            f"lead - {skipped} AS lead",
-            f"struct(doc_rank, doc_hash, start + {skipped} AS start) AS place",
-        )
-        .groupBy("core", "bytes", "lead")
-        .agg(F.min("place").alias("place"))
-        .select("core", "bytes", "lead", "place.*")
+    cut = passages.withColumn("band", F.explode(F.expr(f"CAST({bands} AS array<int>)"))).selectExpr(
+        *KEY,
+        f"start + {skipped} AS start",
+        f"xxhash64(substring(bytes, lead - band * {band} + 1, {width - band + 1}), band) AS core",
+        f"substring(bytes, {skipped} + 1, lead - band * {band} - {skipped} + {width}) AS bytes",
+        f"lead - {skipped} AS lead",
     )
+    return _earliest_copies(cut)
 
 
 def _in_blocks(passages: DataFrame, width: int, block_passages: int) -> DataFrame:
