@@ -46,15 +46,19 @@ def _distinct_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
+def _measured(items: DataFrame) -> DataFrame:
+    """Add the ``length`` of ``rest`` and its ``codes``, four bytes a character, so that a substring takes no scan."""
+    return items.selectExpr("*", "encode(rest, 'UTF-32') AS codes").selectExpr("*", "int(length(codes) / 4) AS length")
+
+
 def _cut_evenly(lines: DataFrame, max_edits: int) -> DataFrame:
     """Each line with the ``cuts`` between the segments of every length that it probes. Its own is ``indexed``."""
     parts = max_edits + 1
     return (
-        lines.selectExpr("*", "length(line) AS length")
+        _measured(lines.withColumn("rest", F.col("line")))
         .selectExpr("*", f"explode(sequence(length - {max_edits}, length)) AS scope")
         .selectExpr(
             "*",
-            "line AS rest",
             "scope = length AS indexed",
             f"{_NO_PARENT} AS parent_size",
             f"array({', '.join(f'int(bigint(scope) * {part} div {parts})' for part in range(parts + 1))}) AS cuts",
@@ -90,7 +94,7 @@ def _probes(items: DataFrame, max_edits: int) -> DataFrame:
         .where(f"abs(length - cuts[{max_edits + 1}] - shift) <= {max_edits} - segment")
         .selectExpr("*", "cuts[segment] + shift AS start", "cuts[segment + 1] - cuts[segment] AS width")
         .where("start >= 0 AND start + width <= length")
-        .withColumn("bucket", F.expr("xxhash64(scope, segment, substring(rest, start + 1, width))"))
+        .withColumn("bucket", F.expr("xxhash64(scope, segment, substring(codes, 4 * start + 1, 4 * width))"))
         .withColumn("indexed", F.expr("indexed AND shift = 0"))
     )
 
@@ -127,9 +131,9 @@ def _candidates(lines: DataFrame, max_edits: int, bucket_size: int) -> DataFrame
     while not entries.where(crowded).isEmpty():
         settled.append(entries.where(~crowded))
         items = entries.where(crowded).selectExpr(
-            "first", "line", "indexed", "rest", "length(rest) AS length", "bucket AS scope", "size AS parent_size"
+            "first", "line", "indexed", "rest", "bucket AS scope", "size AS parent_size"
         )
-        entries = _meetings(_cut_by_variety(items, max_edits), lambda rows: _probes(rows, max_edits))
+        entries = _meetings(_cut_by_variety(items, max_edits), lambda rows: _probes(_measured(rows), max_edits))
     return stack([*settled, entries]).select(*_ENTRY)
 
 
