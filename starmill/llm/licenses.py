@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.corpus import KEY, attach, keyed
+from starmill.llm.corpus import KEY, keyed
 from starmill.llm.license_templates import TEMPLATES, Template
 from starmill.llm.words import ascii_lower, covered, find_all, gram, word_positions
 from starmill.runtime import small_frame
@@ -100,11 +100,9 @@ def scan_licenses(
     grams = _template_grams(docs.sparkSession, templates, gram_words)
     spans = _verified(_merged(_diagonals(docs, grams), max_gap), min_similarity)
     found = spans.groupBy(*KEY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    return attach(docs, found).select(
-        "doc_id",
-        F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
-        F.coalesce("spans", F.array()).alias("spans"),
-    )
+    counted = keyed(docs).select(*KEY, "doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    scanned = counted.join(found.hint("merge"), KEY, "left")
+    return scanned.select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def label_list(spans: Column) -> Column:
