@@ -1,7 +1,19 @@
+import pytest
+
 import corpus_pipeline
 from starmill.llm.sources import read_documents
 from starmill.runtime import materialize
-from tests.llm.corpora import odd_documents, prose
+from tests.compare import assert_rows
+from tests.llm.corpora import odd_documents, prose, rows
+
+#: The ids that each stage keeps of the odd documents and of two texts with id 7, one of them a benchmark item.
+KEPT_OF_ODD_ROWS = {
+    "quality_rules": [None, 3, 3, 4, 7, 7, 2**40],
+    "line_dedup": [None, -5, 0, 1, 2, 3, 3, 7, 7, 2**40],
+    "simhash_near_dedup": [None, -5, 2, 3, 7, 7, 2**40],
+    "benchmark_decontamination": [None, -5, 0, 1, 2, 3, 3, 4, 7, 2**40],
+    "bpe_encoding": [None, -5, 0, 1, 2, 3, 3, 4, 7, 7, 2**40],
+}
 
 
 def test_each_stage_removes_what_it_is_there_for(spark, corpus_folder):
@@ -32,5 +44,17 @@ def test_each_stage_removes_what_it_is_there_for(spark, corpus_folder):
     assert (texts[10], texts[11]) == (planted[10], prose(11, 50))
 
 
+@pytest.mark.parametrize("name", KEPT_OF_ODD_ROWS)
+def test_each_stage_takes_odd_rows_that_no_earlier_one_has_filtered(spark, corpus_folder, name):
+    item, kept = prose(71, 30), KEPT_OF_ODD_ROWS[name]
+    folder = corpus_folder([*odd_documents(), (7, prose(70, 30)), (7, item)], [(1, item), (None, None)])
+    docs = read_documents(spark, folder)
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+    assert_rows(result.select("doc_id"), [(doc_id,) for doc_id in kept])
+    if name != "bpe_encoding":
+        assert result.schema == docs.schema
+        assert_rows(result.drop("doc_id", "text"), [row[2:] for row in rows((doc_id, None) for doc_id in kept)])
+
+
 def test_an_empty_corpus_stays_empty(spark, corpus_folder):
     assert corpus_pipeline.run(spark, corpus_folder([])).collect() == []
