@@ -12,6 +12,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Listing a table's months takes less time than starting a job to do so.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # One load generates more classes than the 100 that Spark keeps, so each would be compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own. With isolation, executors ask for every class name that the compiler tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
