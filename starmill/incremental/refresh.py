@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +11,19 @@ from starmill.incremental.products import ProductHistory
 from starmill.incremental.sales import SalesTable
 from starmill.incremental.screening import screened
 from starmill.incremental.star import update_star
-from starmill.jobs.gold import read_star
+from starmill.jobs.gold import DIM_CUSTOMERS, DIM_PRODUCTS, read_star
 from starmill.plans.gold import Star
 from starmill.plans.silver import cleansed
 from starmill.quality.suite import run_star_checks
 from starmill.runtime import in_parallel
 from starmill.sources import schemas
 from starmill.sources.extracts import Tables
-from starmill.sources.tables import Warehouse
+from starmill.sources.tables import Table, Warehouse
+
+
+def _digest(today: date, *tables: Table) -> str:
+    """A value that changes with the day and with the rows of ``tables``, whose folders are never written twice."""
+    return sha256(repr((today, [table.snapshot().paths() for table in tables])).encode()).hexdigest()
 
 
 def refresh_incrementally(
@@ -33,9 +39,10 @@ def refresh_incrementally(
 
     A merged table starts from its table in ``raw``, by default the bronze layer, and starts afresh once bronze
     has been loaded again. Rows without identity or with over-wide text are set aside. Published keys stay, and
-    only the fact's affected months are rewritten. Repeating a run changes nothing, so after a failure run it again.
+    only the fact's affected months are rewritten. After the day's first run, a dimension is rebuilt only if its
+    sources have changed or come from ``raw``. Repeating a run changes nothing, so after a failure run it again.
     """
-    warehouse = Warehouse(spark, location)
+    warehouse, from_bronze = Warehouse(spark, location), raw is None
     raw, merged = raw or warehouse.bronze.read, warehouse.merged
     targets = {
         schemas.CUSTOMERS: CustomerTable(merged.table("customer_log")),
@@ -64,5 +71,11 @@ def refresh_incrementally(
         partial(products.merge, deliveries(schemas.PRODUCT_DELIVERIES), merged.table("products_set_aside")),
         partial(sales.merge, deliveries(schemas.SALES_DELIVERIES), merged.table("sales_set_aside")),
     )
-    update_star(warehouse.gold, current, sales.table, database, partial(run_star_checks, target=warehouse.quality))
+    stored = warehouse.bronze.table
+    inputs = {
+        DIM_CUSTOMERS: _digest(today, customers.table, stored(schemas.DEMOGRAPHICS), stored(schemas.LOCATIONS)),
+        DIM_PRODUCTS: _digest(today, products.table, stored(schemas.CATEGORIES)),
+    }
+    gate = partial(run_star_checks, target=warehouse.quality)
+    update_star(warehouse.gold, current, sales.table, inputs if from_bronze else {}, database, gate)
     return read_star(warehouse.gold)

@@ -1,5 +1,6 @@
 """Bringing a stored star up to date without renumbering its dimensions or rewriting all of its fact."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from starmill.functions.text import fold
 from starmill.incremental.keys import carry_keys
 from starmill.jobs.audit import LoadRun
-from starmill.jobs.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Gate, read_star, store_star
+from starmill.jobs.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Gate, latest_complete_load, store_star
 from starmill.operators.columns import stack
 from starmill.operators.joins import lookup
 from starmill.plans import gold as plans
@@ -18,52 +19,68 @@ from starmill.sources.extracts import Tables
 from starmill.sources.tables import Layer, Snapshot, Table, month_label, partitions_of
 
 
-def _relinked_months(sales: DataFrame, before: plans.Star, customers: DataFrame, products: DataFrame) -> set[str]:
-    """The months with a line whose buyer or product has gained or lost a row in its dimension."""
-    months, month = set(), month_label("order_date")
-    for name, key, old, new in (
-        ("customer_id", F.col("customer_id"), before.customers, customers),
-        ("product_number", fold("product_number"), before.products, products),
-    ):
-        signed = stack(rows.select(key.alias(name), F.lit(sign).alias("sign")) for rows, sign in ((old, -1), (new, 1)))
-        relinked = materialize(signed.groupBy(name).agg(F.sum("sign").alias("gain")).where("gain <> 0").select(name))
-        if not relinked.isEmpty():
-            lines = order_lines(sales).select(name, "order_date")
-            months |= partitions_of(lookup(lines, relinked, name, "left_semi"), month)
-    return months
+def _relinked_months(sales: DataFrame, dimension: str, old: DataFrame, new: DataFrame) -> set[str]:
+    """The months with a line whose buyer or product has gained or lost a row in ``dimension``."""
+    name = "customer_id" if dimension == DIM_CUSTOMERS else "product_number"
+    key = F.col(name) if dimension == DIM_CUSTOMERS else fold(name)
+    signed = stack(rows.select(key.alias(name), F.lit(sign).alias("sign")) for rows, sign in ((old, -1), (new, 1)))
+    relinked = materialize(signed.groupBy(name).agg(F.sum("sign").alias("gain")).where("gain <> 0").select(name))
+    if relinked.isEmpty():
+        return set()
+    lines = order_lines(sales).select(name, "order_date")
+    return partitions_of(lookup(lines, relinked, name, "left_semi"), month_label("order_date"))
 
 
-def update_star(gold: Layer, silver: Tables, sales: Table, database: str | None, gate: Gate | None = None) -> LoadRun:
+def update_star(
+    gold: Layer,
+    silver: Tables,
+    sales: Table,
+    dimension_inputs: Mapping[str, str],
+    database: str | None,
+    gate: Gate | None = None,
+) -> LoadRun:
     """Publish the star of the cleansed tables ``silver`` and the merged ``sales``, keeping the published keys.
 
+    ``dimension_inputs`` may give for a dimension a digest of all that it is built from. If the published one
+    has the same digest, its files are kept and the audit shows no rows loaded.
+
     The fact is rebuilt for the months in which sales have changed or have other keys now. A fact that does
     not stem from the same raw load as ``sales`` is rebuilt in full.
     """
     fact, latest = gold.table(FACT_SALES).snapshot(), sales.snapshot()
-    before = read_star(gold) if fact.version else None
+    before = latest_complete_load(gold) if fact.version else {}
+    unchanged = {name for name, _ in dimension_inputs.items() & fact.notes.get("dimension_inputs", {}).items()}
 
     def customers() -> DataFrame:
-        if before is None:
+        if not before:
             return plans.dim_customers(silver)
-        rows = plans.integrated_customers(silver)
-        return carry_keys(before.customers, rows, "customer_key", F.col("customer_id"), plans.CUSTOMER_KEY_ORDER)
+        stored, rows = before[DIM_CUSTOMERS].read(), plans.integrated_customers(silver)
+        return carry_keys(stored, rows, "customer_key", F.col("customer_id"), plans.CUSTOMER_KEY_ORDER)
 
     def products() -> DataFrame:
-        if before is None:
+        if not before:
             return plans.dim_products(silver)
-        rows = plans.integrated_products(silver)
-        return carry_keys(before.products, rows, "product_key", fold("product_number"), plans.PRODUCT_KEY_ORDER)
+        stored, rows = before[DIM_PRODUCTS].read(), plans.integrated_products(silver)
+        return carry_keys(stored, rows, "product_key", fold("product_number"), plans.PRODUCT_KEY_ORDER)
+
+    def stale_months() -> set[str]:
+        if not before or fact.notes.get("source") != latest.notes["source"]:
+            return {*fact.folders, *latest.folders}
+        months = latest.changed_since(sales.snapshot(fact.notes["sales_version"] or latest.notes["first_version"]))
+        for name in {DIM_CUSTOMERS, DIM_PRODUCTS} - unchanged:
+            months |= _relinked_months(latest.read(), name, before[name].read(), gold.read(name))
+        return months
 
     def build(name: str, table: Table) -> Snapshot:
+        if name in unchanged:
+            return replace(before[name], measures={"row_count": 0})
         if name != FACT_SALES:
             return table.stage(customers() if name == DIM_CUSTOMERS else products())
-        dimensions, months = (gold.read(DIM_CUSTOMERS), gold.read(DIM_PRODUCTS)), {*fact.folders, *latest.folders}
-        if before and fact.notes.get("source") == latest.notes["source"]:
-            built_from = sales.snapshot(fact.notes["sales_version"] or latest.notes["first_version"])
-            months = latest.changed_since(built_from) | _relinked_months(latest.read(), before, *dimensions)
+        dimensions, months = (gold.read(DIM_CUSTOMERS), gold.read(DIM_PRODUCTS)), stale_months()
         rebuilt = table.stage_by_month(plans.fact_sales(latest.read(months), *dimensions), "order_date")
         untouched = {month: folders for month, folders in fact.folders.items() if month not in months}
-        whole = replace(rebuilt, folders={**untouched, **rebuilt.folders})
-        return whole.noting(source=latest.notes["source"], sales_version=latest.version)
+        return replace(rebuilt, folders={**untouched, **rebuilt.folders}).noting(
+            source=latest.notes["source"], sales_version=latest.version, dimension_inputs=dict(dimension_inputs)
+        )
 
     return store_star(gold, build, database, gate)

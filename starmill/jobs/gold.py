@@ -68,12 +68,12 @@ def load_gold(
         if name != FACT_SALES:
             return table.stage({DIM_CUSTOMERS: dim_customers, DIM_PRODUCTS: dim_products}[name](silver))
         fact = fact_sales(silver(SALES), gold.read(DIM_CUSTOMERS), gold.read(DIM_PRODUCTS))
-        return table.stage_by_month(fact, "order_date").noting(source=source, sales_version=None)
+        return table.stage_by_month(fact, "order_date").noting(source=source, sales_version=None, dimension_inputs={})
 
     return store_star(gold, build, database, gate, on_error)
 
 
-def _latest_complete_load(gold: Layer) -> dict[str, Snapshot]:
+def latest_complete_load(gold: Layer) -> dict[str, Snapshot]:
     """The latest fact with the dimensions it was built on. Keys shift between loads, so loads never mix."""
     fact = gold.table(FACT_SALES).snapshot()
     if fact.version == 0:
@@ -88,12 +88,12 @@ def _latest_complete_load(gold: Layer) -> dict[str, Snapshot]:
 
 def read_star(gold: Layer) -> Star:
     """The stored star, ready for the reports. A load that is under way or has failed is not seen."""
-    return Star(*[snapshot.read() for snapshot in _latest_complete_load(gold).values()])
+    return Star(*[snapshot.read() for snapshot in latest_complete_load(gold).values()])
 
 
 def publish(gold: Layer, database: str | None = None) -> None:
     """Make the stored star readable by name: in this session, and for everyone as views in ``database``."""
-    snapshots = _latest_complete_load(gold)
+    snapshots = latest_complete_load(gold)
     for name, snapshot in snapshots.items():
         rows = gold.spark.sql(view_definition(snapshot)) if name == FACT_SALES else snapshot.read()
         rows.createOrReplaceTempView(name)

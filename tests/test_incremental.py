@@ -129,6 +129,29 @@ def test_a_delivery_keeps_the_published_keys_and_rewrites_only_its_months_of_the
     )
 
 
+def test_a_dimension_is_rewritten_only_when_what_it_is_built_from_has_changed(spark, made, tmp_path):
+    location, dimensions = str(tmp_path / "warehouse"), {"dim_customers", "dim_products"}
+    refresh_warehouse(spark, write_files(tmp_path / "landing", LANDED_FILES), location, TODAY)
+    warehouse = Warehouse(spark, location)
+
+    def rewritten_by(name: str | None = None, *rows: tuple, today: date = TODAY) -> set[str]:
+        before = {each: warehouse.gold.table(each).snapshot() for each in dimensions}
+        refresh_incrementally(spark, lambda each: made(each, *rows * (each == name)), location, today)
+        return {each for each in dimensions if warehouse.gold.table(each).snapshot().changed_since(before[each])}
+
+    assert rewritten_by() == dimensions
+    assert rewritten_by(schemas.SALES_DELIVERIES, ("SO4", "T-1", 20, 20250601, 0, 0, 9, 1, 9, MONDAY)) == set()
+    assert_rows(spark.sql("SELECT customer_key FROM fact_sales WHERE order_month = 202506"), [(2,)])
+    assert rewritten_by(schemas.CUSTOMER_DELIVERIES, (5, "CU5", *[None] * 5, TUESDAY)) == {"dim_customers"}
+    warehouse.bronze.table(schemas.LOCATIONS).append(made(schemas.LOCATIONS, ("CU-5", "DE")))
+    assert rewritten_by() == {"dim_customers"}
+    assert rewritten_by(today=date(3000, 1, 1)) == dimensions
+    assert_rows(
+        spark.sql("SELECT customer_key, country, year(birthdate) FROM dim_customers WHERE customer_id <> 10"),
+        [(2, "United States", 2999), (3, "Germany", None)],
+    )
+
+
 def test_keys_are_the_same_however_deliveries_are_batched(layer, raw, awkward_folder):
     for records in (raw(schemas.CUSTOMERS), *in_halves_then_again(raw(schemas.CUSTOMER_DELIVERIES))):
         assign_customer_keys(layer.table("keys"), records)
