@@ -171,7 +171,7 @@ def _kept_lines(docs: DataFrame, max_edits: int, min_chars: int, min_near_chars:
 
 
 def _deduplicated(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 10, min_near_chars: int = 20, bucket_size: int = 512
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 1, min_near_chars: int = 20, bucket_size: int = 512
 ) -> DataFrame:
     def remaining(lines: Column) -> Column:
         short = F.transform(lines, lambda line, number: F.when(F.length(_content(line)) < min_chars, number))
@@ -198,8 +198,8 @@ def dedup_lines(docs: DataFrame, **options: int) -> DataFrame:
 
     Lines end at line feeds and are compared without the blanks around them. A line goes if an earlier line of
     the input equals it, or is within ``max_edits`` (2) edits and both have ``min_near_chars`` (20) characters.
-    Lines under ``min_chars`` (10), such as blank ones, always stay. ``emptied`` tells that lines went and only
-    such short ones are left. ``bucket_size`` (512) does not affect results.
+    Every line of ``min_chars`` (1) characters is compared, so only blank ones always stay. ``emptied`` tells that
+    lines went and no compared one is left. ``bucket_size`` (512) does not affect results.
 
     Null and empty texts come back as they are, as one line. A repeated row is not a copy of itself, so all
     its instances keep the same lines. Null ids, ties between ids and other columns follow the package's rules.

@@ -17,7 +17,7 @@ def is_close(a: str, b: str, edits: int) -> bool:
     return same is None or any(is_close(a[same + i :], b[same + j :], edits - 1) for i, j in [(0, 1), (1, 0), (1, 1)])
 
 
-def brute_force(documents, max_edits=2, min_chars=10, min_near_chars=20) -> list[tuple]:
+def brute_force(documents, max_edits=2, min_chars=1, min_near_chars=20) -> list[tuple]:
     seen, results = set(), {}
     for doc_id, text in in_corpus_order(documents):
         before, kept = (text or "").split("\n"), []
@@ -50,6 +50,14 @@ def test_odd_rows_and_mistyped_lines(corpus):
     assert_rows(dedup_lines(corpus(documents)), brute_force(documents))
 
 
+def test_short_lines_go_as_exact_repeats_and_blank_lines_stay(corpus):
+    documents = [(1, "Share\n\nx\nShare\n \nSign in"), (2, " Share\r\n\nShares\nx\ny"), (3, "Sign in\n \nx")]
+    assert_rows(
+        dedup_lines(corpus(documents)),
+        [(1, "Share\n\nx\n \nSign in", 6, 1, False), (2, "\nShares\ny", 5, 2, False), (3, " ", 3, 2, True)],
+    )
+
+
 @pytest.mark.parametrize("max_edits", [1, 3])
 def test_lines_shorter_than_their_number_of_segments(corpus, max_edits):
     chance = random.Random(2)
@@ -75,4 +83,5 @@ def test_lines_from_one_template_are_split_into_small_buckets(corpus, monkeypatc
 def test_the_filter_keeps_all_columns_and_drops_emptied_documents(corpus):
     footer = "Subscribe to our newsletter"
     documents = [(1, f"First story\n{footer}"), (2, f"Second story\n\n{footer}s!"), (3, f"Hi\n{footer}"), (4, None)]
-    assert_rows(drop_repeated_lines(corpus(documents)), rows([documents[0], (2, "Second story\n"), (4, None)]))
+    kept = drop_repeated_lines(corpus([*documents, (5, f"Hi\n\n{footer}")]))
+    assert_rows(kept, rows([documents[0], (2, "Second story\n"), (3, "Hi"), (4, None)]))
