@@ -3,6 +3,7 @@
 The rare word n-grams of the items are *seeds*. Wherever a document has one, the passage around it is aligned
 with the item by Smith-Waterman. A seed is rare if its words, by their counts in the whole corpus, are unlikely
 to meet by chance. The count of the n-gram itself would not do: it is highest for the worst leaks.
+Items too short to be aligned are looked up whole, if they are rare in the same sense.
 """
 
 from collections.abc import Iterator
@@ -45,9 +46,12 @@ def align(item: list[str], passage: list[str]) -> tuple[float, int, int]:
     return score / (_MATCH * len(item)), end - _best_end(a[:used][::-1], b[:end][::-1])[2], end
 
 
-def _aligned(min_score: float, item: pa.Scalar, passage: pa.Scalar, skipped: pa.Scalar) -> Iterator[tuple]:
-    score, start, end = align(item.as_py().split(" "), passage.as_py().split(" "))
-    if score >= min_score:
+def _aligned(
+    min_score: float, run_words: int, wording: pa.Scalar, passage: pa.Scalar, skipped: pa.Scalar
+) -> Iterator[tuple]:
+    item = wording.as_py().split(" ")
+    score, start, end = align(item, passage.as_py().split(" "))
+    if score >= min(min_score, run_words / len(item)):
         yield score, skipped.as_py() + start, skipped.as_py() + end
 
 
@@ -55,29 +59,42 @@ def _words(text: str) -> Column:
     return find_all(F.lower(F.col(text).cast("string")), r"[\p{L}\p{M}\p{N}]+").alias("words")
 
 
-def _seeds(positions: DataFrame, items: DataFrame, seed_words: int, rare_bits: float) -> DataFrame:
-    """The n-grams that chance gives less than once in 2^rare_bits places, and the rarer half of each item's anyway."""
+def _rated_words(positions: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``word_positions`` of the items, with ``bits``: the corpus has the word once in 2^bits places."""
     in_items = word_positions(items)
     vocabulary = in_items.selectExpr("word", "word AS counted").distinct()
     counts = materialize(positions.join(F.broadcast(vocabulary), "word", "left").groupBy("counted").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
-    ahead = Window.partitionBy("item").orderBy("position").rowsBetween(0, seed_words - 1)
+    bits = F.log2((total + 1) / (F.zeroifnull("count") + 1))
+    return in_items.join(counts, F.col("word") == F.col("counted"), "left").withColumn("bits", bits)
+
+
+def _seeds(rated: DataFrame, seed_words: int, rare_bits: float, run_words: int) -> DataFrame:
+    """The n-grams that chance gives less than once in 2^rare_bits places, and the rarer half of each item's anyway.
+
+    The rarest n-gram of any ``run_words`` consecutive words is a seed too, so that no such run goes without one.
+    """
+    in_order, reach = Window.partitionBy("item").orderBy("position"), max(run_words - seed_words, 0)
+    rarest_of_run = F.when(
+        F.col("position") + run_words <= F.col("length"), F.max("bits").over(in_order.rowsBetween(0, reach))
+    )
     return (
-        in_items.select("item", "position", "word", "length", F.xxhash64(*gram(seed_words)).alias("seed"))
-        .join(counts, F.col("word") == F.col("counted"), "left")
-        .withColumn("bits", F.sum(F.log2((total + 1) / (F.zeroifnull("count") + 1))).over(ahead))
+        rated.select("item", "position", "bits", "length", F.xxhash64(*gram(seed_words)).alias("seed"))
+        .withColumn("bits", F.sum("bits").over(in_order.rowsBetween(0, seed_words - 1)))
         .where(F.col("position") + seed_words <= F.col("length"))
+        .withColumn("rarest_of_run", rarest_of_run)
+        .withColumn("enough", F.least(F.min("rarest_of_run").over(in_order.rowsBetween(-reach, 0)), F.lit(rare_bits)))
         .withColumn("rank", F.percent_rank().over(Window.partitionBy("item").orderBy(F.desc("bits"))))
-        .where((F.col("bits") >= rare_bits) | (F.col("rank") <= 0.5))
+        .where("bits >= enough OR rank <= 0.5")
         .selectExpr("seed", "item", "length", "position AS offset")
     )
 
 
-def _passages(positions: DataFrame, items: DataFrame, seed_words: int, rare_bits: float) -> DataFrame:
+def _passages(positions: DataFrame, items: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
     """For each seeded stretch of a document, the item's words and three times as many around the stretch."""
     return (
         positions.withColumn("seed", F.xxhash64(*gram(seed_words)))
-        .join(F.broadcast(materialize(_seeds(positions, items, seed_words, rare_bits))), "seed")
+        .join(F.broadcast(seeds), "seed")
         .withColumn("skipped", F.expr("int(greatest(0, floor((position - offset) / length) * length - length div 2))"))
         .selectExpr(*KEY, "item", "skipped", "array_join(slice(words, skipped + 1, 3 * length), ' ') AS passage")
         .distinct()
@@ -85,11 +102,32 @@ def _passages(positions: DataFrame, items: DataFrame, seed_words: int, rare_bits
     )
 
 
+def _anchors(rated: DataFrame, rare_bits: float) -> DataFrame:
+    """The rarest word of each item that chance gives, as a whole, less than once in 2^rare_bits places."""
+    return (
+        rated.groupBy("item", "item_id", "length", F.col("words").alias("wording"))
+        .agg(F.sum("bits").alias("rarity"), F.expr("max_by(struct(word, position), bits) AS anchor"))
+        .where(F.col("rarity") >= rare_bits)
+        .selectExpr("item", "item_id", "length", "wording", "anchor.word", "anchor.position AS offset")
+    )
+
+
+def _verbatim(positions: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The places where the whole of an item stands around its anchor."""
+    return (
+        positions.join(F.broadcast(anchors), "word")
+        .where("if(position < offset, false, slice(words, position - offset + 1, length) = wording)")
+        .withColumn("start", F.expr("bigint(position - offset)"))
+        .selectExpr("item", *KEY, "item_id", "double(1) AS score", "start", "start + length AS end")
+    )
+
+
 @stored
 def _leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     min_score: float = 0.5,
+    run_words: int = 13,
     seed_words: int = 3,
     min_item_words: int = 8,
     rare_bits: float = 24,
@@ -99,17 +137,22 @@ def _leaks(
         benchmark.select("item_id", _words("text"))
         .distinct()
         .selectExpr("*", "size(words) AS length", "xxhash64(item_id, words) AS item")
-        .where(F.col("length") >= max(seed_words, min_item_words))
+        .where("length > 0")
     )
     blocks = ceil((items.agg(F.sum("length")).first()[0] or 1) / block_words)
     positions = word_positions(keyed(docs).select(*KEY, _words("text")))
-    passages = stack(
-        _passages(positions, items.where(F.pmod("item", F.lit(blocks)) == block), seed_words, rare_bits)
-        for block in range(blocks)
-    )
     reads, returns = ["wording", "passage", "skipped"], "score double, start long, end long"
+    short, found = F.col("length") < max(seed_words, min_item_words), []
+    for block in range(blocks):
+        searched = items.where(F.pmod("item", F.lit(blocks)) == block)
+        rated = _rated_words(positions, searched)
+        seeds = materialize(_seeds(rated.where(~short), seed_words, rare_bits, run_words))
+        passages = _passages(positions, searched, seeds, seed_words)
+        found.append(flat_map(passages, reads, returns, lambda: partial(_aligned, min_score, run_words)))
+        if not searched.where(short).isEmpty():
+            found.append(_verbatim(positions, materialize(_anchors(rated.where(short), rare_bits))))
     return (
-        flat_map(passages, reads, returns, lambda: partial(_aligned, min_score))
+        stack(found)
         .groupBy(*KEY, "item")
         .agg(F.expr("min(struct(-score, start, end, item_id, score)) AS best"))
         .groupBy(*KEY)
@@ -125,8 +168,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: float)
     with the end excluded. Case and punctuation do not matter. The options:
 
     - ``min_score`` (0.5) is reached by half an item verbatim, or by all of it with every third word replaced.
+    - ``run_words`` (13): an alignment that gains as much as so many words verbatim counts whatever its score.
     - ``seed_words`` (3) and ``rare_bits`` (24) define the seeds. A copy without any seed intact is not found.
-    - ``min_item_words`` (8): shorter items, null and empty ones too, would match by chance and are ignored.
+    - ``min_item_words`` (8): shorter items count only verbatim, and only if their words together have ``rare_bits``,
+      as others would match by chance. Null and empty items are ignored.
     - ``block_words`` (2 million) bounds the broadcasts. A larger benchmark is searched in several blocks.
 
     Null and empty texts have no leaks, and a repeated item counts once. Repeated rows, null ids and other

@@ -20,6 +20,14 @@ def full_matrix_score(a: list[str], b: list[str]) -> int:
     return max(map(max, cells))
 
 
+def planted_leaks(corpus, frame, planted: dict[int, list[str]], items: list[list[str]], **options) -> dict:
+    """The leaks by document, for texts made up for the test in which the planted words stand from word 77 on."""
+    documents = [(n, f"{prose(n, 77)} {' '.join(words)} {prose(n + 50, 9)}") for n, words in planted.items()]
+    benchmark = frame([(n, " ".join(words)) for n, words in enumerate(items)], "item_id long, text string")
+    found = find_contamination(corpus(documents), benchmark, **options).collect()
+    return {row.doc_id: [*map(tuple, row.leaks)] for row in found if row.leaks}
+
+
 @given(WORDS, WORDS)
 def test_alignment_agrees_with_the_full_matrix(item, passage):
     score, start, end = align(item, passage)
@@ -43,15 +51,33 @@ def test_verbatim_and_edited_items_are_found_and_clean_documents_are_not(corpus,
     benchmark = frame(ITEMS, "item_id long, text string")
     found = find_contamination(corpus(documents), benchmark, block_words=block_words).collect()
     assert len(found) == len(documents)
-    assert sorted((row.doc_id, *map(tuple, row.leaks)) for row in found if row.leaks) == [
+    leaks = [(row.doc_id, *map(tuple, row.leaks)) for row in found if row.leaks]
+    assert sorted(leaks, key=lambda leak: (leak[0] is None, leak[0])) == [
+        *[(doc_id, (5, 1.0, 0, 5)) for doc_id in (3, 3, 4)],
         *[(10, (1, 1.0, 77, 117))] * 2,
         (11, (1, 1.0, 77, 117)),
         (12, (1, (2 * 32 - 8) / 80, 77, 117)),
         (13, (1, (2 * 37 - 5) / 80, 77, 116)),
         (16, (None, 1.0, 107, 127), (1, 0.75, 77, 107)),
+        (2**40, (5, 1.0, 20_000, 20_005)),
+        (None, (5, 1.0, 30, 35)),
     ]
 
 
+def test_a_long_passage_is_found_however_small_its_share_of_the_item(corpus, frame):
+    item = prose(902, 300).split()
+    # The last document makes the words of the second passage the most common of the item.
+    planted = {5: item[:140], 2: item[200:213], 3: item[250:262], 4: item[230:180:-1] * 20}
+    assert planted_leaks(corpus, frame, planted, [item]) == {5: [(0, 140 / 300, 77, 217)], 2: [(0, 13 / 300, 77, 90)]}
+
+
+def test_short_items_are_found_verbatim_unless_chance_explains_them(corpus, frame):
+    items = [["solo"], ["two", "words"], ITEM[:7], ["so", "so"]]
+    planted = {1: ["SOLO!"], 2: items[1] * 2, 3: items[2], 4: ITEM[:6], 5: ["so"] * 500}
+    found = planted_leaks(corpus, frame, planted, items, rare_bits=8)
+    assert found == {1: [(0, 1.0, 77, 78)], 2: [(1, 1.0, 77, 79)], 3: [(2, 1.0, 77, 84)]}
+
+
 def test_an_item_in_most_documents_is_still_found(corpus, frame):
     documents = [(number, " ".join(ITEM) if number % 10 else prose(number + 1, 10)) for number in range(200)]
     clean = drop_contaminated(corpus(documents), frame(ITEMS, "item_id long, text string"))
