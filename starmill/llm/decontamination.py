@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-The rare word n-grams of the items are *seeds*. Wherever a document has one, the passage around it is aligned
-with the item by Smith-Waterman. A seed is rare if its words, by their counts in the whole corpus, are unlikely
-to meet by chance. The count of the n-gram itself would not do: it is highest for the worst leaks.
+The rare word n-grams of the items, some with gaps, are *seeds*. Wherever a document has one, the passage around it
+is aligned with the item by Smith-Waterman. A seed is rare if its words, by their counts in the whole corpus, are
+unlikely to meet by chance. The count of the n-gram itself would not do: it is highest for the worst leaks.
 Items too short to be aligned are looked up whole, if they are rare in the same sense.
 """
 
@@ -23,6 +23,9 @@ from starmill.runtime import materialize
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
+#: Two words kept and two replaced, over and over, leave no seeds but every fourth pair.
+_PAIR_PERIOD = 4
+
 
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The score of the best local alignment, and after how many words of the item and the passage it ends."""
@@ -46,12 +49,27 @@ def align(item: list[str], passage: list[str]) -> tuple[float, int, int]:
     return score / (_MATCH * len(item)), end - _best_end(a[:used][::-1], b[:end][::-1])[2], end
 
 
+def best_possible(item: list[str], passage: list[str]) -> float:
+    """A cheap upper bound on the score of ``align``, which lets every word of the item match in any order."""
+    known, gain, best = set(item), 0, 0
+    for word in passage:
+        if word in known:
+            gain += _MATCH
+            best = max(best, gain)
+        elif gain:
+            gain = max(0, gain + _MISMATCH, gain + _GAP)
+    return best / (_MATCH * len(item))
+
+
 def _aligned(
     min_score: float, run_words: int, wording: pa.Scalar, passage: pa.Scalar, skipped: pa.Scalar
 ) -> Iterator[tuple]:
-    item = wording.as_py().split(" ")
-    score, start, end = align(item, passage.as_py().split(" "))
-    if score >= min(min_score, run_words / len(item)):
+    item, words = wording.as_py().split(" "), passage.as_py().split(" ")
+    needed = min(min_score, run_words / len(item))
+    if best_possible(item, words) < needed:
+        return
+    score, start, end = align(item, words)
+    if score >= needed:
         yield score, skipped.as_py() + start, skipped.as_py() + end
 
 
@@ -69,23 +87,45 @@ def _rated_words(positions: DataFrame, items: DataFrame) -> DataFrame:
     return in_items.join(counts, F.col("word") == F.col("counted"), "left").withColumn("bits", bits)
 
 
+def _shapes(seed_words: int) -> dict[tuple[int, ...], Column]:
+    """The places of a seed's words and their hash: in a row, with one skipped, at every second word, or a pair.
+
+    The hash does not tell the shape, so a seed also survives a word that is dropped or inserted at its gap.
+    """
+    words, run = gram(2 * seed_words), tuple(range(seed_words))
+    shapes = [run, (*run[:-1], seed_words), tuple(2 * place for place in run), run[:2]]
+    return {shape: F.xxhash64(*[words[place] for place in shape]) for shape in shapes}
+
+
 def _seeds(rated: DataFrame, seed_words: int, rare_bits: float, run_words: int) -> DataFrame:
     """The n-grams that chance gives less than once in 2^rare_bits places, and the rarer half of each item's anyway.
 
-    The rarest n-gram of any ``run_words`` consecutive words is a seed too, so that no such run goes without one.
+    Each shape is judged apart. Its rarest n-gram in any ``run_words`` consecutive words is a seed too, and so is
+    the rarest of each ``phase``, as edits at regular distances leave only one phase intact.
     """
-    in_order, reach = Window.partitionBy("item").orderBy("position"), max(run_words - seed_words, 0)
+    in_item, in_shape = Window.partitionBy("item").orderBy("position"), Window.partitionBy("item", "shape")
+    in_order, reach = in_shape.orderBy("position"), max(run_words - seed_words, 0)
+    grams = [
+        F.struct(
+            F.lit(number).alias("shape"),
+            seed.alias("seed"),
+            sum(F.lead("bits", place).over(in_item) for place in shape).alias("bits"),
+            (F.col("position") % (shape[-1] if len(shape) > 2 else _PAIR_PERIOD)).alias("phase"),
+        )
+        for number, (shape, seed) in enumerate(_shapes(seed_words).items())
+    ]
     rarest_of_run = F.when(
         F.col("position") + run_words <= F.col("length"), F.max("bits").over(in_order.rowsBetween(0, reach))
     )
     return (
-        rated.select("item", "position", "bits", "length", F.xxhash64(*gram(seed_words)).alias("seed"))
-        .withColumn("bits", F.sum("bits").over(in_order.rowsBetween(0, seed_words - 1)))
-        .where(F.col("position") + seed_words <= F.col("length"))
+        rated.withColumn("grams", F.array(*grams))
+        .select("item", "position", "length", F.inline("grams"))
+        .where("bits IS NOT NULL")
         .withColumn("rarest_of_run", rarest_of_run)
         .withColumn("enough", F.least(F.min("rarest_of_run").over(in_order.rowsBetween(-reach, 0)), F.lit(rare_bits)))
-        .withColumn("rank", F.percent_rank().over(Window.partitionBy("item").orderBy(F.desc("bits"))))
-        .where("bits >= enough OR rank <= 0.5")
+        .withColumn("rank", F.percent_rank().over(in_shape.orderBy(F.desc("bits"))))
+        .withColumn("rarest_of_phase", F.max("bits").over(Window.partitionBy("item", "shape", "phase")))
+        .where("bits >= enough OR rank <= 0.5 OR bits = rarest_of_phase")
         .selectExpr("seed", "item", "length", "position AS offset")
     )
 
@@ -93,7 +133,7 @@ def _seeds(rated: DataFrame, seed_words: int, rare_bits: float, run_words: int)
 def _passages(positions: DataFrame, items: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
     """For each seeded stretch of a document, the item's words and three times as many around the stretch."""
     return (
-        positions.withColumn("seed", F.xxhash64(*gram(seed_words)))
+        positions.withColumn("seed", F.explode(F.array(*_shapes(seed_words).values())))
         .join(F.broadcast(seeds), "seed")
         .withColumn("skipped", F.expr("int(greatest(0, floor((position - offset) / length) * length - length div 2))"))
         .selectExpr(*KEY, "item", "skipped", "array_join(slice(words, skipped + 1, 3 * length), ' ') AS passage")
@@ -169,7 +209,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: float)
 
     - ``min_score`` (0.5) is reached by half an item verbatim, or by all of it with every third word replaced.
     - ``run_words`` (13): an alignment that gains as much as so many words verbatim counts whatever its score.
-    - ``seed_words`` (3) and ``rare_bits`` (24) define the seeds. A copy without any seed intact is not found.
+    - ``seed_words`` (3) and ``rare_bits`` (24) define the seeds: so many words in a row or with gaps of one word,
+      and pairs of words. The copies named above always keep a seed; one that keeps none is not found.
     - ``min_item_words`` (8): shorter items count only verbatim, and only if their words together have ``rare_bits``,
       as others would match by chance. Null and empty items are ignored.
     - ``block_words`` (2 million) bounds the broadcasts. A larger benchmark is searched in several blocks.

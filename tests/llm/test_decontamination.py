@@ -2,7 +2,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starmill.llm.decontamination import align, drop_contaminated, find_contamination
+from starmill.llm.decontamination import align, best_possible, drop_contaminated, find_contamination
 from tests.compare import assert_rows
 from tests.llm.corpora import odd_documents, prose, rows
 
@@ -33,6 +33,7 @@ def test_alignment_agrees_with_the_full_matrix(item, passage):
     score, start, end = align(item, passage)
     assert round(score * 2 * len(item)) == full_matrix_score(item, passage)
     assert full_matrix_score(item, passage[start:end]) == full_matrix_score(item, passage)
+    assert best_possible(item, passage) >= score
 
 
 @pytest.mark.parametrize("block_words", [30, 1000])
@@ -78,6 +79,26 @@ def test_short_items_are_found_verbatim_unless_chance_explains_them(corpus, fram
     assert found == {1: [(0, 1.0, 77, 78)], 2: [(1, 1.0, 77, 79)], 3: [(2, 1.0, 77, 84)]}
 
 
+def test_copies_without_three_consecutive_words_intact_are_found(corpus, frame):
+    item = [f"w{place}" for place in range(60)]
+    # Each pattern repeats over the item: a word is kept, replaced, dropped or followed by another.
+    edits = {"=": "{}", "x": "other", "-": "", "+": "{} other"}
+    patterns = ["==x", "=x=", "x==", "==-", "=+", "+", "=x", "==xx"]
+    planted = {
+        n: " ".join(edits[pattern[place % len(pattern)]].format(word) for place, word in enumerate(item)).split()
+        for n, pattern in enumerate(patterns)
+    }
+    unseeded = {n: [(0, *align(item, ["filler"] * 77 + words))] for n, words in planted.items()}
+    assert planted_leaks(corpus, frame, planted, [item]) == unseeded
+
+
+def test_a_copy_is_found_when_the_replaced_third_held_all_the_rare_words(corpus, frame):
+    item = [f"w{place}" for place in range(15)]
+    copy = ["other" if place % 3 == 2 else word for place, word in enumerate(item)]
+    planted = {1: copy, 2: [word for word in reversed(copy) for _ in range(30)]}
+    assert planted_leaks(corpus, frame, planted, [item]) == {1: [(0, (2 * 10 - 4) / 30, 77, 91)]}
+
+
 def test_an_item_in_most_documents_is_still_found(corpus, frame):
     documents = [(number, " ".join(ITEM) if number % 10 else prose(number + 1, 10)) for number in range(200)]
     clean = drop_contaminated(corpus(documents), frame(ITEMS, "item_id long, text string"))
