@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import fold
 from starmill.operators.columns import require_keys, stack
-from starmill.operators.joins import lookup_each
+from starmill.operators.joins import lookup_dimensions
 from starmill.operators.ordering import number_rows
 from starmill.plans.gold import FACT_NAMES, Star
 from starmill.runtime import in_parallel, materialize
@@ -70,7 +70,8 @@ def _learn(lines: DataFrame, key: str) -> tuple[DataFrame, dict[str, Norm]]:
         explained = F.sum(F.try_divide(group.total**2, group.lines))
         return F.struct(F.count(group.total), F.sum(group.lines), F.sum(group.total), F.sum(group.squares), explained)
 
-    tallies = materialize(require_keys(lines, key).groupBy(key).agg(*map(tally, SIGNALS[key])))
+    measured = require_keys(lines, key).withColumns(_signals())
+    tallies = materialize(measured.groupBy(key).agg(*map(tally, SIGNALS[key])))
     figures = tallies.agg(*map(pooled, SIGNALS[key])).first()
     return tallies, {signal: _norm(*sums) for signal, sums in zip(SIGNALS[key], figures, strict=True)}
 
@@ -93,13 +94,14 @@ def anomaly_scores(star: Star, review_from: float = 5.0) -> DataFrame:
 
     Rows that score at least ``review_from`` also get a ``review_rank``, counting from the most unusual.
     """
-    sales = star.sales("category", "product_cost")
-    lines = materialize(sales.withColumns({**_signals(), "category": fold("category")}))
+    # The signals follow from a line's own values, so they are neither stored nor shuffled with it.
+    lines = materialize(star.sales("category", "product_cost").withColumn("category", fold("category")))
     learned = in_parallel(lines.sparkSession, *[partial(_learn, lines, key) for key in SIGNALS])
     surprises = {signal: _surprise(signal, norm) for _, norms in learned for signal, norm in norms.items()}
     main_signal = F.coalesce(*[F.when(F.col(signal) == F.col("anomaly_score"), signal) for signal in surprises])
     scored = materialize(
-        lookup_each(lines, *[tallies for tallies, _ in learned])
+        lookup_dimensions(lines, *[tallies for tallies, _ in learned])
+        .withColumns(_signals())
         .withColumns(surprises)
         .withColumn("anomaly_score", F.greatest(*surprises, F.lit(0.0)))
         .select(*FACT_NAMES.values(), "anomaly_score", main_signal.alias("main_signal"))

@@ -1,13 +1,13 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.columns import require_keys, stack
 from starmill.runtime import materialize
-from starmill.sizing import fits_broadcast, shuffle_partitions, task_bytes, tasks_needed
+from starmill.sizing import broadcast_bytes, fits_broadcast, scanned_bytes, shuffle_partitions, task_bytes, tasks_needed
 
 # About how many bytes a row takes in a shuffle.
 _ROW_BYTES = 128
@@ -46,13 +46,53 @@ def lookup_each(rows: DataFrame, *tables: DataFrame) -> DataFrame:
 
     The hot keys of all the joins come from one sample of ``rows`` as given, which takes a single pass over them.
     """
+    for table, hot in zip(tables, _hot_keys_of_each(rows, tables), strict=True):
+        rows = _lookup(rows, table, table.columns[:1], "left", None, hot)
+    return rows
+
+
+def lookup_dimensions(
+    rows: DataFrame, *tables: DataFrame, regroup: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """``lookup_each`` for rows that far outnumber their keys, are cheap to read and are the same on every read.
+
+    Of a table that is too large to broadcast, the most used keys are broadcast all the same, as many as fit
+    under the session's threshold. Rows that find their keys there stay in the tasks that read them. Only the
+    others are shuffled, and then passed through ``regroup``.
+    """
+    in_place, moved = [rows], []
+    for table, hot in zip(tables, _hot_keys_of_each(rows, tables), strict=True):
+        on, counted = table.columns[:1], None
+        if hot is not None and broadcast_bytes(rows.sparkSession) > 0 and scanned_bytes(rows) > scanned_bytes(table):
+            counted = materialize(table.join(rows.groupBy(*on).agg(F.count("*").alias("_uses")), on))
+            table = counted.drop("_uses")
+        if fits_broadcast(table):
+            in_place, hot = [_lookup(part, table, on, "left", None, None) for part in in_place], None
+        elif counted is None:
+            in_place, moved = [], in_place + moved
+        else:
+            frequent = F.broadcast(_most_used(counted))
+            moved += [_lookup(part, frequent, on, "left_anti", None, None) for part in in_place]
+            in_place = [_lookup(part, frequent, on, "inner", None, None) for part in in_place]
+        if moved:
+            moved = [_lookup(stack(moved), table, on, "left", None, hot)]
+    return stack([*in_place, *(map(regroup, moved) if regroup else moved)])
+
+
+def _most_used(counted: DataFrame) -> DataFrame:
+    """As much of a stored table as may be broadcast, by falling ``_uses``. A key has all its rows in it or none."""
+    share = min(broadcast_bytes(counted.sparkSession) / scanned_bytes(counted), 1.0)
+    # Counts that add up to n take fewer than sqrt(2n) values, so their exact percentile needs little memory.
+    (cut,) = counted.agg(F.zeroifnull(F.percentile("_uses", 1 - share))).first()
+    return counted.where(F.col("_uses") > cut).drop("_uses")
+
+
+def _hot_keys_of_each(rows: DataFrame, tables: Sequence[DataFrame]) -> list[DataFrame | None]:
+    """The hot keys of the join to each table on its first column; None where that join cannot be skewed."""
     sampled = [table.columns[0] for table in tables if _may_skew(rows, table)]
     sample = _sample(rows.select(*dict.fromkeys(sampled)))
     sample = materialize(sample) if len(sampled) > 1 else sample
-    for table in tables:
-        on = table.columns[:1]
-        rows = _lookup(rows, table, on, "left", None, _hot_keys(sample, table, on) if on[0] in sampled else None)
-    return rows
+    return [_hot_keys(sample, table, table.columns[:1]) if table.columns[0] in sampled else None for table in tables]
 
 
 def _may_skew(rows: DataFrame, table: DataFrame) -> bool:

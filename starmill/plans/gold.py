@@ -1,6 +1,6 @@
 """The star (gold layer): a customer dimension, a product dimension and the sales fact."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmill.functions.text import fold, prefer
 from starmill.operators.columns import rename
 from starmill.operators.history import current_rows
-from starmill.operators.joins import lookup, lookup_each
+from starmill.operators.joins import lookup, lookup_dimensions, lookup_each
 from starmill.operators.ordering import number_rows
 from starmill.plans.facts import order_lines
 from starmill.runtime import in_parallel, materialize
@@ -90,16 +90,23 @@ def _held_by(table: DataFrame, names: tuple[str, ...]) -> list[str]:
     return [name for name in names if name in table.columns]
 
 
-def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+def fact_sales(
+    sales: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    *attributes: str,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Swap the business keys of cleansed order lines for the dimensions' surrogate keys.
 
     A line without a match stays, with a null key. ``attributes`` names further columns to carry along,
-    of the lines or of either dimension.
+    of the lines or of either dimension. ``regroup`` is applied to those cleansed lines that had to be shuffled.
     """
-    keyed = lookup_each(
+    keyed = lookup_dimensions(
         sales.withColumn("product", fold("sls_prd_key")),
         products.select(fold("product_number").alias("product"), "product_key", *_held_by(products, attributes)),
         customers.selectExpr("customer_id AS sls_cust_id", "customer_key", *_held_by(customers, attributes)),
+        regroup=regroup,
     )
     return rename(keyed, {**FACT_NAMES, **{name: name for name in attributes}})
 
@@ -118,7 +125,7 @@ class Star:
             return fact_sales(self.lines, self.customers, self.products, *attributes)
         dimensions = {"product_key": self.products, "customer_key": self.customers}
         needed = [rows.select(key, *held) for key, rows in dimensions.items() if (held := _held_by(rows, attributes))]
-        return lookup_each(self.lines, *needed).select(*self.lines.columns, *attributes)
+        return lookup_dimensions(self.lines, *needed).select(*self.lines.columns, *attributes)
 
     def unjoined(self) -> "Star":
         """The three tables with the columns ``customer`` and ``product`` that link them, and folded order numbers.

@@ -12,10 +12,15 @@ def scanned_bytes(rows: DataFrame) -> int:
     return max(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size of the largest table that the session broadcasts; negative if it broadcasts none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will find ``rows`` small enough to broadcast. After joins, its estimate errs on the large side."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimate <= broadcast_bytes(rows.sparkSession)
 
 
 def task_bytes(spark: SparkSession) -> int:

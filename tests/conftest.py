@@ -10,6 +10,7 @@ from starmill.runtime import small_frame
 from starmill.session import build_session, session_settings
 from tests.compare import AS_IF_LARGE, assert_scalable
 from tests.datasets import awkward_tables, write_extracts
+from tests.workload import FEW_BROADCASTS, busy_tables
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +64,17 @@ def empty_folder(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def busy_folder(tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("busy"), busy_tables())
+
+
+@pytest.fixture
+def few_broadcasts(spark):
+    with session_settings(spark, FEW_BROADCASTS):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark):
     with session_settings(spark, AS_IF_LARGE):

@@ -6,10 +6,10 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup, lookup_as_of, lookup_each
+from starmill.operators.joins import lookup, lookup_as_of, lookup_dimensions, lookup_each
 from starmill.runtime import materialize
 from starmill.session import session_settings
-from tests.compare import assert_rows, physical_plan
+from tests.compare import assert_rows, bag, physical_plan
 
 # Key 1 is hot on the left, key 2 on the right and key 3 on both sides. Key 8 is hot and has no match.
 LEFT = list(enumerate([1] * 60 + [3] * 20 + [None] * 30 + [8] * 20 + [2, 2, 4, 5]))
@@ -82,6 +82,24 @@ def test_several_lookups_share_one_sample_of_the_rows(spark, as_if_large):
     assert scans.value == 2
 
 
+@pytest.mark.parametrize("threshold", ["-1", "8k", "10m"])
+def test_dimension_lookups_equal_plain_joins_however_much_is_broadcast(spark, threshold):
+    def skewed(step: int) -> str:
+        return f"if(id % {step} = 0, NULL, bigint(4000 * pow(pmod(hash(id, {step}), 10000) / 10000, 4)))"
+
+    # Every seventh key, the hottest included, is unknown, and those below 500 are listed twice.
+    keys = spark.range(4_500).selectExpr("nullif(id % 4000, 3) AS key", "id").where("key IS NULL OR key % 7 > 0")
+    rows = materialize(spark.range(30_000).selectExpr("id", f"{skewed(31)} AS a", f"{skewed(37)} AS b"))
+    tables = [materialize(keys.toDF(key, f"{key}_value").coalesce(1)) for key in "ab"]
+    plain = rows.join(tables[0], "a", "left").join(tables[1], "b", "left")
+    expected = bag(plain.select(*rows.columns, "a_value", "b_value"))
+    limits = {"autoBroadcastJoinThreshold": threshold, "adaptive.advisoryPartitionSizeInBytes": "128k"}
+    with session_settings(spark, {f"spark.sql.{name}": value for name, value in limits.items()}):
+        joined = lookup_dimensions(rows, *tables)
+        assert ("LeftAnti" in physical_plan(joined)) == (threshold == "8k")
+        assert bag(joined) == expected
+
+
 def test_a_table_is_broadcast_only_while_it_is_small(spark):
     rows, table = (materialize(spark.range(50_000).selectExpr("id AS key", f"id AS {name}")) for name in "xy")
     assert "BroadcastHashJoin" in physical_plan(lookup(rows, table, "key"))

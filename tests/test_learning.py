@@ -20,6 +20,7 @@ from starmill.plans.extracted import lines_of, star_of
 from starmill.plans.gold import Star
 from starmill.registry import named_queries
 from tests.compare import assert_rows, assert_scalable, bag
+from tests.workload import LINES, recorded_writes
 
 NEW_YEAR, SUMMER = date(2025, 1, 1), date(2025, 6, 1)
 
@@ -200,3 +201,9 @@ def test_planted_typing_errors_are_ranked_for_review(spark, medium_folder):
     queue = lines[ranked].sort_values("review_rank")
     assert list(queue.review_rank) == list(range(1, len(queue) + 1))
     assert queue.anomaly_score.is_monotonic_decreasing
+
+
+def test_most_lines_are_scored_without_being_shuffled(spark, busy_folder, few_broadcasts):
+    with recorded_writes() as workload:
+        assert queries.sales_anomaly_scores(spark, busy_folder).count() == LINES
+    assert workload.bulk_shuffles() == []
