@@ -47,4 +47,4 @@ class SalesTable:
         changes = cleanse_sales(with_delivery(latest_lines(accepted)))
         lines, touched = plan_upsert(self.table.snapshot(), changes, identity, month)
         if touched:
-            self.table.replace_partitions(self.table.stage(lines, month), touched)
+            self.table.replace_partitions(self.table.stage_in_place(lines, month), touched)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from starmill.plans import gold as plans
 from starmill.plans.facts import order_lines
 from starmill.runtime import materialize
 from starmill.sources.extracts import Tables
-from starmill.sources.tables import Layer, Snapshot, Table, month_label, partitions_of
+from starmill.sources.tables import Layer, Snapshot, Table, gathered, month_label, partitions_of
 
 
 def _relinked_months(sales: DataFrame, dimension: str, old: DataFrame, new: DataFrame) -> set[str]:
@@ -77,7 +78,10 @@ def update_star(
         if name != FACT_SALES:
             return table.stage(customers() if name == DIM_CUSTOMERS else products())
         dimensions, months = (gold.read(DIM_CUSTOMERS), gold.read(DIM_PRODUCTS)), stale_months()
-        rebuilt = table.stage_by_month(plans.fact_sales(latest.read(months), *dimensions), "order_date")
+        # The sales are stored by month, so only the lines that a lookup has shuffled need gathering again.
+        by_month = partial(gathered, partition=month_label("sls_order_dt"))
+        rows = plans.fact_sales(latest.read(months), *dimensions, regroup=by_month)
+        rebuilt = table.stage_by_month(rows, "order_date", in_place=True)
         untouched = {month: folders for month, folders in fact.folders.items() if month not in months}
         return replace(rebuilt, folders={**untouched, **rebuilt.folders}).noting(
             source=latest.notes["source"], sales_version=latest.version, dimension_inputs=dict(dimension_inputs)

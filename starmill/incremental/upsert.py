@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmill.operators.columns import stack
 from starmill.operators.history import recency_rank
 from starmill.operators.joins import lookup
+from starmill.operators.sieve import sieve
 from starmill.runtime import materialize
 from starmill.sizing import fits_broadcast
 from starmill.sources.tables import Snapshot, gathered, partitions_of
@@ -38,7 +39,10 @@ def plan_upsert(
     keys = {f"_identity_{position}": column for position, column in enumerate(identity)}
     on = list(keys)
     changes = materialize(changes.withColumns(keys))
-    matches = lookup(stored.read().withColumns(keys), changes.selectExpr(*on, "delivery AS _offered"), on, "inner")
+    held, offered = stored.read().withColumns(keys), changes.selectExpr(*on, "delivery AS _offered")
+    if not fits_broadcast(offered):
+        held, _ = sieve(held, offered, on)
+    matches = lookup(held, offered, on, "inner")
     outranked = F.isnull("delivery") | (_rank("_offered") < _rank("delivery"))
     met = materialize(matches.select(*on, "action", partition.alias("_partition"), outranked.alias("_goes")).distinct())
     changes, replaced = changes.join(met.where("NOT _goes"), on, "left_anti"), met.where("_goes")
@@ -48,9 +52,13 @@ def plan_upsert(
     # Replacing a row that an earlier merge inserted still counts as an insertion, so a rerun changes nothing.
     loaded = replaced.where("action <> 'inserted'").select(*on, F.lit("updated").alias("action")).distinct()
     incoming = changes.join(loaded, on, "left").fillna({"action": "inserted"}).drop(*on)
-    leaving = replaced.select(*on)
-    staying = lookup(stored.read(touched).withColumns(keys), leaving, on, "left_anti").select(*stored.schema.names)
+    leaving, rewritten = replaced.select(*on), stored.read(touched).withColumns(keys)
+
+    def staying(rows: DataFrame) -> DataFrame:
+        return lookup(rows, leaving, on, "left_anti").select(*stored.schema.names)
+
+    # Rows that are seen to stay without a shuffle go from each partition's old files straight to its new ones.
     if fits_broadcast(leaving):
-        # The rows that stay are then never shuffled, and go from each partition's old files straight to its new ones.
-        return stack([staying, gathered(incoming, partition)]), touched
-    return gathered(stack([staying, incoming]), partition), touched
+        return stack([staying(rewritten), gathered(incoming, partition)]), touched
+    doubtful, safe = sieve(rewritten, leaving, on)
+    return stack([safe.drop(*on), gathered(stack([staying(doubtful), incoming]), partition)]), touched

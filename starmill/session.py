@@ -2,8 +2,11 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from starmill.sizing import tasks_needed
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -50,3 +53,20 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     for key, value in {**dict(changed), **settings}.items():
         session.conf.set(key, value)
     return session
+
+
+def with_open_files(rows: DataFrame, limit: int) -> DataFrame:
+    """The same rows, for a partitioned write in which a task keeps up to ``limit`` files open at once.
+
+    Otherwise a task sorts all its rows by partition first, holding them in memory or spilling them. It still
+    does so with the rows that come after it has reached the limit, and with a small input.
+    """
+    if tasks_needed(rows) <= 1:
+        return rows
+    spark, view = rows.sparkSession, f"starmill_{uuid4().hex}"
+    session = own_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(limit)})
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.runtime import small_frame
+from starmill.session import with_open_files
 from starmill.sizing import spread, tasks_needed
 from starmill.sources.folders import Folder, Journal
 
@@ -27,6 +28,9 @@ _UNPARTITIONED = "all"
 # So many appended folders of one generation are merged into one of the next, which ends in one more of these signs.
 _FAN_IN, _GENERATION = 16, "m"
 
+# More Parquet files than Spark gives one task to read, and few enough for their buffers to stay small.
+_OPEN_FILES = 64
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -111,10 +115,18 @@ class Table:
         written = {name.removeprefix(f"{PART}="): [f"{folder}/{name}"] for name in target.names(f"{PART}=*")}
         return Snapshot(self.root, rows.schema, written, measures=seen.get)
 
-    def stage_by_month(self, rows: DataFrame, day: str) -> Snapshot:
-        """Stage rows by the ``month_label`` of the date ``day``, which views show as the column ``order_month``."""
+    def stage_in_place(self, rows: DataFrame, partition: Column, **measures: Column) -> Snapshot:
+        """``stage`` for rows of which a task meets only a few labels. They are neither shuffled nor sorted."""
+        return self.stage(with_open_files(rows, _OPEN_FILES), partition, **measures)
+
+    def stage_by_month(self, rows: DataFrame, day: str, in_place: bool = False) -> Snapshot:
+        """Stage rows by the ``month_label`` of the date ``day``, which views show as the column ``order_month``.
+
+        ``in_place`` is for rows that come month by month already.
+        """
         month = month_label(day)
-        return self.stage(gathered(rows, month), month).noting(partition_column="order_month")
+        staged = self.stage_in_place(rows, month) if in_place else self.stage(gathered(rows, month), month)
+        return staged.noting(partition_column="order_month")
 
     def stage_valid(self, rows: DataFrame, valid: Column, schema: StructType) -> tuple[Snapshot, Snapshot]:
         """In one pass, stage the ``schema`` columns of the valid rows, and all rows whole as 'valid' and 'invalid'."""

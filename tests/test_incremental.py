@@ -9,16 +9,19 @@ from starmill.defaults import TODAY
 from starmill.incremental.customers import FIELDS, CustomerTable
 from starmill.incremental.keys import assign_customer_keys
 from starmill.incremental.products import ProductHistory
+from starmill.incremental.queries import merge_sales_lines, warehouse_incremental_refresh
 from starmill.incremental.refresh import refresh_incrementally
 from starmill.incremental.sales import SalesTable
 from starmill.incremental.screening import screen_deliveries
 from starmill.incremental.totals import MonthlyTotals
 from starmill.jobs.refresh import refresh_warehouse
+from starmill.session import session_settings
 from starmill.sources import schemas
 from starmill.sources.extracts import extracts
 from starmill.sources.tables import Layer, Warehouse
 from tests.compare import assert_matches_sql, assert_rows, bag
 from tests.datasets import LANDED_FILES, write_files
+from tests.workload import LINES, recorded_writes
 
 MONDAY, TUESDAY = datetime(2025, 12, 1), datetime(2025, 12, 2)
 
@@ -192,3 +195,16 @@ def test_a_corrected_date_moves_its_line_and_totals_and_spares_other_months(laye
     for old, new in zip(before, after, strict=True):
         assert set(new.folders) == {"0", "202501", "202503"}
         assert new.paths(["0", "202501"]) == old.paths(["0", "202501"])
+
+
+def test_a_refresh_shuffles_the_bulk_of_the_lines_only_to_store_them_by_month(spark, busy_folder, few_broadcasts):
+    with recorded_writes() as workload:
+        fact = warehouse_incremental_refresh(spark, busy_folder)
+    assert workload.run(fact).bulk_shuffles() == [LINES]
+    assert_matches_sql(fact, "warehouse_incremental_refresh", busy_folder)
+
+
+def test_corrections_too_many_to_broadcast_still_replace_their_lines(spark, busy_folder, few_broadcasts):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), recorded_writes() as workload:
+        assert_matches_sql(merge_sales_lines(spark, busy_folder), "merge_sales_lines", busy_folder)
+    assert workload.bulk_shuffles() == [LINES]
