@@ -5,11 +5,16 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starmill.session import with_open_files
+from starmill.sizing import tasks_needed
 from starmill.sources.folders import Folder
 
 #: Keeps a file within what a spreadsheet opens, and within what one task should parse.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# An open CSV file costs a task only a small buffer.
+_OPEN_FILES = 256
+
 # RFC 4180 quoting. Null is an empty field and empty text a pair of quotes.
 _DIALECT = {
     "header": "true",
@@ -33,9 +38,15 @@ class CsvExport:
         self._current = self._root / "current"
 
     def replace(self, rows: DataFrame, split_name: str, split: Column) -> str:
-        """Export ``rows`` with one subfolder ``<split_name>=<value>`` per value of ``split``; returns the folder."""
-        draft = self._root / f"_draft-{uuid4().hex}"
-        writer = rows.withColumn(split_name, split).hint("rebalance", split_name).write.partitionBy(split_name)
+        """Export ``rows`` with one subfolder ``<split_name>=<value>`` per value of ``split``; returns the folder.
+
+        A small export is gathered into one file per value. In a large one, which takes many files anyway, every
+        task writes its own file for each value that it meets, so ``split`` should have few values.
+        """
+        draft, labelled = self._root / f"_draft-{uuid4().hex}", rows.withColumn(split_name, split)
+        if tasks_needed(labelled) <= 1:
+            labelled = labelled.hint("rebalance", split_name)
+        writer = with_open_files(labelled, _OPEN_FILES).write.partitionBy(split_name)
         writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT).csv(draft.path)
         if self._current.exists():
             (self._root / "_replaced").create()

@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starmill.jobs.queries import export_sales_extract
 from starmill.runtime import checkpoint_root, in_parallel, materialize, scratch_folder, scratch_scope
 from starmill.sources import tables
 from starmill.sources.exports import CsvExport
 from starmill.sources.folders import Folder, Journal
 from starmill.sources.tables import Layer, Table
 from starmill.sources.views import create_views
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
+from tests.workload import recorded_writes
 
 
 @pytest.fixture
@@ -133,3 +135,11 @@ def test_an_export_reads_back_unchanged_and_replaces_the_earlier_one(spark, fram
         with file.open(encoding="utf-8", newline="") as lines:
             seen |= {int(row["n"]): row["last"] for row in csv.DictReader(lines)}
     assert seen == {number: text or "" for number, text in enumerate(texts)}
+
+
+def test_a_large_export_is_split_by_year_without_shuffling_most_lines(spark, busy_folder, few_broadcasts):
+    with recorded_writes() as workload:
+        extract = export_sales_extract(spark, busy_folder)
+    assert workload.bulk_shuffles() == []
+    assert {Path(file).parent.name for file in extract.inputFiles()} == {"year=2024", "year=2025"}
+    assert_matches_sql(extract, "export_sales_extract", busy_folder)
