@@ -1,5 +1,7 @@
 """Live revenue per order date, in which a correction withdraws the figures of the line it replaces."""
 
+import json
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -11,6 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from starmill.functions.dates import as_instant
 from starmill.functions.measures import total
 from starmill.functions.text import fold
+from starmill.incremental.buckets import bucket_of
 from starmill.incremental.sales import LINE_KEYS
 from starmill.operators.columns import require_keys, stack
 from starmill.plans.silver import cleanse_sales
@@ -20,6 +23,9 @@ from starmill.streaming.runner import lacks_batch, start_stream
 
 DAILY_TOTALS = "daily_totals"
 
+#: Thirty million lines make about a thousand to a bucket.
+STATE_BUCKETS = 2**15
+
 _TOTALS_SCHEMA = "order_date date, line_count bigint, quantity bigint, sales_amount bigint"
 
 
@@ -34,37 +40,55 @@ def _precedence() -> Column:
     return F.concat_ws(" ", age, *[F.coalesce(F.concat(F.lit("="), value), F.lit("")) for value in values])
 
 
-def _version_changes(deliveries: DataFrame) -> DataFrame:
-    """The ``figures`` of each line's new latest version with ``sign`` 1, and those of the one before with -1.
+def _keep_latest(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge offered versions into one bucket, whose state maps each line to its precedence and figures."""
+    held = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+    winners = {}
+    for rows in batches:
+        for line, *version in zip(*(rows[name].tolist() for name in ("line", "precedence", "figures")), strict=True):
+            best = winners.get(line) or held.get(line)
+            if best is None or version < best:
+                winners[line] = version
+    if winners:
+        added = [(1, figures) for _, figures in winners.values()]
+        withdrawn = [(-1, held[line][1]) for line in winners if line in held]
+        state.update((zlib.compress(json.dumps(held | winners).encode(), zlib.Z_BEST_SPEED),))
+        yield pd.DataFrame(added + withdrawn, columns=["sign", "figures"])
 
-    The stream's state holds one version per line, so a batch touches only the lines that it carries.
-    """
 
-    def keep_latest(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        offered = min(min(zip(rows["precedence"], rows["figures"], strict=True)) for rows in batches)
-        if not state.exists or offered < state.get:
-            withdrawn = [(-1, state.get[1])] if state.exists else []
-            state.update(offered)
-            yield pd.DataFrame([(1, offered[1]), *withdrawn], columns=["sign", "figures"])
+def _version_changes(deliveries: DataFrame, buckets: int) -> DataFrame:
+    """The ``figures`` of each line's new latest version with ``sign`` 1, and those of the one before with -1.
 
+    The stream's state holds one version per line. A call into Python costs far more than a line does, so lines
+    share hash buckets. A batch touches only the buckets of the lines that it carries.
+    """
+    line = F.concat_ws(" ", *[F.hex(fold(key)) for key in LINE_KEYS])
     versions = cleanse_sales(require_keys(deliveries, *LINE_KEYS).withColumn("precedence", _precedence())).select(
-        *[fold(key).alias(key) for key in LINE_KEYS],
+        bucket_of(line, buckets).alias("bucket"),
+        line.alias("line"),
         "precedence",
         F.to_json(F.array(F.unix_date("sls_order_dt"), "sls_quantity", "sls_sales")).alias("figures"),
     )
-    return versions.groupBy(*LINE_KEYS).applyInPandasWithState(
-        keep_latest,
+    return versions.groupBy("bucket").applyInPandasWithState(
+        _keep_latest,
         outputStructType="sign long, figures string",
-        stateStructType="precedence string, figures string",
+        stateStructType="lines binary",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
 
 
-def track_daily_revenue(deliveries: DataFrame, target: Layer, interval: str | None = None) -> StreamingQuery:
-    """Keep the table ``daily_totals`` equal to the totals of the latest version of every delivered line."""
+def track_daily_revenue(
+    deliveries: DataFrame, target: Layer, interval: str | None = None, buckets: int = STATE_BUCKETS
+) -> StreamingQuery:
+    """Keep the table ``daily_totals`` equal to the totals of the latest version of every delivered line.
+
+    The lines are remembered in ``buckets``, each read and written whole, so allow one per thousand lines expected.
+    A resumed stream keeps the number that it began with.
+    """
     totals = target.table(DAILY_TOTALS)
     totals.create_if_missing(_TOTALS_SCHEMA)
+    buckets = totals.snapshot().notes.get("buckets", buckets)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         changes = batch.selectExpr("sign", "from_json(figures, 'array<int>') AS figures").selectExpr(
@@ -77,6 +101,6 @@ def track_daily_revenue(deliveries: DataFrame, target: Layer, interval: str | No
         # A batch offered again is still computed in full, because that is what saves the stream's state.
         updated = totals.stage(stack([changes, totals.read()]).groupBy("order_date").agg(*sums).where("line_count > 0"))
         if lacks_batch(totals, batch_id):
-            totals.replace(updated, batch_id=batch_id)
+            totals.replace(updated, batch_id=batch_id, buckets=buckets)
 
-    return start_stream(_version_changes(deliveries), add, target.root, interval)
+    return start_stream(_version_changes(deliveries, buckets), add, target.root, interval)

@@ -146,3 +146,20 @@ def test_a_running_stream_moves_a_corrected_line_and_ignores_a_stale_one(spark,
         assert_rows(totals_after(2, 20250303, 20), [(date(2025, 3, 2), 1, 1, 30)])
     finally:
         stream.stop()
+
+
+def test_lines_share_the_buckets_that_the_revenue_stream_began_with(spark, frame, tmp_path):
+    inbox, schema, live = tmp_path / "inbox", EXTRACTS[SALES_DELIVERIES], Layer(spark, str(tmp_path / "live"))
+
+    def lines(orders: range, hour: int, day: int, amount: int) -> list[tuple]:
+        return [(f"SO{n}", "P", 1, day, 0, 0, amount, 1, amount, START + timedelta(hours=hour)) for n in orders]
+
+    first = lines(range(100), 1, 20250301, 10)
+    corrected = lines(range(30), 3, 20250302, 30) + lines(range(30), 2, 20250303, 20)
+    stale = lines(range(20, 50), 0, 20250304, 5)
+    for buckets, batch in (4, first), (64, corrected + stale + first):
+        frame(batch, schema).write.parquet(str(inbox / f"batch-{buckets}"))
+        stream = track_daily_revenue(read_deliveries(spark, str(inbox), schema), live, buckets=buckets)
+        stream.awaitTermination()
+        assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    assert_rows(live.read(DAILY_TOTALS), [(date(2025, 3, 1), 70, 70, 700), (date(2025, 3, 2), 30, 30, 900)])
