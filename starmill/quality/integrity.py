@@ -36,6 +36,13 @@ def _sales_by(lines: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _unknown(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of an aggregate whose ``business_key`` is null or not among the ``known``."""
+    # Spark would push an anti join below the aggregation, and then shuffle and sort every line by its key.
+    marked = keys.join(known.withColumn("_known", F.lit(True)), "business_key", "left")
+    return marked.where(F.isnull("_known")).drop("_known")
+
+
 def _by_dimension(**findings: DataFrame) -> DataFrame:
     return stack(
         rows.select(F.lit(dimension).alias("dimension"), "*").withColumn("business_key", rows[0].cast("string"))
@@ -47,8 +54,8 @@ def fact_orphans(silver: Tables) -> DataFrame:
     """The customer and product keys on order lines that find no dimension row, with the sales affected."""
     lines = order_lines(silver(SALES))
     return _by_dimension(
-        customer=_sales_by(lines, "customer_id").join(known_customers(silver(CUSTOMERS)), "business_key", "left_anti"),
-        product=_sales_by(lines, "product_number").join(known_products(silver(PRODUCTS)), "business_key", "left_anti"),
+        customer=_unknown(_sales_by(lines, "customer_id"), known_customers(silver(CUSTOMERS))),
+        product=_unknown(_sales_by(lines, "product_number"), known_products(silver(PRODUCTS))),
     )
 
 

@@ -4,13 +4,14 @@ from starmill.defaults import TODAY
 from starmill.plans.extracted import silver_of
 from starmill.plans.gold import Star
 from starmill.quality import checks
-from starmill.quality.integrity import star_checks
+from starmill.quality.integrity import fact_orphans, star_checks
 from starmill.quality.rules import duplicates, failing_rows
 from starmill.quality.suite import run_checks
 from starmill.sources.extracts import extracts
 from starmill.sources.schemas import DEMOGRAPHICS, RAW, SALES
 from starmill.sources.tables import Layer, Table
 from tests.compare import assert_matches_sql, assert_rows, physical_plan
+from tests.workload import Workload
 
 
 def test_checks_that_cannot_run_do_not_stop_the_others_from_storing_their_findings(spark, awkward_folder, tmp_path):
@@ -74,3 +75,9 @@ def test_star_checks_count_the_faults_of_a_broken_star(frame):
         [(f"customer_{name}", count, False) for name, count in faults.items()]
         + [(f"product_{name}", 0, True) for name in faults],
     )
+
+
+def test_lines_are_summed_before_their_keys_are_shuffled_to_find_orphans(spark, busy_folder, few_broadcasts):
+    orphans = fact_orphans(silver_of(spark, busy_folder))
+    assert Workload().run(orphans).bulk_shuffles() == []
+    assert_matches_sql(orphans, "dq_fact_orphans", busy_folder)
