@@ -4,12 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType
+from pyspark.sql.types import DataType, StructField, TimestampNTZType
 
 from starmill.functions.measures import total
 from starmill.functions.text import shape
 from starmill.operators.columns import stack
-from starmill.runtime import small_frame
 from starmill.sources.extracts import Tables
 from starmill.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
@@ -29,45 +28,29 @@ def _as_text(value: Column, kind: DataType) -> Column:
     return F.substring_index(text, ".", 1) if kind == TimestampNTZType() else text
 
 
+def _profile(name: str, table: DataFrame, field: StructField) -> DataFrame:
+    counts = table.groupBy(F.col(f"`{field.name}`").alias("value")).count()
+    present, count = F.isnotnull("value"), F.col("count")
+    top = F.min(F.when(present, F.struct(-count, "value")))["value"]
+    values = {"min_value": F.min("value"), "max_value": F.max("value"), "top_value": top}
+    return counts.agg(
+        F.lit(name).alias("table_name"),
+        F.lit(field.name).alias("column_name"),
+        total(count).alias("row_count"),
+        total(F.when(~present, count)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        *[_as_text(value, field.dataType).alias(label) for label, value in values.items()],
+        F.zeroifnull(F.max(F.when(present, count))).alias("top_count"),
+    )
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column: nulls, distinct values, smallest, largest and most frequent value.
 
-    Each table is scanned once and turned into one row per cell, with a slot for each data type, so that
-    values are compared in their own type. All figures then follow from the count of every value.
+    All figures follow from the count of every value. Each column is read and counted by itself, so a task holds
+    the values of one column only and sorts nothing. Store a table first if it is costly to compute.
     """
-    columns = [(name, field) for name, table in tables.items() for field in table.schema]
-    kinds = dict.fromkeys(field.dataType for _, field in columns)
-    slots = {f"slot_{number}": kind for number, kind in enumerate(kinds)}
-
-    def cell(position: int, column: str, kind: DataType) -> str:
-        values = [f"`{column}`" if held == kind else f"CAST(NULL AS {held.simpleString()})" for held in kinds]
-        return ", ".join([str(position), *values])
-
-    def cells(name: str) -> DataFrame:
-        own = [cell(at, field.name, field.dataType) for at, (owner, field) in enumerate(columns) if owner == name]
-        return tables[name].selectExpr(f"stack({len(own)}, {', '.join(own)})").toDF("position", *slots)
-
-    counts = stack(map(cells, tables)).groupBy("position", *slots).count()
-    present = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
-    figures = counts.groupBy("position").agg(
-        total("count").alias("row_count"),
-        total(F.when(~present, F.col("count"))).alias("null_count"),
-        F.count_if(present).alias("distinct_count"),
-        F.struct(*[F.min(slot).alias(slot) for slot in slots]).alias("min_value"),
-        F.struct(*[F.max(slot).alias(slot) for slot in slots]).alias("max_value"),
-        F.min(F.when(present, F.struct(-F.col("count"), *slots))).alias("top_value"),
-        F.max(F.when(present, F.col("count"))).alias("top_count"),
-    )
-
-    def shown(name: str) -> Column:
-        if name.endswith("_count"):
-            return F.zeroifnull(name).alias(name)
-        return F.coalesce(*[_as_text(F.col(f"{name}.{slot}"), kind) for slot, kind in slots.items()]).alias(name)
-
-    names = [(position, name, field.name) for position, (name, field) in enumerate(columns)]
-    listed = small_frame(counts.sparkSession, names, "position int, table_name string, column_name string")
-    profiles = listed.join(figures, "position", "left")
-    return profiles.select("table_name", "column_name", *map(shown, figures.columns[1:]))
+    return stack(_profile(name, table, field) for name, table in tables.items() for field in table.schema)
 
 
 def key_formats(raw: Tables, keys: Mapping[str, str] = JOIN_KEYS) -> DataFrame:
