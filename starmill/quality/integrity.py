@@ -1,5 +1,7 @@
 """Whether the keys of the sources and of the star fit together."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,12 @@ from starmill.functions.measures import total
 from starmill.functions.text import fold
 from starmill.operators.columns import require_keys, stack
 from starmill.operators.history import current_rows
-from starmill.operators.joins import lookup_each
+from starmill.operators.joins import lookup_dimensions
 from starmill.plans.facts import order_lines
 from starmill.plans.gold import Star, integrated_customers, integrated_products
 from starmill.quality.checks import sales_checks
 from starmill.quality.rules import failed_checks
+from starmill.runtime import in_parallel, materialize
 from starmill.sources.extracts import Tables
 from starmill.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
@@ -137,15 +140,22 @@ def star_checks(star: Star) -> DataFrame:
 
 
 def with_rejection_reasons(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``reasons``: the row checks that a cleansed line fails and the keys it has that nobody knows."""
-    flagged = lookup_each(
-        sales.withColumn("product", fold("sls_prd_key")),
-        known_customers(customers).selectExpr("business_key AS sls_cust_id", "true AS customer_known"),
-        known_products(products).selectExpr("business_key AS product", "true AS product_known"),
-    )
-    checks = {
-        **sales_checks(),
-        "unknown_customer": F.isnotnull("sls_cust_id") & F.isnull("customer_known"),
-        "unknown_product": F.isnotnull("sls_prd_key") & F.isnull("product_known"),
+    """Add ``reasons``: the row checks that a cleansed line fails and the keys it has that nobody knows.
+
+    Each distinct key is judged once, and the lines are joined only to the unknown ones.
+    """
+    lines = sales.withColumn("product", fold("sls_prd_key"))
+    known = {
+        "unknown_customer": ("sls_cust_id", known_customers(customers)),
+        "unknown_product": ("product", known_products(products)),
     }
+
+    def offending_keys(check: str) -> DataFrame:
+        key, listed = known[check]
+        sold = require_keys(lines, key).selectExpr(f"{key} AS business_key").distinct()
+        return materialize(_unknown(sold, listed).selectExpr(f"business_key AS {key}", f"true AS {check}"))
+
+    offending = in_parallel(sales.sparkSession, *[partial(offending_keys, check) for check in known])
+    flagged = lookup_dimensions(lines, *offending)
+    checks = {**sales_checks(), **{check: F.isnotnull(check) for check in known}}
     return flagged.select(*sales.columns, failed_checks(checks).alias("reasons"))

@@ -130,7 +130,7 @@ class Table:
 
     def stage_valid(self, rows: DataFrame, valid: Column, schema: StructType) -> tuple[Snapshot, Snapshot]:
         """In one pass, stage the ``schema`` columns of the valid rows, and all rows whole as 'valid' and 'invalid'."""
-        whole = self.stage(rows, F.when(valid, "valid").otherwise("invalid"), valid=F.count_if(valid))
+        whole = self.stage_in_place(rows, F.when(valid, "valid").otherwise("invalid"), valid=F.count_if(valid))
         folders, measures = {_UNPARTITIONED: whole.folders.get("valid", [])}, {"row_count": whole.measures["valid"]}
         return Snapshot(self.root, schema, folders, measures=measures), whole
 

@@ -10,7 +10,7 @@ from starmill.defaults import LOAD_TIME, TODAY
 from starmill.jobs import gold
 from starmill.jobs.audit import LoadError, read_audit
 from starmill.jobs.bronze import FILE_LEDGER, REJECTED_LINES, AbsentFeeds, load_bronze
-from starmill.jobs.queries import sample_customer_slice, warehouse_full_refresh
+from starmill.jobs.queries import sales_quarantine_load, sample_customer_slice, warehouse_full_refresh
 from starmill.jobs.refresh import refresh_warehouse
 from starmill.jobs.silver import load_silver
 from starmill.plans.extracted import silver_of
@@ -23,6 +23,7 @@ from starmill.sources.schemas import CUSTOMERS, FEED_LINES, PRODUCTS, RAW, SALES
 from starmill.sources.tables import Warehouse
 from tests.compare import assert_matches_sql, assert_rows, bag, physical_plan, run_sql
 from tests.datasets import LANDED_FILES, write_extracts, write_files
+from tests.workload import recorded_writes
 
 
 @pytest.fixture
@@ -166,3 +167,9 @@ def test_new_customers_do_not_change_who_is_in_the_sample(spark, tmp_path_factor
         return {row.customer_id for row in sample_customer_slice(spark, folder).collect()}
 
     assert drawn(range(300)) == drawn(reversed(range(-200, 500))) & set(range(300)) != set()
+
+
+def test_lines_are_validated_without_being_shuffled(spark, busy_folder, few_broadcasts):
+    with recorded_writes() as workload:
+        assert_matches_sql(sales_quarantine_load(spark, busy_folder), "sales_quarantine_load", busy_folder)
+    assert workload.bulk_shuffles() == []
