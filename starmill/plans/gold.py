@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import fold, prefer
-from starmill.operators.columns import rename
+from starmill.operators.columns import rename, stack
 from starmill.operators.history import current_rows
 from starmill.operators.joins import lookup, lookup_dimensions, lookup_each
 from starmill.operators.ordering import number_rows
+from starmill.operators.sieve import sieve
 from starmill.plans.facts import order_lines
 from starmill.runtime import in_parallel, materialize
+from starmill.sizing import fits_broadcast
 from starmill.sources.extracts import Tables
 from starmill.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
@@ -145,10 +147,20 @@ class Star:
         )
 
 
-def dimension_rows(rows: DataFrame, dimension: DataFrame, link: str) -> DataFrame:
-    """Add how many rows of ``dimension`` the ``link`` ``matches``, and the ``copies`` that the fact has for that."""
-    counted = lookup(rows, dimension.groupBy(link).agg(F.count("*").alias("matches")), link)
-    return counted.withColumns({"matches": F.zeroifnull("matches"), "copies": F.greatest("matches", F.lit(1))})
+def dimension_rows(rows: DataFrame, dimension: DataFrame, link: str, copies_only: bool = False) -> DataFrame:
+    """Add how many rows of ``dimension`` the ``link`` ``matches``, and the ``copies`` that the fact has for that.
+
+    A row has one copy unless the dimension repeats its link, so for ``copies_only`` just the repeated links are
+    looked up. If even they are too many to broadcast, only the rows that may have one are shuffled.
+    """
+    counts, single = dimension.groupBy(link).agg(F.count("*").alias("matches")), []
+    if copies_only:
+        counts = materialize(counts.where("matches > 1"))
+        if not fits_broadcast(counts):
+            rows, *single = sieve(rows, counts, [link])
+    counted = stack([lookup(rows, counts, link), *single])
+    counted = counted.withColumns({"matches": F.zeroifnull("matches"), "copies": F.greatest("matches", F.lit(1))})
+    return counted.drop("matches") if copies_only else counted
 
 
 def _with_unique_key(rows: DataFrame, name: str) -> DataFrame:

@@ -8,6 +8,8 @@ from starmill.functions.measures import total
 from starmill.functions.text import fold
 from starmill.operators.columns import require_keys, stack
 from starmill.plans.gold import Star, dimension_rows
+from starmill.runtime import materialize
+from starmill.session import small_tasks
 
 
 def monthly_sales(star: Star) -> DataFrame:
@@ -18,11 +20,15 @@ def monthly_sales(star: Star) -> DataFrame:
     star, sums = star.unjoined(), ("line_count", "quantity", "sales_amount")
     lines = star.lines.withColumns({"order_month": month_of("order_date"), "line_count": F.lit(1)})
     weighted = [total(F.col(name) * F.col("copies")).alias(name) for name in sums]
-    sold = dimension_rows(lines.select("order_month", "customer", "product", *sums), star.products, "product")
-    buyers = dimension_rows(sold.groupBy("order_month", "customer").agg(*weighted), star.customers, "customer")
+    sold = lines.select("order_month", "customer", "product", *sums)
+    sold = dimension_rows(sold, star.products, "product", copies_only=True)
     orders = lines.select("order_month", "order_number").distinct()
     counts = F.count("order_number").alias("order_count"), total("matches").alias("customer_count")
-    months = stack([buyers, orders]).groupBy("order_month").agg(weighted[0], *counts, *weighted[1:])
+    with small_tasks(lines.sparkSession):
+        # Both sides are stored because a large lookup reads them twice: for its hot keys, and to join them.
+        purchases = materialize(sold.groupBy("order_month", "customer").agg(*weighted))
+        buyers = dimension_rows(purchases, materialize(star.customers.select("customer")), "customer")
+        months = materialize(stack([buyers, orders]).groupBy("order_month").agg(weighted[0], *counts, *weighted[1:]))
     year, month = F.year("order_month"), F.month("order_month")
     periods = {
         "year_to_date": Window.partitionBy(year).orderBy(month),

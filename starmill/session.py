@@ -1,12 +1,12 @@
 """Spark sessions for warehouse jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.sizing import tasks_needed
+from starmill.sizing import task_bytes, tasks_needed
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +23,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# About how many times larger narrow rows are in a task's memory than in a compressed shuffle.
+_UNPACKED = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -46,6 +49,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Size the block's tasks for grouping or sorting narrow rows.
+
+    Spark merges shuffle partitions by their compressed size, which would give one task millions of such rows.
+    """
+    size = max(task_bytes(spark) // _UNPACKED, 1)
+    return session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size)})
+
+
 def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, so that a job's tuning never reaches the caller's queries."""
     session = spark.newSession()
