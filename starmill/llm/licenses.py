license_scan: match word characters by table lookup

Symptom: The licence scan took 440 CPU seconds a GB of documents.
Evidence: The stage that only counts words took 98 of 222 JVM seconds on 0.51 GB. Its pattern negated four ranges, which Java tries one after the other for every character.
Fix: Spell out the ASCII letters and digits, which Java looks up in a table. The pattern matches the same characters.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 692 -> 225 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5941 -> 803 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.18 GB, longest task 67 -> 19 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 276 -> 163 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -6,6 +6,7 @@ move the later votes to a neighbouring one, so neighbours are merged before the
 """
 
 from collections.abc import Sequence
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from starmill.llm.license_templates import TEMPLATES, Template
 from starmill.llm.words import ascii_lower, covered, find_all, gram, word_positions
 from starmill.runtime import small_frame
 
-#: Letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Letters and digits, and everything beyond ASCII. They are spelled out because Java looks listed characters up in
+#: a table, but tries ranges one after the other.
+WORD = rf"[{ascii_letters}{digits}\x80-\x{{10FFFF}}]+"
 
 #: The templates are broadcast, so their total length is limited. All known licences together fit.
 MAX_TEMPLATE_CHARS = 10_000_000

@@ -1,5 +1,7 @@
+from string import ascii_letters, digits
+
 from starmill.llm.license_templates import NOTICES, Template
-from starmill.llm.licenses import scan_licenses
+from starmill.llm.licenses import WORD, scan_licenses
 from starmill.llm.queries import license_scan
 from tests.compare import assert_rows
 from tests.llm.corpora import prose
@@ -51,3 +53,14 @@ def test_own_templates_may_be_one_word_and_may_overlap(corpus):
     templates = [Template("one", "La"), Template("two", "la la")]
     (row,) = scan_licenses(corpus([(1, "la la la")]), templates).collect()
     assert [f"{span.start} {span.label}" for span in row.spans] == ["0 one", "0 two", "1 one", "1 two", "2 one"]
+
+
+def test_the_word_pattern_has_no_ascii_ranges():
+    assert set(ascii_letters + digits) <= set(WORD) and WORD.count("-") == 1
+
+
+def test_every_character_but_ascii_controls_spaces_and_signs_belongs_to_a_word(corpus):
+    codes = [*range(300), 0x2028, 0x3000, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF]
+    scanned = scan_licenses(corpus([(code, f"a{chr(code)}b") for code in codes]))
+    expected = [(code, 1 if code > 127 or chr(code).isalnum() else 2) for code in codes]
+    assert_rows(scanned.select("doc_id", "n_words"), expected)
