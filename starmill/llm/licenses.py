license_scan: go over the words of each text once

Symptom: The licence scan still took 180 CPU seconds a GB of documents.
Evidence: On 0.51 GB every text was read and split twice: 22 JVM seconds to count its words, and 63 to translate it character by character and hash two grams at every word.
Fix: One pass now stores both the votes and the word counts. It lowers word by word and builds a gram only where a word opens one of the templates' grams.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 692 -> 225 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5941 -> 803 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.18 GB, longest task 67 -> 19 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 276 -> 163 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmill.llm.corpus import KEY, keyed
 from starmill.llm.license_templates import TEMPLATES, Template
 from starmill.llm.words import ascii_lower, covered, find_all, gram, word_positions
-from starmill.runtime import small_frame
+from starmill.runtime import materialize, small_frame
 
 #: Letters and digits, and everything beyond ASCII. They are spelled out because Java looks listed characters up in
 #: a table, but tries ranges one after the other.
@@ -45,15 +45,31 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
     )
 
 
-def _diagonals(docs: DataFrame, grams: DataFrame) -> DataFrame:
-    """The template positions that vote for each diagonal. Equal hashes count only if the words are equal too."""
-    sizes = [row.gram_size for row in grams.select("gram_size").distinct().collect()]
-    worded = keyed(docs).select(*KEY, find_all(ascii_lower("text"), WORD).alias("words"))
+def _votes(docs: DataFrame, grams: DataFrame) -> DataFrame:
+    """Every position at which a text has a template's gram, and, with a null template, the position of its end.
+
+    Grams are put together only at words that open one of them. Equal hashes count only if the words are equal too.
+    """
+    (longest,) = grams.agg(F.coalesce(F.max("gram_size"), F.lit(1))).first()
+    openings = grams.selectExpr("xxhash64(gram[0]) AS opening", "gram_size AS size").distinct()
+    # A null word closes each text. It matches nothing, so it leaves exactly one row.
+    worded = keyed(docs).select(*KEY, "doc_id", F.array_append(find_all("text", WORD), None).alias("words"))
+    at_end = F.isnull("word")
     return (
         word_positions(worded)
-        .withColumn("gram_hash", F.explode_outer(F.array(*[F.xxhash64(*gram(size)) for size in sizes])))
-        .join(F.broadcast(grams), "gram_hash")
-        .where("slice(words, position + 1, gram_size) = gram")
+        .join(F.broadcast(openings), F.xxhash64(ascii_lower("word")) == F.col("opening"), "left")
+        .where(at_end | F.isnotnull("opening"))
+        .withColumn("candidate", F.slice(F.array(*map(ascii_lower, gram(longest))), 1, "size"))
+        .join(F.broadcast(grams), F.xxhash64("candidate") == F.col("gram_hash"), "left")
+        .where(at_end | F.expr("candidate = gram"))
+        .select(*KEY, "doc_id", "position", *_TEMPLATE, "offset")
+    )
+
+
+def _diagonals(votes: DataFrame) -> DataFrame:
+    """The template positions that vote for each diagonal."""
+    return (
+        votes.where("template IS NOT NULL")
         .groupBy(*KEY, *_TEMPLATE, F.expr("position - offset").alias("diagonal"))
         .agg(F.collect_set("offset").alias("offsets"))
     )
@@ -99,10 +115,10 @@ def scan_licenses(
     Null and empty texts have no words and no spans. Overlapping spans are all reported, ties ordered by
     their remaining fields. Repeated rows, null ids and other columns follow the package's rules.
     """
-    grams = _template_grams(docs.sparkSession, templates, gram_words)
-    spans = _verified(_merged(_diagonals(docs, grams), max_gap), min_similarity)
+    votes = materialize(_votes(docs, _template_grams(docs.sparkSession, templates, gram_words)))
+    spans = _verified(_merged(_diagonals(votes), max_gap), min_similarity)
     found = spans.groupBy(*KEY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    counted = keyed(docs).select(*KEY, "doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    counted = votes.where("template IS NULL").selectExpr(*KEY, "doc_id", "bigint(position) AS n_words")
     scanned = counted.join(found.hint("merge"), KEY, "left")
     return scanned.select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 

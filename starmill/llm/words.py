@@ -16,8 +16,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def ascii_lower(text: Column | str) -> Column:
-    """The text with A-Z, and no other letters, in lower case."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """The text with A-Z, and no other letters, in lower case. Where all is ASCII, ``lower`` does that much faster."""
+    all_ascii = F.length(text) == F.octet_length(text)
+    return F.when(all_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def find_all(text: Column | str, pattern: str) -> Column:

@@ -1,5 +1,7 @@
 from string import ascii_letters, digits
 
+from pyspark.sql import functions as F
+
 from starmill.llm.license_templates import NOTICES, Template
 from starmill.llm.licenses import WORD, scan_licenses
 from starmill.llm.queries import license_scan
@@ -64,3 +66,30 @@ def test_every_character_but_ascii_controls_spaces_and_signs_belongs_to_a_word(c
     scanned = scan_licenses(corpus([(code, f"a{chr(code)}b") for code in codes]))
     expected = [(code, 1 if code > 127 or chr(code).isalnum() else 2) for code in codes]
     assert_rows(scanned.select("doc_id", "n_words"), expected)
+
+
+def test_case_is_ignored_in_ascii_letters_only(corpus):
+    texts = ["CAFé KIT", "CAFÉ kit", "café \N{KELVIN SIGN}it"]
+    scanned = scan_licenses(corpus(list(enumerate(texts))), [Template("own", "Café Kit")])
+    assert_rows(scanned.select("doc_id", F.size("spans")), [(0, 1), (1, 0), (2, 0)])
+
+
+def test_every_row_comes_back_once_whatever_its_id_and_text(corpus):
+    named = [*[(1, "MIT License")] * 2, *[(None, "the MIT License")] * 2]
+    unnamed = [(1, "General Public"), (None, "MIT"), (2, ""), (2, None), (3, " - ")]
+    assert_rows(
+        scan_licenses(corpus(named + unnamed)).select("doc_id", "n_words", F.size("spans")),
+        [*[(1, 2, 1), (None, 3, 1), (2, 0, 0)] * 2, (1, 2, 0), (None, 1, 0), (3, 0, 0)],
+    )
+
+
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(doc_id: int) -> tuple[int, str]:
+        reads.add(1)
+        return doc_id, "under the MIT License"
+
+    docs = spark.sparkContext.range(3, numSlices=1).map(read).toDF("doc_id long, text string")
+    assert [(row.n_words, len(row.spans)) for row in scan_licenses(docs).collect()] == [(4, 1)] * 3
+    assert reads.value == 3
