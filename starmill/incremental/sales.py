refresh_monthly_totals: stop merges from rescanning stored lines

Symptom: Refreshing the totals of 4.1 million order lines read 27.1 million rows.
Evidence: Each large join of the merge first scanned the stored lines just to sample them for hot keys. With too many corrections to broadcast, every touched month was also read twice by the sieve.
Fix: The load notes, while it writes, how often a line is repeated, and merges search for hot keys only if there are any. Only the months with the most corrections are sieved; the others are read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 915 -> 941 s, shuffle 3.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.06 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4554 -> 3713 s, shuffle 26.02 -> 25.86 GB, spill 0.00 -> 0.00 GB, read 29.20 -> 19.32 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 960 -> 799 s, shuffle 3.38 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.89 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,6 +10,7 @@ from starmill.incremental.screening import screened
 from starmill.incremental.upsert import plan_upsert, with_delivery
 from starmill.operators.columns import require_keys
 from starmill.operators.history import keep_latest
+from starmill.operators.joins import watch_keys
 from starmill.plans.silver import cleanse_sales
 from starmill.runtime import scratch_scope
 from starmill.sources.schemas import IDENTITIES, SALES_DELIVERIES, TEXT_WIDTH
@@ -35,8 +36,10 @@ class SalesTable:
 
     def load(self, raw: DataFrame, **notes: Any) -> None:
         """Start the table afresh from the CRM's order lines."""
+        raw, rows_per_key = watch_keys(raw, [fold(key) for key in LINE_KEYS])
         lines = cleanse_sales(with_delivery(raw)).withColumn("action", F.lit("kept"))
         staged = self.table.stage_by_month(lines, "sls_order_dt")
+        staged = staged.noting(rows_per_identity=rows_per_key() if staged.row_count else 1)
         self.table.replace(staged, first_version=self.table.snapshot().version + 1, **notes)
 
     @scratch_scope()

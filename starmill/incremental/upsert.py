@@ -1,6 +1,7 @@
 """Replacing rows by identity in a partitioned table, where a change may move a row to another partition."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from starmill.operators.history import recency_rank
 from starmill.operators.joins import lookup
 from starmill.operators.sieve import sieve
 from starmill.runtime import materialize
-from starmill.sizing import fits_broadcast
+from starmill.sizing import broadcast_bytes, fits_broadcast, scanned_bytes
 from starmill.sources.tables import Snapshot, gathered, partitions_of
 
 
@@ -26,6 +27,15 @@ def _rank(delivery: str) -> Column:
     return recency_rank([f"{delivery}.delivered_at"], F.col(delivery))
 
 
+def _hardest_hit(replaced: DataFrame) -> set[str]:
+    """The partitions that lose the most rows. What all the others lose is little enough to broadcast."""
+    losses = replaced.groupBy("_partition").agg(F.count("*").alias("rows")).collect()
+    losses.sort(key=lambda loss: loss.rows)
+    room = sum(loss.rows for loss in losses) * broadcast_bytes(replaced.sparkSession) / scanned_bytes(replaced)
+    running = accumulate(loss.rows for loss in losses)
+    return {str(label) for (label, _), rows in zip(losses, running, strict=True) if rows > room}
+
+
 def plan_upsert(
     stored: Snapshot, changes: DataFrame, identity: Sequence[Column], partition: Column
 ) -> tuple[DataFrame, set[str]]:
@@ -35,14 +45,17 @@ def plan_upsert(
     is given its ``action``. Rows remember the ``delivery`` that they came from, and a change that does not outrank
     the stored one is dropped, so neither the order of merges nor their repetition matters. The whole table is
     scanned for these columns only; the others are read just from the partitions that gain or lose a row.
+
+    No merge repeats an identity. If the table's load has noted the most ``rows_per_identity``, that figure
+    therefore stays true, and spares each merge the scans for hot keys.
     """
     keys = {f"_identity_{position}": column for position, column in enumerate(identity)}
-    on = list(keys)
+    on, repeats = list(keys), stored.notes.get("rows_per_identity")
     changes = materialize(changes.withColumns(keys))
     held, offered = stored.read().withColumns(keys), changes.selectExpr(*on, "delivery AS _offered")
     if not fits_broadcast(offered):
         held, _ = sieve(held, offered, on)
-    matches = lookup(held, offered, on, "inner")
+    matches = lookup(held, offered, on, "inner", rows_per_key=repeats)
     outranked = F.isnull("delivery") | (_rank("_offered") < _rank("delivery"))
     met = materialize(matches.select(*on, "action", partition.alias("_partition"), outranked.alias("_goes")).distinct())
     changes, replaced = changes.join(met.where("NOT _goes"), on, "left_anti"), met.where("_goes")
@@ -52,13 +65,20 @@ def plan_upsert(
     # Replacing a row that an earlier merge inserted still counts as an insertion, so a rerun changes nothing.
     loaded = replaced.where("action <> 'inserted'").select(*on, F.lit("updated").alias("action")).distinct()
     incoming = changes.join(loaded, on, "left").fillna({"action": "inserted"}).drop(*on)
-    leaving, rewritten = replaced.select(*on), stored.read(touched).withColumns(keys)
+    leaving = replaced.select(*on)
+
+    def rows_of(partitions: set[str]) -> DataFrame:
+        return stored.read(partitions).withColumns(keys)
 
     def staying(rows: DataFrame) -> DataFrame:
-        return lookup(rows, leaving, on, "left_anti").select(*stored.schema.names)
+        return lookup(rows, leaving, on, "left_anti", rows_per_key=repeats).select(*stored.schema.names)
 
     # Rows that are seen to stay without a shuffle go from each partition's old files straight to its new ones.
     if fits_broadcast(leaving):
-        return stack([staying(rewritten), gathered(incoming, partition)]), touched
-    doubtful, safe = sieve(rewritten, leaving, on)
-    return stack([safe.drop(*on), gathered(stack([staying(doubtful), incoming]), partition)]), touched
+        return stack([staying(rows_of(touched)), gathered(incoming, partition)]), touched
+    # The sieve reads its rows twice, so it is kept for the partitions that need it.
+    sieved = _hardest_hit(replaced)
+    few = replaced.where(~F.col("_partition").cast("string").isin(sieved)).select(*on)
+    kept = rows_of(touched - sieved).join(F.broadcast(few), on, "left_anti").drop(*on)
+    doubtful, safe = sieve(rows_of(sieved), leaving, on)
+    return stack([kept, safe.drop(*on), gathered(stack([staying(doubtful), incoming]), partition)]), touched

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.columns import require_keys, stack
@@ -20,7 +20,12 @@ _SPANS_PER_YEAR = 366
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", condition: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+    rows_per_key: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equal columns: 'left', 'inner', 'left_semi' or 'left_anti'.
 
@@ -28,11 +33,12 @@ def lookup(
     may narrow the matches further. The two sides share no column names but ``on``; those of ``rows`` come first.
 
     Nothing is broadcast on trust. Spark broadcasts a side if its size is under the session's threshold.
-    If not, and the inputs are large, each hot key is salted over as many tasks as it needs.
+    If not, and the inputs are large, each hot key is salted over as many tasks as it needs. Looking for those takes
+    a pass over both sides, which is left out if the most ``rows_per_key`` of either are known and fit in one task.
     """
     on = [on] if isinstance(on, str) else list(on)
-    hot = None
-    if _may_skew(rows, table) and not (how == "inner" and fits_broadcast(rows)):
+    hot, even = None, rows_per_key is not None and rows_per_key <= _lane_rows(rows.sparkSession)
+    if not even and _may_skew(rows, table) and not (how == "inner" and fits_broadcast(rows)):
         # Splitting the table's side is sound only where no lane has to know what the other lanes found.
         split_table = how == "inner" or (how == "left" and condition is None)
         hot = _hot_keys(_sample(rows.select(*on)), table if split_table else table.limit(0), on)
@@ -41,6 +47,23 @@ def lookup(
     return _lookup(rows, table, on, how, condition, hot)
 
 
+def watch_keys(rows: DataFrame, keys: Sequence[Column]) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that estimates their most ``rows_per_key`` once they have been written.
+
+    This takes no pass of its own: a sample of the keys goes into a sketch of bounded size as the rows go by.
+    Ask only if there were any rows, since Spark may cut an empty input out of the plan.
+    """
+    seen, fraction = Observation(), _sampled_share(rows.sparkSession)
+    sampled = rows.withColumn("_key", F.when(F.rand(seed=0) < fraction, F.xxhash64(*keys)))
+    # One of the top two may be the null of the rows outside the sample.
+    watched = sampled.observe(seen, F.expr(f"approx_top_k(_key, 2, {_MAX_HOT_KEYS})").alias("top"))
+
+    def rows_per_key() -> int:
+        return round(max((count for key, count in seen.get["top"] if key is not None), default=1) / fraction)
+
+    return watched.drop("_key"), rows_per_key
+
+
 def lookup_each(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     """A left ``lookup`` in each of ``tables``, on its first column, which ``rows`` must have too.
 

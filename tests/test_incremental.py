@@ -1,6 +1,7 @@
 """Merges must not depend on how deliveries are batched or repeated, and must leave the rest of a table alone."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from starmill.incremental.sales import SalesTable
 from starmill.incremental.screening import screen_deliveries
 from starmill.incremental.totals import MonthlyTotals
 from starmill.jobs.refresh import refresh_warehouse
+from starmill.operators import joins
 from starmill.session import session_settings
 from starmill.sources import schemas
 from starmill.sources.extracts import extracts
 from starmill.sources.tables import Layer, Warehouse
 from tests.compare import assert_matches_sql, assert_rows, bag
-from tests.datasets import LANDED_FILES, write_files
-from tests.workload import LINES, recorded_writes
+from tests.datasets import LANDED_FILES, write_extracts, write_files
+from tests.workload import LINES, busy_tables, recorded_writes
 
 MONDAY, TUESDAY = datetime(2025, 12, 1), datetime(2025, 12, 2)
 
@@ -208,3 +210,32 @@ def test_corrections_too_many_to_broadcast_still_replace_their_lines(spark, busy
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), recorded_writes() as workload:
         assert_matches_sql(merge_sales_lines(spark, busy_folder), "merge_sales_lines", busy_folder)
     assert workload.bulk_shuffles() == [LINES]
+
+
+@pytest.mark.parametrize("threshold", ["24k", "4k"], ids=["corrections broadcast", "too many corrections to broadcast"])
+def test_a_merge_reads_the_bulk_of_the_lines_once_to_match_and_once_to_rewrite(
+    spark, layer, tmp_path, few_broadcasts, threshold
+):
+    lines = busy_tables()[schemas.SALES]
+    lines[-1_000:] = [(*line[:3], 20251101, *line[4:]) for line in lines[-1_000:]]
+    corrections = [(*line[:-1], 99, MONDAY) for line in lines[-1_020:]]
+    folder = write_extracts(tmp_path, {schemas.SALES: lines, schemas.SALES_DELIVERIES: corrections})
+    sales, raw = SalesTable(layer.table("sales")), extracts(spark, folder)
+    sales.load(raw(schemas.SALES))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), recorded_writes() as workload:
+        sales.merge(raw(schemas.SALES_DELIVERIES), layer.table("set_aside"))
+    assert 2 * LINES <= sum(workload.scans) < 2.5 * LINES
+    assert_matches_sql(sales.read(), "merge_sales_lines", folder)
+
+
+@pytest.mark.parametrize("order, copies", [("SO1", 2), ("SO1", 100), ("", 100), (None, 100)])
+def test_a_merge_is_salted_only_if_its_load_had_a_hot_identity(spark, layer, tmp_path, as_if_large, order, copies):
+    def line(order: str | None, day: int, amount: int) -> tuple:
+        return (order, "P", 1, day, 0, 0, amount, 1, amount)
+
+    lines = [line(f"SO{n}", 20250101, 1) for n in range(2, 200)] + [line(order, 0, 2)] * copies
+    corrections = [(*line(each, 20250301, 4), MONDAY) for each in ("so1 ", "SO2", "SO2", "SO999", None)]
+    folder = write_extracts(tmp_path, {schemas.SALES: lines, schemas.SALES_DELIVERIES: corrections})
+    with patch.object(joins, "_salted_join", wraps=joins._salted_join) as salted:
+        assert_matches_sql(merge_sales_lines(spark, folder), "merge_sales_lines", folder)
+    assert salted.called == (copies > 2)

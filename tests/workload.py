@@ -1,4 +1,4 @@
-"""A busy shop, made up for the tests, and a record of how much a job shuffles and sorts."""
+"""A busy shop, made up for the tests, and a record of how much a job reads, shuffles and sorts."""
 
 import random
 from collections.abc import Iterator
@@ -53,8 +53,9 @@ def _nodes(plan: Any) -> Iterator[Any]:
 
 @dataclass
 class Workload:
-    """The rows of every shuffle, and the number of sorts, in the DataFrames that were ``run``."""
+    """The rows of every scan and shuffle, and the number of sorts, in the DataFrames that were ``run``."""
 
+    scans: list[int] = field(default_factory=list)
     shuffles: list[int] = field(default_factory=list)
     sorts: int = 0
 
@@ -65,6 +66,8 @@ class Workload:
             self.sorts += node.nodeName() == "Sort"
             if node.nodeName() == "Exchange":
                 self.shuffles.append(node.metrics().apply("shuffleRecordsWritten").value())
+            elif node.nodeName().startswith("Scan parquet"):
+                self.scans.append(node.metrics().apply("numOutputRows").value())
         return self
 
     def bulk_shuffles(self) -> list[int]:
